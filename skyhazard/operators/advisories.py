@@ -74,7 +74,7 @@ def catalog_changes(catalog: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def with_rings(advisories: DataFrame) -> DataFrame:
-    """Add each advisory's outer ``ring`` as (x, y) = (lon, lat), or null, and its ``base_ft`` and ``top_ft``.
+    """Add each advisory's outer ``ring`` as (x, y) = (lon, lat), or null, and its stated limits and severity.
 
     The stored table mixes two axis orders: rings that were built from text are [lat, lon].
     """
@@ -92,6 +92,7 @@ def with_rings(advisories: DataFrame) -> DataFrame:
     return (
         evaluate_once(parsed, ring=F.when(is_ring, F.when(from_text, ring(1, 0)).otherwise(ring(0, 1))))
         .withColumns({limit: details[limit].number for limit in ("base_ft", "top_ft")})
+        .withColumn("severity", details["severity"].text)
         .drop("_shape", "_details")
     )
 

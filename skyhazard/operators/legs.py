@@ -1,13 +1,14 @@
 """Cutting an aircraft's fixes into flights: legs, takeoffs and landings, and trips between places."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import distance_km, point, point_in
+from skyhazard.functions.geo import Point, distance_km, point, point_in
 from skyhazard.functions.grid import map_cell
 from skyhazard.functions.numbers import finite_or_null
 from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
 from skyhazard.operators.timeline import Timeline, last_before
+from skyhazard.operators.tracks import is_jump
 from skyhazard.sources.workspace import materialize
 
 LEG = ["icao24", "started_at"]
@@ -36,6 +37,17 @@ def label_legs(flights: DataFrame, *columns: str, max_gap_s: int = 900) -> DataF
     )
 
 
+def sound_fix() -> Column:
+    """Whether a row of ``label_legs`` starts its leg or can have been reached from the fix before."""
+    return F.isnull("previous") | ~is_jump(distance_km(point_in("previous"), point()), step_seconds())
+
+
+def route_between(origin: Point, destination: Point) -> list[Column]:
+    """The ``ROUTE`` columns: the half-degree cells of both ends."""
+    cells = [*map_cell(origin, per_degree=2).values(), *map_cell(destination, per_degree=2).values()]
+    return [cell.alias(name) for name, cell in zip(ROUTE, cells)]
+
+
 def summarize_legs(flights: DataFrame) -> DataFrame:
     """One row per leg, with its times, callsign, highest altitude and distance flown."""
     return (
@@ -82,10 +94,9 @@ def find_trips(flights: DataFrame, max_gap_s: int = 1800) -> DataFrame:
         .withColumn("origin", F.col("run.previous"))
         .where(grounded & F.isnotnull("origin"))
     )
-    cells = [*map_cell(point_in("origin"), per_degree=2).values(), *map_cell(point(), per_degree=2).values()]
     return landings.select(
         "icao24",
-        *(cell.alias(name) for name, cell in zip(ROUTE, cells)),
+        *route_between(point_in("origin"), point()),
         (F.col("time_position") - F.col("origin.time_position")).alias("duration_s"),
     )
 

@@ -32,7 +32,7 @@ def fresh_reports_around(
         _flew_through(max_age_s) & received & near_level,
         reports=F.count("report_id").cast("int"),
         newest=F.max(F.struct("observed_at", "report_id", F.col("turbulence_intensity").alias("intensity"))),
-    ).select("seq", "icao24", "reports", "newest.report_id", "newest.intensity")
+    ).select("seq", "icao24", "reports", F.col("newest.report_id").alias("newest_report_id"), "newest.intensity")
 
 
 def reports_that_came_late(flights: DataFrame, reports: DataFrame, max_age_s: int = HOUR_S) -> DataFrame:
@@ -74,10 +74,11 @@ def nearest_reports(
     ).select("seq", "icao24", "best.report_id", F.abs("best.closeness").alias("distance_km"), "best.intensity")
 
 
-def report_witnesses(positions: DataFrame, reports: DataFrame, within_s: float) -> DataFrame:
-    """One row per report and position in its square that was loaded at about the same time."""
+def report_witnesses(positions: DataFrame, reports: DataFrame, within_s: float, *columns: str) -> DataFrame:
+    """Each position with the id and given columns of each report around it loaded at about the same time."""
     now, received_at = F.col("ingestion_timestamp"), F.col("received_at")
-    squares = _covering(reports.where(sets_zone()), square_around(point(), HALF_WIDTH), now.alias("received_at"))
+    square = square_around(point(), HALF_WIDTH)
+    squares = _covering(reports.where(sets_zone()), square, now.alias("received_at"), *columns)
     return matching_pairs(
         position_probes(positions, point(), now),
         Spans(squares, received_at - (within_s + 1), received_at + (within_s + 1)),

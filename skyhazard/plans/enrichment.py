@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyhazard.operators.advisories import advisory_outlines
 from skyhazard.operators.aircraft import project_aircraft_state
+from skyhazard.operators.debrief import debrief_legs
 from skyhazard.operators.enrichment import enrich_flights_with_hazards, flatten_labels
 from skyhazard.operators.zones import HALF_WIDTH, sets_zone, zone_updates, zone_versions
 from skyhazard.plans.ingest import flight_ingest, turbulence_ingest
@@ -57,3 +59,10 @@ def hazard_zone_history(
     """Write the versioned zone table, which says what each zone was at any point of arrival."""
     versions = zone_versions(zone_updates(read_table(spark, data_dir, "turbulence_reports")), half_width)
     return write_table(versions.drop("first_set"), f"{output_folder(spark, output_dir)}/zone_history")
+
+
+def flight_hazard_debrief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each flown leg the zones and advisories it entered, with the time in each and its worst hazard."""
+    versions = zone_versions(zone_updates(read_table(spark, data_dir, "turbulence_reports")))
+    outlines = advisory_outlines(read_table(spark, data_dir, "advisories"))
+    return debrief_legs(read_table(spark, data_dir, "flights"), versions, outlines)

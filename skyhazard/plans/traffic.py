@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyhazard.operators import legs, summaries, tracks, updates
 from skyhazard.operators.simplification import cut_tracks, simplify_tracks
+from skyhazard.operators.untangling import untangle
 from skyhazard.sources.tables import read_table, replace_partitions, write_table
 from skyhazard.sources.workspace import output_folder
 
@@ -64,6 +65,12 @@ def shared_address_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.jumping_addresses(read_table(spark, data_dir, "flights"))
 
 
+def shared_address_untangling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the positions of every address that looks shared into separate, physically possible tracks."""
+    flights = read_table(spark, data_dir, "flights")
+    return untangle(flights, tracks.jumping_addresses(flights).where("shared").select("icao24"))
+
+
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise traffic by day and country of registration, with subtotals and a grand total."""
     return summaries.roll_up_traffic(read_table(spark, data_dir, "flights"))

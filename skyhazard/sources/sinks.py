@@ -6,7 +6,7 @@ row is stored exactly once.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from skyhazard.operators.keys import join_on_keys, latest_per_key
 from skyhazard.schemas import BOOLEAN, LONG, combined, record
 from skyhazard.sources.files import complete_subfolders, is_complete
+from skyhazard.sources.workspace import cached
 
 _CHANGE = record(_version=LONG, _deleted=BOOLEAN)
 
@@ -48,6 +49,10 @@ class AppendTable:
         names = set(complete_subfolders(self.spark, self.path)) - {f"batch={without_batch}"}
         return _read_folders(self.spark, [f"{self.path}/{name}" for name in sorted(names)], self.schema)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch."""
+        return _read_folders(self.spark, [f"{self.path}/batch={batch_id}"], self.schema)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -105,6 +110,21 @@ class KeyedTable:
             changes = whole.select("*", *_change_columns(version, False))
         _write_once(changes, self._folder(version))
 
+    def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
+        """Replace some stored rows by others, storing only the difference."""
+        row = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        sides = new.select(*self.keys, row.alias("_new")).unionByName(old.select(*self.keys, row.alias("_old")), True)
+        paired = sides.groupBy(*self.keys).agg(*(F.first(side, True).alias(side) for side in ("_old", "_new")))
+        changed = paired.where(~F.col("_new").eqNullSafe(F.col("_old"))).select("*", "_new.*")
+        self.upsert(changed, version, deleted=F.isnull("_new"))
+
+    def accumulate(self, rows: DataFrame, version: int, **combine: Callable[[str], Column]) -> None:
+        """Upsert rows after folding the stored ones into them, with one aggregate function per other column."""
+        with cached(rows):
+            stored = self.lookup(rows.select(*self.keys), version)
+            totals = [function(name).alias(name) for name, function in combine.items()]
+            self.upsert(rows.unionByName(stored).groupBy(*self.keys).agg(*totals), version)
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 

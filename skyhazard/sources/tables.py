@@ -1,5 +1,7 @@
 """Reading the input tables and writing plain Parquet results."""
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,9 +12,14 @@ from skyhazard.sources.files import total_bytes
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table is: a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,9 +36,14 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
+def stream_folder(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land anywhere under a folder, as a stream.
+
+    Options of Spark's file source can follow the path, as in ``landing?maxBytesPerTrigger=10g``.
+    """
+    path, _, query = location.partition("?")
+    options = {"recursiveFileLookup": "true", **dict(parse_qsl(query))}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
