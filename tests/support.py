@@ -1,14 +1,22 @@
 """Helpers for comparing results, and for running SQL over a folder of tables."""
 
+import importlib
+import importlib.util
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from skyhazard.cli import JOBS
+from skyhazard.operators import cell_join, components, routing, simplification, timeline
 from skyhazard.schemas import INPUT_TABLES
 
 # Columns that can hold JSON text, whose layout is free.
@@ -20,6 +28,47 @@ def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def sql_of(job_name: str) -> str | None:
+    """The SQL that stands beside a job, if it has any."""
+    module = f"{JOBS[job_name].__module__}_sql"
+    return getattr(importlib.import_module(module), job_name.upper(), None) if importlib.util.find_spec(module) else None
+
+
+JOBS_WITH_SQL = [name for name in JOBS if sql_of(name)]
+
+
+@contextmanager
+def splitting_everything() -> Iterator[None]:
+    """Lower every size threshold, so that a few rows take the paths meant for billions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(timeline, "MIN_HOT_ROWS", 0)
+        patch.setattr(cell_join, "MIN_SLICED_SPANS", 0)
+        patch.setattr(components, "MAX_LOCAL_EDGES", 20)
+        patch.setattr(routing, "TILE_CELLS", 3)
+        patch.setattr(simplification, "MAX_PIECE_FIXES", 40)
+        yield
+
+
+@contextmanager
+def job_results(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the jobs that a module's selected tests name. Tiny jobs mostly wait, so they run side by side."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def column(rows: DataFrame, name: str, order: str = "seq") -> list:
+    return [row[name] for row in rows.orderBy(order).collect()]
+
+
+def sql_rows(data_dir: str, sql: str) -> list[dict]:
+    return sql_result(data_dir, sql).to_pylist()
+
+
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
