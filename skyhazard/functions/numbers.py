@@ -34,6 +34,11 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern spans the entire text. Unlike ``$``, this allows no final line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -6,13 +6,13 @@ close together then merge into one corridor. Flights are never compared with eac
 millions of them costs no more per flight than a quiet one.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import Point, offset_km, point, point_in
 from skyhazard.functions.numbers import clamp
+from skyhazard.models.training import fit_clusters
 from skyhazard.operators.components import with_components
 from skyhazard.operators.legs import LEG, ROUTE, label_legs, route_between, sound_fix
 from skyhazard.sources.workspace import materialize
@@ -80,12 +80,10 @@ def find_corridors(paths: DataFrame, width_km: float = 10) -> tuple[DataFrame, D
 
 
 def _with_shapes(paths: DataFrame) -> DataFrame:
-    if paths.isEmpty():
-        return paths.withColumn("shape", F.lit(0))
     # Large offsets are damped, so that a few wild paths cannot claim most of the vocabulary.
     damped = paths.withColumn("features", array_to_vector(F.transform("offsets_km", lambda km: F.asinh(km / 30))))
-    model = KMeans(k=_SHAPES, seed=0, maxIter=10, predictionCol="shape").fit(damped)
-    return model.transform(damped).drop("features")
+    shapes = fit_clusters(damped, _SHAPES, maxIter=10, predictionCol="shape")
+    return shapes.transform(damped).drop("features") if shapes else paths.withColumn("shape", F.lit(0))
 
 
 def _centre_line() -> Column:

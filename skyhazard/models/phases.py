@@ -1,15 +1,12 @@
 """Flight phases found by k-means on standardised altitude, speed and vertical rate."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.session import run_together
+from skyhazard.models.training import fit_clusters
 from skyhazard.sources.workspace import materialize
 
 # The plausible range of each measure, and the name of its centre.
@@ -42,12 +39,8 @@ def fit_phases(rows: DataFrame, phases: int = 4) -> pa.Table:
     scaled = [_standardised(F.avg(name), *scaling) for name, *scaling in zip(MEASURES, mean, deviation)]
     histogram = materialize(rows.groupBy(*bins).agg(array_to_vector(F.array(*scaled)).alias("features"), F.count("*").alias("rows")))
 
-    centres = np.zeros((1, len(MEASURES)))
-    if not histogram.isEmpty():
-        attempts = [KMeans(k=phases, weightCol="rows", seed=seed, tol=0.01) for seed in range(_RESTARTS)]
-        models = run_together(rows.sparkSession, *(partial(attempt.fit, histogram) for attempt in attempts))
-        tightest = min(models, key=lambda model: model.summary.trainingCost)
-        centres = np.array(sorted(tightest.clusterCenters(), key=tuple))
+    clusters = fit_clusters(histogram, phases, _RESTARTS, weightCol="rows", tol=0.01)
+    centres = np.array(sorted(clusters.clusterCenters(), key=tuple)) if clusters else np.zeros((1, len(MEASURES)))
 
     columns = {"phase": pa.array(range(len(centres)), pa.int32())}
     for axis, (name, (_, _, centre_name)) in enumerate(MEASURES.items()):

@@ -2,14 +2,17 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyhazard.session import run_together
 from skyhazard.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -72,6 +75,15 @@ class Classifier:
             self.model.save(path)
 
 
+def fit_clusters(points: DataFrame, k: int, restarts: int = 1, **settings: object) -> KMeansModel | None:
+    """The tightest of several k-means runs on ``features``, or None if there are no two different points."""
+    fingerprint = F.xxhash64(vector_to_array("features"))
+    if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return None
+    attempts = (partial(KMeans(k=k, seed=seed, **settings).fit, points) for seed in range(restarts))
+    return min(run_together(points.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
+
+
 def classification_quality(held_out: DataFrame, label: str) -> dict[str, float | None]:
     """The number of scored rows and the area under their ROC curve, which needs both outcomes."""
     rows, positives = held_out.agg(F.count("*"), F.count_if(label)).first()

@@ -116,11 +116,12 @@ def overlapping_advisories(outlines: DataFrame) -> DataFrame:
 
     start, old_id, new_id = F.col("new_first_seen"), F.col("advisory_id"), F.col("new_advisory_id")
     is_newer = (start > F.col("first_seen")) | ((start == F.col("first_seen")) & (new_id > old_id))
+    counted_here = F.col("cell") == DEGREE_GRID.cell(box().shared_corner(box("new_")))
     candidates = matching_pairs(
         Probes(DEGREE_GRID.cover(newer.drop("new_shape"), box("new_")), start, key=("new_advisory_id",)),
         Spans(DEGREE_GRID.cover(older.drop("shape"), box()), F.col("first_seen"), F.col("last_seen")),
-        is_newer & (start <= F.col("last_seen")) & box().touches(box("new_")),
-    ).where(F.col("cell") == DEGREE_GRID.cell(box().shared_corner(box("new_"))))
+        is_newer & (start <= F.col("last_seen")) & box().touches(box("new_")) & counted_here,
+    )
 
     def in_id_order(of_old: str, of_new: str) -> Column:
         return F.when(old_id < new_id, F.col(of_old)).otherwise(F.col(of_new))

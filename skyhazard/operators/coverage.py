@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions.evaluation import evaluate_once
 from skyhazard.functions.geo import KM_PER_DEGREE, Point, box
-from skyhazard.functions.numbers import clamp
-from skyhazard.functions.polygons import TOLERANCE, crossings, ring_bounds, ring_edges, signed_area, strictly_encloses
+from skyhazard.functions.numbers import array_sum, clamp
+from skyhazard.functions.polygons import TOLERANCE, crossings, ring_bounds, ring_edges, strictly_encloses
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators.intervals import merge_intervals, salt_of
 from skyhazard.operators.keys import join_on_keys
@@ -19,8 +19,7 @@ from skyhazard.sources.workspace import materialize
 
 # Latitude is cut into strips of this height, each with as many scanlines as its most demanding ring needs.
 _STRIP_DEG = 0.5
-_MAX_LINES_PER_RING = 2048
-_MAX_LINES_PER_STRIP = 2**15
+_LINES_PER_STRIP = (4, 2**15)
 
 # The error allowed for one ring: a share of its area, or about 50 square km.
 _AREA_ERROR_SHARE = 0.0125
@@ -77,20 +76,14 @@ def time_under_advisories(outlines: DataFrame) -> DataFrame:
 
 def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFrame:
     """Per type and instant, the advisories in force and the area of their union on the sphere, within about 1%."""
-    ticks = whole_numbers(F.col("first_seen") / every_s, F.col("last_seen") / every_s)
-    polygons = materialize(with_edges(outlines).withColumn("lines_needed", _lines_needed()))
-    in_force = polygons.withColumn("tick", F.explode(ticks))
-
-    group, strip, bounds = ["tick", "type"], F.col("strip"), box()
-    lowest, highest = F.greatest(bounds.south, F.lit(-90.0)), F.least(bounds.north, F.lit(90 - TOLERANCE))
-    strips = in_force.withColumn("strip", F.explode(whole_numbers(F.floor(lowest / _STRIP_DEG), highest / _STRIP_DEG)))
+    polygons = materialize(with_edges(outlines))
+    ticks = F.explode(whole_numbers(F.col("first_seen") / every_s, F.col("last_seen") / every_s))
+    group = ["tick", "type"]
+    strips = materialize(_cut_into_strips(polygons)).withColumn("tick", ticks)
     resolution = strips.groupBy(*group, "strip").agg(F.max("lines_needed").alias("lines"))
-    strips = strips.withColumns(
-        {"edges": _edges_between(strip * _STRIP_DEG, (strip + 1) * _STRIP_DEG), "salt": salt_of("advisory_id")}
-    )
 
     spacing = _STRIP_DEG / F.col("lines")
-    lat = strip * _STRIP_DEG + (F.col("line") + 0.5) * spacing
+    lat = F.col("strip") * _STRIP_DEG + (F.col("line") + 0.5) * spacing
     scanlines = (
         join_on_keys(strips, resolution, [*group, "strip"])
         .repartition(task_count(outlines.sparkSession), *group, "strip", "salt")
@@ -102,7 +95,7 @@ def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFra
         .groupBy(*group)
         .agg(F.sum(width * spacing * F.cos(F.radians(lat)) * KM_PER_DEGREE**2).alias("area_km2"))
     )
-    counts = in_force.groupBy(*group).agg(F.count("*").alias("advisories"))
+    counts = polygons.withColumn("tick", ticks).groupBy(*group).agg(F.count("*").alias("advisories"))
     return join_on_keys(counts, areas, group, "left").select(
         (F.col("tick") * every_s).alias("at_time"), "type", "advisories", F.zeroifnull("area_km2").alias("area_km2")
     )
@@ -112,13 +105,37 @@ def _edges_between(south: Column, north: Column) -> Column:
     return F.filter("edges", lambda e: (F.greatest(e.y1, e.y2) >= south) & (F.least(e.y1, e.y2) <= north))
 
 
-def _lines_needed() -> Column:
-    """Scanlines per strip for one ring.
+def _cut_into_strips(polygons: DataFrame) -> DataFrame:
+    """One row per polygon and ``strip`` of latitude, with the edges in it and the ``lines_needed`` there.
 
-    The midpoint rule errs by at most half the spacing times the ring's total travel from east to west, so
-    thin and jagged rings get finer lines than round ones.
+    The midpoint rule errs by at most half the spacing times the distance that the edges travel east and west,
+    so a strip with level or jagged edges gets finer lines than one with steep edges.
     """
-    travel = F.aggregate("edges", F.lit(0.0), lambda total, edge: total + F.abs(edge.x2 - edge.x1))
-    allowed = F.greatest(_AREA_ERROR_SHARE * F.abs(signed_area(F.col("edges"))), F.lit(_AREA_ERROR_SQ_DEG))
-    spacing = F.greatest(F.try_divide(2 * allowed, travel), (box().north - box().south) / _MAX_LINES_PER_RING)
-    return F.ceil(clamp(F.try_divide(F.lit(_STRIP_DEG), spacing), 8, _MAX_LINES_PER_STRIP))
+    lowest, highest = F.greatest("south", F.lit(-90.0)), F.least("north", F.lit(90 - TOLERANCE))
+    numbers = whole_numbers(F.floor(lowest / _STRIP_DEG), highest / _STRIP_DEG)
+    allowed = F.greatest(_AREA_ERROR_SHARE * _rough_area(lowest, highest), F.lit(_AREA_ERROR_SQ_DEG))
+    south, north = F.col("strip") * _STRIP_DEG, (F.col("strip") + 1) * _STRIP_DEG
+
+    def travel(edge: Column) -> Column:
+        share = F.try_divide(clamp(edge.y2, south, north) - clamp(edge.y1, south, north), edge.y2 - edge.y1)
+        return F.abs(edge.x2 - edge.x1) * F.coalesce(share, F.lit(1.0))
+
+    lines = _STRIP_DEG * array_sum(F.transform("edges", travel)) / (2 * F.col("allowed_per_strip"))
+    return (
+        polygons.repartition(task_count(polygons.sparkSession), "advisory_id")
+        .withColumn("allowed_per_strip", allowed / F.array_size(numbers))
+        .withColumn("strip", F.explode(numbers))
+        .withColumn("edges", _edges_between(south, north))
+        .withColumns({"salt": salt_of("advisory_id"), "lines_needed": F.ceil(clamp(lines, *_LINES_PER_STRIP))})
+        .select("type", "first_seen", "last_seen", "strip", "edges", "salt", "lines_needed")
+    )
+
+
+def _rough_area(lowest: Column, highest: Column, samples: int = 5) -> Column:
+    """Height times the median width on a few parallels. Unlike the shoelace area, it holds for self-crossing rings."""
+
+    def width(sample: Column) -> Column:
+        cuts = crossings(F.col("edges"), lowest + (highest - lowest) * (sample - 0.5) / samples)
+        return array_sum(F.transform(cuts, lambda lon, index: clamp(lon, -180.0, 180.0) * (index % 2 * 2 - 1)))
+
+    return F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(samples)), width))[samples // 2] * (highest - lowest)

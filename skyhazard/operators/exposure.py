@@ -143,10 +143,13 @@ def zones_crossed(flights: DataFrame, versions: DataFrame, max_gap_s: int = 900,
     zone, swept = box(), box_between(start, end)
     share = _share_inside(start, end, zone)
     passed_by = zone.touches(swept) & ~zone.contains(start) & ~zone.contains(end)
-    pairs = matching_pairs(Probes(DEGREE_GRID.cover(segments, swept), seq), zone_spans(versions, "zone_id"), passed_by & seen_at(seq))
     # A segment and a zone can meet in several cells; only one of those holds this corner.
     counted_here = F.col("cell") == DEGREE_GRID.cell(zone.shared_corner(swept))
-    return pairs.where(counted_here & (share > 1e-9)).select(
+    return matching_pairs(
+        Probes(DEGREE_GRID.cover(segments, swept), seq),
+        zone_spans(versions, "zone_id"),
+        seen_at(seq) & passed_by & counted_here & (share > 1e-9),
+    ).select(
         "icao24",
         F.col("previous.seq").alias("from_seq"),
         seq.alias("to_seq"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import box, box_within_km, distance_km, offset_km, point_in
 from skyhazard.functions.grid import DEGREE_GRID
-from skyhazard.functions.numbers import finite_or_null
+from skyhazard.functions.numbers import clamp, finite_or_null
 from skyhazard.functions.times import seconds_between
 from skyhazard.operators.cell_join import Probes, Spans, matching_pairs
 from skyhazard.operators.components import with_components
@@ -23,19 +23,27 @@ from skyhazard.sources.workspace import materialize
 _GAPS_S = (75, 300, 900)
 _POSITION = ["icao24", "time_position", "latitude", "longitude"]
 
-# What a link costs, in kilometres of miss: for each second of gap, and for each metre of unexplained height.
-_COST_PER_S = 0.1
-_COST_PER_M = 0.002
+# How far a true link is expected to be off, as a constant and a part per second of gap.
+_POSITION_SLACK_KM = (0.1, 0.01)
+_VELOCITY_SLACK_M_S = (4.0, 0.6)
+_ALTITUDE_SLACK_M = (30.0, 3.0)
+
+# No single measure adds more misfit than this, so one garbled value does not break a track, but two do.
+_MAX_MISFIT_PER_MEASURE = 8.0
+_MAX_MISFIT = 10.0
+
+# How strongly the very next position is preferred to a later one that fits as well.
+_GAP_WEIGHT = 5.0
 
 
 def untangle(flights: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every timed position of the given ``icao24`` addresses with its ``track_id``, the track's lowest ``seq``.
 
-    Along a track, time only rises, no step is a jump, and neighbouring callsigns never contradict each other.
+    Along a track, time only rises, no step is a jump, and neighbours never differ in callsign or country.
     """
-    details = ["callsign", "baro_altitude", "velocity", "true_track", "vertical_rate"]
+    details = ["callsign", "origin_country", "baro_altitude", "velocity", "true_track", "vertical_rate"]
     rows = materialize(timed_positions(flights).join(addresses, "icao24", "left_semi").select("seq", *_POSITION, *details))
-    positions = materialize(earliest_per_key(rows, _POSITION, "seq").withColumnRenamed("seq", "node"))
+    positions = materialize(_with_motion(earliest_per_key(rows, _POSITION, "seq")).withColumnRenamed("seq", "node"))
 
     links = materialize(_best_links(positions, positions, _GAPS_S[0]))
     for gap_s in _GAPS_S[1:]:
@@ -60,23 +68,40 @@ def _best_links(ends: DataFrame, starts: DataFrame, max_gap_s: int) -> DataFrame
     arriving = starts.select("node", F.struct("*").alias("b")).withColumn("cell", DEGREE_GRID.cell(after))
 
     gap, left_at = seconds_between(a.time_position, b.time_position), a.time_position.cast("double")
-    other_callsign = F.nullif(a.callsign, F.lit("")) != F.nullif(b.callsign, F.lit(""))
-    possible = (a.icao24 == b.icao24) & gap.between(1, max_gap_s) & ~other_callsign.eqNullSafe(True)
+    same_callsign = F.nullif(a.callsign, F.lit("")) == F.nullif(b.callsign, F.lit(""))
+    contradicts = (~same_callsign | (a.origin_country != b.origin_country)).eqNullSafe(True)
+    possible = (a.icao24 == b.icao24) & gap.between(1, max_gap_s) & ~contradicts
+    # A shared callsign vouches for a link even through a manoeuvre that was not observed.
+    misfit = F.when(same_callsign, 0.0).otherwise(_misfit(a, b, gap))
+    cost = misfit + _GAP_WEIGHT * F.log(gap + 10)
     candidates = matching_pairs(
         Probes(arriving, b.time_position, key=("node",)),
         Spans(reaching, left_at, left_at + max_gap_s),
-        possible & ~is_jump(distance_km(before, after), gap),
-    ).select(a.node.alias("earlier"), b.node.alias("later"), _link_cost(a, b, gap).alias("cost"))
+        possible & ~is_jump(distance_km(before, after), gap) & (misfit <= _MAX_MISFIT),
+    ).select(a.node.alias("earlier"), b.node.alias("later"), cost.alias("cost"))
 
     cheapest = F.struct("cost", "earlier", "later")
     return earliest_per_key(earliest_per_key(candidates, ["later"], cheapest), ["earlier"], cheapest).drop("cost")
 
 
-def _link_cost(a: Column, b: Column, gap: Column) -> Column:
-    """How far ``b`` lies from where ``a`` was heading, with a charge for time that prefers the very next position."""
+def _misfit(a: Column, b: Column, gap: Column) -> Column:
+    """How badly two positions agree with one smooth motion between them, in units of the expected slack."""
+
+    def mean(name: str) -> Column:
+        return F.coalesce((a[name] + b[name]) / 2, a[name], b[name], F.lit(0.0))
+
+    def scaled(error: Column, slack: tuple[float, float]) -> Column:
+        return clamp(F.try_divide(error, slack[0] + slack[1] * gap), 0.0, _MAX_MISFIT_PER_MEASURE)
+
     north, east = offset_km(point_in("a"), point_in("b"))
-    flown_km = F.when(a.velocity.between(0, 400), a.velocity * gap / 1000)
-    course = F.radians(finite_or_null(a.true_track))
-    miss_km = F.hypot(north - F.zeroifnull(flown_km * F.cos(course)), east - F.zeroifnull(flown_km * F.sin(course)))
-    climbed = b.baro_altitude - a.baro_altitude - F.zeroifnull(a.vertical_rate) * gap
-    return miss_km + _COST_PER_S * gap + _COST_PER_M * F.least(F.zeroifnull(F.abs(climbed)), F.lit(1000.0))
+    missed_km = F.hypot(north - mean("north_m_s") * gap / 1000, east - mean("east_m_s") * gap / 1000)
+    swerved = F.hypot(b.north_m_s - a.north_m_s, b.east_m_s - a.east_m_s)
+    climbed = F.abs(b.baro_altitude - a.baro_altitude - mean("vertical_rate") * gap)
+    # Position counts twice, so that a clear miss rules a link out by itself.
+    return 2 * scaled(missed_km, _POSITION_SLACK_KM) + scaled(swerved, _VELOCITY_SLACK_M_S) + scaled(climbed, _ALTITUDE_SLACK_M)
+
+
+def _with_motion(positions: DataFrame) -> DataFrame:
+    speed, course = F.when(F.col("velocity").between(0, 400), F.col("velocity")), F.radians(finite_or_null("true_track"))
+    motion = {"north_m_s": speed * F.cos(course), "east_m_s": speed * F.sin(course)}
+    return positions.withColumns(motion).drop("velocity", "true_track")

@@ -14,6 +14,8 @@ from tests.records import T0, advisory, flight, message, poll, rectangle, report
 
 PLACES = [(40, -100), (40, -100), (0, 0), (46.5, 8), (-17, 179.5), (-17, -179.5), (89.25, 30)]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e300, -1e300, 181.0]
+# Speeds are averaged, and a sum of doubles that holds both 1e300 and -1e300 depends on its order in any engine.
+BAD_SPEEDS = [number for number in BAD_NUMBERS if number != -1e300]
 INTENSITIES = ["NEG", "LGT", "MOD", "MOD", "SEV", "EXTRM", "mod-sev ", " lgt", "Unknown", "", "a,b", None]
 ODD_TIMES = [
     *(None, "", "None", "0", "12:00Z", f" {T0}", f"{T0}\n", f"-{T0}", "9" * 18, "9" * 20, "2024-01-01T00:00:00"),
@@ -71,7 +73,7 @@ def _flights(rng, count):
             origin_country=rng.choice(["Nowhere", 'Zürn "land"\n\U0001f6eb', None]),
             on_ground=_sometimes(rng, False, [True, True, None], 0.25),
             baro_altitude=_sometimes(rng, rng.choice([9144.0, 9300.0, 9444.0, 10363.2, 0.0]), BAD_NUMBERS, 0.1),
-            velocity=_sometimes(rng, rng.choice([0.0, 150.0, 400.0, 401.0]), BAD_NUMBERS[:6], 0.1),
+            velocity=_sometimes(rng, rng.choice([0.0, 150.0, 400.0, 401.0]), BAD_SPEEDS, 0.1),
             true_track=_sometimes(rng, float(headings[address]), [None, math.nan, math.inf, 360.0, -1.0]),
             vertical_rate=_sometimes(rng, rng.choice([-5.0, 0.0, 2.5, 5.0, 6.0]), BAD_NUMBERS),
             geo_altitude=_sometimes(rng, 9500.0, BAD_NUMBERS, 0.2),
@@ -85,7 +87,6 @@ def _flights(rng, count):
 
 def _possible_legs(rng, first_seq, legs=6, fixes=25):
     """Flights whose positions, unlike the others', could have been flown; their measurements are still bad."""
-    measures = {"baro_altitude": 9000.0, "velocity": 200.0, "vertical_rate": 0.0}
     return [
         flight(
             first_seq + leg * fixes + step,
@@ -93,7 +94,9 @@ def _possible_legs(rng, first_seq, legs=6, fixes=25):
             -101 + step / 8,
             at=60 * step,
             icao24=f"e{leg}",
-            **{name: _sometimes(rng, usual, BAD_NUMBERS, 0.2) for name, usual in measures.items()},
+            baro_altitude=_sometimes(rng, 9000.0, BAD_NUMBERS, 0.2),
+            velocity=_sometimes(rng, 200.0, BAD_SPEEDS, 0.2),
+            vertical_rate=_sometimes(rng, 0.0, BAD_NUMBERS, 0.2),
         )
         for leg in range(legs)
         for step in range(fixes)

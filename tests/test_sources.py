@@ -89,7 +89,7 @@ def test_kafka_messages_are_sent_without_a_key(spark, monkeypatch):
 def test_only_accepted_flights_go_to_a_database(spark, tables, output_dir, monkeypatch):
     sent = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *target: sent.append((writer._df.collect(), target)))
-    data = tables(state_polls=[poll(1, {"states": [vector(flight(1)), ["too short"]]})])
+    data = tables(state_polls=[poll(1, {"states": [vector(flight(1)), ["too short"]]}, at=0)])
 
     flight_loader(spark, output_dir, "jdbc:postgresql://db.invalid/air").load(read_table(spark, data, "state_polls"))
 
