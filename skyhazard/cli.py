@@ -9,9 +9,20 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from skyhazard.plans import advisories, enrichment, ingest, learning, maintenance, quality, stages, streams, traffic, turbulence
+from skyhazard.plans import (
+    advisories,
+    enrichment,
+    ingest,
+    learning,
+    maintenance,
+    quality,
+    stages,
+    streams,
+    traffic,
+    turbulence,
+)
 from skyhazard.session import build_session
-from skyhazard.streaming import current_state, processor
+from skyhazard.streaming import alerts, current_state, processor, witnesses
 from skyhazard.streaming import ingest as ingest_streams
 from skyhazard.streaming import reports as report_streams
 from skyhazard.streaming import traffic as traffic_streams
@@ -31,15 +42,19 @@ def _functions(*modules: ModuleType, prefix: str = "") -> dict[str, Callable]:
 JOBS = _functions(ingest, enrichment, maintenance, quality, turbulence, advisories, traffic, learning, streams, stages)
 
 # Jobs over topics and landing folders. Each returns its running streams.
-LIVE_JOBS = _functions(ingest_streams, processor, current_state, report_streams, traffic_streams, prefix="start_")
+LIVE_JOBS = _functions(
+    ingest_streams, processor, current_state, alerts, report_streams, witnesses, traffic_streams, prefix="start_"
+)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="skyhazard", description="Flight telemetry and aviation weather jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**JOBS, **LIVE_JOBS}.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
@@ -49,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, then write or show its result or wait for its streams."""
     arguments = vars(build_parser().parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

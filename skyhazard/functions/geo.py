@@ -26,10 +26,12 @@ class Point(NamedTuple):
 
     @property
     def in_range(self) -> Column:
+        """Whether the position is on the map."""
         return self.lat.between(-90, 90) & self.lon.between(-180, 180)
 
     @property
     def located(self) -> Column:
+        """Whether the position is both usable and on the map."""
         return self.usable & self.in_range
 
 
@@ -51,6 +53,7 @@ class Box(NamedTuple):
         return across & (self.south <= other.north) & (other.south <= self.north)
 
     def grown(self, margin: float) -> "Box":
+        """The box with a margin added on every side."""
         return Box(self.west - margin, self.south - margin, self.east + margin, self.north + margin)
 
     def shared_corner(self, other: "Box") -> Point:
@@ -58,10 +61,12 @@ class Box(NamedTuple):
         return Point(F.greatest(self.south, other.south), F.greatest(self.west, other.west))
 
     def columns(self, prefix: str = "") -> dict[str, Column]:
+        """The four sides by name, ready for ``withColumns`` and to be read back with ``box``."""
         return {prefix + side: value for side, value in zip(self._fields, self)}
 
 
 def point(lat: Column | str = "latitude", lon: Column | str = "longitude") -> Point:
+    """The position in two columns."""
     return Point(column(lat), column(lon))
 
 
@@ -76,10 +81,12 @@ def box(prefix: str = "") -> Box:
 
 
 def box_between(a: Point, b: Point) -> Box:
+    """The smallest box that has both points."""
     return Box(F.least(a.lon, b.lon), F.least(a.lat, b.lat), F.greatest(a.lon, b.lon), F.greatest(a.lat, b.lat))
 
 
 def square_around(centre: Point, half_width: float) -> Box:
+    """The square that reaches so many degrees from the centre to each side."""
     return Box(centre.lon, centre.lat, centre.lon, centre.lat).grown(half_width)
 
 
@@ -100,6 +107,18 @@ def distance_km(a: Point, b: Point) -> Column:
     return F.when(known, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
 
 
+def unit_vector(at: Point, prefix: str = "") -> dict[str, Column]:
+    """The columns ``<prefix>x``, ``<prefix>y`` and ``<prefix>z`` of a position on the unit sphere."""
+    lat, lon = F.radians(at.lat), F.radians(at.lon)
+    return {f"{prefix}x": F.cos(lat) * F.cos(lon), f"{prefix}y": F.cos(lat) * F.sin(lon), f"{prefix}z": F.sin(lat)}
+
+
+def vectors_within_km(prefix: str, other_prefix: str, radius_km: float) -> Column:
+    """Whether two ``unit_vector`` positions are at most so far apart. It needs no trigonometry per pair."""
+    gaps = [F.col(prefix + axis) - F.col(other_prefix + axis) for axis in "xyz"]
+    return sum(gap * gap for gap in gaps) <= (2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)) ** 2
+
+
 def wrap_degrees(angle: Column) -> Column:
     """The same direction in [-180, 180). Values already in that range keep every bit."""
     return angle - 360 * F.floor((angle + 180) / 360)

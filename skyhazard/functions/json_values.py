@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skyhazard.functions.evaluation import bind, evaluate_once
-from skyhazard.functions.numbers import finite_or_null
+from skyhazard.functions.numbers import finite_or_null, matches_whole
 from skyhazard.schemas import BOOLEAN, DOUBLE, LONG, STRING
 
 # The JSON kind behind each type name that ``schema_of_variant`` gives to parsed JSON.
@@ -28,88 +28,112 @@ _KINDS = {
     "OBJECT": "object",
 }
 
-# The variant types that a column of each Spark type takes.
-VARIANT_TYPES = {
-    STRING: ["STRING"],
-    LONG: ["BIGINT"],
-    DOUBLE: ["BIGINT", "DECIMAL", "DOUBLE"],
-    BOOLEAN: ["BOOLEAN"],
+# How JSON writes a value of each column type. Integers of up to 18 digits always fit 64 bits.
+_LITERALS = {
+    STRING: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"',
+    LONG: r"-?(?:0|[1-9][0-9]{0,17}+)",
+    DOUBLE: r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+",
+    BOOLEAN: "true|false",
 }
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class JsonValue:
-    """A place inside a variant column. Indexing only extends the path, so nothing is copied on the way."""
+    """A place inside a variant column. Indexing only extends the path, so nothing is copied on the way.
 
-    variant: Column
+    The typed accessors give null for a value that is missing, JSON null or of another kind.
+    """
+
+    column: str
     path: str = "$"
 
     def __getitem__(self, step: str | int) -> JsonValue:
-        return JsonValue(self.variant, self.path + (f"[{step}]" if isinstance(step, int) else f"['{step}']"))
+        return JsonValue(self.column, self.path + (f"[{step}]" if isinstance(step, int) else f'["{step}"]'))
 
     def coerced(self, sql_type: str) -> Column:
         """The value converted to ``sql_type`` by Spark's lenient rules, or null."""
-        return F.try_variant_get(self.variant, self.path, sql_type)
+        return F.expr(self._get(sql_type))
 
     @property
     def value(self) -> Column:
         """The value as a variant; SQL null only if it is missing."""
-        return self.variant if self.path == "$" else self.coerced("variant")
+        return F.expr(self._variant)
 
     @property
     def present(self) -> Column:
         """True for any value, JSON null included."""
-        return self.value.isNotNull()
+        return F.isnotnull(self.value)
 
     @property
-    def variant_type(self) -> Column:
-        """The bare variant type name, such as ``DECIMAL`` or ``OBJECT``."""
-        return F.substring_index(F.substring_index(F.schema_of_variant(self.value), "<", 1), "(", 1)
+    def filled(self) -> Column:
+        """True for any value but JSON null."""
+        return F.isnotnull(self.coerced("string"))
 
     @property
     def kind(self) -> Column:
         """The JSON kind: string, number, boolean, null, array or object."""
-        return F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))[self.variant_type]
+        bare_name = F.substring_index(F.substring_index(F.expr(self._type_name), "<", 1), "(", 1)
+        return F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))[bare_name]
 
     @property
     def is_object(self) -> Column:
-        return self.coerced("struct<>").isNotNull()
+        """True for any object, an empty one included."""
+        return F.isnotnull(self.coerced("struct<>"))
 
     @property
     def is_non_object(self) -> Column:
         """Present, but null or anything else that is not an object."""
-        return ~self.is_object & self.present
+        return F.isnull(self.coerced("struct<>")) & self.present
 
     @property
     def elements(self) -> Column:
-        """An array's elements as variants, else null."""
+        """An array's elements as variants."""
         return self.coerced("array<variant>")
 
-    def typed(self, kind: DataType) -> Column:
-        """The value if it is of the JSON kind that ``kind`` holds, else null."""
-        return F.when(self.variant_type.isin(VARIANT_TYPES[kind]), self.coerced(kind.simpleString()))
-
     @property
     def text(self) -> Column:
-        return self.typed(STRING)
+        """A string. Any kind converts to text, but only a string converts to bytes."""
+        return F.expr(f"CAST({self._get('binary')} AS STRING)")
 
     @property
     def number(self) -> Column:
-        return self.typed(DOUBLE)
+        """A number, as a double."""
+        is_number = f"substring_index({self._type_name}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+        return F.expr(f"CASE WHEN {is_number} THEN {self._get('double')} END")
 
     @property
     def text_or_digits(self) -> Column:
-        """A string as it is, an integer as its digits, else null."""
-        return F.when(self.variant_type.isin("STRING", "BIGINT"), self.coerced("string"))
+        """A string as it is, or an integer as its digits."""
+        return F.coalesce(self.text, self.typed(LONG).cast("string"))
+
+    def typed(self, kind: DataType) -> Column:
+        """The value as a string, double, 64-bit integer or boolean, if that is its JSON kind."""
+        if kind == STRING:
+            return self.text
+        if kind == DOUBLE:
+            return self.number
+        name = kind.simpleString().upper()
+        return F.expr(f"CASE WHEN {self._type_name} = '{name}' THEN {self._get(name)} END")
 
     def typed_or(self, kind: DataType, default: str | float) -> Column:
         """Like ``typed``, with a default for a missing key. A JSON null stays null."""
-        return F.when(self.present, self.typed(kind)).otherwise(F.lit(default))
+        return F.coalesce(self.typed(kind), F.when(F.isnull(self.value), default))
 
     @property
     def json(self) -> Column:
         """The value as compact JSON text; ``null`` if it is missing."""
-        return F.coalesce(F.to_json(self.value), F.lit("null"))
+        return F.expr(f"coalesce(to_json({self._variant}), 'null')")
+
+    @property
+    def _variant(self) -> str:
+        return self.column if self.path == "$" else self._get("variant")
+
+    @property
+    def _type_name(self) -> str:
+        return f"schema_of_variant({self._variant})"
+
+    def _get(self, sql_type: str) -> str:
+        return f"try_variant_get({self.column}, '{self.path}', '{sql_type}')"
 
 
 def parse_documents(rows: DataFrame, **texts: Column) -> DataFrame:
@@ -124,7 +148,7 @@ def parse_documents(rows: DataFrame, **texts: Column) -> DataFrame:
 
 def document(name: str) -> JsonValue:
     """The root of a column added by ``parse_documents``."""
-    return JsonValue(F.col(name))[0]
+    return JsonValue(name)[0]
 
 
 def _parse_whole(text: Column) -> Column:
@@ -142,3 +166,12 @@ def encode_record(schema: StructType) -> Column:
         for field in schema
     ]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def is_plain_record(text: Column, schema: StructType) -> Column:
+    """Whether a text is laid out as ``encode_record`` writes it: every key once, in order, with a fitting value.
+
+    Such a text leaves ``from_json`` nothing to confuse, and that is several times faster than reading a variant.
+    """
+    members = (f'"{field.name}": ?+(?:{_LITERALS[field.dataType]}|null)' for field in schema)
+    return matches_whole(text, r"\{" + ", ?+".join(members) + r"\}")

@@ -54,15 +54,32 @@ def crossings(edges: Column, lat: Column) -> Column:
     return F.sort_array(F.transform(cut, lambda edge: _longitude_at(edge, lat)))
 
 
+def reaches_latitudes(edge: Column, south: Column, north: Column) -> Column:
+    """Whether an edge has a point between two parallels, or on one."""
+    return (F.greatest(edge.y1, edge.y2) >= south) & (F.least(edge.y1, edge.y2) <= north)
+
+
+def passes_east_of(edge: Column, at: Point) -> Column:
+    """Whether an edge cuts the point's parallel to its east. A ring encloses the point if an odd number do."""
+    return _straddles(edge, at.lat) & (at.lon < _longitude_at(edge, at.lat))
+
+
+def lies_on(edge: Column, at: Point) -> Column:
+    """Whether the point is within the tolerance of the edge."""
+    dx, dy, px, py = edge.x2 - edge.x1, edge.y2 - edge.y1, at.lon - edge.x1, at.lat - edge.y1
+    share = clamp(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), 0.0, 1.0)
+    close = _edge_bounds(edge).grown(2 * TOLERANCE).contains(at)
+    return close & (F.pow(px - share * dx, 2) + F.pow(py - share * dy, 2) <= TOLERANCE**2)
+
+
 def encloses(edges: Column, at: Point) -> Column:
     """Even-odd containment. ``edges`` need only hold those that reach the point's latitude."""
-    east_of_point = F.filter(edges, lambda edge: _straddles(edge, at.lat) & (at.lon < _longitude_at(edge, at.lat)))
-    return F.size(east_of_point) % 2 == 1
+    return F.size(F.filter(edges, lambda edge: passes_east_of(edge, at))) % 2 == 1
 
 
 def strictly_encloses(edges: Column, at: Point) -> Column:
     """Like ``encloses``, but a point on an edge is outside."""
-    return encloses(edges, at) & ~F.exists(edges, lambda edge: _lies_on(edge, at))
+    return encloses(edges, at) & ~F.exists(edges, lambda edge: lies_on(edge, at))
 
 
 def edge_chains(edges: Column) -> Column:
@@ -98,7 +115,7 @@ def edges_meet(a: Column, b: Column) -> Column:
     Over all edges of two rings that finds every contact, since each vertex starts some edge.
     """
     intersect = _separates(a, b) & _separates(b, a) & _edge_bounds(a).touches(_edge_bounds(b))
-    return intersect | _lies_on(a, _start(b)) | _lies_on(b, _start(a))
+    return intersect | lies_on(a, _start(b)) | lies_on(b, _start(a))
 
 
 def _start(edge: Column) -> Point:
@@ -138,10 +155,3 @@ def _separates(edge: Column, other: Column) -> Column:
 def _ends_clear(edge: Column, other: Column) -> Column:
     nearer = F.least(F.abs(_side(edge, _start(other))), F.abs(_side(edge, _end(other))))
     return nearer > TOLERANCE * _length(edge)
-
-
-def _lies_on(edge: Column, at: Point) -> Column:
-    dx, dy, px, py = edge.x2 - edge.x1, edge.y2 - edge.y1, at.lon - edge.x1, at.lat - edge.y1
-    share = clamp(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), 0.0, 1.0)
-    close = _edge_bounds(edge).grown(2 * TOLERANCE).contains(at)
-    return close & (F.pow(px - share * dx, 2) + F.pow(py - share * dy, 2) <= TOLERANCE**2)

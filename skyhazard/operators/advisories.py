@@ -19,6 +19,7 @@ from skyhazard.functions.polygons import (
 from skyhazard.functions.times import DAY_S
 from skyhazard.operators.keys import join_on_keys
 from skyhazard.schemas import DOUBLE, LONG, STRING, record
+from skyhazard.session import spread
 
 # Rows that agree in these columns are the same advisory, listed again.
 IDENTITY = ["source", "type", "geometry", "properties"]
@@ -88,7 +89,7 @@ def with_rings(advisories: DataFrame) -> DataFrame:
         pairs = stored.coerced("array<array<double>>")
         return F.transform(pairs, lambda pair: F.struct(pair[x].alias("x"), pair[y].alias("y")))
 
-    parsed = parse_documents(advisories, _shape=F.col("geometry"), _details=F.col("properties"))
+    parsed = parse_documents(spread(advisories, "advisory_id"), _shape=F.col("geometry"), _details=F.col("properties"))
     return (
         evaluate_once(parsed, ring=F.when(is_ring, F.when(from_text, ring(1, 0)).otherwise(ring(0, 1))))
         .withColumns({limit: details[limit].number for limit in ("base_ft", "top_ft")})

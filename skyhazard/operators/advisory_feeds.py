@@ -14,10 +14,17 @@ UNKNOWN_HAZARD = "UNKNOWN"
 
 def decode_advisory_polls(polls: DataFrame, feed: Feed) -> DataFrame:
     """Every item of an advisory feed's polls, with the advisory columns and whether it is ``accepted``."""
-    items = build_advisory_geometry(scan_items(polls, feed))
+    items = build_advisory_geometry(reject_bad_advisories(scan_items(polls, feed)))
     return stamp_ingestion_time(normalize_advisories(items), "ingested_at")
 
 
+def reject_bad_advisories(items: DataFrame) -> DataFrame:
+    """Give a ``reason`` to non-objects and to features with unusable properties; the others are ``accepted``."""
+    bad_feature = F.col("wrapped") & item()["properties"].is_non_object
+    reason = F.when(item().is_non_object, "not_object").when(bad_feature, "bad_properties")
+    return evaluate_once(items, reason=reason).withColumn("accepted", item().present & F.isnull("reason"))
+
+
 def ring_from_points(text: Column) -> Column:
     """Vertices from ``lat,lon lat,lon ...``; null if a token is bad or there are fewer than three."""
     return _ring(text, separator=",", leftover="")
@@ -41,18 +48,9 @@ def build_advisory_geometry(items: DataFrame) -> DataFrame:
 
 def normalize_advisories(items: DataFrame) -> DataFrame:
     """Add the advisory columns, reading each item as a feature or as a flat item as its poll demands."""
-    is_feature = F.col("wrapped")
-    reason = F.when(item().is_non_object, "not_object").when(
-        is_feature & item()["properties"].is_non_object, "bad_properties"
-    )
     feature, flat = _feature_columns(), _flat_columns()
-    return evaluate_once(items, reason=reason).withColumns(
-        {
-            "accepted": item().present & F.isnull("reason"),
-            "source": F.upper("feed"),
-            **{name: F.when(is_feature, feature[name]).otherwise(flat[name]) for name in flat},
-        }
-    )
+    columns = {name: F.when(F.col("wrapped"), feature[name]).otherwise(flat[name]) for name in flat}
+    return items.withColumns({"source": F.upper("feed"), **columns})
 
 
 def ring_vertices(polls: DataFrame, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.evaluation import evaluate_once
-from skyhazard.functions.geo import Point, box, point, whole_feet
+from skyhazard.functions.geo import Box, Point, box, point, whole_feet
 from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.polygons import (
@@ -16,15 +16,20 @@ from skyhazard.functions.polygons import (
     edge_chains,
     edges_meet,
     encloses,
+    lies_on,
+    passes_east_of,
+    reaches_latitudes,
     ring_bounds,
     ring_edges,
-    strictly_encloses,
 )
-from skyhazard.operators.cell_join import Probes, Spans, matching_pairs, summarize_matches
+from skyhazard.operators.cell_join import LANE, Probes, Spans, join_in_lanes, matching_pairs, reduce_per_probe
 from skyhazard.operators.enrichment import position_probes
 from skyhazard.operators.keys import named
 from skyhazard.sources.workspace import materialize
 
+# The columns of a flight record that say who was where, and when.
+POSITION = ["seq", "icao24", "latitude", "longitude", "ingestion_timestamp"]
+
 
 def polygon_spans(outlines: DataFrame, *columns: Column | str) -> Spans:
     """Outlines ready for a cell join, with their id, their period and the given columns.
@@ -32,31 +37,33 @@ def polygon_spans(outlines: DataFrame, *columns: Column | str) -> Spans:
     A point is tested along its own parallel, so each cell gets only the edges that reach its row of the grid.
     """
     ring = F.col("ring")
-    bounds = named(ring_bounds(ring).columns())
-    polygons = outlines.select("advisory_id", "first_seen", "last_seen", *bounds, ring_edges(ring).alias("edges"), *columns)
+    shape = named({**ring_bounds(ring).columns(), "edges": ring_edges(ring)})
+    polygons = materialize(outlines.select("advisory_id", "first_seen", "last_seen", *shape, *columns))
 
     def reaches_row(edge: Column) -> Column:
         low, high = F.least(edge.y1, edge.y2) - TOLERANCE, F.greatest(edge.y1, edge.y2) + TOLERANCE
         return F.col("grid_row").between(DEGREE_GRID.row(low), DEGREE_GRID.row(high))
 
-    rows = DEGREE_GRID.cover_rows(materialize(polygons), box()).withColumn("edges", F.filter("edges", reaches_row))
+    rows = DEGREE_GRID.cover_rows(polygons, box()).withColumn("edges", F.filter("edges", reaches_row))
     return Spans(DEGREE_GRID.cover_columns(rows, box()), F.col("first_seen"), F.col("last_seen"))
 
 
 def join_points_in_polygons(points: DataFrame, polygons: Spans) -> DataFrame:
-    """One row per record and advisory that contained it while in force at its ``ingestion_timestamp``."""
-    return matching_pairs(_probes(points, "seq"), polygons, _inside())
+    """One row per record and advisory that contained it while in force at its ``ingestion_timestamp``.
+
+    All columns of ``points`` are carried through the join, so select the needed ones first.
+    """
+    return _test_containment(_probes(points, "seq"), polygons, "inner").where("inside").drop("inside", *LANE)
 
 
-def label_with_advisories(flights: DataFrame, polygons: Spans) -> DataFrame:
+def label_with_advisories(flights: DataFrame, outlines: DataFrame) -> DataFrame:
     """Every flight record with the number of advisories around it and their distinct types."""
-    positions = flights.select("seq", "icao24", "latitude", "longitude", "ingestion_timestamp")
-    label = F.when(F.isnotnull("advisory_id"), F.coalesce("type", F.lit("null")))
-    return summarize_matches(
-        _probes(positions, "seq"),
-        polygons,
-        _inside(),
-        advisories=F.count("advisory_id").cast("int"),
+    probes = _probes(flights.select(*POSITION), "seq")
+    label = F.when(F.col("inside"), F.coalesce("type", F.lit("null")))
+    return reduce_per_probe(
+        _test_containment(probes, polygon_spans(outlines, "type"), "left"),
+        probes,
+        advisories=F.count_if("inside").cast("int"),
         advisory_types=F.array_join(F.sort_array(F.collect_set(label)), ","),
     ).select("seq", "icao24", "advisories", "advisory_types")
 
@@ -64,7 +71,7 @@ def label_with_advisories(flights: DataFrame, polygons: Spans) -> DataFrame:
 def traffic_per_advisory(flights: DataFrame, outlines: DataFrame) -> DataFrame:
     """Every advisory with the airborne traffic inside its area, and inside its vertical limits too."""
     outlines = materialize(outlines)
-    airborne = flights.where(~F.col("on_ground"))
+    airborne = flights.where(~F.col("on_ground")).select(*POSITION, "baro_altitude")
     height = whole_feet("baro_altitude")
     in_layer = height.between(F.coalesce("base_ft", height), F.coalesce("top_ft", height))
     traffic = (
@@ -84,12 +91,12 @@ def verify_advisories(reports: DataFrame, outlines: DataFrame) -> DataFrame:
     """Every placed report against the turbulence advisories that covered it: the outcome and the lead time."""
     placed = reports.where(point().usable)
     placed = placed.select("report_id", "latitude", "longitude", "ingestion_timestamp", is_rough().alias("rough"))
-    checked = summarize_matches(
-        _probes(placed, "report_id"),
-        polygon_spans(outlines.where(F.upper("type").startswith("TURB"))),
-        _inside(),
-        advisories=F.count("advisory_id").cast("int"),
-        issued_at=F.min("first_seen"),
+    probes = _probes(materialize(placed), "report_id")
+    checked = reduce_per_probe(
+        _test_containment(probes, polygon_spans(outlines.where(F.upper("type").startswith("TURB"))), "left"),
+        probes,
+        advisories=F.count_if("inside").cast("int"),
+        issued_at=F.min(F.when(F.col("inside"), F.col("first_seen"))),
     )
     rough, covered = F.col("rough"), F.col("advisories") > 0
     outcome = F.when(rough & covered, "hit").when(rough, "miss").when(covered, "false_alarm").otherwise("quiet")
@@ -145,9 +152,20 @@ def _probes(points: DataFrame, key: str) -> Probes:
     return position_probes(points, point(), F.col("ingestion_timestamp"), (key,))
 
 
-def _inside() -> Column:
+def _test_containment(probes: Probes, polygons: Spans, how: str) -> DataFrame:
+    """Each point beside each polygon in force whose bounds hold it, and whether it is strictly ``inside``.
+
+    The edges are unnested and counted again in place, which, unlike a lambda over the array, compiles to one loop.
+    """
+    at, edge = point(), F.col("edge")
     in_force = F.col("ingestion_timestamp").between(F.col("first_seen"), F.col("last_seen"))
-    return in_force & box().contains(point()) & strictly_encloses(F.col("edges"), point())
+    candidates = join_in_lanes(probes, polygons, in_force & box().contains(at), how)
+    pair = candidates.drop("cell", "edges", "last_seen", *Box._fields).columns
+    # The first edge stays in any case, so that no point is lost from a left join.
+    matters = (F.zeroifnull("nth") == 0) | reaches_latitudes(edge, at.lat - TOLERANCE, at.lat + TOLERANCE)
+    inside = (F.count_if(passes_east_of(edge, at)) % 2 == 1) & (F.count_if(lies_on(edge, at)) == 0)
+    edges = candidates.select(*pair, F.posexplode_outer("edges").alias("nth", "edge")).where(matters)
+    return edges.groupBy(*pair).agg(inside.alias("inside"))
 
 
 def _rings_meet(ours: Column, theirs: Column) -> Column:

@@ -20,17 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.operators.keys import named
-from skyhazard.session import task_count
+from skyhazard.session import spread, task_count
 
 # A cell's time is not sliced unless it has more spans than this.
 MIN_SLICED_SPANS = 32
 
-# A cell gets at most this many lanes, unless it has even more probes than that for each span.
-_MAX_SPAN_COPIES = 8
+# Any cell may get this many lanes. It gets more only if each span's copies are then paid for by the work they share.
+_FREE_LANES = 8
+_COMPARISONS_PER_COPY = 256
 
 _SHARES_PER_TASK = 8
 _IDLE_LANES = 2**20
-_JOIN_KEYS = ["_lane", "_time_slice"]
+
+# The columns by which matches are partitioned. An aggregate that groups by them too needs no shuffle.
+LANE = ["_lane", "_time_slice"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,20 +60,22 @@ def matching_pairs(probes: Probes, spans: Spans, condition: Column) -> DataFrame
     The condition must be the whole test, time included, and may hold only within the span's period. Apart
     from ``cell``, the two sides must have no column name in common.
     """
-    return _join(probes, spans, condition, "inner").drop(*_JOIN_KEYS)
+    return join_in_lanes(probes, spans, condition, "inner").drop(*LANE)
 
 
 def summarize_matches(probes: Probes, spans: Spans, condition: Column, **aggregates: Column) -> DataFrame:
-    """Every probe once, with aggregates over its matching spans, or over one row of nulls if it has none.
+    """Every probe once, with aggregates over its matching spans, or over one row of nulls if it has none."""
+    return reduce_per_probe(join_in_lanes(probes, spans, condition, "left"), probes, **aggregates)
 
-    A probe's matches come out of the join together, so they are reduced in place and never shuffled.
-    """
+
+def reduce_per_probe(matches: DataFrame, probes: Probes, **aggregates: Column) -> DataFrame:
+    """Aggregate rows of ``join_in_lanes``. A probe's matches are already together, so they are never shuffled."""
     others = [name for name in probes.rows.columns if name not in (*probes.key, "cell")]
-    grouped = _join(probes, spans, condition, "left").groupBy(*probes.key, *others, *_JOIN_KEYS)
-    return grouped.agg(*named(aggregates)).drop(*_JOIN_KEYS)
+    return matches.groupBy(*probes.key, *others, *LANE).agg(*named(aggregates)).drop(*LANE)
 
 
-def _join(probes: Probes, spans: Spans, condition: Column, how: str) -> DataFrame:
+def join_in_lanes(probes: Probes, spans: Spans, condition: Column, how: str) -> DataFrame:
+    """The inner or left join behind ``matching_pairs``, with its ``LANE`` columns."""
     layout = F.broadcast(_lay_out_cells(probes, spans))
 
     def time_slice(instant: Column) -> Column:
@@ -90,10 +95,11 @@ def _join(probes: Probes, spans: Spans, condition: Column, how: str) -> DataFram
         .withColumn("_lane", F.explode(F.sequence("_first_lane", F.col("_first_lane") + F.col("_lanes") - 1)))
         .drop(*layout.columns)
     )
+    left, right = spread(left, *LANE), spread(right, *LANE)
+    same_keys = [left[key] == right[key] for key in LANE]
     # Both sides grow with the data. A merge join spills where a hash table would run out of memory.
-    same_keys = [left[key] == right[key] for key in _JOIN_KEYS]
     joined = left.join(right.hint("merge"), [*same_keys, condition], how)
-    return joined.drop(*(right[key] for key in _JOIN_KEYS))
+    return joined.drop(*(right[key] for key in LANE))
 
 
 def _lay_out_cells(probes: Probes, spans: Spans) -> DataFrame:
@@ -109,7 +115,8 @@ def _lay_out_cells(probes: Probes, spans: Spans) -> DataFrame:
     comparisons = probe_count * (1 + span_count / (1 + (latest - earliest) / length))
     share = np.fmax(probe_count / max(probe_count.sum(), 1), comparisons / max(comparisons.sum(), 1))
     wanted = np.ceil(share * _SHARES_PER_TASK * task_count(spark))
-    lanes = np.clip(wanted, 1, np.maximum(_MAX_SPAN_COPIES, probe_count // span_count)).astype(np.int64)
+    affordable = np.fmax(probe_count, comparisons / _COMPARISONS_PER_COPY) // span_count
+    lanes = np.clip(wanted, 1, np.fmax(affordable, _FREE_LANES)).astype(np.int64)
 
     layout = {
         "cell": statistics["cell"],

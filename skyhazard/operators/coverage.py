@@ -4,13 +4,22 @@ Unions of polygons are taken on scanlines: along one parallel a polygon is a few
 easy to merge in parallel. ``outlines`` are rows of ``advisory_outlines``.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.evaluation import evaluate_once
 from skyhazard.functions.geo import KM_PER_DEGREE, Point, box
 from skyhazard.functions.numbers import array_sum, clamp
-from skyhazard.functions.polygons import TOLERANCE, crossings, ring_bounds, ring_edges, strictly_encloses
+from skyhazard.functions.polygons import (
+    TOLERANCE,
+    crossings,
+    reaches_latitudes,
+    ring_bounds,
+    ring_edges,
+    strictly_encloses,
+)
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators.intervals import merge_intervals, salt_of
 from skyhazard.operators.keys import join_on_keys
@@ -102,28 +111,18 @@ def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFra
 
 
 def _edges_between(south: Column, north: Column) -> Column:
-    return F.filter("edges", lambda e: (F.greatest(e.y1, e.y2) >= south) & (F.least(e.y1, e.y2) <= north))
+    return F.filter("edges", lambda edge: reaches_latitudes(edge, south, north))
 
 
 def _cut_into_strips(polygons: DataFrame) -> DataFrame:
-    """One row per polygon and ``strip`` of latitude, with the edges in it and the ``lines_needed`` there.
-
-    The midpoint rule errs by at most half the spacing times the distance that the edges travel east and west,
-    so a strip with level or jagged edges gets finer lines than one with steep edges.
-    """
+    """One row per polygon and ``strip`` of latitude, with the edges in it and the ``lines_needed`` there."""
     lowest, highest = F.greatest("south", F.lit(-90.0)), F.least("north", F.lit(90 - TOLERANCE))
     numbers = whole_numbers(F.floor(lowest / _STRIP_DEG), highest / _STRIP_DEG)
     allowed = F.greatest(_AREA_ERROR_SHARE * _rough_area(lowest, highest), F.lit(_AREA_ERROR_SQ_DEG))
     south, north = F.col("strip") * _STRIP_DEG, (F.col("strip") + 1) * _STRIP_DEG
-
-    def travel(edge: Column) -> Column:
-        share = F.try_divide(clamp(edge.y2, south, north) - clamp(edge.y1, south, north), edge.y2 - edge.y1)
-        return F.abs(edge.x2 - edge.x1) * F.coalesce(share, F.lit(1.0))
-
-    lines = _STRIP_DEG * array_sum(F.transform("edges", travel)) / (2 * F.col("allowed_per_strip"))
+    lines = _STRIP_DEG * _lines_per_degree(F.col("allowed_per_strip"), south, north)
     return (
-        polygons.repartition(task_count(polygons.sparkSession), "advisory_id")
-        .withColumn("allowed_per_strip", allowed / F.array_size(numbers))
+        polygons.withColumn("allowed_per_strip", allowed / F.array_size(numbers))
         .withColumn("strip", F.explode(numbers))
         .withColumn("edges", _edges_between(south, north))
         .withColumns({"salt": salt_of("advisory_id"), "lines_needed": F.ceil(clamp(lines, *_LINES_PER_STRIP))})
@@ -131,6 +130,29 @@ def _cut_into_strips(polygons: DataFrame) -> DataFrame:
     )
 
 
+def _lines_per_degree(allowed_error: Column, south: Column, north: Column) -> Column:
+    """How dense a strip's scanlines must be to measure its part of a ring within the allowed area.
+
+    With lines ``h`` apart, the midpoint rule has two error bounds, and the less demanding one suffices. It errs
+    by at most ``h / 2`` times the distance that the edges travel east and west, which suits level edges. It is
+    also exact along a straight edge, so it errs only at the ends, by at most ``h * h / 8`` times the edge's slant.
+    """
+
+    def slant(edge: Column) -> Column:
+        return F.abs(F.try_divide(edge.x2 - edge.x1, edge.y2 - edge.y1))
+
+    def travel(edge: Column) -> Column:
+        rise = F.abs(clamp(edge.y2, south, north) - clamp(edge.y1, south, north))
+        return F.coalesce(slant(edge) * rise, F.abs(edge.x2 - edge.x1))
+
+    def bend(edge: Column) -> Column:
+        return F.coalesce(slant(edge), F.when(edge.x1 == edge.x2, 0.0).otherwise(math.inf))
+
+    by_travel = array_sum(F.transform("edges", travel)) / (2 * allowed_error)
+    by_bends = F.sqrt(array_sum(F.transform("edges", bend)) / (4 * allowed_error))
+    return F.least(by_travel, by_bends)
+
+
 def _rough_area(lowest: Column, highest: Column, samples: int = 5) -> Column:
     """Height times the median width on a few parallels. Unlike the shoelace area, it holds for self-crossing rings."""
 

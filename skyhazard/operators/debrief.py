@@ -9,6 +9,7 @@ from skyhazard.operators.enrichment import positions_in_zones
 from skyhazard.operators.fixes import step_seconds
 from skyhazard.operators.legs import LEG, label_legs
 from skyhazard.operators.zones import zone_spans
+from skyhazard.session import run_together
 from skyhazard.sources.workspace import materialize
 
 
@@ -20,13 +21,19 @@ def debrief_legs(flights: DataFrame, versions: DataFrame, outlines: DataFrame) -
     states none counts as moderate, which is the least that advisories are issued for. The leg's worst hazard
     is its most severe, and of those the one it spent longest in.
     """
-    fixes = label_legs(flights, "on_ground", "ingestion_timestamp").where(~F.col("on_ground"))
-    fixes = materialize(fixes.withColumn("seconds", F.zeroifnull(step_seconds())).drop("previous"))
-
-    zones = zone_spans(versions, *_hazard("zone", F.col("zone_id"), "hazard_type", intensity_level("hazard_type")))
-    stated = F.nullif(intensity_level("severity"), F.lit(0))
-    polygons = polygon_spans(outlines, *_hazard("advisory", F.col("advisory_id"), "type", F.coalesce(stated, F.lit(ROUGH_LEVEL))))
-    visits = materialize(_visits(positions_in_zones(fixes, zones)).unionByName(_visits(join_points_in_polygons(fixes, polygons))))
+    spark = flights.sparkSession
+    zone_details = _hazard("zone", F.col("zone_id"), "hazard_type", intensity_level("hazard_type"))
+    severity = F.coalesce(F.nullif(intensity_level("severity"), F.lit(0)), F.lit(ROUGH_LEVEL))
+    fixes, zones, polygons = run_together(
+        spark,
+        lambda: _airborne_fixes(flights),
+        lambda: zone_spans(versions, *zone_details),
+        lambda: polygon_spans(outlines, *_hazard("advisory", F.col("advisory_id"), "type", severity)),
+    )
+    in_zones, in_advisories = run_together(
+        spark, lambda: positions_in_zones(fixes, zones), lambda: join_points_in_polygons(fixes, polygons)
+    )
+    visits = materialize(_visits(in_zones).unionByName(_visits(in_advisories)))
 
     worst = F.max(F.struct("severity", "seconds_inside", "hazard_id", "label"))
     verdicts = visits.groupBy(*LEG).agg(
@@ -39,6 +46,11 @@ def debrief_legs(flights: DataFrame, versions: DataFrame, outlines: DataFrame) -
     return legs.join(visits, LEG, "left").join(verdicts, LEG, "left").fillna({"leg_hazards": 0})
 
 
+def _airborne_fixes(flights: DataFrame) -> DataFrame:
+    fixes = label_legs(flights, "on_ground", "ingestion_timestamp").where(~F.col("on_ground"))
+    return materialize(fixes.withColumn("seconds", F.zeroifnull(step_seconds())).drop("previous", "on_ground"))
+
+
 def _hazard(kind: str, identifier: Column, label: str, severity: Column) -> list[Column]:
     return [
         F.lit(kind).alias("hazard_kind"),

@@ -52,7 +52,7 @@ def profile_keys(polls: Mapping[Feed, DataFrame]) -> DataFrame:
         scan_items(rows, feed).select("feed", "fetched_at", members.alias("field", "value"))
         for feed, rows in polls.items()
     )
-    return fields.groupBy("feed", "field", JsonValue(F.col("value")).kind.alias("kind")).agg(
+    return fields.groupBy("feed", "field", JsonValue("value").kind.alias("kind")).agg(
         F.count("*").alias("items"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -64,8 +64,8 @@ def compare_snapshots(polls: DataFrame, feed: Feed) -> DataFrame:
 
     A listing stays one row throughout, so no group is larger than the response it came from.
     """
-    objects = F.filter(document("response").elements, lambda element: JsonValue(element).is_object)
-    texts = F.array_distinct(F.transform(F.transform(objects, lambda element: F.to_json(element)), _plain_numbers))
+    printed = F.transform(document("response").elements, lambda element: F.to_json(element))
+    texts = F.array_distinct(F.transform(F.filter(printed, lambda text: text.startswith("{")), _plain_numbers))
     listings = evaluate_once(parse_polls(polls, feed), items=texts).where(F.isnotnull("items"))
     timeline = Timeline.of(polls, ["poller_id"], _POLL_ORDER, wide_values=True)
     paired = timeline.scan(
@@ -92,7 +92,8 @@ def _plain_numbers(text: Column) -> Column:
 
     def plain(token: Column) -> Column:
         exact = token.try_cast("decimal(38,18)")
-        return F.when(exact.cast("double") == token.try_cast("double"), F.to_json(exact.cast("variant"))).otherwise(token)
+        fits = exact.cast("double") == token.try_cast("double")
+        return F.when(token.rlike(r"\A-?[0-9]") & fits, F.to_json(exact.cast("variant"))).otherwise(token)
 
     tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'), 0)
     has_double = text.rlike(r"(?:\.0|E-?[0-9]++)[,}\]]")

@@ -28,10 +28,12 @@ class Feed:
 
     @property
     def table(self) -> str:
+        """The input table that holds this feed's polls."""
         return f"{self.name}_polls"
 
     @property
     def answered(self) -> Column:
+        """Whether a poll's status lets its body count; null if no reply came."""
         status = F.col("http_status")
         return status == 200 if self.only_status_200 else status < 400
 
@@ -71,7 +73,7 @@ def scan_items(polls: DataFrame, feed: Feed) -> DataFrame:
 
 def item() -> JsonValue:
     """The element that a row of ``scan_items`` holds."""
-    return JsonValue(F.col("item"))
+    return JsonValue("item")
 
 
 def stamp_ingestion_time(items: DataFrame, name: str = "ingestion_timestamp") -> DataFrame:

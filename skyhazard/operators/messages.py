@@ -1,34 +1,44 @@
-"""Decoding the telemetry and turbulence topics."""
+"""Decoding the telemetry and turbulence topics.
+
+Nearly all messages are plain records, which are read in one pass. Only the others are parsed to a variant and
+examined field by field.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyhazard.functions.evaluation import evaluate_once
-from skyhazard.functions.json_values import document, parse_documents
+from skyhazard.functions.json_values import document, is_plain_record, parse_documents
 from skyhazard.operators.keys import named
 from skyhazard.schemas import DOUBLE, FLIGHT, LONG, REPORT, STRING, record
 
 DEAD_LETTER = record(topic=STRING, seq=LONG, reason=STRING, value=STRING)
 
+_MESSAGE = document("message")
+
 
-def decode_flights(messages: DataFrame) -> DataFrame:
-    """Every telemetry message with the flight columns, and a ``reason`` if it cannot be used.
+def decode_flights(messages: DataFrame, columns: Collection[str] = tuple(FLIGHT.names)) -> DataFrame:
+    """Every telemetry message with the given flight columns, and a ``reason`` if it cannot be used.
 
     Missing and wrongly typed fields are null, except that a missing ``ingestion_timestamp`` is 0.
     """
-    message = document("message")
-    columns = {field.name: message[field.name].typed(field.dataType) for field in FLIGHT}
-    columns["ingestion_timestamp"] = message["ingestion_timestamp"].typed_or(DOUBLE, 0.0)
-    return _decode(messages, "telemetry", columns, F.when(~message["icao24"].present, "no_icao24"))
+    fields = {field.name: _MESSAGE[field.name].typed(field.dataType) for field in FLIGHT}
+    fields["ingestion_timestamp"] = _MESSAGE["ingestion_timestamp"].typed_or(DOUBLE, 0.0)
+    lacking = F.when(F.isnull(_MESSAGE["icao24"].value), "no_icao24")
+    decoded = _read_records(messages, FLIGHT, {name: fields[name] for name in columns}, lacking)
+    return _judged(decoded, "telemetry", F.col("reason"), columns)
 
 
-def decode_turbulence(messages: DataFrame) -> DataFrame:
-    """Every turbulence message with the report columns, and a ``reason`` if it cannot be used."""
-    message = document("message")
-    columns = {field.name: message[field.name].typed(field.dataType) for field in REPORT}
-    columns["time_observed"] = message["time_observed"].text_or_digits
-    unplaced = columns["latitude"].isNull() | columns["longitude"].isNull()
-    return _decode(messages, "turbulence", columns, F.when(unplaced, "no_position"))
+def decode_turbulence(messages: DataFrame, columns: Collection[str] = tuple(REPORT.names)) -> DataFrame:
+    """Every turbulence message with the given report columns, and a ``reason`` if it cannot be used."""
+    fields = {field.name: _MESSAGE[field.name].typed(field.dataType) for field in REPORT}
+    fields["time_observed"] = _MESSAGE["time_observed"].text_or_digits
+    decoded = _read_records(messages, REPORT, {name: fields[name] for name in (*columns, "latitude", "longitude")})
+    unplaced = F.when(F.isnull("latitude") | F.isnull("longitude"), "no_position")
+    return _judged(decoded, "turbulence", F.coalesce("reason", unplaced), columns)
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -41,16 +51,25 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason")).select(*DEAD_LETTER.names)
 
 
-def _decode(messages: DataFrame, topic: str, columns: dict[str, Column], lacking: Column) -> DataFrame:
-    """``lacking`` names what a message is missing. Only then is it worth finding out what else is wrong."""
-    message = document("message")
+def _read_records(
+    messages: DataFrame, layout: StructType, fields: dict[str, Column], lacking: Column | None = None
+) -> DataFrame:
+    """Add the fields, and a ``reason`` if a message is no object with content or is ``lacking`` something."""
+    text, plain = F.col("value"), F.col("plain")
+    wanted = StructType([layout[name] for name in fields])
+    sorted_out = evaluate_once(messages, plain=F.when(is_plain_record(text, layout), F.from_json(text, wanted)))
+    parsed = parse_documents(sorted_out, message=F.when(F.isnull(plain), text))
     reason = (
-        F.when(F.isnull("message"), "invalid_json")
-        .when(lacking.isNull(), None)
-        .when(message.json.isin("null", "{}"), "empty")
-        .when(~message.is_object, "not_object")
+        F.when(F.isnotnull(plain), None)
+        .when(F.isnull("message"), "invalid_json")
+        .when(_MESSAGE.json.isin("null", "{}"), "empty")
+        .when(~_MESSAGE.is_object, "not_object")
         .otherwise(lacking)
     )
-    judged = evaluate_once(parse_documents(messages, message=F.col("value")), reason=reason)
-    refused_text = F.when(F.isnotnull("reason"), F.col("value"))
-    return judged.select(F.lit(topic).alias("topic"), "seq", "reason", refused_text.alias("value"), *named(columns))
+    read = evaluate_once(parsed, reason=reason, content=F.coalesce(plain, F.struct(*named(fields))))
+    return read.select("seq", "value", "reason", "content.*")
+
+
+def _judged(decoded: DataFrame, topic: str, reason: Column, columns: Collection[str]) -> DataFrame:
+    refused_text = F.when(F.isnotnull(reason), F.col("value")).alias("value")
+    return decoded.select(F.lit(topic).alias("topic"), "seq", reason.alias("reason"), refused_text, *columns)

@@ -6,7 +6,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import Box, box, box_within_km, distance_km, point, square_around, whole_feet
+from skyhazard.functions.geo import (
+    Box,
+    box,
+    box_within_km,
+    distance_km,
+    point,
+    square_around,
+    unit_vector,
+    vectors_within_km,
+    whole_feet,
+)
 from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.times import HOUR_S, observed_at, seconds_between
 from skyhazard.operators.cell_join import Spans, matching_pairs, summarize_matches
@@ -55,12 +65,13 @@ def nearest_reports(
     """Every located airborne position with the nearest recently received report in reach, if there is one."""
     here, now, received_at = point(), F.col("ingestion_timestamp"), F.col("received_at")
     positions = flights.where(~F.col("on_ground") & here.located)
-    positions = positions.select("seq", "icao24", "latitude", "longitude", "ingestion_timestamp")
+    positions = positions.select("seq", "icao24", "latitude", "longitude", now, *named(unit_vector(here)))
     candidates = _covering(
         reports.where(here.located),
         box_within_km(here, within_km),
         here.lat.alias("report_lat"),
         here.lon.alias("report_lon"),
+        *named(unit_vector(here, "report_")),
         now.alias("received_at"),
         F.col("turbulence_intensity").alias("intensity"),
     )
@@ -69,7 +80,7 @@ def nearest_reports(
     return summarize_matches(
         position_probes(positions, here, now),
         Spans(candidates, received_at, received_at + (max_age_s + 1)),
-        recent & here.lat.between(box().south, box().north) & (km <= within_km),
+        recent & vectors_within_km("", "report_", within_km),
         best=F.max(F.struct((-km).alias("closeness"), "report_id", "intensity")),
     ).select("seq", "icao24", "best.report_id", F.abs("best.closeness").alias("distance_km"), "best.intensity")
 
@@ -93,7 +104,8 @@ def _covering(reports: DataFrame, area: Box, *columns: Column | str) -> DataFram
 def _observations(reports: DataFrame, max_age_s: int, *columns: str) -> Spans:
     timed = reports.withColumn("observed_at", observed_at()).where(sets_zone() & F.isnotnull("observed_at"))
     start = F.col("observed_at").cast("double")
-    return Spans(_covering(timed, square_around(point(), HALF_WIDTH), "observed_at", *columns), start, start + max_age_s)
+    squares = _covering(timed, square_around(point(), HALF_WIDTH), "observed_at", *columns)
+    return Spans(squares, start, start + max_age_s)
 
 
 def _flew_through(max_age_s: int) -> Column:

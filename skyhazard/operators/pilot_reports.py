@@ -25,7 +25,7 @@ def unwrap_reports(items: DataFrame) -> DataFrame:
 
 def fields() -> JsonValue:
     """The column added by ``unwrap_reports``."""
-    return JsonValue(F.col("fields"))
+    return JsonValue("fields")
 
 
 def filter_turbulence_reports(items: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def extract_report_position(items: DataFrame) -> DataFrame:
     coordinates = item()["geometry"]["coordinates"]
 
     def axis(index: int) -> Column:
-        return F.when(coordinates.present, coordinates[index].number).otherwise(0.0)
+        return F.coalesce(coordinates[index].number, F.when(~coordinates.present, 0.0))
 
     return items.withColumns({"latitude": axis(1), "longitude": axis(0)})
 

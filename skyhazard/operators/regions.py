@@ -1,12 +1,9 @@
-"""Grouping turbulence into regions of overlapping zones and into dense outbreaks of reports."""
+"""Grouping turbulence zones into regions of overlapping squares."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import KM_PER_DEGREE, box, box_within_km, distance_km, point
-from skyhazard.functions.grid import DEGREE_GRID
-from skyhazard.functions.times import HOUR_S
-from skyhazard.operators.cell_join import Probes, Spans, matching_pairs, summarize_matches
+from skyhazard.functions.geo import box
 from skyhazard.operators.components import with_components
 from skyhazard.operators.keys import named
 from skyhazard.operators.timeline import Timeline, min_before
@@ -23,14 +20,14 @@ def overlap_regions(zones: DataFrame) -> DataFrame:
     No pairs of zones are formed. Squares centred in the same one-degree cell all overlap, so the cells are
     the nodes, and the Earth has fewer than 66,000 of them, which bounds what is broadcast.
     """
-    west, south, east, north = box()
-    zones = zones.select("zone_id", "last_seq", *box(), (F.floor(south + 0.5) * _ROW_STRIDE + F.floor(west + 0.5)).alias("home"))
-    zones = materialize(zones)
+    home = F.floor(F.col("south") + 0.5) * _ROW_STRIDE + F.floor(F.col("west") + 0.5)
+    zones = materialize(zones.select("zone_id", "last_seq", *box(), home.alias("home")))
 
-    extent = [F.min(west).alias("west"), F.min(south).alias("south"), F.max(east).alias("east"), F.max(north).alias("north")]
-    homes = zones.groupBy("home").agg(F.min("last_seq").alias("region_id"), F.count("*").alias("zones"), *extent)
+    extent = {"west": F.min("west"), "south": F.min("south"), "east": F.max("east"), "north": F.max("north")}
+    homes = zones.groupBy("home").agg(*named({"region_id": F.min("last_seq"), "zones": F.count("*"), **extent}))
     homes = materialize(with_components(homes, "home", _linked_cells(zones)))
-    regions = homes.groupBy("component").agg(F.min("region_id").alias("region_id"), F.sum("zones").alias("zones"), *extent)
+    totals = named({"region_id": F.min("region_id"), "zones": F.sum("zones"), **extent})
+    regions = homes.groupBy("component").agg(*totals)
     region_of_home = homes.select("home", "component").join(regions, "component")
     return (
         zones.select("zone_id", "home")
@@ -39,49 +36,6 @@ def overlap_regions(zones: DataFrame) -> DataFrame:
     )
 
 
-def dense_clusters(reports: DataFrame, within_km: float = 50, within_s: float = HOUR_S, min_reports: int = 4) -> DataFrame:
-    """DBSCAN over located reports in space and time: each one's neighbours, role and cluster.
-
-    Reports at one place and instant are handled as one weighted site. Sites are also binned into blocks so
-    small that all in a block are neighbours; the graph links blocks, so it stays small however dense the reports.
-    """
-    site = ["latitude", "longitude", "ingestion_timestamp"]
-    reports = materialize(reports.select("report_id", *site))
-    block_deg = within_km / KM_PER_DEGREE / 1.5
-    block = F.struct(*(F.floor(F.col(name) / size) for name, size in zip(site, (block_deg, block_deg, within_s))))
-    sites = materialize(reports.groupBy(*site).agg(F.min("report_id").alias("site_id"), F.count("*").alias("weight")))
-
-    def neighbourhood(these: DataFrame, those: DataFrame) -> tuple[Probes, Spans, Column]:
-        here, there = point(), point("near_latitude", "near_longitude")
-        now, then = F.col("ingestion_timestamp"), F.col("near_ingestion_timestamp")
-        near = those.toDF(*(f"near_{name}" for name in those.columns))
-        near = near.withColumns(box_within_km(there, within_km).columns())
-        in_reach = here.lat.between(box().south, box().north) & (distance_km(here, there) <= within_km)
-        return (
-            Probes(these.withColumn("cell", DEGREE_GRID.cell(here)), now, key=("site_id",)),
-            Spans(DEGREE_GRID.cover(near, box()), then - (within_s + 1), then + (within_s + 1)),
-            (F.abs(now - then) <= within_s) & in_reach,
-        )
-
-    sites = materialize(summarize_matches(*neighbourhood(sites, sites), neighbours=F.sum("near_weight")))
-    is_core = F.col("neighbours") >= min_reports
-    blocks = sites.where(is_core).groupBy(block.alias("block")).agg(F.min("site_id").alias("node"))
-    # A core site stands for its block, named after the block's first report; any other site for itself.
-    nodes = sites.withColumn("block", block).join(blocks, "block", "left").drop("block")
-    nodes = materialize(nodes.withColumns({"core": is_core, "node": F.when(is_core, F.col("node")).otherwise(F.col("site_id"))}))
-
-    contacts = matching_pairs(*neighbourhood(nodes, nodes.where("core").select(*site, "node")))
-    contacts = materialize(contacts.select("node", "core", "near_node").distinct())
-    core_links = contacts.where("core").select("node", "near_node")
-    members = materialize(with_components(core_links.select("near_node").distinct(), "near_node", core_links))
-    names = members.groupBy("component").agg(F.min("near_node").alias("cluster_id"))
-    clusters = contacts.join(members.join(names, "component"), "near_node").groupBy("node").agg(F.min("cluster_id").alias("cluster_id"))
-
-    role = F.when(F.col("core"), "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
-    labelled = nodes.join(clusters, "node", "left")
-    return reports.join(labelled, site).select("report_id", "neighbours", role.alias("role"), "cluster_id")
-
-
 def _linked_cells(zones: DataFrame) -> DataFrame:
     """The pairs of neighbouring cells that hold two overlapping squares.
 
@@ -95,7 +49,8 @@ def _linked_cells(zones: DataFrame) -> DataFrame:
         step = north_step * _ROW_STRIDE + east_step
         reach, beginning = _facing_corners(east_step, north_step)
         for cell, is_beginning, (u, v) in ((home, False, reach), (home - step, True, beginning)):
-            events.append(F.struct(*named({"a": cell, "b": cell + step, "u": u, "v": v, "begins": F.lit(is_beginning)})))
+            event = {"a": cell, "b": cell + step, "u": u, "v": v, "begins": F.lit(is_beginning)}
+            events.append(F.struct(*named(event)))
 
     sweep = materialize(
         zones.select(F.inline(F.array(*events)))

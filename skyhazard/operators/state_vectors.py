@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from skyhazard.functions.evaluation import evaluate_once
-from skyhazard.functions.json_values import VARIANT_TYPES, JsonValue
+from skyhazard.functions.json_values import JsonValue
 from skyhazard.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole
 from skyhazard.operators.feeds import STATE, item, scan_items, stamp_ingestion_time
 from skyhazard.schemas import DOUBLE, FLIGHT, LONG
 
 # The slot of each flight column. Slot 12 and those after 13 carry nothing that is stored.
 SLOTS = dict(zip([*range(12), 13], FLIGHT))
-MIN_SLOTS = max(SLOTS) + 1
 
 _QUOTED_PATTERNS = {LONG: INTEGER_PATTERN, DOUBLE: DECIMAL_PATTERN}
 
@@ -24,34 +23,27 @@ def decode_state_polls(polls: DataFrame) -> DataFrame:
 
 
 def project_state_vectors(items: DataFrame) -> DataFrame:
-    """Name and type the slots. ``bad_slot`` is the first that holds something its column cannot take."""
-    vectors = items.withColumn("slots", item().elements)
-    slots = {index: JsonValue(F.get("slots", index)) for index in SLOTS}
-    found = {index: f"_found_{index}" for index in SLOTS}
-    values = {
-        field.name: _slot_value(slots[index], F.col(found[index]), field.dataType) for index, field in SLOTS.items()
-    }
-    misfits = [
-        F.when((F.col(found[index]) != "VOID") & F.col(field.name).isNull(), index) for index, field in SLOTS.items()
-    ]
-    return (
-        vectors.withColumns({found[index]: slot.variant_type for index, slot in slots.items()})
-        .withColumns(values)
-        .withColumns({"slot_count": F.array_size("slots"), "bad_slot": F.coalesce(*misfits)})
-        .drop("slots", *found.values())
-    )
+    """Name and type the ``slots``. One that holds something its column cannot take gives null."""
+    values = {field.name: _slot_value(index, field.dataType) for index, field in SLOTS.items()}
+    return items.withColumn("slots", item().elements).withColumns(values)
 
 
 def reject_bad_flights(vectors: DataFrame) -> DataFrame:
-    """Give each vector that the flight table cannot take a ``reason``; the others are ``accepted``."""
-    complete = F.col("slot_count") >= MIN_SLOTS
+    """Give each vector that the flight table cannot take a ``reason``; the others are ``accepted``.
+
+    ``slot_count`` is the length of the vector, and ``bad_slot`` the first slot whose value was lost in typing.
+    """
+    count, bad_slot = F.col("slot_count"), F.col("bad_slot")
+    misfits = (F.when(F.isnull(field.name) & _slot(index).filled, index) for index, field in SLOTS.items())
+    checked = evaluate_once(vectors, slot_count=F.array_size("slots"), bad_slot=F.coalesce(*misfits)).drop("slots")
+    complete = count > max(SLOTS)
     reason = (
-        F.when(item().present & F.col("slot_count").isNull(), "not_array")
+        F.when(item().present & F.isnull(count), "not_array")
         .when(~complete, "too_short")
-        .when(F.col("bad_slot").isNotNull(), "bad_slot")
+        .when(F.isnotnull(bad_slot), "bad_slot")
     )
-    accepted = complete & F.col("bad_slot").isNull()
-    return evaluate_once(vectors, reason=reason, accepted=accepted, bad_slot=F.when(complete, F.col("bad_slot")))
+    verdict = {"reason": reason, "accepted": complete & F.isnull(bad_slot), "bad_slot": F.when(complete, bad_slot)}
+    return checked.withColumns(verdict)
 
 
 def clean_callsigns(flights: DataFrame) -> DataFrame:
@@ -60,9 +52,13 @@ def clean_callsigns(flights: DataFrame) -> DataFrame:
     return flights.withColumn("callsign", F.when(F.col("callsign") != "", unpadded))
 
 
-def _slot_value(slot: JsonValue, found: Column, kind: DataType) -> Column:
-    value = F.when(found.isin(VARIANT_TYPES[kind]), slot.coerced(kind.simpleString()))
+def _slot(index: int) -> JsonValue:
+    return JsonValue(f"get(slots, {index})")
+
+
+def _slot_value(index: int, kind: DataType) -> Column:
+    slot = _slot(index)
     if kind not in _QUOTED_PATTERNS:
-        return value
-    text = slot.coerced("string")
-    return value.when((found == "STRING") & matches_whole(text, _QUOTED_PATTERNS[kind]), text.try_cast(kind))
+        return slot.typed(kind)
+    unquoted = F.when(matches_whole(slot.text, _QUOTED_PATTERNS[kind]), slot.text.try_cast(kind))
+    return F.coalesce(slot.typed(kind), unquoted)

@@ -1,27 +1,33 @@
 """Separating the aircraft that transmit under one shared address.
 
-Every position starts as a piece of track. In each pass the end of a piece is joined to the start of another
-if each is the other's best physically possible match. The passes allow ever longer gaps, so the certain links
-are made first and the wide searches see only the few ends that are left. Ends meet through the cell join, so
-the address is never gathered in one place.
+Every position starts as a piece of track. Positions that follow each other at a steady pace under one callsign
+are linked first, by an ordered scan. Then, in a few passes, the end of a piece is joined to the start of another
+if each is the other's best physically possible match. The passes allow ever longer gaps, so the wide searches
+see only the few ends that are left. Ends meet through the cell join, so the address is never gathered in one
+place.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import box, box_within_km, distance_km, offset_km, point_in
+from skyhazard.functions.geo import box, box_within_km, distance_km, offset_km, point, point_in
 from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.numbers import clamp, finite_or_null
 from skyhazard.functions.times import seconds_between
 from skyhazard.operators.cell_join import Probes, Spans, matching_pairs
 from skyhazard.operators.components import with_components
-from skyhazard.operators.fixes import timed_positions
+from skyhazard.operators.fixes import step_seconds, timed_positions
 from skyhazard.operators.keys import earliest_per_key
+from skyhazard.operators.timeline import Timeline, following, last_before
 from skyhazard.operators.tracks import JUMP_KM_PER_S, is_jump
 from skyhazard.sources.workspace import materialize
 
-_GAPS_S = (75, 300, 900)
+_GAPS_S = (135, 900)
 _POSITION = ["icao24", "time_position", "latitude", "longitude"]
+_DETAILS = ["callsign", "origin_country", "baro_altitude", "velocity", "true_track", "vertical_rate"]
+
+# A step that lasts this many times longer than the next one may have passed over a position without a callsign.
+_STEADY_PACE = 1.6
 
 # How far a true link is expected to be off, as a constant and a part per second of gap.
 _POSITION_SLACK_KM = (0.1, 0.01)
@@ -41,17 +47,14 @@ def untangle(flights: DataFrame, addresses: DataFrame) -> DataFrame:
 
     Along a track, time only rises, no step is a jump, and neighbours never differ in callsign or country.
     """
-    details = ["callsign", "origin_country", "baro_altitude", "velocity", "true_track", "vertical_rate"]
-    rows = materialize(timed_positions(flights).join(addresses, "icao24", "left_semi").select("seq", *_POSITION, *details))
+    shared = timed_positions(flights).join(addresses, "icao24", "left_semi")
+    rows = materialize(shared.select("seq", *_POSITION, *_DETAILS))
     positions = materialize(_with_motion(earliest_per_key(rows, _POSITION, "seq")).withColumnRenamed("seq", "node"))
 
-    links = materialize(_best_links(positions, positions, _GAPS_S[0]))
-    for gap_s in _GAPS_S[1:]:
-        ends, starts = (
-            materialize(positions.join(links.select(F.col(side).alias("node")), "node", "left_anti"))
-            for side in ("earlier", "later")
-        )
-        links = materialize(links.unionByName(_best_links(ends, starts, gap_s)))
+    links = materialize(_steady_links(positions))
+    cost = _link_cost()
+    for gap_s in _GAPS_S:
+        links = materialize(links.unionByName(_best_links(_loose_ends(positions, links), cost, gap_s)))
 
     linked = materialize(with_components(positions.select("node", *_POSITION), "node", links))
     tracks = linked.groupBy("component").agg(F.min("node").alias("track_id"), F.count("*").alias("track_positions"))
@@ -60,48 +63,82 @@ def untangle(flights: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def _best_links(ends: DataFrame, starts: DataFrame, max_gap_s: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    before, after = point_in("a"), point_in("b")
-    reach = box_within_km(before, max_gap_s * JUMP_KM_PER_S)
-    reaching = DEGREE_GRID.cover(ends.select(F.struct("*").alias("a")).withColumns(reach.columns()), box())
-    arriving = starts.select("node", F.struct("*").alias("b")).withColumn("cell", DEGREE_GRID.cell(after))
+def _steady_links(positions: DataFrame) -> DataFrame:
+    """``(earlier, later)`` for the short, possible and evenly paced steps under one callsign."""
+    keys, previous = ["icao24", "callsign", "origin_country"], F.col("previous")
+    named = positions.where(F.isnotnull("callsign"))
+    steps = Timeline.of(named, keys, ["time_position", "node"]).scan(
+        named,
+        previous=last_before(F.struct("node", "time_position", "latitude", "longitude")),
+        next_time=following(F.col("time_position")),
+    )
+    gap, next_gap = step_seconds(), seconds_between("time_position", "next_time")
+    steady = gap.between(1, _GAPS_S[0]) & (gap <= _STEADY_PACE * next_gap)
+    possible = ~is_jump(distance_km(point_in("previous"), point()), gap)
+    return steps.where(steady & possible).select(previous.node.alias("earlier"), F.col("node").alias("later"))
 
-    gap, left_at = seconds_between(a.time_position, b.time_position), a.time_position.cast("double")
-    same_callsign = F.nullif(a.callsign, F.lit("")) == F.nullif(b.callsign, F.lit(""))
-    contradicts = (~same_callsign | (a.origin_country != b.origin_country)).eqNullSafe(True)
-    possible = (a.icao24 == b.icao24) & gap.between(1, max_gap_s) & ~contradicts
-    # A shared callsign vouches for a link even through a manoeuvre that was not observed.
-    misfit = F.when(same_callsign, 0.0).otherwise(_misfit(a, b, gap))
-    cost = misfit + _GAP_WEIGHT * F.log(gap + 10)
+
+def _loose_ends(positions: DataFrame, links: DataFrame) -> DataFrame:
+    """The positions at which a piece of track ``ends`` or ``starts``."""
+    is_earlier = F.col("side") == 0
+    linked = links.select(F.posexplode(F.array("earlier", "later")).alias("side", "node"))
+    free = linked.groupBy("node").agg(F.bool_and(~is_earlier).alias("ends"), F.bool_and(is_earlier).alias("starts"))
+    return materialize(positions.join(free, "node", "left").fillna(True).where(F.col("ends") | F.col("starts")))
+
+
+def _best_links(loose: DataFrame, cost: Column, max_gap_s: int) -> DataFrame:
+    """``(earlier, later)`` where each start picks its cheapest end, and each end its cheapest such start."""
+    ends = loose.where("ends").withColumns(box_within_km(point(), max_gap_s * JUMP_KM_PER_S).columns())
+    ends = DEGREE_GRID.cover(ends.toDF(*(f"from_{name}" for name in ends.columns)), box("from_"))
+    starts = loose.where("starts").withColumn("cell", DEGREE_GRID.cell(point()))
+
+    def agrees(name: str) -> Column:
+        return ~(F.col(f"from_{name}") != F.col(name)).eqNullSafe(True)
+
+    left_at = F.col("from_time_position").cast("double")
+    in_time = seconds_between(left_at, "time_position").between(1, max_gap_s)
     candidates = matching_pairs(
-        Probes(arriving, b.time_position, key=("node",)),
-        Spans(reaching, left_at, left_at + max_gap_s),
-        possible & ~is_jump(distance_km(before, after), gap) & (misfit <= _MAX_MISFIT),
-    ).select(a.node.alias("earlier"), b.node.alias("later"), cost.alias("cost"))
+        Probes(starts, F.col("time_position"), key=("node",)),
+        Spans(ends, left_at, left_at + max_gap_s),
+        in_time & agrees("callsign") & agrees("origin_country") & agrees("icao24"),
+    )
+    priced = candidates.select(F.col("from_node").alias("earlier"), F.col("node").alias("later"), cost.alias("cost"))
+    cheapest = F.struct(F.isnull("cost"), "cost", "earlier", "later")
+    picked = earliest_per_key(priced, ["later"], cheapest).where(F.isnotnull("cost"))
+    return earliest_per_key(picked, ["earlier"], cheapest).drop("cost")
 
-    cheapest = F.struct("cost", "earlier", "later")
-    return earliest_per_key(earliest_per_key(candidates, ["later"], cheapest), ["earlier"], cheapest).drop("cost")
+
+def _link_cost() -> Column:
+    """The cost of the step from the ``from_`` columns to the others, or null if no aircraft would fly it."""
+    gap = seconds_between("from_time_position", "time_position")
+    # A shared callsign vouches for a link even through a manoeuvre that was not observed.
+    misfit = F.when(F.col("from_callsign") == F.col("callsign"), 0.0).otherwise(_misfit(gap))
+    possible = ~is_jump(distance_km(point("from_latitude", "from_longitude"), point()), gap)
+    return F.when(possible & (misfit <= _MAX_MISFIT), misfit + _GAP_WEIGHT * F.log(gap + 10))
 
 
-def _misfit(a: Column, b: Column, gap: Column) -> Column:
+def _misfit(gap: Column) -> Column:
     """How badly two positions agree with one smooth motion between them, in units of the expected slack."""
 
-    def mean(name: str) -> Column:
-        return F.coalesce((a[name] + b[name]) / 2, a[name], b[name], F.lit(0.0))
+    def change(name: str) -> Column:
+        return F.col(name) - F.col(f"from_{name}")
+
+    def travel(speed: str) -> Column:
+        return F.coalesce(F.col(speed) - change(speed) / 2, speed, f"from_{speed}", F.lit(0.0)) * gap
 
     def scaled(error: Column, slack: tuple[float, float]) -> Column:
         return clamp(F.try_divide(error, slack[0] + slack[1] * gap), 0.0, _MAX_MISFIT_PER_MEASURE)
 
-    north, east = offset_km(point_in("a"), point_in("b"))
-    missed_km = F.hypot(north - mean("north_m_s") * gap / 1000, east - mean("east_m_s") * gap / 1000)
-    swerved = F.hypot(b.north_m_s - a.north_m_s, b.east_m_s - a.east_m_s)
-    climbed = F.abs(b.baro_altitude - a.baro_altitude - mean("vertical_rate") * gap)
+    north, east = offset_km(point("from_latitude", "from_longitude"), point())
+    missed = scaled(F.hypot(north - travel("north_m_s") / 1000, east - travel("east_m_s") / 1000), _POSITION_SLACK_KM)
+    swerved = scaled(F.hypot(change("north_m_s"), change("east_m_s")), _VELOCITY_SLACK_M_S)
+    climbed = scaled(F.abs(change("baro_altitude") - travel("vertical_rate")), _ALTITUDE_SLACK_M)
     # Position counts twice, so that a clear miss rules a link out by itself.
-    return 2 * scaled(missed_km, _POSITION_SLACK_KM) + scaled(swerved, _VELOCITY_SLACK_M_S) + scaled(climbed, _ALTITUDE_SLACK_M)
+    return 2 * missed + swerved + climbed
 
 
 def _with_motion(positions: DataFrame) -> DataFrame:
-    speed, course = F.when(F.col("velocity").between(0, 400), F.col("velocity")), F.radians(finite_or_null("true_track"))
+    speed = F.when(F.col("velocity").between(0, 400), F.col("velocity"))
+    course = F.radians(finite_or_null("true_track"))
     motion = {"north_m_s": speed * F.cos(course), "east_m_s": speed * F.sin(course)}
-    return positions.withColumns(motion).drop("velocity", "true_track")
+    return positions.withColumns({**motion, "callsign": F.nullif("callsign", F.lit(""))}).drop("velocity", "true_track")

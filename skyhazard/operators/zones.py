@@ -20,6 +20,9 @@ from skyhazard.sources.workspace import materialize
 # Degrees from a report to each side of its zone.
 HALF_WIDTH = 0.5
 
+# The columns of a report that decide its zone.
+ZONE_SOURCES = ("turbulence_type", "time_observed", "latitude", "longitude", "turbulence_intensity")
+
 _CONTENT = ("latitude", "longitude", "hazard_type")
 
 

@@ -25,7 +25,8 @@ from skyhazard.sources.workspace import materialize, output_folder
 def positions_in_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join aircraft positions to the advisory polygons that contain them while in force."""
     polygons = advisory_joins.polygon_spans(_outlines(spark, data_dir), "source", "type")
-    pairs = advisory_joins.join_points_in_polygons(read_table(spark, data_dir, "flights"), polygons)
+    positions = read_table(spark, data_dir, "flights").select(*advisory_joins.POSITION)
+    pairs = advisory_joins.join_points_in_polygons(positions, polygons)
     return pairs.select("seq", "advisory_id", "icao24", "source", "type")
 
 
@@ -93,9 +94,8 @@ def hazard_outline_dissolve(
         outlines = outlines.where(F.lit(at_time).between(F.col("first_seen"), F.col("last_seen")))
     zones = upsert_hazard_zones(zone_updates(reports))
     squares = buffer_report_zones(zones.where(point().located & (intensity_level("hazard_type") != SMOOTH_LEVEL)))
-    shapes = outlines.select(hazard_family().alias("hazard"), "ring").unionByName(
-        squares.select(F.lit(TURBULENCE).alias("hazard"), F.col("corners").cast(outlines.schema["ring"].dataType).alias("ring"))
-    )
+    corners = F.col("corners").cast(outlines.schema["ring"].dataType)
+    shapes = outlines.select(hazard_family().alias("hazard"), "ring").union(squares.select(F.lit(TURBULENCE), corners))
     return dissolve(shapes, pixels_per_degree)
 
 

@@ -1,7 +1,5 @@
 """Batch ingest: from landed responses and stored flights to tables and topics."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,14 @@ from skyhazard.operators.feeds import ADVISORY_FEEDS
 from skyhazard.operators.filters import filter_bbox, filter_report_age
 from skyhazard.operators.keys import union_all
 from skyhazard.schemas import FLIGHT
-from skyhazard.session import run_together
-from skyhazard.sources.loaders import FeedLoader, advisory_loader, flight_loader, published_reports, report_loader
+from skyhazard.sources.loaders import (
+    FeedLoader,
+    advisory_loader,
+    flight_loader,
+    load_together,
+    published_reports,
+    report_loader,
+)
 from skyhazard.sources.tables import read_spread, read_table
 from skyhazard.sources.topics import open_topic
 from skyhazard.sources.workspace import output_folder
@@ -41,8 +45,7 @@ def advisory_ingest(
 ) -> DataFrame:
     """Append both advisory feeds to a table each, with polygons, and return the two tables together."""
     output_dir = output_folder(spark, output_dir)
-    loaders = [advisory_loader(spark, feed, output_dir, jdbc_url) for feed in ADVISORY_FEEDS]
-    return union_all(run_together(spark, *(partial(_load, spark, data_dir, loader) for loader in loaders)))
+    return _load(spark, data_dir, *(advisory_loader(spark, feed, output_dir, jdbc_url) for feed in ADVISORY_FEEDS))
 
 
 def telemetry_publish(
@@ -56,18 +59,12 @@ def telemetry_publish(
     sink.append(read_spread(spark, data_dir, "flights").select("seq", encode_record(FLIGHT).alias("value")))
 
     shown = ("icao24", "origin_country", "latitude", "longitude", "ingestion_timestamp")
-    fields = F.col("fields")
-    return (
-        sink.read()
-        .withColumn("fields", F.from_json("value", "map<string,string>"))
-        .select(
-            "seq",
-            "value",
-            *(fields[name].try_cast(FLIGHT[name].dataType).alias(name) for name in shown),
-            F.size(fields).alias("key_count"),
-            (F.size(fields) - F.size(F.array_compact(F.map_values(fields)))).alias("null_count"),
-        )
+    decoded = sink.read().withColumns(
+        {"flight": F.from_json("value", FLIGHT), "key_count": F.size(F.json_object_keys("value"))}
     )
+    filled = sum(F.isnotnull(f"flight.{name}").cast("int") for name in FLIGHT.names)
+    null_count = (F.col("key_count") - filled).alias("null_count")
+    return decoded.select("seq", "value", *(f"flight.{name}" for name in shown), "key_count", null_count)
 
 
 def advisory_ring_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +102,6 @@ def recent_reports_in_box(
     )
 
 
-def _load(spark: SparkSession, data_dir: str, loader: FeedLoader) -> DataFrame:
-    loader.load(read_spread(spark, data_dir, loader.feed.table))
-    return loader.records.read()
+def _load(spark: SparkSession, data_dir: str, *loaders: FeedLoader) -> DataFrame:
+    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders])
+    return union_all(loader.records.read() for loader in loaders)

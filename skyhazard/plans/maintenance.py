@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyhazard.functions.times import on_utc_day
+from skyhazard.functions.numbers import floor_to
+from skyhazard.functions.times import HOUR_S, on_utc_day
 from skyhazard.operators.advisories import CATALOG, IDENTITY, catalog_changes
-from skyhazard.operators.aircraft import state_changes, track_aircraft_state
+from skyhazard.operators.aircraft import STATE_SOURCES, state_changes, track_aircraft_state
 from skyhazard.operators.messages import DEAD_LETTER, dead_letters, decode_flights, decode_turbulence, usable
 from skyhazard.operators.updates import distinct_states
-from skyhazard.operators.zones import upsert_hazard_zones, zone_changes, zone_updates
+from skyhazard.operators.zones import ZONE_SOURCES, upsert_hazard_zones, zone_changes, zone_updates
 from skyhazard.schemas import AIRCRAFT_STATE, STRING, ZONE, combined, record
 from skyhazard.session import run_together
-from skyhazard.sources.sinks import KeyedTable
-from skyhazard.sources.tables import read_spread, read_table, replace_partitions
-from skyhazard.sources.workspace import output_folder
+from skyhazard.sources.sinks import DailyTable, KeyedTable
+from skyhazard.sources.tables import read_spread, read_table
+from skyhazard.sources.workspace import cached, output_folder
 
 # What the last merge that touched a row did to it; "kept" if none has.
 _ACTION = record(action=STRING)
@@ -23,9 +24,10 @@ def aircraft_state_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Build the aircraft state table from stored flights if it is absent, then merge newer telemetry into it."""
     output_dir = output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{output_dir}/aircraft_states", combined(AIRCRAFT_STATE, _ACTION), ["icao24"])
-    messages = decode_flights(read_spread(spark, data_dir, "telemetry_messages"))
-    _prepare_merge(table, track_aircraft_state(read_table(spark, data_dir, "flights")), messages, output_dir)
-    table.upsert(state_changes(table.read(), track_aircraft_state(usable(messages))), table.next_version())
+    stored = track_aircraft_state(read_table(spark, data_dir, "flights"))
+    with cached(decode_flights(read_spread(spark, data_dir, "telemetry_messages"), STATE_SOURCES.values())) as messages:
+        _prepare_merge(table, stored, messages, output_dir)
+        table.upsert(state_changes(table.read(), track_aircraft_state(usable(messages))), table.next_version())
     return table.read()
 
 
@@ -33,11 +35,11 @@ def hazard_zone_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """Build the zone table from stored reports if it is absent, then merge the report topic into it."""
     output_dir = output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{output_dir}/zones", combined(ZONE, _ACTION), ["zone_id"])
-    messages = decode_turbulence(read_spread(spark, data_dir, "turbulence_messages"))
     stored = upsert_hazard_zones(zone_updates(read_table(spark, data_dir, "turbulence_reports")))
-    _prepare_merge(table, stored, messages, output_dir)
-    incoming = upsert_hazard_zones(zone_updates(usable(messages)))
-    table.upsert(zone_changes(table.read(), incoming), table.next_version())
+    with cached(decode_turbulence(read_spread(spark, data_dir, "turbulence_messages"), ZONE_SOURCES)) as messages:
+        _prepare_merge(table, stored, messages, output_dir)
+        incoming = upsert_hazard_zones(zone_updates(usable(messages)))
+        table.upsert(zone_changes(table.read(), incoming), table.next_version())
     return table.read()
 
 
@@ -56,9 +58,11 @@ def advisory_catalog_merge(
 def flights_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the flight table by day, without the repeats that polling leaves. A rerun replaces its days."""
     states = distinct_states(read_table(spark, data_dir, "flights"))
-    compacted = replace_partitions(states, f"{output_folder(spark, output_dir)}/compacted_flights", "ingest_day")
+    table = DailyTable(spark, f"{output_folder(spark, output_dir)}/compacted_flights", states.schema)
+    # Rebalancing gives files of even size: a large hour is split over many tasks, and small ones share a task.
+    table.replace_days(states.withColumn("hour", floor_to("ingestion_timestamp", HOUR_S)).hint("rebalance", "hour"))
     times = ["time_position", "last_contact", "ingestion_timestamp", "last_ingested_at"]
-    return compacted.select("seq", "icao24", *times, "copies", "ingest_day")
+    return table.read().select("seq", "icao24", *times, "copies", "ingest_day")
 
 
 def _prepare_merge(table: KeyedTable, stored: DataFrame, messages: DataFrame, output_dir: str) -> None:

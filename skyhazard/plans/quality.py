@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions.intensity import intensity_in_text
-from skyhazard.operators.advisory_feeds import decode_advisory_polls
+from skyhazard.operators.advisory_feeds import reject_bad_advisories
 from skyhazard.operators.feed_health import compare_snapshots, find_outages, profile_keys
-from skyhazard.operators.feeds import ADVISORY_FEEDS, FEEDS, ISIGMET, PIREP, STATE, count_per_poll, item
+from skyhazard.operators.feeds import ADVISORY_FEEDS, FEEDS, ISIGMET, PIREP, STATE, count_per_poll, item, scan_items
 from skyhazard.operators.keys import union_all
 from skyhazard.operators.messages import dead_letters, decode_flights, decode_turbulence
 from skyhazard.operators.pilot_reports import UNKNOWN, audit_filter, decode_pirep_polls
@@ -24,7 +24,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = [
         decode_state_polls(polls[STATE]),
         decode_pirep_polls(polls[PIREP]),
-        *(decode_advisory_polls(polls[feed], feed) for feed in ADVISORY_FEEDS),
+        *(reject_bad_advisories(scan_items(polls[feed], feed)) for feed in ADVISORY_FEEDS),
     ]
     return union_all(count_per_poll(rows) for rows in decoded)
 
@@ -39,8 +39,8 @@ def state_vector_rejects(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def message_dead_letters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the messages of both topics that the live processor cannot use, each with its reason."""
-    telemetry = decode_flights(read_spread(spark, data_dir, "telemetry_messages"))
-    turbulence = decode_turbulence(read_spread(spark, data_dir, "turbulence_messages"))
+    telemetry = decode_flights(read_spread(spark, data_dir, "telemetry_messages"), columns=())
+    turbulence = decode_turbulence(read_spread(spark, data_dir, "turbulence_messages"), columns=())
     letters = dead_letters(telemetry).unionByName(dead_letters(turbulence))
     return write_table(letters, f"{output_folder(spark, output_dir)}/dead_letters")
 

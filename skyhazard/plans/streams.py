@@ -1,7 +1,8 @@
-"""The streaming jobs replayed over stored tables, each returning what its output table then holds.
+"""The streaming jobs run over a folder of tables until they have caught up, each returning its output table.
 
-A replay rebuilds a stream's tables and state from history. The job is stopped after each of the
-``instalments`` and resumed from its checkpoint; their number changes the size of a micro-batch, not the result.
+Run again on the same output folder, a job resumes from its checkpoint and takes only the files that landed
+since. ``instalments`` replays a long history in several steps instead, with a stop and a restart after each;
+their number changes the size of a micro-batch, not the result.
 """
 
 from functools import partial
@@ -16,18 +17,18 @@ from skyhazard.operators.keys import union_all
 from skyhazard.operators.pilot_reports import UNKNOWN
 from skyhazard.sources.loaders import advisory_loader, flight_loader, published_reports, report_loader
 from skyhazard.sources.tables import table_path
-from skyhazard.streaming import current_state, ingest, processor, reports, traffic
-from skyhazard.streaming.runner import replay
+from skyhazard.streaming import alerts, current_state, ingest, processor, reports, traffic, witnesses
+from skyhazard.streaming.runner import catch_up
 
 _FLIGHTS, _REPORTS = "flights", "turbulence_reports"
 _TELEMETRY, _TURBULENCE = "telemetry_messages", "turbulence_messages"
 
 
 def flight_ingest_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep the flight table loading as responses land, and report what it holds per poll."""
-    output_dir = replay(spark, data_dir, [STATE.table], ingest.start_flight_ingest, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [STATE.table], ingest.start_flight_ingest, output_dir, instalments)
     stored = flight_loader(spark, output_dir).records.read()
     return stored.groupBy("poll_id").agg(
         F.count("*").alias("rows_stored"),
@@ -38,10 +39,10 @@ def flight_ingest_stream(
 
 
 def turbulence_publish_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Publish turbulence reports as responses land, and report what the topic holds per poll."""
-    output_dir = replay(spark, data_dir, [PIREP.table], ingest.start_turbulence_ingest, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [PIREP.table], ingest.start_turbulence_ingest, output_dir, instalments)
     published = published_reports(report_loader(spark, output_dir).records.read())
     return published.groupBy("poll_id").agg(
         F.count("*").alias("messages"),
@@ -51,11 +52,11 @@ def turbulence_publish_stream(
 
 
 def advisory_ingest_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep both advisory tables loading as responses land, and report what they hold per hazard."""
     tables = [feed.table for feed in ADVISORY_FEEDS]
-    output_dir = replay(spark, data_dir, tables, ingest.start_advisory_ingest, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, tables, ingest.start_advisory_ingest, output_dir, instalments)
     stored = union_all(advisory_loader(spark, feed, output_dir).records.read() for feed in ADVISORY_FEEDS)
     return stored.groupBy("source", "type").agg(
         F.count("*").alias("rows_stored"),
@@ -66,100 +67,101 @@ def advisory_ingest_stream(
 
 
 def read_telemetry_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Read the telemetry topic as a stream into an archive table."""
-    output_dir = replay(spark, data_dir, [_TELEMETRY], ingest.start_topic_archive, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_TELEMETRY], ingest.start_topic_archive, output_dir, instalments)
     return ingest.message_archive(spark, output_dir).read()
 
 
 def read_turbulence_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Read the turbulence topic as a stream into an archive table."""
-    output_dir = replay(spark, data_dir, [_TURBULENCE], ingest.start_topic_archive, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_TURBULENCE], ingest.start_topic_archive, output_dir, instalments)
     return ingest.message_archive(spark, output_dir).read()
 
 
 def aircraft_state_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep the last-arrived state of every aircraft from the telemetry topic."""
-    output_dir = replay(spark, data_dir, [_TELEMETRY], current_state.start_aircraft_tracker, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_TELEMETRY], current_state.start_aircraft_tracker, output_dir, instalments)
     return current_state.current_aircraft(spark, output_dir).read()
 
 
 def hazard_zone_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep the current table of turbulence zones from the report topic."""
-    output_dir = replay(spark, data_dir, [_TURBULENCE], current_state.start_zone_tracker, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_TURBULENCE], current_state.start_zone_tracker, output_dir, instalments)
     zones = current_state.current_zones(spark, output_dir).read()
     return zones.select("zone_id", "hazard_type", *box(), "first_seq", "last_seq", "messages")
 
 
 def hazard_enrichment_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Run the live processor over both topics, labelling each position with the zones known on its arrival."""
     topics = [_TELEMETRY, _TURBULENCE]
-    output_dir = replay(spark, data_dir, topics, processor.start_hazard_processor, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, topics, processor.start_hazard_processor, output_dir, instalments)
     return flatten_labels(processor.enriched_positions(spark, output_dir).read())
 
 
 def hazard_alert_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Alert once when an aircraft enters turbulence zones and once when it is clear again."""
-    output_dir = replay(spark, data_dir, [_FLIGHTS, _REPORTS], processor.start_hazard_alerts, output_dir, instalments)
-    return processor.hazard_alerts(spark, output_dir).read()
+    output_dir = catch_up(spark, data_dir, [_FLIGHTS, _REPORTS], alerts.start_hazard_alerts, output_dir, instalments)
+    return alerts.hazard_alerts(spark, output_dir).read()
 
 
 def advisory_enrichment_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Label live positions with the stored weather advisories around them."""
     start = partial(processor.start_advisory_enrichment, advisories=table_path(data_dir, "advisories"))
-    output_dir = replay(spark, data_dir, [_FLIGHTS], start, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_FLIGHTS], start, output_dir, instalments)
     return processor.advised_positions(spark, output_dir).read()
 
 
 def report_dedup_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Pass each pilot report on once, although polling sends it up to thirty times."""
-    output_dir = replay(spark, data_dir, [_REPORTS], reports.start_report_dedup, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_REPORTS], reports.start_report_dedup, output_dir, instalments)
     return reports.unique_reports(spark, output_dir).read()
 
 
 def turbulence_hotspot_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2, min_rough: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1, min_rough: int = 3
 ) -> DataFrame:
     """Flag places where several rough-air reports come in within a sliding hour."""
-    output_dir = replay(spark, data_dir, [_REPORTS], reports.start_hotspot_counts, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_REPORTS], reports.start_hotspot_counts, output_dir, instalments)
     return reports.report_windows(spark, output_dir).read().where(F.col("rough_reports") >= min_rough)
 
 
 def report_witness_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """For each rough-air report, list the aircraft nearby within ten minutes before or after it came in."""
-    output_dir = replay(spark, data_dir, [_FLIGHTS, _REPORTS], reports.start_witness_search, output_dir, instalments)
-    return reports.witnesses(spark, output_dir).read()
+    tables = [_FLIGHTS, _REPORTS]
+    output_dir = catch_up(spark, data_dir, tables, witnesses.start_witness_search, output_dir, instalments)
+    return witnesses.witnesses(spark, output_dir).read()
 
 
 def traffic_density_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep a map of airborne traffic per five minutes and one-degree cell, corrected as late positions arrive."""
-    output_dir = replay(spark, data_dir, [_FLIGHTS], traffic.start_traffic_density, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_FLIGHTS], traffic.start_traffic_density, output_dir, instalments)
     return traffic.traffic_density(spark, output_dir).read()
 
 
 def signal_loss_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Report airborne aircraft that fall silent for over ten minutes, and when they are heard again."""
-    output_dir = replay(spark, data_dir, [_FLIGHTS], traffic.start_signal_watch, output_dir, instalments)
+    output_dir = catch_up(spark, data_dir, [_FLIGHTS], traffic.start_signal_watch, output_dir, instalments)
     lost = traffic.lost_signals(traffic.silences(spark, output_dir).read())
     return lost.select("icao24", "lost_at", "resumed_at", "latitude", "longitude", "baro_altitude")

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyhazard.operators import legs, summaries, tracks, updates
 from skyhazard.operators.simplification import cut_tracks, simplify_tracks
 from skyhazard.operators.untangling import untangle
-from skyhazard.sources.tables import read_table, replace_partitions, write_table
+from skyhazard.sources.sinks import DailyTable
+from skyhazard.sources.tables import read_table, write_table
 from skyhazard.sources.workspace import output_folder
 
 
@@ -82,5 +83,6 @@ def distinct_aircraft_estimate(spark: SparkSession, data_dir: str, output_dir: s
     A run replaces the sketches of the days in its input, and its totals also cover the days stored before.
     """
     sketches = summaries.sketch_aircraft(read_table(spark, data_dir, "flights"))
-    stored = replace_partitions(sketches, f"{output_folder(spark, output_dir)}/aircraft_sketches", "ingest_day")
-    return summaries.merge_aircraft_sketches(stored)
+    table = DailyTable(spark, f"{output_folder(spark, output_dir)}/aircraft_sketches", sketches.schema)
+    table.replace_days(sketches.hint("rebalance", "ingest_day"))
+    return summaries.merge_aircraft_sketches(table.read())

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyhazard.functions.geo import point
 from skyhazard.functions.intensity import is_rough
+from skyhazard.functions.times import HOUR_S
 from skyhazard.operators import exposure, nearby_reports
-from skyhazard.operators.regions import dense_clusters, overlap_regions
+from skyhazard.operators.outbreaks import Reach, dense_clusters
+from skyhazard.operators.regions import overlap_regions
 from skyhazard.operators.reports import distinct_reports
 from skyhazard.operators.routing import cheapest_routes, flown_network
 from skyhazard.operators.summaries import turbulence_against_traffic
@@ -70,10 +72,12 @@ def turbulence_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_regions(buffer_report_zones(upsert_hazard_zones(zone_updates(reports))))
 
 
-def turbulence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def turbulence_clusters(
+    spark: SparkSession, data_dir: str, within_km: float = 50, within_s: float = HOUR_S, min_reports: int = 4
+) -> DataFrame:
     """Find outbreaks as dense clusters of rough-air reports in space and time, apart from isolated ones."""
     rough = read_table(spark, data_dir, "turbulence_reports").where(point().located & is_rough())
-    return dense_clusters(distinct_reports(rough))
+    return dense_clusters(distinct_reports(rough), Reach(within_km, within_s), min_reports)
 
 
 def safest_diversion_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,28 +1,30 @@
 """Read-only lookups on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder has committed."""
-    system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return system.exists(marker)
+def glob_literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders to which a Spark write has committed."""
-    system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to the folder and sorted."""
+    system, glob = _locate(spark, f"{glob_literal(folder)}/{pattern}")
+    depth = len(pattern.split("/"))
+    found = (status.getPath().toString() for status in system.globStatus(glob) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
 def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
     """The joint size of files given as URIs, the way ``DataFrame.inputFiles`` lists them."""
     located = (_locate(spark, spark._jvm.java.net.URI(file)) for file in files)
     return sum(system.getFileStatus(path).getLen() for system, path in located)
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

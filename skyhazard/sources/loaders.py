@@ -1,6 +1,7 @@
 """Loading a feed's polls into its table or topic. Batch jobs and streams share these loaders."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,22 +41,40 @@ class FeedLoader:
     output_dir: str
 
     def load(self, polls: DataFrame, batch_id: int | None = None) -> None:
-        spark = polls.sparkSession
-        columns = dict.fromkeys([*self.schema.names, *QUARANTINE.names, "outcome", "accepted"])
-        with cached(with_payloads(self.decode(polls)).select(*columns)) as decoded:
-            run_together(
-                spark,
-                lambda: self.records.append(decoded.where("accepted"), batch_id),
-                lambda: self.quarantine(spark).append(decoded.where(F.isnotnull("reason")), batch_id),
-                lambda: self.poll_counts(spark).append(count_per_poll(decoded), batch_id),
-            )
+        """Load the polls. ``batch_id`` is the micro-batch they belong to, if they come from a stream."""
+        load_together([self], [polls], batch_id)
 
     def quarantine(self, spark: SparkSession) -> AppendTable:
+        """The table of refused items and unreadable responses, each with its reason and text."""
         return AppendTable(spark, f"{self.output_dir}/quarantine/{self.feed.name}", QUARANTINE)
 
     def poll_counts(self, spark: SparkSession) -> AppendTable:
+        """The table of what each poll offered and delivered."""
         return AppendTable(spark, f"{self.output_dir}/poll_counts/{self.feed.name}", POLL_COUNT)
 
+    def decoded(self, polls: DataFrame) -> DataFrame:
+        """Every item of the polls, with just the columns that ``writes`` needs."""
+        columns = dict.fromkeys([*self.schema.names, *QUARANTINE.names, "outcome", "accepted"])
+        return with_payloads(self.decode(polls)).select(*columns)
+
+    def writes(self, decoded: DataFrame, batch_id: int | None) -> list[Callable[[], None]]:
+        """The three writes, ready to be run."""
+        spark = decoded.sparkSession
+        return [
+            lambda: self.records.append(decoded.where("accepted"), batch_id),
+            lambda: self.quarantine(spark).append(decoded.where(F.isnotnull("reason")), batch_id),
+            lambda: self.poll_counts(spark).append(count_per_poll(decoded), batch_id),
+        ]
+
+
+def load_together(loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], batch_id: int | None = None) -> None:
+    """Let each loader load its own polls, with all writes running at once."""
+    with ExitStack() as caches:
+        writes = []
+        for loader, rows in zip(loaders, polls, strict=True):
+            writes += loader.writes(caches.enter_context(cached(loader.decoded(rows))), batch_id)
+        run_together(polls[0].sparkSession, *writes)
+
 
 def flight_loader(spark: SparkSession, output_dir: str, jdbc_url: str | None = None) -> FeedLoader:
     """Loads state vectors into the ``flights`` table, in the output folder or in a database."""

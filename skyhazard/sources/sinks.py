@@ -1,12 +1,12 @@
-"""Tables that jobs append to or upsert into.
+"""Tables that jobs append to, upsert into or replace days of.
 
-On Parquet, each write goes to a subfolder of its own and counts only once Spark has committed it. A
-micro-batch that is run again after a failure finds its subfolder complete, or writes it afresh, so every
-row is stored exactly once.
+On Parquet, every write goes to a new subfolder and counts only once Spark has committed it. Nothing is ever
+overwritten or removed, so a job can stop at any moment and readers still see a whole table. A micro-batch that
+is run again finds its write committed, or makes a new attempt, and so every row is stored exactly once.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from skyhazard.operators.keys import join_on_keys, latest_per_key
 from skyhazard.schemas import BOOLEAN, LONG, combined, record
-from skyhazard.sources.files import complete_subfolders, is_complete
+from skyhazard.sources.files import find_paths, glob_literal
 from skyhazard.sources.workspace import cached
 
 _CHANGE = record(_version=LONG, _deleted=BOOLEAN)
@@ -41,17 +41,19 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, unless they are those of a micro-batch that has been added before."""
         name = f"load-{uuid.uuid4().hex}" if batch_id is None else batch_id
         _write_once(rows.select(*self.schema.names), f"{self.path}/batch={name}")
 
     def read(self, without_batch: int | None = None) -> DataFrame:
         """All committed rows, or all but those of one micro-batch."""
-        names = set(complete_subfolders(self.spark, self.path)) - {f"batch={without_batch}"}
-        return _read_folders(self.spark, [f"{self.path}/{name}" for name in sorted(names)], self.schema)
+        batches = _committed_writes(self.spark, self.path)
+        batches.pop(str(without_batch), None)
+        return _read_folders(self.spark, batches.values(), self.schema)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one micro-batch."""
-        return _read_folders(self.spark, [f"{self.path}/batch={batch_id}"], self.schema)
+        return _read_folders(self.spark, _committed_writes(self.spark, self.path, [batch_id]).values(), self.schema)
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,11 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert rows, with one connection and one transaction per task."""
         rows.select(*self.schema.names).write.jdbc(self.url, self.name, "append", dict(self.properties))
 
     def read(self) -> DataFrame:
+        """All rows, through a single connection."""
         return self.spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
 
 
@@ -86,13 +90,13 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def next_version(self) -> int:
-        names = complete_subfolders(self.spark, self.path)
-        return 1 + max((int(name.removeprefix("version=")) for name in names), default=-1)
+        """The number for the next upsert of a batch job; a stream uses its micro-batch's instead."""
+        return 1 + max(map(int, _committed_writes(self.spark, self.path)), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
         end = self.next_version() if before is None else before
-        if self._snapshot_before(end) == end - 1:
+        if self._snapshot_before(end) >= end - 1:
             return self._changes(end).select(*self.schema.names)
         return self._resolve(self._changes(end))
 
@@ -108,7 +112,7 @@ class KeyedTable:
         elif version % self.snapshot_every == 0:
             whole = self._resolve(self._changes(version).unionByName(changes))
             changes = whole.select("*", *_change_columns(version, False))
-        _write_once(changes, self._folder(version))
+        _write_once(changes, f"{self.path}/version={version}")
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
         """Replace some stored rows by others, storing only the difference."""
@@ -125,34 +129,68 @@ class KeyedTable:
             totals = [function(name).alias(name) for name, function in combine.items()]
             self.upsert(rows.unionByName(stored).groupBy(*self.keys).agg(*totals), version)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
     def _snapshot_before(self, version: int) -> int:
         return max(version - 1, 0) // self.snapshot_every * self.snapshot_every
 
     def _changes(self, before: int) -> DataFrame:
-        folders = [self._folder(version) for version in range(self._snapshot_before(before), before)]
-        return _read_folders(self.spark, folders, combined(self.schema, _CHANGE))
+        versions = range(self._snapshot_before(before), before)
+        folders = _committed_writes(self.spark, self.path, versions)
+        if len(folders) < len(versions):
+            raise FileNotFoundError(f"{self.path} lacks some of its versions from {versions[0]} to {versions[-1]}")
+        return _read_folders(self.spark, folders.values(), combined(self.schema, _CHANGE))
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         latest = latest_per_key(changes, self.keys, "_version")
         return latest.where(~F.col("_deleted")).select(*self.schema.names)
 
 
+@dataclass(frozen=True)
+class DailyTable:
+    """A Parquet table with a folder per ``ingest_day``. Each day is read from the last run that wrote it."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that the rows belong to, all at once, and leave the other days as they are."""
+        run = 1 + max(map(int, _committed_writes(self.spark, self.path)), default=-1)
+        _write_once(rows.select(*self.schema.names), f"{self.path}/run={run}", partition_by=["ingest_day"])
+
+    def read(self) -> DataFrame:
+        """The current rows. A filter on ``ingest_day`` skips the other days' folders."""
+        runs = _committed_writes(self.spark, self.path)
+        days = {
+            day: f"{runs[run]}/{day}"
+            for run in sorted(runs, key=int)
+            for day in find_paths(self.spark, runs[run], "ingest_day=*")
+        }
+        return _read_folders(self.spark, days.values(), self.schema, basePath=self.path)
+
+
 def _change_columns(version: int, deleted: Column | bool) -> list[Column]:
     return [F.lit(version).cast(LONG).alias("_version"), F.lit(deleted).alias("_deleted")]
 
 
-def _write_once(rows: DataFrame, folder: str) -> None:
-    if is_complete(rows.sparkSession, folder):
+def _write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a new attempt within the folder, unless an earlier attempt has committed."""
+    if find_paths(rows.sparkSession, folder, "*/_SUCCESS"):
         # A stateful stream commits its state only when its micro-batch has been read to the end.
         rows.write.format("noop").mode("append").save()
     else:
-        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{folder}/attempt=a{uuid.uuid4().hex}")
+
+
+def _committed_writes(spark: SparkSession, table: str, numbers: Iterable[int] | None = None) -> dict[str, str]:
+    """The folder of each committed write, or of those with the given numbers, by the write's number or name."""
+    wanted = "*" if numbers is None else "{" + ",".join(map(str, numbers)) + "}"
+    markers = (marker.split("/") for marker in find_paths(spark, table, f"*={wanted}/*/_SUCCESS"))
+    return {write.partition("=")[2]: f"{table}/{write}/{attempt}" for write, attempt, _ in markers}
 
 
-def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    if not folders:
+def _read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+    paths = [glob_literal(folder) for folder in folders]
+    if not paths:
         return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyhazard.schemas import INPUT_TABLES
-from skyhazard.sources.files import total_bytes
+from skyhazard.sources.files import glob_literal, total_bytes
 
 # The usual size of a Parquet row group, which is the smallest piece of a file that a task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -37,12 +37,15 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream.
+    """The Parquet files that land anywhere under a folder, or a single such file, as a stream.
 
     Options of Spark's file source can follow the path, as in ``landing?maxBytesPerTrigger=10g``.
     """
     path, _, query = location.partition("?")
     options = {"recursiveFileLookup": "true", **dict(parse_qsl(query))}
+    if path.endswith(".parquet"):
+        # The file source accepts a single file only as the match of a pattern.
+        path = f"{glob_literal(path).removesuffix('parquet')}{{parquet}}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
@@ -50,13 +53,3 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and read it back. An existing table is never replaced."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Write one folder per value of ``partition``, replacing only those, and read the table back.
-
-    Rebalancing gives files of even size: a large partition is split over many tasks, small ones share one.
-    """
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

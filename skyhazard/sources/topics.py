@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyhazard.schemas import MESSAGE
+from skyhazard.schemas import ARRIVAL, MESSAGE
 from skyhazard.sources.sinks import AppendTable
 from skyhazard.sources.tables import stream_folder
 
@@ -38,12 +38,27 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 class FolderTopic(AppendTable):
-    """A topic kept as Parquet files. It is always read from its first message."""
+    """A topic kept as Parquet files."""
 
-    def stream(self, start: str = "earliest") -> DataFrame:
-        if start != "earliest":
-            raise ValueError(f"a folder topic can only start at its earliest message, not at {start!r}")
-        return stream_folder(self.spark, self.path, MESSAGE)
+    def stream(self, start: str = "earliest", bookmark: str | None = None) -> DataFrame:
+        """Messages from ``earliest`` or ``latest`` on.
+
+        For ``latest``, the first start notes the topic's last ``seq`` in the ``bookmark`` folder, so that a
+        restart does not skip what was published while the job was down.
+        """
+        messages = stream_folder(self.spark, self.path, MESSAGE)
+        if start == "earliest":
+            return messages
+        if start != "latest" or bookmark is None:
+            raise ValueError(f"a folder topic starts at 'earliest', or at 'latest' with a bookmark, not at {start!r}")
+        last_seq = self._last_seq_at_first_start(AppendTable(self.spark, bookmark, ARRIVAL))
+        return messages if last_seq is None else messages.where(F.col("seq") > last_seq)
+
+    def _last_seq_at_first_start(self, bookmark: AppendTable) -> int | None:
+        if bookmark.read().isEmpty():
+            retained = self.spark.read.schema(ARRIVAL).parquet(self.path.partition("?")[0], recursiveFileLookup=True)
+            bookmark.append(retained.agg(F.max("seq").alias("seq")), batch_id=0)
+        return bookmark.read().first().seq
 
 
 @dataclass(frozen=True)
@@ -56,14 +71,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Publish the ``value`` of each row."""
         options = self._options(topic=self.name, **_PRODUCER_OPTIONS)
         rows.select("value").write.save(format="kafka", mode="append", **options)
 
     def read(self) -> DataFrame:
+        """All messages that the broker has retained."""
         return kafka_messages(self.spark.read.load(format="kafka", **self._options(subscribe=self.name)))
 
-    def stream(self, start: str = "earliest") -> DataFrame:
-        """Messages from ``earliest`` or ``latest`` on. A restarted job goes on from its checkpoint instead."""
+    def stream(self, start: str = "earliest", bookmark: str | None = None) -> DataFrame:
+        """Messages from ``earliest`` or ``latest`` on. Offsets are checkpointed, so no bookmark is needed."""
         options = self._options(subscribe=self.name, startingOffsets=start)
         return kafka_messages(self.spark.readStream.load(format="kafka", **options))
 

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from skyhazard.functions.geo import Box
-from skyhazard.operators.aircraft import track_aircraft_state
+from skyhazard.operators.aircraft import STATE_SOURCES, track_aircraft_state
 from skyhazard.operators.messages import decode_flights, decode_turbulence, usable
-from skyhazard.operators.zones import HALF_WIDTH, buffer_report_zones, upsert_hazard_zones, zone_updates
+from skyhazard.operators.zones import HALF_WIDTH, ZONE_SOURCES, buffer_report_zones, upsert_hazard_zones, zone_updates
 from skyhazard.schemas import AIRCRAFT_STATE, DOUBLE, LONG, ZONE, combined, record
+from skyhazard.session import spread
 from skyhazard.sources.sinks import KeyedTable
 from skyhazard.sources.topics import open_topic
 from skyhazard.streaming.runner import start_stream
@@ -21,10 +22,12 @@ _SQUARE = record(**dict.fromkeys(Box._fields, DOUBLE), corners=ArrayType(record(
 
 
 def current_aircraft(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table with the last-arrived state of each address."""
     return KeyedTable(spark, f"{output_dir}/current_aircraft", combined(AIRCRAFT_STATE, _MESSAGES), ["icao24"])
 
 
 def current_zones(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table with each zone as its last report left it."""
     return KeyedTable(spark, f"{output_dir}/current_zones", combined(ZONE, _SQUARE, _MESSAGES), ["zone_id"])
 
 
@@ -32,7 +35,8 @@ def start_aircraft_tracker(
     spark: SparkSession, telemetry: str, output_dir: str, interval: str | None = None, start_at: str = "earliest"
 ) -> StreamingQuery:
     """Keep ``current_aircraft``: the last-arrived state of every address on the telemetry topic."""
-    states = track_aircraft_state(usable(decode_flights(open_topic(spark, telemetry).stream(start_at))))
+    messages = open_topic(spark, telemetry).stream(start_at, f"{output_dir}/bookmarks/aircraft")
+    states = track_aircraft_state(usable(decode_flights(spread(messages, "seq"), STATE_SOURCES.values())))
     return start_stream(states, current_aircraft(spark, output_dir).upsert, output_dir, "aircraft", interval, "update")
 
 
@@ -40,6 +44,6 @@ def start_zone_tracker(
     spark: SparkSession, turbulence: str, output_dir: str, interval: str | None = None, half_width: float = HALF_WIDTH
 ) -> StreamingQuery:
     """Keep ``current_zones``, from the first retained message of the turbulence topic on."""
-    reports = usable(decode_turbulence(open_topic(spark, turbulence).stream("earliest")))
+    reports = usable(decode_turbulence(spread(open_topic(spark, turbulence).stream(), "seq"), ZONE_SOURCES))
     zones = buffer_report_zones(upsert_hazard_zones(zone_updates(reports)), half_width)
     return start_stream(zones, current_zones(spark, output_dir).upsert, output_dir, "zones", interval, "update")

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.feeds import ADVISORY_FEEDS
 from skyhazard.schemas import MESSAGE, POLL
+from skyhazard.session import spread
 from skyhazard.sources.loaders import FeedLoader, advisory_loader, flight_loader, report_loader
 from skyhazard.sources.sinks import AppendTable
 from skyhazard.sources.tables import stream_folder
@@ -42,6 +43,7 @@ def start_advisory_ingest(
 
 
 def message_archive(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The table of archived messages."""
     return AppendTable(spark, f"{output_dir}/messages", MESSAGE)
 
 
@@ -49,9 +51,11 @@ def start_topic_archive(
     spark: SparkSession, topic: str, output_dir: str, interval: str | None = None, start_at: str = "earliest"
 ) -> StreamingQuery:
     """Copy a topic's messages to a table, where they outlive the broker's retention and can be replayed."""
-    messages = open_topic(spark, topic).stream(start_at)
+    messages = open_topic(spark, topic).stream(start_at, f"{output_dir}/bookmarks/archive")
     return start_stream(messages, message_archive(spark, output_dir).append, output_dir, "archive", interval)
 
 
 def _start_loader(spark: SparkSession, polls: str, loader: FeedLoader, interval: str | None) -> StreamingQuery:
-    return start_stream(stream_folder(spark, polls, POLL), loader.load, loader.output_dir, loader.feed.table, interval)
+    # A micro-batch is usually a few files, too few to keep all cores parsing.
+    responses = spread(stream_folder(spark, polls, POLL), "poll_id")
+    return start_stream(responses, loader.load, loader.output_dir, loader.feed.table, interval)

@@ -1,59 +1,32 @@
-"""Live hazard enrichment: positions against the zones and advisories known when they arrive.
-
-Spark's stream-stream joins cannot express a zone that is replaced or moved. So the zones live in a table, and
-each micro-batch runs the batch join against that table plus its own reports. A stream thereby gives the same
-answers as the backfill, and handles hot cells in the same way.
-
-Within a micro-batch, ``seq`` decides what came first. Whatever an earlier micro-batch brought has arrived,
-whatever its ``seq``, and output is never revised.
-"""
+"""Live enrichment: positions against the zones and advisories known when they arrive. Output is never revised."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyhazard.functions.geo import point
 from skyhazard.operators.advisories import advisory_outlines
-from skyhazard.operators.advisory_joins import label_with_advisories, polygon_spans
-from skyhazard.operators.aircraft import STATE_SOURCES, project_aircraft_state
-from skyhazard.operators.enrichment import ENRICHED, PROCESSED_BY, enrich_flights_with_hazards, summarize_zones
-from skyhazard.operators.keys import join_on_keys, latest_per_key
+from skyhazard.operators.advisory_joins import label_with_advisories
+from skyhazard.operators.aircraft import STATE_SOURCES, project_aircraft_state, track_aircraft_state
+from skyhazard.operators.enrichment import ENRICHED, PROCESSED_BY, enrich_flights_with_hazards
 from skyhazard.operators.messages import DEAD_LETTER, dead_letters, decode_flights, decode_turbulence, usable
-from skyhazard.operators.timeline import Timeline, last_before
-from skyhazard.operators.zones import HALF_WIDTH, upsert_hazard_zones, zone_spans, zone_updates, zone_versions
-from skyhazard.schemas import (
-    AIRCRAFT_STATE,
-    ARRIVAL,
-    BOOLEAN,
-    DOUBLE,
-    INPUT_TABLES,
-    INT,
-    LONG,
-    STRING,
-    ZONE,
-    combined,
-    record,
-)
-from skyhazard.session import run_together
+from skyhazard.operators.zones import HALF_WIDTH, ZONE_SOURCES
+from skyhazard.schemas import AIRCRAFT_STATE, ARRIVAL, INPUT_TABLES, INT, LONG, STRING, combined, record
+from skyhazard.session import run_together, spread
 from skyhazard.sources.sinks import AppendTable, KeyedTable
 from skyhazard.sources.tables import stream_folder
 from skyhazard.sources.topics import open_topic
-from skyhazard.sources.workspace import cached
-from skyhazard.streaming.runner import interleave, rows_of, start_stream
+from skyhazard.streaming.known_zones import KnownZones
+from skyhazard.streaming.runner import start_joint_stream, start_stream
 
-_ALERT = record(seq=LONG, icao24=STRING, alert=STRING, zones=INT, latitude=DOUBLE, longitude=DOUBLE)
 _ADVISED = record(seq=LONG, icao24=STRING, advisories=INT, advisory_types=STRING)
 
 
 def enriched_positions(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The table of positions with their hazard labels."""
     return AppendTable(spark, f"{output_dir}/enriched_positions", combined(ARRIVAL, ENRICHED))
 
 
-def hazard_alerts(spark: SparkSession, output_dir: str) -> AppendTable:
-    return AppendTable(spark, f"{output_dir}/hazard_alerts", _ALERT)
-
-
 def advised_positions(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The table of positions with the advisories around them."""
     return AppendTable(spark, f"{output_dir}/advised_positions", _ADVISED)
 
 
@@ -76,63 +49,31 @@ def start_hazard_processor(
     enriched = enriched_positions(spark, output_dir)
     letters = AppendTable(spark, f"{output_dir}/dead_letters", DEAD_LETTER)
     aircraft = KeyedTable(spark, f"{output_dir}/processor_aircraft", AIRCRAFT_STATE, ["icao24"])
-    zones = KeyedTable(spark, f"{output_dir}/processor_zones", ZONE, ["zone_id"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(decode_flights(rows_of(batch, "telemetry")).select(*DEAD_LETTER.names, *STATE_SOURCES.values())) as flights,
-            cached(decode_turbulence(rows_of(batch, "turbulence")).drop("raw_text")) as reports,
-        ):
-            states, updates = project_aircraft_state(usable(flights)), zone_updates(usable(reports))
-
-            def label() -> None:
-                versions = _versions_during(batch, zones.read(before=batch_id), updates, half_width)
-                enriched.append(enrich_flights_with_hazards(states, versions, processed_by=processed_by), batch_id)
-
-            run_together(
-                batch.sparkSession,
-                label,
-                lambda: zones.upsert(_zones_after(zones, updates, batch_id), batch_id),
-                lambda: aircraft.upsert(latest_per_key(states, ["icao24"], "seq"), batch_id),
-                lambda: letters.append(dead_letters(flights).unionByName(dead_letters(reports)), batch_id),
-            )
+    zones = KnownZones(spark, f"{output_dir}/processor_zones", half_width)
+
+    def label(flights: DataFrame, reports: DataFrame, batch_id: int) -> None:
+        versions = zones.versions_during(flights, reports, batch_id)
+        labelled = enrich_flights_with_hazards(project_aircraft_state(flights), versions, processed_by=processed_by)
+        enriched.append(labelled, batch_id)
         if show_rows:
             enriched.read_batch(batch_id).show(show_rows, truncate=False)
 
-    messages = interleave(
-        telemetry=open_topic(spark, telemetry).stream(telemetry_start),
-        turbulence=open_topic(spark, turbulence).stream("earliest"),
-    )
-    return start_stream(messages, process, output_dir, "processor", interval)
-
+    def process(flights: DataFrame, reports: DataFrame, batch_id: int) -> None:
+        run_together(
+            flights.sparkSession,
+            lambda: label(usable(flights), usable(reports), batch_id),
+            lambda: zones.remember(usable(reports), batch_id),
+            lambda: aircraft.upsert(track_aircraft_state(usable(flights)), batch_id),
+            lambda: letters.append(dead_letters(flights).unionByName(dead_letters(reports)), batch_id),
+        )
 
-def start_hazard_alerts(
-    spark: SparkSession, flights: str, reports: str, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append one alert when an aircraft enters turbulence zones and one when it is clear of them again."""
-    alerts = hazard_alerts(spark, output_dir)
-    zones = KeyedTable(spark, f"{output_dir}/alert_zones", ZONE, ["zone_id"])
-    aircraft = KeyedTable(spark, f"{output_dir}/alert_aircraft", record(icao24=STRING, exposed=BOOLEAN), ["icao24"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        updates = zone_updates(rows_of(batch, "reports"))
-        positions = rows_of(batch, "positions")
-        spans = zone_spans(_versions_during(batch, zones.read(before=batch_id), updates, HALF_WIDTH))
-        counted = summarize_zones(positions, spans, zones=F.count("valid_from").cast("int"))
-        with cached(counted.withColumn("exposed", F.col("zones") > 0)) as exposure:
-            run_together(
-                batch.sparkSession,
-                lambda: alerts.append(_transitions(exposure, aircraft.read(before=batch_id)), batch_id),
-                lambda: aircraft.upsert(latest_per_key(exposure, ["icao24"], "seq"), batch_id),
-                lambda: zones.upsert(_zones_after(zones, updates, batch_id), batch_id),
-            )
-
-    tracked = stream_folder(spark, flights, INPUT_TABLES["flights"]).where(F.isnotnull("icao24") & point().usable)
-    rows = interleave(
-        positions=tracked.select("seq", "icao24", "latitude", "longitude"),
-        reports=stream_folder(spark, reports, INPUT_TABLES["turbulence_reports"]).drop("raw_text"),
-    )
-    return start_stream(rows, process, output_dir, "alerts", interval)
+    position_messages = open_topic(spark, telemetry).stream(telemetry_start, f"{output_dir}/bookmarks/processor")
+    report_messages = open_topic(spark, turbulence).stream()
+    inputs = [
+        decode_flights(spread(position_messages, "seq"), STATE_SOURCES.values()),
+        decode_turbulence(spread(report_messages, "seq"), ZONE_SOURCES),
+    ]
+    return start_joint_stream(inputs, process, output_dir, "processor", interval)
 
 
 def start_advisory_enrichment(
@@ -143,35 +84,8 @@ def start_advisory_enrichment(
 
     def process(positions: DataFrame, batch_id: int) -> None:
         stored = positions.sparkSession.read.schema(INPUT_TABLES["advisories"]).parquet(advisories)
-        advised.append(label_with_advisories(positions, polygon_spans(advisory_outlines(stored), "type")), batch_id)
+        advised.append(label_with_advisories(positions, advisory_outlines(stored)), batch_id)
 
     rows = stream_folder(spark, flights, INPUT_TABLES["flights"])
     needed = rows.select("seq", "icao24", "latitude", "longitude", "ingestion_timestamp")
     return start_stream(needed, process, output_dir, "advisory_enrichment", interval)
-
-
-def _versions_during(batch: DataFrame, known: DataFrame, updates: DataFrame, half_width: float) -> DataFrame:
-    """The zone versions that a micro-batch can see: the known zones, as if set just before it, and its own."""
-    just_before = (batch.agg(F.min("seq")).first()[0] or 0) - 1
-    carried = known.drop("last_seq").withColumn("seq", F.lit(just_before).cast(LONG))
-    arriving = updates.withColumn("first_seq", F.col("seq")).select(*carried.columns)
-    return zone_versions(arriving.unionByName(carried), half_width, arrival=("seq", "first_seq"))
-
-
-def _zones_after(zones: KeyedTable, updates: DataFrame, batch_id: int) -> DataFrame:
-    """The zones that a micro-batch sets, each keeping the ``first_seq`` of its first insertion."""
-    earlier = zones.lookup(updates.select("zone_id"), batch_id).select("zone_id", F.col("first_seq").alias("inserted"))
-    latest = upsert_hazard_zones(updates).join(earlier, "zone_id", "left")
-    return latest.withColumn("first_seq", F.coalesce("inserted", "first_seq"))
-
-
-def _transitions(exposure: DataFrame, known: DataFrame) -> DataFrame:
-    """The positions at which ``exposed`` changes, starting from each aircraft's known value or else clear."""
-    exposed = F.col("exposed")
-    scanned = Timeline.of(exposure, ["icao24"], ["seq"]).scan(exposure, before=last_before(exposed))
-    candidates = scanned.where(~exposed.eqNullSafe(F.col("before")))
-    return (
-        join_on_keys(candidates, known.withColumnRenamed("exposed", "known"), ["icao24"], "left")
-        .where(exposed != F.coalesce("before", "known", F.lit(False)))
-        .withColumn("alert", F.when(exposed, "enter").otherwise("clear"))
-    )

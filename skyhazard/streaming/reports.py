@@ -1,6 +1,6 @@
-"""Streams over stored turbulence reports: first sightings, hotspots and witnesses.
+"""Streams over stored turbulence reports: first sightings and hotspots.
 
-A resend or a position can come hours late and must still count, so there are no watermarks and no state expires.
+A resend can come hours late and must still count, so there are no watermarks and no state expires.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,36 +12,29 @@ from skyhazard.functions.grid import map_cell
 from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.numbers import floor_to
 from skyhazard.functions.times import HOUR_S
-from skyhazard.operators.keys import join_on_keys, named
-from skyhazard.operators.nearby_reports import report_witnesses
-from skyhazard.operators.reports import REPORT_CONTENT, distinct_reports
-from skyhazard.schemas import DOUBLE, INPUT_TABLES, INT, LONG, REPORT, STRING, combined, record
-from skyhazard.session import run_together
+from skyhazard.operators.keys import named
+from skyhazard.operators.reports import distinct_reports
+from skyhazard.schemas import INPUT_TABLES, INT, LONG, record
 from skyhazard.sources.sinks import AppendTable, KeyedTable
 from skyhazard.sources.tables import stream_folder
-from skyhazard.sources.workspace import cached
-from skyhazard.streaming.runner import interleave, rows_of, start_stream
+from skyhazard.streaming.runner import start_stream
 
 _STORED_REPORT = INPUT_TABLES["turbulence_reports"]
 _WINDOW = record(window_start=LONG, lat_cell=INT, lon_cell=INT, reports=LONG, rough_reports=LONG)
-_WITNESS = record(report_id=LONG, icao24=STRING, positions=LONG, first_seq=LONG, last_seq=LONG)
-_POSITION = record(seq=LONG, icao24=STRING, latitude=DOUBLE, longitude=DOUBLE, ingestion_timestamp=DOUBLE)
 
 _SLIDE_S = 600
 
 
 def unique_reports(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The table that holds each report once."""
     return AppendTable(spark, f"{output_dir}/unique_reports", _STORED_REPORT)
 
 
 def report_windows(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table of report counts per sliding hour and cell."""
     return KeyedTable(spark, f"{output_dir}/report_windows", _WINDOW, ["window_start", "lat_cell", "lon_cell"])
 
 
-def witnesses(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/witnesses", _WITNESS, ["report_id", "icao24"])
-
-
 def first_sightings(reports: DataFrame) -> DataFrame:
     """Each report of a stream once, in the micro-batch in which it first comes. Use the update output mode.
 
@@ -53,20 +46,25 @@ def first_sightings(reports: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
-def start_report_dedup(spark: SparkSession, reports: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_report_dedup(
+    spark: SparkSession, reports: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each pilot report to ``unique_reports`` once, however often and however late it is sent again."""
     fresh = first_sightings(stream_folder(spark, reports, _STORED_REPORT)).withColumnRenamed("report_id", "seq")
     return start_stream(fresh, unique_reports(spark, output_dir).append, output_dir, "dedup", interval, "update")
 
 
-def start_hotspot_counts(spark: SparkSession, reports: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_hotspot_counts(
+    spark: SparkSession, reports: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``report_windows``: distinct reports per one-degree cell and hour, sliding by ten minutes."""
     table = report_windows(spark, output_dir)
 
     def count(fresh: DataFrame, batch_id: int) -> None:
         latest = floor_to("ingestion_timestamp", _SLIDE_S)
+        starts = F.sequence(latest - HOUR_S + _SLIDE_S, latest, F.lit(_SLIDE_S))
         counts = (
-            fresh.withColumn("window_start", F.explode(F.sequence(latest - HOUR_S + _SLIDE_S, latest, F.lit(_SLIDE_S))))
+            fresh.withColumn("window_start", F.explode(starts))
             .groupBy("window_start", *named(map_cell(point())))
             .agg(F.count("*").alias("reports"), F.count_if(is_rough()).alias("rough_reports"))
         )
@@ -74,51 +72,3 @@ def start_hotspot_counts(spark: SparkSession, reports: str, output_dir: str, int
 
     located = stream_folder(spark, reports, _STORED_REPORT).where(point().located)
     return start_stream(first_sightings(located), count, output_dir, "hotspots", interval, "update")
-
-
-def start_witness_search(
-    spark: SparkSession, flights: str, reports: str, output_dir: str, interval: str | None = None, within_s: float = 600
-) -> StreamingQuery:
-    """Keep ``witnesses``: the aircraft near each rough report at about the time it came in.
-
-    Both inputs are remembered in Parquet, of which a micro-batch reads only the stretch of time it can match.
-    """
-    table = witnesses(spark, output_dir)
-    past_positions = AppendTable(spark, f"{output_dir}/witness_positions", _POSITION)
-    past_reports = AppendTable(spark, f"{output_dir}/witness_reports", combined(record(report_id=LONG), REPORT))
-
-    def search(batch: DataFrame, batch_id: int) -> None:
-        loaded_at = F.coalesce("positions.ingestion_timestamp", "reports.ingestion_timestamp")
-        earliest, latest = (value or 0 for value in batch.agg(F.min(loaded_at), F.max(loaded_at)).first())
-        in_reach = F.col("ingestion_timestamp").between(earliest - within_s - 1, latest + within_s + 1)
-
-        def with_past(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
-            return new.withColumn(flag, F.lit(True)).unionByName(old.where(in_reach).withColumn(flag, F.lit(False)))
-
-        new_positions, old_reports = rows_of(batch, "positions"), past_reports.read(without_batch=batch_id)
-        unseen = join_on_keys(distinct_reports(rows_of(batch, "reports")), old_reports, REPORT_CONTENT, "left_anti")
-        with cached(unseen) as new_reports:
-
-            def add_witnesses() -> None:
-                positions = with_past(new_positions, past_positions.read(without_batch=batch_id), "new_position")
-                pairs = report_witnesses(positions, with_past(new_reports, old_reports, "new_report"), within_s, "new_report")
-                found = (
-                    pairs.where(F.col("new_position") | F.col("new_report"))
-                    .groupBy("report_id", "icao24")
-                    .agg(F.count("*").alias("positions"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-                )
-                table.accumulate(found, batch_id, positions=F.sum, first_seq=F.min, last_seq=F.max)
-
-            run_together(
-                batch.sparkSession,
-                add_witnesses,
-                lambda: past_positions.append(new_positions, batch_id),
-                lambda: past_reports.append(new_reports, batch_id),
-            )
-
-    tracked = stream_folder(spark, flights, INPUT_TABLES["flights"]).where(F.isnotnull("icao24") & point().usable)
-    rows = interleave(
-        positions=tracked.select(*_POSITION.names),
-        reports=stream_folder(spark, reports, _STORED_REPORT).where(is_rough() & point().usable),
-    )
-    return start_stream(rows, search, output_dir, "witnesses", interval)

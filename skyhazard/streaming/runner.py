@@ -1,19 +1,20 @@
-"""Starting streams, and feeding them stored tables in order of arrival."""
+"""Starting streams, waiting for them, and running them over stored tables."""
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.keys import union_all
-from skyhazard.schemas import INPUT_TABLES
 from skyhazard.session import run_together
 from skyhazard.sources.sinks import AppendTable
-from skyhazard.sources.tables import read_spread, read_table
-from skyhazard.sources.workspace import output_folder
+from skyhazard.sources.tables import read_table, table_path
+from skyhazard.sources.workspace import cached, output_folder
+
+Streams = StreamingQuery | Sequence[StreamingQuery]
 
 
 def start_stream(
@@ -33,18 +34,25 @@ def start_stream(
     return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
 
 
-def interleave(**inputs: DataFrame) -> DataFrame:
-    """Several streams as one, so that they advance in the same micro-batches. Split it with ``rows_of``."""
-    packed = [rows.select("seq", F.struct(*rows.columns).alias(name)) for name, rows in inputs.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+def start_joint_stream(
+    inputs: Sequence[DataFrame], handle_batch: Callable[..., None], output_dir: str, name: str, interval: str | None
+) -> StreamingQuery:
+    """Like ``start_stream``, for several inputs that advance in the same micro-batches under one checkpoint.
+
+    ``handle_batch`` gets each input's rows, cached, and then the number of the micro-batch.
+    """
+    tagged = (rows.withColumn("_input", F.lit(number)) for number, rows in enumerate(inputs))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            parts = [batch.where(F.col("_input") == number).select(rows.columns) for number, rows in enumerate(inputs)]
+            handle_batch(*parts, batch_id)
 
-def rows_of(batch: DataFrame, name: str) -> DataFrame:
-    """One input's rows in a micro-batch of ``interleave``."""
-    return batch.where(F.isnotnull(name)).select(f"{name}.*")
+    return start_stream(together, split, output_dir, name, interval)
 
 
-def await_streams(streams: StreamingQuery | Sequence[StreamingQuery]) -> None:
+def await_streams(streams: Streams) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
     running = [streams] if isinstance(streams, StreamingQuery) else list(streams)
     try:
@@ -55,31 +63,41 @@ def await_streams(streams: StreamingQuery | Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
-def replay(
+def catch_up(
     spark: SparkSession,
     data_dir: str,
     tables: Sequence[str],
-    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
+    start: Callable[..., Streams],
     output_dir: str | None,
     instalments: int,
 ) -> str:
-    """Run a streaming job over stored tables in the order of their first column, and return its output folder.
+    """Run ``start(spark, *table_locations, output_dir)`` until it has caught up, and return its output folder.
 
-    The files of a table are in no particular order, so its rows are landed unchanged in instalments, cut at
-    the same points for all tables. ``start(spark, *landing_folders, output_dir)`` is run after each instalment
-    until it has caught up, and so resumes from its checkpoint every time.
+    With one instalment the tables are streamed where they lie. All files that the checkpoint has not seen make
+    one micro-batch, so their order does not matter, and a later run takes only the files that landed since.
+
+    More instalments replay a long, finished history in smaller steps, of which a failure loses at most one.
+    Files are in no particular order, so each step first lands the rows of one range of arrival, unchanged.
     """
     if instalments < 1:
         raise ValueError(f"instalments must be at least 1, not {instalments}")
     output_dir = output_folder(spark, output_dir)
-    order = INPUT_TABLES[tables[0]].names[0]
-    arrivals = union_all(read_table(spark, data_dir, name).select(order) for name in tables)
-    first, last = (value or 0 for value in arrivals.agg(F.min(order), F.max(order)).first())
-    cuts = [first + (last + 1 - first) * step // instalments for step in range(instalments + 1)]
-
-    landings = {name: AppendTable(spark, f"{output_dir}/landing/{name}", INPUT_TABLES[name]) for name in tables}
-    for number, (low, high) in enumerate(pairwise(cuts)):
-        due = {name: read_spread(spark, data_dir, name).where(F.col(order).between(low, high - 1)) for name in tables}
-        run_together(spark, *(partial(landings[name].append, due[name], number) for name in tables))
+    stored = {name: read_table(spark, data_dir, name) for name in tables}
+    if instalments == 1:
+        await_streams(start(spark, *(table_path(data_dir, name) for name in stored), output_dir))
+        return output_dir
+
+    landings = {name: AppendTable(spark, f"{output_dir}/landing/{name}", rows.schema) for name, rows in stored.items()}
+    for number, is_due in enumerate(_arrival_ranges(list(stored.values()), instalments)):
+        run_together(spark, *(partial(landings[name].append, stored[name].where(is_due), number) for name in tables))
         await_streams(start(spark, *(landing.path for landing in landings.values()), output_dir))
     return output_dir
+
+
+def _arrival_ranges(tables: Sequence[DataFrame], count: int) -> list[Column]:
+    """Conditions that cut the tables' common first column, their order of arrival, into equal ranges."""
+    arrival = F.col(tables[0].columns[0])
+    extent = union_all(rows.select(arrival) for rows in tables).agg(F.min(arrival), F.max(arrival)).first()
+    first, last = (value or 0 for value in extent)
+    cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
+    return [arrival.between(low, high - 1) for low, high in pairwise(cuts)]

@@ -24,6 +24,7 @@ _SILENCE = combined(record(icao24=STRING, heard_from=LONG, lost_at=LONG, resumed
 
 
 def traffic_density(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table of airborne traffic per window and cell."""
     return KeyedTable(spark, f"{output_dir}/traffic_density", _DENSITY, ["window_start", "lat_cell", "lon_cell"])
 
 
@@ -39,7 +40,9 @@ def lost_signals(all_silences: DataFrame) -> DataFrame:
     return all_silences.where(~F.col("on_ground") & overdue)
 
 
-def start_traffic_density(spark: SparkSession, flights: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_traffic_density(
+    spark: SparkSession, flights: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``traffic_density``: airborne traffic per five minutes and one-degree cell."""
     table = traffic_density(spark, output_dir)
     positions = (
@@ -67,7 +70,9 @@ def start_traffic_density(spark: SparkSession, flights: str, output_dir: str, in
     return start_stream(density, table.upsert, output_dir, "density", interval, "update")
 
 
-def start_signal_watch(spark: SparkSession, flights: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_signal_watch(
+    spark: SparkSession, flights: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``silences``. A late row that falls into one shortens, splits or removes it."""
     table = silences(spark, output_dir)
 

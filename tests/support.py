@@ -31,10 +31,13 @@ def sample_dir(name: str) -> str:
 def sql_of(job_name: str) -> str | None:
     """The SQL that stands beside a job, if it has any."""
     module = f"{JOBS[job_name].__module__}_sql"
-    return getattr(importlib.import_module(module), job_name.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job_name.upper(), None)
 
 
 JOBS_WITH_SQL = [name for name in JOBS if sql_of(name)]
+STREAM_JOBS = [name for name in JOBS if name.endswith("_stream")]
 
 
 @contextmanager
@@ -50,17 +53,29 @@ def splitting_everything() -> Iterator[None]:
 
 
 @contextmanager
-def job_results(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
-    """Start the jobs that a module's selected tests name. Tiny jobs mostly wait, so they run side by side."""
+def job_results(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, instalments: int = 1
+) -> Iterator[dict[str, Future]]:
+    """Start the jobs that the tests using a fixture name. Tiny jobs mostly wait, so they run side by side."""
+
+    def run(name: str) -> pa.Table:
+        options = {"instalments": instalments} if name in STREAM_JOBS else {}
+        return JOBS[name](spark, data_dir, **options).toArrow()
+
     tests = [test for test in request.session.items if test.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames)
     pool = ThreadPoolExecutor(max_workers=4)
     try:
-        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        yield {name: pool.submit(run, name) for name in names}
     finally:
         pool.shutdown(cancel_futures=True)
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def column(rows: DataFrame, name: str, order: str = "seq") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 

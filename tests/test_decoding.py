@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyhazard.functions.times import observed_at
+from skyhazard.operators.messages import decode_flights, decode_turbulence
 from skyhazard.plans import ingest, quality, stages
+from skyhazard.schemas import MESSAGE
 from tests.records import T0, flight, poll, report, vector
-from tests.support import column
+from tests.support import assert_same_rows, column
 
 
 def changed(slots: list, index: int, value: object) -> list:
@@ -132,6 +134,25 @@ def test_message_fields(spark, tables):
     assert decoded.collect() == [("b", None, 9.5), (None, 40, 0), ("c", None, None)]
 
 
+@pytest.mark.parametrize("decode, record", [(decode_flights, flight(1)), (decode_turbulence, report(1))])
+def test_plain_messages_read_like_any_other(spark, decode, record):
+    fields = {key: json.dumps(value) for key, value in record.items() if key != "seq"}
+    values = [
+        *("null", "true", "0", "-7", "01", "1.", "1.0", "2.5e-3", "1E999", "NaN", "9" * 18, "9" * 19, "9" * 400),
+        *('""', '"12"', '"NaN"', '"\\u00e9\\n\\""', '"\\x"', '"\t"', "'a'", "[]", '{"a": 1}', '1, "latitude": "x"'),
+    ]
+    texts = [
+        "{" + ", ".join(f'"{name}": {text}' for name, text in {**fields, key: value}.items()) + "}"
+        for key in fields
+        for value in values
+    ]
+    plain = spark.createDataFrame(list(enumerate(texts)), MESSAGE)
+    # Leading white space changes no value, but sends every message the careful way.
+    padded = plain.withColumn("value", F.concat(F.lit(" "), "value"))
+
+    assert_same_rows(decode(plain).drop("value").toArrow(), decode(padded).drop("value").toArrow())
+
+
 def test_published_telemetry_decodes_to_the_stored_values(spark, tables):
     stored = [
         flight(1, 0.1 + 0.2, -1e-300, origin_country='Zürn "land"\n\U0001f6eb', time_position=2**63 - 1),

@@ -15,7 +15,7 @@ def data_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    with splitting_everything(), job_results(request, spark, data_dir) as started:
+    with splitting_everything(), job_results(request, spark, data_dir, instalments=2) as started:
         yield started
 
 

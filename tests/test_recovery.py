@@ -14,8 +14,8 @@ from skyhazard.streaming import ingest, processor
 from skyhazard.streaming.runner import await_streams
 from skyhazard.streaming.traffic import lost_signals, silences, start_signal_watch
 from tests.hostile import hostile_tables
-from tests.records import T0, flight, message, poll, write_file, write_tables
-from tests.support import assert_same_rows, column, sql_of, sql_result
+from tests.records import T0, flight, message, poll, report, write_file, write_tables
+from tests.support import assert_same_rows, column, files_under, sql_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,27 @@ def test_a_stream_that_crashes_between_writing_and_committing(spark, data_dir, o
     assert_same_rows(resumed.toArrow(), sql_result(data_dir, sql_of(name)))
 
 
+def test_a_later_run_takes_only_the_files_that_landed_since(spark, tmp_path, output_dir):
+    def after_landing(**records):
+        for table, record in records.items():
+            write_file(tmp_path / f"{table}.parquet" / f"{record['seq']}.parquet", table, [message(record)])
+        return column(streams.hazard_enrichment_stream(spark, str(tmp_path), output_dir), "active_hazards")
+
+    assert after_landing(turbulence_messages=report(1), telemetry_messages=flight(2)) == ["MOD"]
+    assert after_landing(telemetry_messages=flight(3)) == ["MOD", "MOD"]
+    assert after_landing() == ["MOD", "MOD"]
+    assert not Path(output_dir, "landing").exists()
+
+
+def test_starting_at_the_latest_message_skips_only_what_came_before_the_first_start(spark, tmp_path, output_dir):
+    def after_landing(seq):
+        write_file(tmp_path / "topic" / f"{seq}.parquet", "telemetry_messages", [message(flight(seq))])
+        await_streams(ingest.start_topic_archive(spark, str(tmp_path / "topic"), output_dir, start_at="latest"))
+        return column(ingest.message_archive(spark, output_dir).read(), "seq")
+
+    assert [after_landing(seq) for seq in (1, 2, 3)] == [[], [2], [2, 3]]
+
+
 def test_late_rows_shorten_and_remove_silences(spark, tmp_path, output_dir):
     def after_landing(*records):
         write_file(tmp_path / "flights" / f"{records[0]['seq']}.parquet", "flights", list(records))
@@ -97,7 +118,7 @@ def test_source_options_limit_a_micro_batch(spark, tmp_path, output_dir):
 
 def test_the_zone_table_holds_corners(spark, tables, output_dir):
     text = json.dumps({"latitude": 40, "longitude": -100})
-    streams.hazard_zone_stream(spark, tables(turbulence_messages=[{"seq": 1, "value": text}]), output_dir, instalments=1)
+    streams.hazard_zone_stream(spark, tables(turbulence_messages=[{"seq": 1, "value": text}]), output_dir)
     corners = spark.read.parquet(f"{output_dir}/current_zones").first().corners
     assert corners == [(-100.5, 39.5), (-99.5, 39.5), (-99.5, 40.5), (-100.5, 40.5)]
 
@@ -109,8 +130,9 @@ def test_a_stopped_merge_can_be_run_again_and_again(spark, data_dir, output_dir,
     def stop_in_second_write(table, rows, version):
         if version == 0:
             return upsert(table, rows, version)
-        Path(table.path, "version=1").mkdir()
-        Path(table.path, "version=1", "part-0.parquet").write_text("half a file, made up for the test")
+        attempt = Path(table.path, "version=1", "attempt=stopped")
+        attempt.mkdir(parents=True)
+        (attempt / "part-0.parquet").write_text("half a file, made up for the test")
         raise RuntimeError("simulated stop")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
@@ -132,7 +154,9 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tables, output_d
     first = tables(flights=[flight(1), flight(2, at=86400), flight(3, at=86401, icao24="other")])
     again = tables(flights=[flight(4, at=86400)])
     for data in (first, again):
+        earlier_files = files_under(output_dir)
         compacted = maintenance.flights_compaction(spark, data, output_dir)
         estimates = traffic.distinct_aircraft_estimate(spark, data, output_dir)
     assert sorted(compacted.select("seq", "ingest_day").collect()) == [(1, "2024-01-01"), (4, "2024-01-02")]
     assert estimates.where("level = 'total'").select("positions", "aircraft").collect() == [(2, 1)]
+    assert earlier_files.items() < files_under(output_dir).items()

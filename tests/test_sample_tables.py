@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import JOBS_WITH_SQL, assert_same_rows, job_results, sample_dir, sql_of, sql_result
+from tests.support import JOBS_WITH_SQL, STREAM_JOBS, assert_same_rows, job_results, sample_dir, sql_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -11,8 +11,19 @@ def results(request, spark):
         yield started
 
 
+@pytest.fixture(scope="module")
+def restarted(request, spark):
+    with job_results(request, spark, sample_dir("sf0.01"), instalments=2) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_job_agrees_with_its_sql(results, name):
     expected = sql_result(sample_dir("sf0.01"), sql_of(name))
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_stream_agrees_with_its_sql_across_a_restart(restarted, name):
+    assert_same_rows(restarted[name].result(), sql_result(sample_dir("sf0.01"), sql_of(name)))

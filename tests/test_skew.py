@@ -134,3 +134,18 @@ def test_merged_intervals_cover_the_same_points_once(spark, intervals):
     covered = {half for low, length, _ in intervals for half in range(2 * low, 2 * (low + length) + 1)}
     assert sorted(half for row in merged for half in range(2 * row.low, 2 * row.high + 1)) == sorted(covered)
     assert sum(row.members for row in merged) == len(intervals)
+
+
+def test_clusters_in_a_dense_burst_across_the_antimeridian(spark, tables, either_way):
+    rng = random.Random(5)
+
+    def scattered(seq):
+        spread = rng.choice([0.1, 0.1, 2.5])
+        longitude = (rng.gauss(180, spread) + 180) % 360 - 180
+        return report(seq, rng.gauss(60, spread), longitude, at=rng.randrange(0, 14400, 600))
+
+    data = tables(turbulence_reports=[scattered(seq) for seq in range(1200)])
+    found = turbulence.turbulence_clusters(spark, data).toArrow()
+
+    assert_same_rows(found, sql_result(data, sql_of("turbulence_clusters")))
+    assert set(found["role"].to_pylist()) == {"core", "border", "noise"}

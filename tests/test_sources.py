@@ -25,16 +25,18 @@ PAIR = record(key=STRING, value=LONG)
 
 
 def test_an_append_table_stores_each_micro_batch_once(spark, tmp_path):
-    table, rows = AppendTable(spark, str(tmp_path / "table"), PAIR), spark.createDataFrame([("a", 1)], PAIR)
+    table, rows = AppendTable(spark, str(tmp_path / "table [1]"), PAIR), spark.createDataFrame([("a", 1)], PAIR)
     assert table.read().isEmpty()
     for batch_id in (0, 0, 1, None, None):
         table.append(rows, batch_id)
-    (tmp_path / "table" / "batch=2").mkdir()
-    (tmp_path / "table" / "batch=2" / "part-0.parquet").write_text("half a file, made up for the test")
+    leftover = tmp_path / "table [1]" / "batch=2" / "attempt=stopped" / "part-0.parquet"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text("half a file, made up for the test")
 
     assert (table.read().count(), table.read(without_batch=1).count()) == (4, 3)
     table.append(rows, 2)
     assert table.read().count() == 5
+    assert leftover.exists()
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
@@ -47,8 +49,11 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         states.append({key: value for key, value in (states[-1] | change).items() if value is not None})
 
     assert [dict(table.read(before=version).collect()) for version in range(len(states))] == states
-    assert {file.split("/")[-2] for file in table.read(before=6).inputFiles()} == {"version=3", "version=4", "version=5"}
+    opened = {file.split("/")[-3] for file in table.read(before=6).inputFiles()}
+    assert opened == {"version=3", "version=4", "version=5"}
     assert table.lookup(spark.createDataFrame([(None,), ("a",)], "key string"), before=7).collect() == [(None, 6)]
+    with pytest.raises(FileNotFoundError, match="lacks some of its versions"):
+        table.read(before=8)
 
 
 def test_an_existing_result_is_never_replaced(spark, output_dir):
