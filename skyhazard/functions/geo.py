@@ -131,4 +131,5 @@ def offset_km(origin: Point, target: Point) -> tuple[Column, Column]:
 
 
 def whole_feet(metres: Column | str) -> Column:
+    """A height in feet, rounded to the nearest."""
     return F.round(column(metres) / METRES_PER_FOOT)

@@ -23,12 +23,15 @@ class Grid:
 
     @property
     def width(self) -> int:
+        """The number of cells around the Earth."""
         return 360 * self.per_degree
 
     def row(self, lat: Column) -> Column:
+        """The row of cells at a latitude."""
         return F.floor(clamp(lat, -90.0, 90.0) * self.per_degree)
 
     def cell(self, at: Point) -> Column:
+        """The cell that holds a position."""
         return self._cell(self.row(at.lat), self._column(at.lon))
 
     def cover_rows(self, rows: DataFrame, bounds: Box) -> DataFrame:

@@ -20,6 +20,7 @@ def intensity_name(level: Column) -> Column:
 
 
 def is_rough(intensity: Column | str = "turbulence_intensity") -> Column:
+    """Whether an intensity is moderate or worse; never null."""
     return intensity_level(intensity) >= ROUGH_LEVEL
 
 

@@ -21,6 +21,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite_or_null(value: Column | str) -> Column:
+    """The value, with null in place of NaN and the infinities."""
     return F.when(is_finite(value), column(value))
 
 

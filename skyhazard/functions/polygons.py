@@ -30,6 +30,7 @@ def ring_edges(ring: Column) -> Column:
 
 
 def ring_bounds(ring: Column) -> Box:
+    """The smallest box that has all vertices."""
     return Box(F.array_min(ring.x), F.array_min(ring.y), F.array_max(ring.x), F.array_max(ring.y))
 
 

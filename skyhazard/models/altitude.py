@@ -25,6 +25,8 @@ _MAX_SHARE = 0.25
 
 @dataclass(frozen=True, eq=False)
 class AltitudeModel:
+    """The share by which the two altitudes differ: a trend with latitude, and what each region adds to it."""
+
     trend: Column
     regions: MedianModel
 

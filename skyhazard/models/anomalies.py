@@ -80,8 +80,11 @@ def score_legs(legs: DataFrame, model_path: str) -> DataFrame:
         return F.struct(quantiles[0].alias("median"), spread.alias("spread")).alias(name)
 
     norms = write_table(legs.agg(*map(norm, MIN_SPREADS)), f"{model_path}/norms").first()
-    scores = {name: F.greatest((F.col(name) - F.lit(norms[name].median)) / norms[name].spread, F.lit(0.0)) for name in MIN_SPREADS}
-    leading = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("reason")) for name, score in scores.items()))
+    scores = {
+        name: F.greatest((F.col(name) - F.lit(median)) / spread, F.lit(0.0))
+        for name, (median, spread) in norms.asDict().items()
+    }
+    leading = F.greatest(*(F.struct(scores[name].alias("score"), F.lit(name).alias("reason")) for name in scores))
     return legs.select(
         *(name for name in legs.columns if name not in scores),
         *named({f"{name}_score": score for name, score in scores.items()}),

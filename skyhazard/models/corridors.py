@@ -33,7 +33,7 @@ def flown_paths(flights: DataFrame, min_fixes: int = 5) -> DataFrame:
         .where((F.col("from_lat_cell") != F.col("to_lat_cell")) | (F.col("from_lon_cell") != F.col("to_lon_cell")))
     )
 
-    origin, destination = (Point(F.col(f"{end}_lat_cell") / 2 + 0.25, F.col(f"{end}_lon_cell") / 2 + 0.25) for end in ("from", "to"))
+    origin, destination = _cell_centre("from"), _cell_centre("to")
     (north, east), (line_north, line_east) = offset_km(origin, point()), offset_km(origin, destination)
     length = F.greatest(F.hypot(line_north, line_east), F.lit(1.0))
     measured = fixes.join(routes, LEG).withColumns(
@@ -79,6 +79,10 @@ def find_corridors(paths: DataFrame, width_km: float = 10) -> tuple[DataFrame, D
     return corridors.drop("component"), assigned
 
 
+def _cell_centre(end: str) -> Point:
+    return Point(F.col(f"{end}_lat_cell") / 2 + 0.25, F.col(f"{end}_lon_cell") / 2 + 0.25)
+
+
 def _with_shapes(paths: DataFrame) -> DataFrame:
     # Large offsets are damped, so that a few wild paths cannot claim most of the vocabulary.
     damped = paths.withColumn("features", array_to_vector(F.transform("offsets_km", lambda km: F.asinh(km / 30))))

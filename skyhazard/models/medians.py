@@ -29,14 +29,17 @@ class Bins:
 
     @property
     def name(self) -> str:
+        """The column that holds ``index`` in the saved model."""
         return f"{self.column}_by_{self.width:g}".replace(".", "_")
 
     @property
     def count(self) -> int:
+        """How many bins there are at most."""
         return ceil((self.high - self.low) / self.width) + 2
 
     @property
     def index(self) -> Column:
+        """A row's bin, from 0; -1 if its value is unknown."""
         place = F.floor((clamp(F.col(self.column), self.low, self.high) - self.low) / self.width)
         return F.when(is_finite(self.column), place).otherwise(-1)
 
@@ -49,28 +52,42 @@ class MedianModel:
     medians: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, target: Column, features: Sequence[Bins], path: str, min_examples: int = 20) -> "MedianModel":
-        """Learn the medians of ``target`` and save them as a table."""
+    def fit(
+        cls, examples: DataFrame, target: Column, features: Sequence[Bins], path: str, min_examples: int = 20
+    ) -> "MedianModel":
+        """Learn the medians of ``target`` and save them as a table.
+
+        The examples are read once, for the finest bins. A coarser bin takes the weighted median of those in it.
+        """
         if prod(bins.count for bins in features) > _MAX_BINS:
             raise ValueError(f"the model is broadcast, so it may have at most {_MAX_BINS} bins")
         names = [bins.name for bins in features]
         medians = (
             examples.select(*(bins.index.alias(bins.name) for bins in features), target.alias("target"))
             .where(is_finite("target"))
+            .groupBy(*names)
+            .agg(F.count("*").alias("weight"), F.percentile_approx("target", 0.5, _ACCURACY).alias("finest"))
             .rollup(*names)
-            .agg(F.count("*").alias("examples"), F.percentile_approx("target", 0.5, _ACCURACY).alias("median"))
+            .agg(F.sum("weight").alias("examples"), F.percentile("finest", 0.5, F.col("weight")).alias("median"))
             .where(F.col("examples") >= min_examples)
         )
         return cls(features, write_table(medians, path))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction under ``name``; null if there were too few examples even for an overall median."""
-        names = [bins.name for bins in self.features]
-        scored = rows.withColumns({bins.name: bins.index for bins in self.features}).withColumn(name, F.lit(None).cast("double"))
-        lookup = F.broadcast(self.medians.select(F.concat_ws("/", *names).alias("_bin"), "median"))
-        for depth in range(len(names), -1, -1):
-            # The overall median has an empty key. Cutting it from a column keeps this join an equi-join too.
-            key = F.substring_index(F.concat_ws("/", *names), "/", depth)
-            scored = scored.join(lookup, key == F.col("_bin"), "left")
-            scored = scored.withColumn(name, F.coalesce(name, "median")).drop("_bin", "median")
-        return scored.drop(*names)
+        depths = range(len(self.features), 0, -1)
+        lookup = F.broadcast(self.medians.select(self._bin_number(depths[0]).alias("_bin"), "median"))
+        scored = rows.withColumns({bins.name: bins.index for bins in self.features})
+        for depth in depths:
+            level = lookup.toDF("_bin", f"_median_{depth}")
+            scored = scored.join(level, self._bin_number(depth) == F.col("_bin"), "left").drop("_bin")
+        overall = self.medians.where(F.isnull(self.features[0].name)).select("median").scalar()
+        return scored.select(*rows.columns, F.coalesce(*(f"_median_{depth}" for depth in depths), overall).alias(name))
+
+    def _bin_number(self, depth: int) -> Column:
+        """One number for the bins of the first so many features, with a digit each; 0 stands for all of its bins."""
+        number, place = F.lit(0), 1
+        for bins in self.features[:depth]:
+            number += F.zeroifnull(F.col(bins.name) + 2) * place
+            place *= bins.count + 1
+        return number

@@ -1,5 +1,7 @@
 """Flight phases found by k-means on standardised altitude, speed and vertical rate."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -9,21 +11,31 @@ from pyspark.sql import functions as F
 from skyhazard.models.training import fit_clusters
 from skyhazard.sources.workspace import materialize
 
-# The plausible range of each measure, and the name of its centre.
-MEASURES = {
-    "baro_altitude": (-500, 20000, "centre_altitude"),
-    "velocity": (0, 400, "centre_velocity"),
-    "vertical_rate": (-100, 100, "centre_vertical_rate"),
-}
+
+class Measure(NamedTuple):
+    """A flight column, its plausible range, and the name of a phase's centre along it."""
+
+    column: str
+    low: float
+    high: float
+    centre: str
+
+
+MEASURES = (
+    Measure("baro_altitude", -500, 20000, "centre_altitude"),
+    Measure("velocity", 0, 400, "centre_velocity"),
+    Measure("vertical_rate", -100, 100, "centre_vertical_rate"),
+)
 
 _BINS_PER_RANGE = 64
 _RESTARTS = 4
 
 
 def plausible_airborne(flights: DataFrame) -> DataFrame:
+    """The airborne rows whose measures are all within their ranges."""
     rows = flights.where(~F.col("on_ground"))
-    for name, (low, high, _) in MEASURES.items():
-        rows = rows.where(F.col(name).between(low, high))
+    for measure in MEASURES:
+        rows = rows.where(F.col(measure.column).between(measure.low, measure.high))
     return rows
 
 
@@ -33,20 +45,16 @@ def fit_phases(rows: DataFrame, phases: int = 4) -> pa.Table:
     One pass bins the rows into a histogram of fixed size. K-means then runs several times on the weighted bins,
     which costs the same however many rows there were, and the tightest result is kept.
     """
-    moments = rows.agg(*(F.zeroifnull(moment(name)) for moment in (F.avg, F.stddev_pop) for name in MEASURES)).first()
-    mean, deviation = np.reshape(moments, (2, -1))
-    bins = [F.floor(F.col(name) * _BINS_PER_RANGE / (high - low)) for name, (low, high, _) in MEASURES.items()]
-    scaled = [_standardised(F.avg(name), *scaling) for name, *scaling in zip(MEASURES, mean, deviation)]
-    histogram = materialize(rows.groupBy(*bins).agg(array_to_vector(F.array(*scaled)).alias("features"), F.count("*").alias("rows")))
-
-    clusters = fit_clusters(histogram, phases, _RESTARTS, weightCol="rows", tol=0.01)
+    moments = [F.zeroifnull(moment(measure.column)) for moment in (F.avg, F.stddev_pop) for measure in MEASURES]
+    mean, deviation = np.reshape(rows.agg(*moments).first(), (2, -1))
+    clusters = fit_clusters(_histogram(rows, mean, deviation), phases, _RESTARTS, weightCol="rows", tol=0.01)
     centres = np.array(sorted(clusters.clusterCenters(), key=tuple)) if clusters else np.zeros((1, len(MEASURES)))
 
     columns = {"phase": pa.array(range(len(centres)), pa.int32())}
-    for axis, (name, (_, _, centre_name)) in enumerate(MEASURES.items()):
-        columns[centre_name] = mean[axis] + centres[:, axis] * deviation[axis]
-        columns[f"{name}_mean"] = np.full(len(centres), mean[axis])
-        columns[f"{name}_stddev"] = np.full(len(centres), deviation[axis])
+    for axis, measure in enumerate(MEASURES):
+        columns[measure.centre] = mean[axis] + centres[:, axis] * deviation[axis]
+        columns[f"{measure.column}_mean"] = np.full(len(centres), mean[axis])
+        columns[f"{measure.column}_stddev"] = np.full(len(centres), deviation[axis])
     return pa.table(columns)
 
 
@@ -54,15 +62,20 @@ def assign_phases(rows: DataFrame, model: pa.Table) -> DataFrame:
     """Each row's ``seq`` with its nearest phase and that phase's centre."""
 
     def candidate(phase: dict) -> Column:
-        gaps = [
-            _standardised(F.col(name), phase[centre], phase[f"{name}_stddev"]) for name, (_, _, centre) in MEASURES.items()
-        ]
-        described = ["phase", *(centre for _, _, centre in MEASURES.values())]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), *(F.lit(phase[name]).alias(name) for name in described))
+        gaps = [_standardised(F.col(m.column), phase[m.centre], phase[f"{m.column}_stddev"]) for m in MEASURES]
+        described = [F.lit(phase[name]).alias(name) for name in ("phase", *(m.centre for m in MEASURES))]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), *described)
 
     nearest = F.array_min(F.array(*map(candidate, model.to_pylist())))
     return rows.select("seq", nearest.alias("nearest")).select("seq", "nearest.*").drop("distance")
 
 
+def _histogram(rows: DataFrame, mean: np.ndarray, deviation: np.ndarray) -> DataFrame:
+    """The standardised mean of each occupied bin as ``features``, and its number of ``rows``."""
+    bins = [F.floor(F.col(m.column) * _BINS_PER_RANGE / (m.high - m.low)) for m in MEASURES]
+    scaled = F.array(*(_standardised(F.avg(m.column), *scaling) for m, *scaling in zip(MEASURES, mean, deviation)))
+    return materialize(rows.groupBy(*bins).agg(array_to_vector(scaled).alias("features"), F.count("*").alias("rows")))
+
+
 def _standardised(value: Column, origin: float, deviation: float) -> Column:
     return (value - float(origin)) / float(deviation) if deviation > 0 else F.lit(0.0)

@@ -34,7 +34,8 @@ def in_top_share(rows: DataFrame, column: str, one_in: int) -> Column:
     while True:
         shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
         ranges = rows.where(value.between(low, high)).groupBy(F.shiftright(value, shift))
-        for _, count, low, high in sorted(ranges.agg(F.count(value), F.min(value), F.max(value)).collect(), reverse=True):
+        histogram = ranges.agg(F.count(value), F.min(value), F.max(value)).collect()
+        for _, count, low, high in sorted(histogram, reverse=True):
             if count == wanted:
                 return value >= low
             if count > wanted:
@@ -71,6 +72,7 @@ class Classifier:
         return self.model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
     def save(self, path: str) -> None:
+        """Store the model, if there is one, for ``PipelineModel.load``."""
         if self.model is not None:
             self.model.save(path)
 

@@ -23,7 +23,7 @@ from skyhazard.functions.polygons import (
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators.intervals import merge_intervals, salt_of
 from skyhazard.operators.keys import join_on_keys
-from skyhazard.session import task_count
+from skyhazard.session import spread
 from skyhazard.sources.workspace import materialize
 
 # Latitude is cut into strips of this height, each with as many scanlines as its most demanding ring needs.
@@ -71,7 +71,7 @@ def time_under_advisories(outlines: DataFrame) -> DataFrame:
         .withColumns({"salt": salt_of("advisory_id"), "low": F.col("first_seen"), "high": F.col("last_seen")})
         .withColumn("lat_cell", cells(bounds.south, bounds.north, 90.0))
         .withColumn("edges", _edges_between(centre.lat - TOLERANCE, centre.lat + TOLERANCE))
-        .repartition(task_count(outlines.sparkSession), "type", "lat_cell", "salt")
+        .transform(spread, "type", "lat_cell", "salt")
         .withColumn("lon_cell", cells(bounds.west, bounds.east, 180.0))
         .where(strictly_encloses(F.col("edges"), centre))
     )
@@ -95,7 +95,7 @@ def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFra
     lat = F.col("strip") * _STRIP_DEG + (F.col("line") + 0.5) * spacing
     scanlines = (
         join_on_keys(strips, resolution, [*group, "strip"])
-        .repartition(task_count(outlines.sparkSession), *group, "strip", "salt")
+        .transform(spread, *group, "strip", "salt")
         .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
     )
     width = clamp(F.col("high"), -180.0, 180.0) - clamp(F.col("low"), -180.0, 180.0)

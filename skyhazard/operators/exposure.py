@@ -8,6 +8,7 @@ from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.intensity import intensity_level, intensity_name, is_rough
 from skyhazard.functions.numbers import is_finite
 from skyhazard.functions.times import HOUR_S, utc_day
+from skyhazard.operators.bumps import LEVEL_RATE
 from skyhazard.operators.cell_join import Probes, matching_pairs
 from skyhazard.operators.enrichment import positions_in_zones, summarize_zones
 from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
@@ -93,7 +94,7 @@ def exposure_per_operator(flights: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def ride_quality(flights: DataFrame, versions: DataFrame, level_rate: float = 5) -> DataFrame:
+def ride_quality(flights: DataFrame, versions: DataFrame, level_rate: float = LEVEL_RATE) -> DataFrame:
     """How much the vertical rate of level flight varies, by the worst intensity around the aircraft."""
     level = ~F.col("on_ground") & F.col("vertical_rate").between(-level_rate, level_rate)
     positions = flights.where(level & point().usable).select("seq", "latitude", "longitude", "vertical_rate")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.json_values import JsonValue, document, parse_documents
-from skyhazard.schemas import LONG, POLL_ITEM, STRING, combined, record
+from skyhazard.schemas import DOUBLE, LONG, POLL_ITEM, STRING, combined, record
 
 QUARANTINE = combined(record(feed=STRING), POLL_ITEM, record(reason=STRING, payload=STRING))
-POLL_COUNT = record(feed=STRING, poll_id=LONG, outcome=STRING, items=LONG, accepted=LONG)
+POLL_COUNT = record(feed=STRING, poll_id=LONG, fetched_at=DOUBLE, outcome=STRING, items=LONG, accepted=LONG)
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,6 @@ def with_payloads(decoded: DataFrame) -> DataFrame:
 
 def count_per_poll(decoded: DataFrame) -> DataFrame:
     """How many items each poll offered and how many were accepted, zeros included."""
-    return decoded.groupBy("feed", "poll_id", "outcome").agg(
+    return decoded.groupBy("feed", "poll_id", "fetched_at", "outcome").agg(
         F.count("item_index").alias("items"), F.count_if("accepted").alias("accepted")
     )

@@ -21,7 +21,7 @@ from skyhazard.operators.advisory_feeds import UNKNOWN_HAZARD
 from skyhazard.operators.components import with_components
 from skyhazard.operators.coverage import scan_intervals, whole_numbers, with_edges
 from skyhazard.operators.intervals import merge_intervals, salt_of
-from skyhazard.session import task_count
+from skyhazard.session import spread
 from skyhazard.sources.workspace import materialize
 
 ship_by_value(__name__)
@@ -81,7 +81,7 @@ def _pixel_runs(shapes: DataFrame, scale: int) -> DataFrame:
     lowest, highest = F.greatest(bounds.south, F.lit(-90.0)), F.least(bounds.north, F.lit(90.0))
     scanlines = (
         shapes.withColumns({"ring": F.when(is_torn(ring_edges(ring)), mended).otherwise(ring), "salt": salt_of(ring)})
-        .repartition(task_count(shapes.sparkSession), "hazard", "salt")
+        .transform(spread, "hazard", "salt")
         .transform(with_edges)
         .withColumn("row", F.explode(whole_numbers(lowest * scale - 0.5, highest * scale - 0.5)))
     )

@@ -65,7 +65,8 @@ def cheapest_routes(cells: DataFrame, links: DataFrame) -> DataFrame:
         solved = unsettled.groupBy("tile").applyInPandas(_solve_tile, "node bigint, cost bigint, hops bigint")
         best = materialize(earliest_per_key(best.unionByName(solved), ["node"], label))
 
-    first_steps = offers.where(F.isnotnull("cost") & (offer == label)).groupBy("node").agg(F.min("next_node").alias("next_node"))
+    best_links = offers.where(F.isnotnull("cost") & (offer == label))
+    first_steps = best_links.groupBy("node").agg(F.min("next_node").alias("next_node"))
     return (
         cells.join(best, "node", "left")
         .join(first_steps, "node", "left")

@@ -61,18 +61,18 @@ def simplify_tracks(tracks: DataFrame, tolerance_deg: float = 0.01) -> DataFrame
 
 def _short_pieces(pieces: DataFrame, tolerance: float) -> DataFrame:
     """Split pieces at their farthest fix until none has more than ``MAX_PIECE_FIXES``."""
-    fix = F.struct(*_FIX)
     finished = []
     while True:
-        ends = pieces.groupBy(*_PIECE).agg(F.count("*").alias("size"), F.min(fix).alias("a"), F.max(fix).alias("b"))
-        too_long = materialize(ends.where(F.col("size") > MAX_PIECE_FIXES))
+        too_long = materialize(pieces.groupBy(*_PIECE).count().where(F.col("count") > MAX_PIECE_FIXES))
         if too_long.isEmpty():
             return union_all([*finished, pieces])
         finished.append(pieces.join(too_long, _PIECE, "left_anti"))
-        pieces = materialize(_split_once(pieces.join(too_long, _PIECE), tolerance))
+        pieces = materialize(_split_once(pieces.join(too_long, _PIECE, "left_semi"), tolerance))
 
 
 def _split_once(pieces: DataFrame, tolerance: float) -> DataFrame:
+    fix = F.struct(*_FIX)
+    pieces = pieces.join(materialize(pieces.groupBy(*_PIECE).agg(F.min(fix).alias("a"), F.max(fix).alias("b"))), _PIECE)
     time, a, b, pivot = F.col("time_position"), F.col("a"), F.col("b"), F.col("pivot")
     distance = F.rint(_distance_to_chord(a, b) * 10**_DECIMALS) / 10**_DECIMALS
     pivots = (

@@ -134,5 +134,10 @@ def turbulence_against_traffic(flights: DataFrame, reports: DataFrame, band_ft:
 
 def _level(first_name: str, first: str, second_name: str, second: str) -> Column:
     by_first, by_second = F.grouping(first) == 0, F.grouping(second) == 0
-    both = f"{first_name}_{second_name}"
-    return F.when(by_first & by_second, both).when(by_first, first_name).when(by_second, second_name).otherwise("total").alias("level")
+    return (
+        F.when(by_first & by_second, f"{first_name}_{second_name}")
+        .when(by_first, first_name)
+        .when(by_second, second_name)
+        .otherwise("total")
+        .alias("level")
+    )

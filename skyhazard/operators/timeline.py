@@ -9,6 +9,7 @@ as with a plain window, which is all that runs when no key is hot.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ MAX_BROADCAST_SUMMARIES = 200_000
 _MAX_HOT_KEYS = 1000
 _MAX_SLICES = 8192
 
+# Below this, no two integers share a double.
+_EXACT_DOUBLES = 2**53
+
 
 @dataclass(frozen=True, eq=False)
 class Fold:
@@ -100,18 +104,32 @@ def sum_of_key(value: Column) -> Fold:
     )
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where one order column is cut, and the ``crowded`` values whose rows are cut again by the next column."""
+
+    at: Sequence[float]
+    crowded: Sequence[float] = ()
+
+    @classmethod
+    def from_quantiles(cls, quantiles: Sequence[float]) -> Cuts:
+        """Cut at every quantile. A value that is several of them fills more than a slice, and gets one to itself."""
+        crowded = [value for value, count in Counter(quantiles).items() if count > 1 and abs(value) < _EXACT_DOUBLES]
+        return cls(sorted({*quantiles, *(math.nextafter(value, math.inf) for value in crowded)}), crowded)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How rows are grouped and ordered, and where the hot groups are cut.
 
-    The ``order`` columns must be non-null and unique within a key, and the first of them numeric.
+    The ``order`` columns must be numbers or booleans, never null, and together unique within a key.
     ``wide_values`` says that folded values can be large, so that their summaries are never broadcast.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     hot_hashes: Sequence[int] = ()
-    cuts: Sequence[float] = ()
+    cuts: Sequence[Cuts] = ()
     wide_values: bool = False
 
     @classmethod
@@ -122,19 +140,19 @@ class Timeline:
         """
         tasks = task_count(rows.sparkSession)
         slices = min(4 * tasks, _MAX_SLICES)
-        shares = [step / slices for step in range(1, slices)]
-        total, frequent, cuts = (
-            rows.select(F.xxhash64(*keys).alias("key"), F.col(order[0]).cast("double").alias("place"))
+        shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
+        total, frequent, *quantiles = (
+            rows.select(F.xxhash64(*keys).alias("_key"), *(F.col(name).cast("double") for name in order))
             .coalesce(tasks)
             .agg(
                 F.count("*"),
-                F.expr(f"approx_top_k(key, {min(tasks, _MAX_HOT_KEYS)})"),
-                F.percentile_approx("place", shares, 4 * slices),
+                F.expr(f"approx_top_k(_key, {min(tasks, _MAX_HOT_KEYS)})"),
+                *(F.percentile_approx(name, shares, 4 * slices) for name in order),
             )
             .first()
         )
         hot_hashes = [key for key, count in frequent if count > max(MIN_HOT_ROWS, total / tasks)]
-        return cls(keys, order, hot_hashes, sorted(set(cuts or ())), wide_values)
+        return cls(keys, order, hot_hashes, [Cuts.from_quantiles(values or ()) for values in quantiles], wide_values)
 
     def scan(self, rows: DataFrame, /, **folds: Fold) -> DataFrame:
         """Add one new column per fold. Scans that follow each other share one shuffle of the rows."""
@@ -156,9 +174,17 @@ class Timeline:
         # ``_slice`` stays on the rows after a scan, which lets Spark keep their partitioning for the next.
         if "_slice" in rows.columns:
             return rows
-        splits = [-math.inf, *self.cuts, math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol=self.order[0], outputCol="_slice").transform(rows)
-        return bucketed.withColumn("_slice", F.when(self._is_hot(), F.col("_slice").cast("int")))
+        sliced, number, is_cut = rows, F.lit(0), self._is_hot()
+        for name, cuts in zip(self.order, self.cuts):
+            bucketizer = Bucketizer(splits=[-math.inf, *cuts.at, math.inf], inputCol="_value", outputCol=f"_{name}_cut")
+            value = F.col(name).cast("double")
+            # Adding zero turns -0.0 into 0.0, which the window takes for the same value but the bucketizer does not.
+            sliced = bucketizer.transform(sliced.withColumn("_value", value + 0.0))
+            number = number * (len(cuts.at) + 1) + F.when(is_cut, F.col(f"_{name}_cut").cast("bigint")).otherwise(0)
+            if not cuts.crowded:
+                break
+            is_cut &= value.isin(list(cuts.crowded))
+        return sliced.select(*rows.columns, number.alias("_slice"))
 
     def _across_slices(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         order = F.struct(*self.order)
@@ -170,5 +196,8 @@ class Timeline:
         window = Window.partitionBy(*self.keys).orderBy("_slice")
         outside = F.struct(*named({name: fold.window(F.col(name), window) for name, fold in folds.items()}))
         carried = summaries.select(*self.keys, "_slice", outside.alias("_outside"))
-        most_rows = len(self.hot_hashes) * (len(self.cuts) + 1)
+        most_slices = 0
+        for cuts in reversed(self.cuts):
+            most_slices = len(cuts.at) + 1 + len(cuts.crowded) * most_slices
+        most_rows = len(self.hot_hashes) * most_slices
         return carried if self.wide_values or most_rows > MAX_BROADCAST_SUMMARIES else F.broadcast(carried)

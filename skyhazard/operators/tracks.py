@@ -1,12 +1,11 @@
-"""What the shape of a track shows: regular samples, circling, impossible jumps and close approaches."""
+"""What the shape of a track shows: regular samples, circling and impossible jumps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import box, box_within_km, distance_km, point, point_in, wrap_degrees
-from skyhazard.functions.grid import Grid
-from skyhazard.functions.numbers import finite_or_null, floor_to, is_finite
-from skyhazard.functions.times import HOUR_S, seconds_between
+from skyhazard.functions.geo import distance_km, point, point_in, wrap_degrees
+from skyhazard.functions.numbers import finite_or_null
+from skyhazard.functions.times import seconds_between
 from skyhazard.operators.fixes import (
     position_fixes,
     step_seconds,
@@ -22,8 +21,6 @@ from skyhazard.sources.workspace import materialize
 JUMP_KM = 5.0
 JUMP_KM_PER_S = 0.5
 
-_PROXIMITY_GRID = Grid(per_degree=2)
-
 
 def resample_tracks(flights: DataFrame, every_s: int = 60, max_gap_s: int = 300) -> DataFrame:
     """Each aircraft's position at regular instants, linear between fixes and never beyond them."""
@@ -88,6 +85,7 @@ def find_holding(flights: DataFrame, window_s: int = 600, max_gap_s: int = 120)
 
 
 def is_jump(km: Column, seconds: Column) -> Column:
+    """Whether a step is one that no aircraft could fly."""
     return (km > JUMP_KM) & (km > JUMP_KM_PER_S * seconds)
 
 
@@ -110,48 +108,3 @@ def jumping_addresses(flights: DataFrame, min_jumps: int = 10) -> DataFrame:
         .where(jumps > 0)
         .withColumn("shared", (jumps >= min_jumps) & (jumps * 10 >= F.col("steps")))
     )
-
-
-def close_approaches(
-    flights: DataFrame, within_km: float = 9.26, within_m: float = 300, within_s: int = 30
-) -> DataFrame:
-    """Per pair of airborne aircraft and hour, the fixes at which they were close in place, height and time.
-
-    Fixes meet only inside buckets of half a degree, a few minutes and one band of height.
-    """
-    fixes = position_fixes(flights, "on_ground", "baro_altitude")
-    airborne = fixes.where(~F.col("on_ground") & is_finite("baro_altitude"))
-    fix = F.struct("time_position", "icao24", "latitude", "longitude", "baro_altitude")
-
-    def slot(shift_s: int) -> Column:
-        return F.floor((F.col("time_position").cast("double") + shift_s) / (4 * within_s))
-
-    def band(shift_m: float) -> Column:
-        return F.floor((F.col("baro_altitude") + shift_m) / (8 * within_m))
-
-    later = airborne.select(
-        _PROXIMITY_GRID.cell(point()).alias("cell"), slot(0).alias("slot"), band(0).alias("band"), fix.alias("b")
-    )
-    earlier = (
-        _PROXIMITY_GRID.cover(airborne.withColumns(box_within_km(point(), within_km).columns()), box())
-        .withColumn("slot", F.explode(F.sequence(slot(0), slot(within_s))))
-        .withColumn("band", F.explode(F.sequence(band(-within_m), band(within_m))))
-        .select("cell", "slot", "band", fix.alias("a"))
-    )
-    a, b = F.col("a"), F.col("b")
-    close = (
-        earlier.join(later, ["slot", "cell", "band"])
-        .where((a.icao24 != b.icao24) & (a < b) & (seconds_between(a.time_position, b.time_position) <= within_s))
-        .where(F.abs(a.baro_altitude - b.baro_altitude) < within_m)
-        .withColumn("km", distance_km(point_in("a"), point_in("b")))
-        .where(F.col("km") < within_km)
-    )
-    return close.groupBy(
-        F.least(a.icao24, b.icao24).alias("first_icao24"),
-        F.greatest(a.icao24, b.icao24).alias("second_icao24"),
-        floor_to(a.time_position, HOUR_S).alias("hour_start"),
-    ).agg(
-        F.count("*").alias("close_pairs"),
-        F.min("km").alias("min_distance_km"),
-        F.min(a.time_position).alias("first_time"),
-    )

@@ -38,7 +38,8 @@ CATALOG = """
 RINGS = f"""{CATALOG},
     shapes AS (
         SELECT *, json_extract(shape, '$.coordinates[0][*]') AS pairs,
-               coalesce({json_text("details -> 'points'")}, {json_text("details -> 'latlonpairs'")}) IS NOT NULL AS from_text
+               coalesce({json_text("details -> 'points'")}, {json_text("details -> 'latlonpairs'")}) IS NOT NULL
+                   AS from_text
         FROM (SELECT *, {parsed("geometry")} AS shape, {parsed("properties")} AS details FROM catalog)
         WHERE {json_text("shape -> 'type'")} = 'Polygon'
     ),
@@ -153,7 +154,8 @@ WITH {RINGS},
         SELECT advisory_id, corners[:1] || if(area < 0, list_reverse(corners[2:]), corners[2:]) || corners[:1] AS ring
         FROM merged WHERE abs(area) >= 1e-9
     )
-SELECT advisory_id, (generate_subscripts(ring, 1) - 1)::INT AS vertex_index, unnest(ring)[1] AS lon, unnest(ring)[2] AS lat
+SELECT advisory_id, (generate_subscripts(ring, 1) - 1)::INT AS vertex_index, unnest(ring)[1] AS lon,
+       unnest(ring)[2] AS lat
 FROM oriented
 """
 

@@ -10,30 +10,37 @@ def _json_as(value: str, sql_type: str, json_types: str) -> str:
 
 
 def json_text(value: str) -> str:
+    """A JSON string, else null."""
     return _json_as(value, "VARCHAR", "'VARCHAR'")
 
 
 def json_text_or_digits(value: str) -> str:
+    """A JSON string, or the digits of an integer, else null."""
     return _json_as(value, "VARCHAR", "'VARCHAR', 'BIGINT', 'UBIGINT'")
 
 
 def json_integer(value: str) -> str:
+    """A JSON integer that fits 64 bits, else null."""
     return _json_as(value, "BIGINT", "'BIGINT', 'UBIGINT'")
 
 
 def json_number(value: str) -> str:
+    """A JSON number, else null."""
     return _json_as(value, "DOUBLE", "'BIGINT', 'UBIGINT', 'DOUBLE'")
 
 
 def json_boolean(value: str) -> str:
+    """A JSON boolean, else null."""
     return _json_as(value, "BOOLEAN", "'BOOLEAN'")
 
 
 def json_text_or(value: str, default: str) -> str:
+    """Like ``json_text``, with a default for a missing key."""
     return f"CASE WHEN json_type({value}) IS NULL THEN '{default}' ELSE {json_text(value)} END"
 
 
 def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The great-circle distance between two positions."""
     haversine = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
@@ -42,18 +49,22 @@ def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 def finite(value: str) -> str:
+    """The value if it is finite, else null."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
 def floor_to(value: str, step: int) -> str:
+    """The value rounded down to a multiple of the step."""
     return f"(floor({value} / {step})::BIGINT * {step})"
 
 
 def wrapped(angle: str) -> str:
+    """The angle brought into [-180, 180)."""
     return f"(({angle}) - 360 * floor((({angle}) + 180) / 360))"
 
 
 def in_square(lat: str, lon: str, report: str) -> str:
+    """Whether a position lies strictly inside the square around a report."""
     return (
         f"({lat} > {report}.latitude - 0.5 AND {lat} < {report}.latitude + 0.5"
         f" AND {lon} > {report}.longitude - 0.5 AND {lon} < {report}.longitude + 0.5)"
@@ -61,6 +72,7 @@ def in_square(lat: str, lon: str, report: str) -> str:
 
 
 def sees(seq: str, zone: str) -> str:
+    """Whether something that arrives at ``seq`` sees a row of ``ZONES``."""
     return f"({zone}.seq < {seq} AND {seq} <= {zone}.replaced_at)"
 
 
@@ -137,7 +149,8 @@ TELEMETRY = f"""{_messages("telemetry")},
                {json_number(member("true_track"))} AS true_track,
                {json_number(member("vertical_rate"))} AS vertical_rate,
                {json_number(member("geo_altitude"))} AS geo_altitude,
-               if('ingestion_timestamp' IN names, {json_number(member("ingestion_timestamp"))}, 0) AS ingestion_timestamp
+               if('ingestion_timestamp' IN names, {json_number(member("ingestion_timestamp"))}, 0)
+                   AS ingestion_timestamp
         FROM telemetry_objects WHERE 'icao24' IN names
     )"""
 

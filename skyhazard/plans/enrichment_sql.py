@@ -6,7 +6,8 @@ from skyhazard.plans.ingest_sql import PILOT_REPORTS, VECTORS
 from skyhazard.plans.traffic_sql import LEG_FIXES
 
 _LABELS = """
-    coalesce(string_agg(coalesce(turbulence_intensity, 'null'), ',' ORDER BY first_seq) FILTER (first_seq IS NOT NULL), '')
+    coalesce(string_agg(coalesce(turbulence_intensity, 'null'), ',' ORDER BY first_seq)
+        FILTER (first_seq IS NOT NULL), '')
         AS active_hazards,
     count(first_seq)::INT AS hazard_count"""
 
@@ -58,7 +59,9 @@ FROM numbered GROUP BY zone_id, version, turbulence_intensity, latitude, longitu
 
 FLIGHT_HAZARD_DEBRIEF = f"""
 WITH {LEG_FIXES}, {ZONE_HITS}, {RINGS},
-    airborne AS (SELECT *, if(time_position = started_at, 0, gap)::DOUBLE AS seconds FROM leg_fixes WHERE NOT on_ground),
+    airborne AS (
+        SELECT *, if(time_position = started_at, 0, gap)::DOUBLE AS seconds FROM leg_fixes WHERE NOT on_ground
+    ),
     met AS (
         SELECT seq, 'zone' AS hazard_kind, zone_id AS hazard_id, turbulence_intensity AS label,
                coalesce(list_position({SCALE}, upper(trim(turbulence_intensity, ' '))), 0) AS severity

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skyhazard.functions.json_values import encode_record
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators.advisory_feeds import ring_vertices
+from skyhazard.operators.arrivals import number_records, poll_offsets
 from skyhazard.operators.feeds import ADVISORY_FEEDS
 from skyhazard.operators.filters import filter_bbox, filter_report_age
 from skyhazard.operators.keys import union_all
-from skyhazard.schemas import FLIGHT
+from skyhazard.schemas import FLIGHT, INPUT_TABLES, POLL_ITEM
 from skyhazard.sources.loaders import (
     FeedLoader,
     advisory_loader,
@@ -18,7 +19,7 @@ from skyhazard.sources.loaders import (
     published_reports,
     report_loader,
 )
-from skyhazard.sources.tables import read_spread, read_table
+from skyhazard.sources.tables import read_spread, read_table, table_path, write_table
 from skyhazard.sources.topics import open_topic
 from skyhazard.sources.workspace import output_folder
 
@@ -48,6 +49,31 @@ def advisory_ingest(
     return _load(spark, data_dir, *(advisory_loader(spark, feed, output_dir, jdbc_url) for feed in ADVISORY_FEEDS))
 
 
+def polls_to_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_seq: int = 0
+) -> DataFrame:
+    """Ingest all four feeds into the ``history`` folder, which the analytics jobs can then take as their data.
+
+    Its ``flights``, ``turbulence_reports`` and ``advisories`` share one order of arrival, counted from
+    ``first_seq``. Returns where each ``seq`` came from.
+    """
+    output_dir = output_folder(spark, output_dir)
+    flights, reports = flight_loader(spark, output_dir), report_loader(spark, output_dir)
+    advisories = [advisory_loader(spark, feed, output_dir) for feed in ADVISORY_FEEDS]
+    loaders = [flights, reports, *advisories]
+    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders])
+    offsets = poll_offsets(union_all(loader.poll_counts(spark).read() for loader in loaders), first_seq)
+
+    tables = {
+        "flights": number_records(flights.records.read(), offsets, flights.feed),
+        "turbulence_reports": number_records(published_reports(reports.records.read()), offsets, reports.feed),
+        "advisories": union_all(number_records(loader.records.read(), offsets, loader.feed) for loader in advisories),
+    }
+    for name, rows in tables.items():
+        write_table(rows.select(*INPUT_TABLES[name].names), table_path(f"{output_dir}/history", name))
+    return union_all(rows.select("seq", "feed", *POLL_ITEM.names) for rows in tables.values())
+
+
 def telemetry_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:

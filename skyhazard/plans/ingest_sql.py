@@ -20,7 +20,8 @@ _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 
 def _quoted(value: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({json_text(value)}, '{pattern}') THEN TRY_CAST({json_text(value)} AS {sql_type}) END"
+    text = json_text(value)
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
 
 
 def _integer_slot(value: str) -> str:
@@ -102,7 +103,8 @@ ADVISORY_ITEMS = rf"""{ISIGMET_ITEMS}, {GAIRMET_ITEMS},
         WHERE json_type(item) = 'OBJECT'
     ),
     paired AS (
-        SELECT *, if(points IS NULL, [tokens[2 * i + 1] || ',' || tokens[2 * i + 2] FOR i IN range(len(tokens) // 2)], tokens) AS pairs
+        SELECT *, CASE WHEN points IS NOT NULL THEN tokens
+                  ELSE [tokens[2 * i + 1] || ',' || tokens[2 * i + 2] FOR i IN range(len(tokens) // 2)] END AS pairs
         FROM tokenized
     ),
     ringed AS (
@@ -120,14 +122,18 @@ ADVISORY_ITEMS = rf"""{ISIGMET_ITEMS}, {GAIRMET_ITEMS},
         UNION ALL
         SELECT source, poll_id, item_index, wrapped,
                {json_text_or("item -> '$.properties.hazard'", "UNKNOWN")},
-               coalesce((item -> 'geometry')::VARCHAR, 'null'), coalesce((item -> 'properties')::VARCHAR, 'null'), fetched_at,
+               coalesce((item -> 'geometry')::VARCHAR, 'null'), coalesce((item -> 'properties')::VARCHAR, 'null'),
+               fetched_at,
                if((item ->> '$.geometry.type') = 'Polygon', len(item -> '$.geometry.coordinates[0][*]'), 0)::INT
         FROM ringed WHERE wrapped AND coalesce(json_type(item -> 'properties'), 'OBJECT') = 'OBJECT'
     )"""
 
 FLIGHT_INGEST = f"WITH {VECTORS} SELECT poll_id, item_index, {FLIGHT_COLUMNS} FROM vectors WHERE reason IS NULL"
 
-TURBULENCE_INGEST = f"WITH {PILOT_REPORTS} SELECT poll_id, item_index, {REPORT_COLUMNS} FROM pilot_reports WHERE accepted"
+TURBULENCE_INGEST = f"""
+WITH {PILOT_REPORTS}
+SELECT poll_id, item_index, {REPORT_COLUMNS} FROM pilot_reports WHERE accepted
+"""
 
 ADVISORY_INGEST = f"WITH {ADVISORY_ITEMS} SELECT * EXCLUDE (wrapped) FROM normalized"
 
@@ -147,6 +153,23 @@ SELECT seq, to_json(struct_pack({FLIGHT_COLUMNS}))::VARCHAR AS value, icao24, or
 FROM (SELECT seq, {_PUBLISHED} FROM flights)
 """
 
+POLLS_TO_HISTORY = f"""
+WITH {VECTORS}, {PILOT_REPORTS}, {ADVISORY_ITEMS},
+    arrivals AS (
+        SELECT row_number() OVER arrival - 1 AS seq, feed, poll_id, item_index
+        FROM (FROM state_items UNION ALL FROM pirep_items UNION ALL FROM isigmet_items UNION ALL FROM gairmet_items)
+        WINDOW arrival AS (
+            ORDER BY fetched_at, list_position(['state', 'pirep', 'isigmet', 'gairmet'], feed), poll_id, item_index
+        )
+    ),
+    stored AS (
+        SELECT 'state' AS feed, poll_id, item_index FROM vectors WHERE reason IS NULL
+        UNION ALL SELECT feed, poll_id, item_index FROM pilot_reports WHERE accepted
+        UNION ALL SELECT lower(source), poll_id, item_index FROM normalized
+    )
+FROM arrivals SEMI JOIN stored USING (feed, poll_id, item_index)
+"""
+
 FLIGHTS_IN_BOX = """
 SELECT seq, icao24, callsign, time_position, latitude, longitude, baro_altitude FROM flights
 WHERE latitude BETWEEN 24.396308 AND 49.384358 AND longitude BETWEEN -124.848974 AND -66.885444

@@ -6,7 +6,8 @@ from skyhazard.plans.common_sql import INGEST_DAY, STATE_COLUMNS, TELEMETRY, TUR
 AIRCRAFT_STATE_MERGE = f"""
 WITH {TELEMETRY}
 SELECT icao24, seq, {STATE_COLUMNS},
-       CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER (PARTITION BY icao24) THEN 'updated' ELSE 'inserted' END AS action
+       CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER (PARTITION BY icao24) THEN 'updated' ELSE 'inserted' END
+           AS action
 FROM (SELECT *, true AS stored FROM flights UNION ALL SELECT *, false FROM telemetry)
 QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY seq DESC, stored DESC) = 1
 """
@@ -34,7 +35,8 @@ ADVISORY_CATALOG_MERGE = f"WITH {CATALOG} SELECT * EXCLUDE (geometry, properties
 
 FLIGHTS_COMPACTION = f"""
 SELECT seq, icao24, time_position, last_contact, ingestion_timestamp,
-       max(ingestion_timestamp) OVER state AS last_ingested_at, count(*) OVER state AS copies, {INGEST_DAY} AS ingest_day
+       max(ingestion_timestamp) OVER state AS last_ingested_at, count(*) OVER state AS copies,
+       {INGEST_DAY} AS ingest_day
 FROM flights
 WINDOW state AS (
     PARTITION BY icao24, callsign, origin_country, time_position, last_contact, longitude, latitude,

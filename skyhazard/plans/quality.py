@@ -26,7 +26,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         decode_pirep_polls(polls[PIREP]),
         *(reject_bad_advisories(scan_items(polls[feed], feed)) for feed in ADVISORY_FEEDS),
     ]
-    return union_all(count_per_poll(rows) for rows in decoded)
+    return union_all(count_per_poll(rows) for rows in decoded).drop("fetched_at")
 
 
 def state_vector_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from skyhazard.plans.common_sql import (
 from skyhazard.plans.ingest_sql import ADVISORY_ITEMS, PILOT_REPORTS, VECTORS
 
 _RESPONSES = """(
-    FROM state_responses UNION ALL FROM pirep_responses UNION ALL FROM isigmet_responses UNION ALL FROM gairmet_responses
+    FROM state_responses UNION ALL FROM pirep_responses
+    UNION ALL FROM isigmet_responses UNION ALL FROM gairmet_responses
 )"""
 _WEATHER_ITEMS = "FROM pirep_items UNION ALL FROM isigmet_items UNION ALL FROM gairmet_items"
 
@@ -28,7 +29,8 @@ WITH {VECTORS}, {PILOT_REPORTS}, {ADVISORY_ITEMS},
         UNION ALL SELECT 'pirep', poll_id, count(*) FROM pilot_reports WHERE accepted GROUP BY ALL
         UNION ALL SELECT lower(source), poll_id, count(*) FROM normalized GROUP BY ALL
     )
-SELECT feed, poll_id, CASE WHEN NOT answered THEN 'failed' WHEN response IS NULL THEN 'unreadable' ELSE 'ok' END AS outcome,
+SELECT feed, poll_id,
+       CASE WHEN NOT answered THEN 'failed' WHEN response IS NULL THEN 'unreadable' ELSE 'ok' END AS outcome,
        coalesce(offered.n, 0) AS items, coalesce(delivered.n, 0) AS accepted
 FROM {_RESPONSES} LEFT JOIN offered USING (feed, poll_id) LEFT JOIN delivered USING (feed, poll_id)
 """
@@ -100,7 +102,8 @@ FROM audited GROUP BY ALL
 
 ZONE_ID_COLLISIONS = f"""
 WITH placed AS (
-    SELECT {ZONE_ID} AS zone_id, [latitude, longitude] AS place, lag(place) OVER (PARTITION BY zone_id ORDER BY seq) AS before
+    SELECT {ZONE_ID} AS zone_id, [latitude, longitude] AS place,
+           lag(place) OVER (PARTITION BY zone_id ORDER BY seq) AS before
     FROM turbulence_reports WHERE {IN_RANGE}
 )
 SELECT zone_id, count(*) AS reports, count(DISTINCT place) AS places, count(*) FILTER (place <> before) AS moves,

@@ -28,7 +28,10 @@ GRAPHICAL_ADVISORY_ITEMS = f"WITH {GAIRMET_ITEMS} SELECT {_ITEM} FROM gairmet_it
 
 TYPED_STATE_VECTORS = f"WITH {VECTORS} SELECT poll_id, item_index, {FLIGHT_COLUMNS}, reason FROM vectors"
 
-CLEANED_CALLSIGNS = f"WITH {VECTORS} SELECT poll_id, item_index, sent_callsign, callsign FROM vectors WHERE reason IS NULL"
+CLEANED_CALLSIGNS = f"""
+WITH {VECTORS}
+SELECT poll_id, item_index, sent_callsign, callsign FROM vectors WHERE reason IS NULL
+"""
 
 UNWRAPPED_REPORTS = f"WITH {PILOT_REPORTS} SELECT poll_id, item_index, fields::VARCHAR AS fields FROM pilot_reports"
 

@@ -107,7 +107,8 @@ WITH contacts AS (
     FROM flights WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL
     QUALIFY seq = min(seq) OVER (PARTITION BY icao24, last_contact)
 )
-SELECT icao24, last_contact AS lost_at, lead(last_contact) OVER (PARTITION BY icao24 ORDER BY last_contact) AS resumed_at,
+SELECT icao24, last_contact AS lost_at, lead(last_contact) OVER (PARTITION BY icao24 ORDER BY last_contact)
+       AS resumed_at,
        latitude, longitude, baro_altitude
 FROM contacts QUALIFY NOT on_ground AND coalesce(resumed_at, max(last_contact) OVER ()) - last_contact > 600
 """

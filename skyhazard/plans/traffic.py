@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyhazard.operators import legs, summaries, tracks, updates
+from skyhazard.operators.proximity import close_approaches
 from skyhazard.operators.simplification import cut_tracks, simplify_tracks
 from skyhazard.operators.untangling import untangle
 from skyhazard.sources.sinks import DailyTable
@@ -56,9 +57,11 @@ def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.find_holding(read_table(spark, data_dir, "flights"))
 
 
-def proximity_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of airborne aircraft that came within five nautical miles and 300 metres of height."""
-    return tracks.close_approaches(read_table(spark, data_dir, "flights"))
+def proximity_events(
+    spark: SparkSession, data_dir: str, within_km: float = 9.26, within_m: float = 300, within_s: int = 30
+) -> DataFrame:
+    """Find pairs of airborne aircraft that came close: by default five nautical miles and 300 metres of height."""
+    return close_approaches(read_table(spark, data_dir, "flights"), within_km, within_m, within_s)
 
 
 def shared_address_suspects(spark: SparkSession, data_dir: str) -> DataFrame:

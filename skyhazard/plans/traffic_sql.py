@@ -1,6 +1,17 @@
 """The results of the traffic jobs in DuckDB SQL."""
 
-from skyhazard.plans.common_sql import FIXES, INGEST_DAY, LOCATED, STEPS, TRACK, USABLE, distance_km, finite, floor_to, wrapped
+from skyhazard.plans.common_sql import (
+    FIXES,
+    INGEST_DAY,
+    LOCATED,
+    STEPS,
+    TRACK,
+    USABLE,
+    distance_km,
+    finite,
+    floor_to,
+    wrapped,
+)
 
 LEG_FIXES = f"""{STEPS},
     sessions AS (SELECT *, count(*) FILTER (gap > 900) OVER ({TRACK}) AS session FROM steps),
@@ -57,19 +68,22 @@ FROM leg_fixes GROUP BY ALL
 TAKEOFFS_LANDINGS = f"""
 WITH {_GROUND_STEPS}
 SELECT seq, icao24, if(on_ground, 'landing', 'takeoff') AS movement, time_position, latitude, longitude,
-       if(on_ground <> lag(on_ground) OVER track, time_position - lag(time_position) OVER track, NULL) AS since_previous_s
+       if(on_ground <> lag(on_ground) OVER track, time_position - lag(time_position) OVER track, NULL)
+           AS since_previous_s
 FROM ground_steps WHERE on_ground <> was_on_ground AND gap <= 600 WINDOW track AS ({TRACK})
 """
 
 ROUTE_FLOWS = f"""
 WITH {_GROUND_STEPS},
     counted AS (
-        SELECT icao24, time_position, on_ground, floor(latitude * 2)::INT AS lat_cell, floor(longitude * 2)::INT AS lon_cell,
+        SELECT icao24, time_position, on_ground, floor(latitude * 2)::INT AS lat_cell,
+               floor(longitude * 2)::INT AS lon_cell,
                row_number() OVER track AS nth, count(*) FILTER (gap > 1800) OVER track AS gaps
         FROM ground_steps WINDOW track AS ({TRACK})
     ),
     stops AS (SELECT *, lag(counted) OVER ({TRACK}) AS origin FROM counted WHERE on_ground)
-SELECT origin.lat_cell AS from_lat_cell, origin.lon_cell AS from_lon_cell, lat_cell AS to_lat_cell, lon_cell AS to_lon_cell,
+SELECT origin.lat_cell AS from_lat_cell, origin.lon_cell AS from_lon_cell, lat_cell AS to_lat_cell,
+       lon_cell AS to_lon_cell,
        count(*) AS trips, count(DISTINCT icao24) AS aircraft,
        median(time_position - origin.time_position) AS median_duration_s
 FROM stops WHERE nth > origin.nth + 1 AND gaps = origin.gaps GROUP BY ALL
@@ -79,7 +93,9 @@ TRACK_RESAMPLE = f"""
 WITH {STEPS},
     between_fixes AS (
         SELECT *, (at_time - previous.time_position) / gap AS share, longitude - previous.longitude AS eastward
-        FROM (SELECT *, {floor_to("time_position", 60)} - unnest(range(0, 360, 60)) AS at_time FROM steps WHERE gap <= 300)
+        FROM (
+            SELECT *, {floor_to("time_position", 60)} - unnest(range(0, 360, 60)) AS at_time FROM steps WHERE gap <= 300
+        )
         WHERE at_time > previous.time_position AND at_time < time_position
     )
 SELECT icao24, time_position AS at_time, latitude, longitude, baro_altitude, false AS interpolated

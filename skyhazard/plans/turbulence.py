@@ -6,6 +6,7 @@ from skyhazard.functions.geo import point
 from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators import exposure, nearby_reports
+from skyhazard.operators.bumps import level_passages, shaken_traffic
 from skyhazard.operators.outbreaks import Reach, dense_clusters
 from skyhazard.operators.regions import overlap_regions
 from skyhazard.operators.reports import distinct_reports
@@ -66,6 +67,15 @@ def turbulence_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return turbulence_against_traffic(*_flights_and_reports(spark, data_dir))
 
 
+def unreported_turbulence(spark: SparkSession, data_dir: str, min_scatter: float = 0.75) -> DataFrame:
+    """Find where aircraft in level flight were shaken, and flag the hours and cells that no pilot reported.
+
+    An aircraft counts as shaken if its vertical rate has a standard deviation of ``min_scatter`` m/s or more.
+    """
+    flights, reports = _flights_and_reports(spark, data_dir)
+    return shaken_traffic(level_passages(flights), reports, min_scatter)
+
+
 def turbulence_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the current turbulence zones into connected regions of overlapping squares."""
     reports = read_table(spark, data_dir, "turbulence_reports").where(point().in_range)

@@ -1,6 +1,7 @@
 """The results of the turbulence jobs in DuckDB SQL."""
 
 from skyhazard.plans.common_sql import (
+    FIXES,
     IN_RANGE,
     INGEST_DAY,
     LOCATED,
@@ -15,6 +16,7 @@ from skyhazard.plans.common_sql import (
     ZONE_ID,
     ZONES,
     distance_km,
+    floor_to,
     in_square,
     sees,
     wrapped,
@@ -56,11 +58,13 @@ WITH {ZONE_HITS},
         FROM flights WHERE icao24 IS NOT NULL AND {USABLE}
     ),
     linked AS (
-        SELECT *, lag(exposed) OVER arrivals AND abs(ingestion_timestamp - lag(ingestion_timestamp) OVER arrivals) <= 900 AS continues
+        SELECT *, lag(exposed) OVER arrivals
+                  AND abs(ingestion_timestamp - lag(ingestion_timestamp) OVER arrivals) <= 900 AS continues
         FROM exposure WINDOW arrivals AS (PARTITION BY icao24 ORDER BY seq)
     ),
     runs AS (
-        SELECT *, count_if(continues IS NOT TRUE) OVER (PARTITION BY icao24 ORDER BY seq) AS run FROM linked WHERE exposed
+        SELECT *, count_if(continues IS NOT TRUE) OVER (PARTITION BY icao24 ORDER BY seq) AS run FROM linked
+        WHERE exposed
     )
 SELECT icao24, min(seq) AS first_seq, max(seq) AS last_seq, min(ingestion_timestamp) AS started_at,
        max(ingestion_timestamp) AS ended_at, count(DISTINCT seq) AS positions, count(DISTINCT zone_id) AS zones
@@ -78,7 +82,8 @@ GROUP BY zone_id
 
 OPERATOR_HAZARD_EXPOSURE = f"""
 WITH {ZONE_HITS}
-SELECT if(regexp_matches(callsign, '^[A-Za-z]{{3}}'), upper(callsign[:3]), NULL) AS operator, {INGEST_DAY} AS ingest_day,
+SELECT if(regexp_matches(callsign, '^[A-Za-z]{{3}}'), upper(callsign[:3]), NULL) AS operator,
+       {INGEST_DAY} AS ingest_day,
        count(*) AS positions, count(rough) AS hazard_positions, count(*) FILTER (rough) AS rough_positions,
        count(DISTINCT icao24) FILTER (rough) AS rough_aircraft, count(rough) / count(*) AS hazard_share
 FROM flights LEFT JOIN (SELECT seq, bool_or({ROUGH}) AS rough FROM hits GROUP BY seq) USING (seq)
@@ -88,7 +93,8 @@ WHERE NOT on_ground GROUP BY ALL
 RIDE_QUALITY_BY_INTENSITY = f"""
 WITH {ZONE_HITS},
     worst AS (
-        SELECT seq, coalesce({SCALE}[max(list_position({SCALE}, upper(trim(turbulence_intensity, ' '))))], 'OTHER') AS word
+        SELECT seq, coalesce({SCALE}[max(list_position({SCALE}, upper(trim(turbulence_intensity, ' '))))], 'OTHER')
+               AS word
         FROM hits GROUP BY seq
     )
 SELECT coalesce(word, 'NO_ZONE') AS intensity, count(*) AS positions,
@@ -103,7 +109,8 @@ WITH {ZONES},
         SELECT *, velocity * 600 / 111195 AS reach, latitude + reach * cos(radians(true_track)) AS ahead_lat,
                {wrapped("longitude + reach * sin(radians(true_track)) / cos(radians(latitude))")} AS ahead_lon
         FROM flights
-        WHERE NOT on_ground AND {LOCATED} AND abs(latitude) <= 85 AND velocity BETWEEN 0 AND 400 AND isfinite(true_track)
+        WHERE NOT on_ground AND {LOCATED} AND abs(latitude) <= 85 AND velocity BETWEEN 0 AND 400
+            AND isfinite(true_track)
     )
 SELECT f.seq, icao24, ahead_lat, ahead_lon, count(*)::INT AS zones_ahead, arg_min(zone_id, first_seq) AS zone_id
 FROM projected f JOIN zones z ON {in_square("ahead_lat", "ahead_lon", "z")} AND {sees("f.seq", "z")}
@@ -130,7 +137,8 @@ WHERE share > 1e-9
 FRESH_HAZARD_ENRICHMENT = f"""
 WITH {_FLOWN_THROUGH},
     matches AS (
-        SELECT seq, count(*)::INT AS found, first(report_id ORDER BY observed_at DESC, report_id DESC) AS newest_report_id
+        SELECT seq, count(*)::INT AS found, first(report_id ORDER BY observed_at DESC, report_id DESC)
+               AS newest_report_id
         FROM flown_through WHERE report_id < seq AND abs(round(baro_altitude / 0.3048) - altitude_ft_msl) <= 4000
         GROUP BY seq
     )
@@ -172,6 +180,27 @@ SELECT floor(latitude)::INT AS lat_cell, floor(longitude)::INT AS lon_cell, floo
 FROM events WHERE {LOCATED} AND feet BETWEEN 0 AND 60000 GROUP BY 1, 2, 3 HAVING count(rough) > 0
 """
 
+UNREPORTED_TURBULENCE = f"""
+WITH {FIXES}, {REPORTS},
+    passages AS (
+        SELECT icao24, {floor_to("time_position", 3600)} AS hour_start, floor(latitude)::INT AS lat_cell,
+               floor(longitude)::INT AS lon_cell, stddev_pop(vertical_rate) AS scatter
+        FROM fixes WHERE NOT on_ground AND vertical_rate BETWEEN -5 AND 5 GROUP BY ALL HAVING count(*) >= 4
+    ),
+    shaken AS (
+        SELECT hour_start, lat_cell, lon_cell, count(*) AS aircraft,
+               count(*) FILTER (scatter >= 0.75) AS shaken_aircraft, max(scatter) AS max_scatter
+        FROM passages GROUP BY ALL HAVING shaken_aircraft > 0
+    ),
+    reported AS (
+        SELECT {floor_to(f"coalesce({OBSERVED_AT}, ingestion_timestamp)", 3600)} AS hour_start,
+               floor(latitude)::INT AS lat_cell, floor(longitude)::INT AS lon_cell, count(*) AS found
+        FROM reports WHERE {LOCATED} AND {ROUGH} GROUP BY ALL
+    )
+SELECT shaken.*, coalesce(found, 0) AS rough_reports, found IS NULL AS unreported
+FROM shaken LEFT JOIN reported USING (hour_start, lat_cell, lon_cell)
+"""
+
 TURBULENCE_REGIONS = f"""
 WITH RECURSIVE
     squares AS (

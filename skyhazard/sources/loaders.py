@@ -21,7 +21,7 @@ from skyhazard.sources.topics import arrival_seq, open_topic
 from skyhazard.sources.workspace import cached
 
 STORED_FLIGHT = combined(POLL_ITEM, FLIGHT)
-PUBLISHED_REPORT = combined(MESSAGE, POLL_ITEM)
+POLLED_MESSAGE = combined(MESSAGE, POLL_ITEM)
 STORED_ADVISORY = combined(
     record(source=ADVISORY["source"].dataType),
     POLL_ITEM,
@@ -54,7 +54,7 @@ class FeedLoader:
 
     def decoded(self, polls: DataFrame) -> DataFrame:
         """Every item of the polls, with just the columns that ``writes`` needs."""
-        columns = dict.fromkeys([*self.schema.names, *QUARANTINE.names, "outcome", "accepted"])
+        columns = dict.fromkeys([*self.schema.names, *QUARANTINE.names, "fetched_at", "outcome", "accepted"])
         return with_payloads(self.decode(polls)).select(*columns)
 
     def writes(self, decoded: DataFrame, batch_id: int | None) -> list[Callable[[], None]]:
@@ -67,6 +67,23 @@ class FeedLoader:
         ]
 
 
+@dataclass(frozen=True)
+class PublishedFlights:
+    """A flight table that also publishes every row it takes, as the telemetry that the live processor reads."""
+
+    table: Sink
+    topic: Sink
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store the rows, then publish them."""
+        self.table.append(rows, batch_id)
+        self.topic.append(_as_messages(rows, FLIGHT), batch_id)
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.table.read()
+
+
 def load_together(loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], batch_id: int | None = None) -> None:
     """Let each loader load its own polls, with all writes running at once."""
     with ExitStack() as caches:
@@ -76,16 +93,19 @@ def load_together(loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], bat
         run_together(polls[0].sparkSession, *writes)
 
 
-def flight_loader(spark: SparkSession, output_dir: str, jdbc_url: str | None = None) -> FeedLoader:
-    """Loads state vectors into the ``flights`` table, in the output folder or in a database."""
+def flight_loader(
+    spark: SparkSession, output_dir: str, jdbc_url: str | None = None, topic: str | None = None
+) -> FeedLoader:
+    """Loads state vectors into the ``flights`` table, in the output folder or in a database, and to any ``topic``."""
     table = _table(spark, output_dir, jdbc_url, "flights", STORED_FLIGHT)
-    return FeedLoader(STATE, decode_state_polls, STORED_FLIGHT, table, output_dir)
+    sink = PublishedFlights(table, open_topic(spark, topic, POLLED_MESSAGE)) if topic else table
+    return FeedLoader(STATE, decode_state_polls, STORED_FLIGHT, sink, output_dir)
 
 
 def report_loader(spark: SparkSession, output_dir: str, topic: str | None = None) -> FeedLoader:
     """Publishes turbulence reports to ``topic``, by default ``turbulence_messages`` in the output folder."""
-    sink = open_topic(spark, topic or f"{output_dir}/turbulence_messages", PUBLISHED_REPORT)
-    return FeedLoader(PIREP, _encode_reports, PUBLISHED_REPORT, sink, output_dir)
+    sink = open_topic(spark, topic or f"{output_dir}/turbulence_messages", POLLED_MESSAGE)
+    return FeedLoader(PIREP, _encode_reports, POLLED_MESSAGE, sink, output_dir)
 
 
 def advisory_loader(spark: SparkSession, feed: Feed, output_dir: str, jdbc_url: str | None = None) -> FeedLoader:
@@ -101,8 +121,12 @@ def published_reports(messages: DataFrame) -> DataFrame:
 
 
 def _encode_reports(polls: DataFrame) -> DataFrame:
-    seq = arrival_seq(F.floor(F.col("fetched_at") * 1000), F.col("poll_id"), F.col("item_index"))
-    return decode_pirep_polls(polls).withColumns({"seq": seq, "value": encode_record(REPORT)})
+    return _as_messages(decode_pirep_polls(polls), REPORT)
+
+
+def _as_messages(records: DataFrame, layout: StructType) -> DataFrame:
+    seq = arrival_seq(F.floor(F.col("ingestion_timestamp") * 1000), F.col("poll_id"), F.col("item_index"))
+    return records.withColumns({"seq": seq, "value": encode_record(layout)})
 
 
 def _table(spark: SparkSession, output_dir: str, jdbc_url: str | None, name: str, schema: StructType) -> Sink:

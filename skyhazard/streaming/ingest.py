@@ -14,10 +14,15 @@ from skyhazard.streaming.runner import start_stream
 
 
 def start_flight_ingest(
-    spark: SparkSession, polls: str, output_dir: str, interval: str | None = None, jdbc_url: str | None = None
+    spark: SparkSession,
+    polls: str,
+    output_dir: str,
+    interval: str | None = None,
+    jdbc_url: str | None = None,
+    topic: str | None = None,
 ) -> StreamingQuery:
-    """Append state vectors to the flight table as responses land."""
-    return _start_loader(spark, polls, flight_loader(spark, output_dir, jdbc_url), interval)
+    """Append state vectors to the flight table as responses land, and publish them if a ``topic`` is given."""
+    return _start_loader(spark, polls, flight_loader(spark, output_dir, jdbc_url, topic), interval)
 
 
 def start_turbulence_ingest(

@@ -21,8 +21,11 @@ ODD_TIMES = [
     *(None, "", "None", "0", "12:00Z", f" {T0}", f"{T0}\n", f"-{T0}", "9" * 18, "9" * 20, "2024-01-01T00:00:00"),
     *("2024-02-30T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00.5Z", "2024-01-01 00:00:00Z"),
 ]
+ODD_STEPS = [-600, 121, 300, 301, 600, 601, 900, 901, 1800, 1801, -3600]
 ODD_VALUES = [None, "", "n/a", "12", "1.5e1", "nan", "1d", " 7", 3, 2.5, True, [], [1], {}, {"a": 1}]
-ODD_TEXTS = [None, "", " ", "null", "{}", " { } ", "[]", "[1]", "7", '"text"', "{bad", '{"icao24": NaN}', "[1,]", "{}{}"]
+ODD_TEXTS = [
+    None, "", " ", "null", "{}", " { } ", "[]", "[1]", "7", '"text"', "{bad", '{"icao24": NaN}', "[1,]", "{}{}"
+]
 
 
 def hostile_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -60,7 +63,8 @@ def _flights(rng, count):
             rows.append({**rng.choice(rows), "seq": seq})
             continue
         address = rng.choice(addresses)
-        at = clocks[address] = clocks.get(address, 0) + _sometimes(rng, rng.choice([0, 30, 30, 60, 120]), [-600, 121, 300, 301, 600, 601, 900, 901, 1800, 1801, -3600], 0.15)
+        step = _sometimes(rng, rng.choice([0, 30, 30, 60, 120]), ODD_STEPS, 0.15)
+        at = clocks[address] = clocks.get(address, 0) + step
         if address not in homes or rng.random() < 0.08:
             homes[address] = rng.choice(PLACES)
         headings[address] = (headings.get(address, 0) + rng.choice([0, 60, 90, 90.5, 180, -30])) % 360
@@ -120,7 +124,16 @@ def _reports(rng, count):
                 *_near(rng, rng.choice(PLACES)),
                 intensity=rng.choice(INTENSITIES),
                 at=at,
-                raw_text=rng.choice([None, "UA /TB LGT-MOD\tsev/IC EXTRM", "ua /tb neg", "/TBMOD", "/RM SEV /TB /TB MOD", "/TB MODERATE"]),
+                raw_text=rng.choice(
+                    [
+                        None,
+                        "UA /TB LGT-MOD\tsev/IC EXTRM",
+                        "ua /tb neg",
+                        "/TBMOD",
+                        "/RM SEV /TB /TB MOD",
+                        "/TB MODERATE",
+                    ]
+                ),
                 time_observed=None if hot else _sometimes(rng, rng.choice([str(observed), iso]), ODD_TIMES, 0.2),
                 turbulence_type="CAT" if hot else rng.choice(["CAT", "CHOP", "None", None]),
                 altitude_ft_msl=_sometimes(rng, rng.choice([26000.0, 30000.0, 34001.0, 60000.0]), BAD_NUMBERS, 0.1),
@@ -131,7 +144,9 @@ def _reports(rng, count):
 
 def _ring(rng):
     lat, lon = rng.choice(PLACES)
-    scattered = [(lon + rng.randint(-6, 6) / 4, lat + rng.randint(-6, 6) / 4) for _ in range(rng.choice([2, 3, 3, 4, 5, 21]))]
+    scattered = [
+        (lon + rng.randint(-6, 6) / 4, lat + rng.randint(-6, 6) / 4) for _ in range(rng.choice([2, 3, 3, 4, 5, 21]))
+    ]
     square = rectangle(lon - 0.75, lat - 0.75, lon + 0.25, lat + 1)
     return rng.choice(
         [
@@ -164,16 +179,26 @@ def _advisories(rng, count):
             continue
         ring, hazard = _ring(rng), rng.choice(["TURB", "turb-hi", "ICE", "null", None])
         properties = {"base_ft": rng.choice(["SFC", 30000, 30001, None]), "top_ft": rng.choice(["1", 30000, 50000.5])}
-        properties |= rng.choice([{}, {"points": ""}, {"points": None, "latlonpairs": "x"}, {"points": [1]}, {"severity": "sev"}])
+        properties |= rng.choice(
+            [{}, {"points": ""}, {"points": None, "latlonpairs": "x"}, {"points": [1]}, {"severity": "sev"}]
+        )
         if any(isinstance(properties.get(key), str) for key in ("points", "latlonpairs")):
             ring = [vertex[::-1] for vertex in ring]
         row = advisory(seq, ring, at, hazard, **properties)
-        rows.append({**row, "geometry": _sometimes(rng, row["geometry"], odd_shapes, 0.15), "properties": _sometimes(rng, row["properties"], ["null", "[]"])})
+        rows.append(
+            {
+                **row,
+                "geometry": _sometimes(rng, row["geometry"], odd_shapes, 0.15),
+                "properties": _sometimes(rng, row["properties"], ["null", "[]"]),
+            }
+        )
     return rows
 
 
 def _as_json(record):
-    return {key: None if isinstance(value, float) and not math.isfinite(value) else value for key, value in record.items()}
+    return {
+        key: None if isinstance(value, float) and not math.isfinite(value) else value for key, value in record.items()
+    }
 
 
 def _damaged(rng, fields, share=0.06):
@@ -184,7 +209,14 @@ def _messages(rng, records):
     rows = []
     for record in records:
         text = message({**_damaged(rng, _as_json(record)), "seq": record["seq"]})["value"]
-        odd = [text[:-5], text + " x", text + ",1]", f"\n {text}\t", f"[{text}]", text[:-1] + ', "latitude": 40.25, "icao24": "twice"}']
+        odd = [
+            text[:-5],
+            text + " x",
+            text + ",1]",
+            f"\n {text}\t",
+            f"[{text}]",
+            text[:-1] + ', "latitude": 40.25, "icao24": "twice"}',
+        ]
         rows.append({"seq": record["seq"], "value": _sometimes(rng, text, odd * 2 + ODD_TEXTS, 0.25)})
     return rows
 
@@ -220,23 +252,36 @@ def _pilot_report(rng, record):
         "lon": 2,
     }
     position = [record["longitude"], record["latitude"]]
-    geometry = _damaged(rng, {"coordinates": _sometimes(rng, position, [position[:1], position + [9], ["1", 2], [0, 0.0]], 0.15)})
+    geometry = _damaged(
+        rng, {"coordinates": _sometimes(rng, position, [position[:1], position + [9], ["1", 2], [0, 0.0]], 0.15)}
+    )
     fields = _damaged(rng, fields, 0.1)
-    return rng.choice([_damaged(rng, {"geometry": geometry, "properties": fields}), {**fields, "geometry": geometry}, fields])
+    return rng.choice(
+        [_damaged(rng, {"geometry": geometry, "properties": fields}), {**fields, "geometry": geometry}, fields]
+    )
 
 
 def _advisory_body(rng):
     def flat():
-        pairs = [(str(lat), _sometimes(rng, str(lon), ["+1e1", ".5", "5.", "x", "nan", "1_0", "1,2", ""], 0.06)) for lon, lat in _ring(rng)]
+        pairs = [
+            (str(lat), _sometimes(rng, str(lon), ["+1e1", ".5", "5.", "x", "nan", "1_0", "1,2", ""], 0.06))
+            for lon, lat in _ring(rng)
+        ]
         space = rng.choice([" ", " ", "\t", " \n ", "\u2003"])
         points = space.join(",".join(pair) for pair in pairs) + rng.choice(["", "", space, " 9"])
         alternating = space + space.join(space.join(pair) for pair in pairs) + rng.choice(["", " junk", " 9 "])
-        rings = rng.choice([{"points": points}, {"latlonpairs": alternating}, {"points": points, "latlonpairs": alternating}])
+        rings = rng.choice(
+            [{"points": points}, {"latlonpairs": alternating}, {"points": points, "latlonpairs": alternating}]
+        )
         return _damaged(rng, {"hazard": "TS", "top_ft": 1.0, "properties": {"hazard": "inner"}, **rings}, 0.15)
 
     def feature():
         geometry = _damaged(rng, {"type": "Polygon", "coordinates": [_ring(rng)]}, 0.1)
-        return _damaged(rng, {"properties": _damaged(rng, {"hazard": "IFR"}, 0.2), "geometry": geometry, "points": "1,1 2,2 3,1"}, 0.15)
+        return _damaged(
+            rng,
+            {"properties": _damaged(rng, {"hazard": "IFR"}, 0.2), "geometry": geometry, "points": "1,1 2,2 3,1"},
+            0.15,
+        )
 
     def items(make):
         return [_sometimes(rng, make(), ODD_VALUES, 0.1) for _ in range(rng.randrange(7))]

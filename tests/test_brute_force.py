@@ -61,7 +61,8 @@ def simplified(data_dir):
 
 
 def test_simplification(spark, data_dir):
-    assert sorted(traffic.track_simplification(spark, data_dir).select("seq", "track_start").collect()) == simplified(data_dir)
+    kept = traffic.track_simplification(spark, data_dir).select("seq", "track_start")
+    assert sorted(kept.collect()) == simplified(data_dir)
 
 
 def test_simplification_of_tracks_that_last_for_days(spark, tables, either_way):
@@ -75,9 +76,15 @@ def test_diversion_routes(spark, data_dir, output_dir):
     def cell(row):
         return math.floor(row["latitude"] * 2), math.floor(row["longitude"] * 2)
 
-    places = f"SELECT DISTINCT latitude, longitude FROM turbulence_reports WHERE {ROUGH} AND {USABLE} AND isfinite(latitude + longitude)"
+    places = f"""SELECT DISTINCT latitude, longitude FROM turbulence_reports
+                 WHERE {ROUGH} AND {USABLE} AND isfinite(latitude + longitude)"""
     rough, tracks = Counter(map(cell, sql_rows(data_dir, places))), fixes_by_aircraft(data_dir)
-    steps = {(cell(a), cell(b)) for track in tracks for a, b in pairwise(track) if b["time_position"] - a["time_position"] <= 300}
+    steps = {
+        (cell(a), cell(b))
+        for track in tracks
+        for a, b in pairwise(track)
+        if b["time_position"] - a["time_position"] <= 300
+    }
     links = {(a, b) for a, b in steps if max(abs(a[0] - b[0]), abs(a[1] - b[1])) == 1}
     best, settled = {cell(fix): (0, 0) for track in tracks for fix in track if fix["on_ground"]}, None
     while best != settled:
@@ -100,7 +107,9 @@ def test_diversion_routes(spark, data_dir, output_dir):
 def union_area_km2(rings):
     """Integrate over thin slabs of latitude that are also cut at every vertex."""
     heights = np.clip(np.concatenate([ring["ys"] for ring in rings]), -90, 90)
-    cuts = np.unique(np.concatenate([np.linspace(low, high, 40) for low, high in pairwise([heights.min(), *np.unique(heights)])]))
+    cuts = np.unique(
+        np.concatenate([np.linspace(low, high, 40) for low, high in pairwise([heights.min(), *np.unique(heights)])])
+    )
     lat, lows, highs = (cuts[1:, None] + cuts[:-1, None]) / 2, [], []
     for ring in rings:
         x, y = np.array(ring["xs"]), np.array(ring["ys"])
@@ -139,7 +148,9 @@ def test_covered_area_of_awkward_shapes(spark, tables):
         "beyond the map": rectangle(-400, -1000, 400, 1000),
         "wound twice": rectangle(0, 0.01, 10, 10.01) + rectangle(0, 0.03, 10, 10.01),
     }
-    assert_areas(spark, tables(advisories=[advisory(seq, ring, hazard=name) for seq, (name, ring) in enumerate(shapes.items())]))
+    assert_areas(
+        spark, tables(advisories=[advisory(seq, ring, hazard=name) for seq, (name, ring) in enumerate(shapes.items())])
+    )
 
 
 def shoelace(ring):
@@ -164,7 +175,9 @@ def test_dissolving_joins_shapes_and_keeps_holes(spark, tables):
 
     parts = advisories.hazard_outline_dissolve(spark, data).orderBy("hazard", "west").collect()
 
-    assert [(part.hazard, part.west, part.east) for part in parts] == [("ICE", -180, -179), ("ICE", 179, 180), ("TURB", 10, 14.75)]
+    assert [(part.hazard, part.west, part.east) for part in parts] == [
+        ("ICE", -180, -179), ("ICE", 179, 180), ("TURB", 10, 14.75)
+    ]
     shell, hole = json.loads(parts[2].geometry)["coordinates"]
     assert set(map(tuple, shell)) == {(10, 40), (14.75, 40), (14.75, 41), (14, 41), (14, 44), (10, 44)}
     assert set(map(tuple, hole)) == set(rectangle(11, 41, 13, 43))
@@ -182,7 +195,9 @@ def json_values(body):
         items = json.loads(body, parse_constant=refuse, parse_int=number, parse_float=number)
     except (TypeError, ValueError):
         return None
-    return {json.dumps(item, sort_keys=True) for item in items if isinstance(item, dict)} if isinstance(items, list) else None
+    if not isinstance(items, list):
+        return None
+    return {json.dumps(item, sort_keys=True) for item in items if isinstance(item, dict)}
 
 
 def test_feed_changes(spark, data_dir, output_dir):
@@ -190,7 +205,9 @@ def test_feed_changes(spark, data_dir, output_dir):
     for row in sql_rows(data_dir, "FROM isigmet_polls WHERE http_status < 400 ORDER BY fetched_at, poll_id"):
         if (now := json_values(row["body"])) is not None:
             previous_id, before = latest.get(row["poller_id"], (None, set()))
-            expected.append((row["poll_id"], row["poller_id"], previous_id, len(now), len(now - before), len(before - now)))
+            expected.append(
+                (row["poll_id"], row["poller_id"], previous_id, len(now), len(now - before), len(before - now))
+            )
             latest[row["poller_id"]] = (row["poll_id"], now)
 
     assert sorted(quality.advisory_feed_changes(spark, data_dir, output_dir).collect()) == sorted(expected)
@@ -201,11 +218,16 @@ def test_feed_changes(spark, data_dir, output_dir):
 def test_feed_changes_compare_values_not_texts(spark, tables):
     bodies = [
         '[{"a": 100, "b": [17000000, 0.0001, 0], "c": "é 1.0,"}]',
-        '[{"c": "\\u00e9 1.0,", "b": [1.7e7, 1E-4, -0.0], "a": 1e2}, {"a": 100.0, "b": [17000000, 0.00010, 0], "c": "é 1.0,"}]',
+        '[{"c": "\\u00e9 1.0,", "b": [1.7e7, 1E-4, -0.0], "a": 1e2}, '
+        '{"a": 100.0, "b": [17000000, 0.00010, 0], "c": "é 1.0,"}]',
         '[{"a": 100, "b": [17000000, 0.0001, 0], "c": "é 1,"}]',
     ]
-    changes = quality.advisory_feed_changes(spark, tables(isigmet_polls=[poll(n, body) for n, body in enumerate(bodies)]))
-    assert changes.orderBy("poll_id").select("listed", "issued", "withdrawn").collect() == [(1, 1, 0), (1, 0, 0), (1, 1, 1)]
+    changes = quality.advisory_feed_changes(
+        spark, tables(isigmet_polls=[poll(n, body) for n, body in enumerate(bodies)])
+    )
+    assert changes.orderBy("poll_id").select("listed", "issued", "withdrawn").collect() == [
+        (1, 1, 0), (1, 0, 0), (1, 1, 1)
+    ]
 
 
 def assert_sketches_within_bounds(spark, data_dir):
@@ -213,7 +235,8 @@ def assert_sketches_within_bounds(spark, data_dir):
         data_dir,
         f"""SELECT {INGEST_DAY} AS day, {floor_to("latitude", 5)} AS y, {floor_to("longitude", 5)} AS x,
                    count(*) AS positions, count(DISTINCT icao24) AS aircraft
-            FROM flights WHERE icao24 IS NOT NULL AND {LOCATED} GROUP BY GROUPING SETS ((day, y, x), (day), (y, x), ())""",
+            FROM flights WHERE icao24 IS NOT NULL AND {LOCATED}
+            GROUP BY GROUPING SETS ((day, y, x), (day), (y, x), ())""",
     )
     estimates = {row[1:4]: row for row in traffic.distinct_aircraft_estimate(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
@@ -228,7 +251,9 @@ def assert_sketches_within_bounds(spark, data_dir):
     for group in sql_rows(data_dir, f"SELECT *, sum(n) OVER (PARTITION BY hour)::BIGINT AS total FROM ({counts})"):
         found, share = frequent.pop((group["hour"], group["icao24"]), None), group["n"] / group["total"]
         assert share >= 0.015 if found else share < 0.02
-        assert not found or (found.hour_rows, found.estimated_rows) == (group["total"], pytest.approx(group["n"], abs=0.005 * group["total"]))
+        if found:
+            assert found.hour_rows == group["total"]
+            assert found.estimated_rows == pytest.approx(group["n"], abs=0.005 * group["total"])
     assert not frequent
 
     latencies = sql_rows(
@@ -257,8 +282,12 @@ def test_sketches_that_have_overflowed(spark, tables):
     rng = random.Random(2)
     addresses = [f"{number:06x}" for number in range(60_000)] + ["flood"] * 1300 + ["border"] * 1100 + ["busy"] * 900
     rng.shuffle(addresses)
-    flights = [flight(seq, icao24=address, ingestion_timestamp=T0 + rng.expovariate(0.1)) for seq, address in enumerate(addresses)]
-    once, twice = tables(flights=flights), tables(flights=flights + [{**row, "seq": -1 - row["seq"]} for row in flights[::3]])
+    flights = [
+        flight(seq, icao24=address, ingestion_timestamp=T0 + rng.expovariate(0.1))
+        for seq, address in enumerate(addresses)
+    ]
+    once = tables(flights=flights)
+    twice = tables(flights=flights + [{**row, "seq": -1 - row["seq"]} for row in flights[::3]])
 
     assert_sketches_within_bounds(spark, once)
     estimates = [column(traffic.distinct_aircraft_estimate(spark, data), "aircraft", "level") for data in (once, twice)]

@@ -159,8 +159,10 @@ def test_published_telemetry_decodes_to_the_stored_values(spark, tables):
         flight(2, None, None, icao24=None, callsign="", on_ground=None),
     ]
     messages = ingest.telemetry_publish(spark, tables(flights=stored)).select("seq", "value").toArrow().to_pylist()
-    assert sorted(({"seq": row["seq"], **json.loads(row["value"])} for row in messages), key=lambda row: row["seq"]) == stored
-    assert stages.decoded_telemetry(spark, tables(telemetry_messages=messages)).orderBy("seq").toArrow().to_pylist() == stored
+    loaded = [{"seq": row["seq"], **json.loads(row["value"])} for row in messages]
+    assert sorted(loaded, key=lambda row: row["seq"]) == stored
+    decoded = stages.decoded_telemetry(spark, tables(telemetry_messages=messages))
+    assert decoded.orderBy("seq").toArrow().to_pylist() == stored
 
 
 def test_observation_times(spark):
@@ -169,7 +171,9 @@ def test_observation_times(spark):
         "2024-01-01T01:30:00+01:30": T0,
         "2023-12-31T19:00:07-05:00": T0 + 7,
         f"00{T0}": T0,
-        **dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00", f"{T0}\n", "", "9" * 20]),
+        **dict.fromkeys(
+            ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00", f"{T0}\n", "", "9" * 20]
+        ),
     }
     texts = spark.createDataFrame([(text,) for text in cases], "time_observed string")
     assert dict(texts.select("time_observed", observed_at()).collect()) == cases
@@ -179,7 +183,9 @@ def test_box_and_age_limits_include_their_ends(spark, tables):
     def aged(seq, latitude, age_s):
         return report(seq, latitude, 5.99, ingestion_timestamp=T0 + age_s)
 
-    reports = [aged(1, 45.83, 0.0), aged(2, 47.8, 3600.0), aged(3, 46.0, 3600.5), aged(4, 46.0, -1.0), aged(5, 47.81, 9.0)]
+    reports = [
+        aged(1, 45.83, 0.0), aged(2, 47.8, 3600.0), aged(3, 46.0, 3600.5), aged(4, 46.0, -1.0), aged(5, 47.81, 9.0)
+    ]
     data = tables(turbulence_reports=reports)
     assert column(ingest.recent_reports_in_box(spark, data), "seq") == [1, 2]
     assert column(ingest.recent_reports_in_box(spark, data, north=48, max_age_s=10), "seq") == [1, 5]

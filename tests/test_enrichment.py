@@ -5,9 +5,10 @@ import random
 
 import pytest
 
-from skyhazard.plans import advisories, enrichment, streams
+from skyhazard.plans import advisories, enrichment, ingest, streams
+from tests.hostile import hostile_tables
 from tests.records import T0, advisory, flight, message, poll, report, vector
-from tests.support import column
+from tests.support import assert_same_rows, column
 
 
 def zone(seq, kind, latitude, longitude, intensity):
@@ -82,9 +83,13 @@ def test_backfill_equals_handling_records_one_by_one(spark, tables, output_dir,
 
     flights = [flight(seq, *place()) for seq in sorted(rng.sample(range(2000), 1200))]
     kinds = ["busy"] * 40 + [f"quiet{number}" for number in range(60)]
-    reports = [zone(seq, rng.choice(kinds), *place(), rng.choice(["LGT", "SEV", None])) for seq in rng.sample(range(2000), 900)]
+    reports = [
+        zone(seq, rng.choice(kinds), *place(), rng.choice(["LGT", "SEV", None])) for seq in rng.sample(range(2000), 900)
+    ]
 
-    enrichment.hazard_enrichment_backfill(spark, tables(flights=flights, turbulence_reports=reports), output_dir, half_width)
+    enrichment.hazard_enrichment_backfill(
+        spark, tables(flights=flights, turbulence_reports=reports), output_dir, half_width
+    )
 
     labels = column(spark.read.parquet(f"{output_dir}/enriched_positions"), "active_hazards")
     assert labels == one_by_one(flights, reports, half_width)
@@ -105,24 +110,46 @@ def test_polls_arrive_by_fetch_time_with_positions_first(spark, tables):
     assert column(enrichment.polls_to_hazards(spark, data), "active_hazards", "poll_id") == ["NEG,SEV", ""]
 
 
+def test_history_made_from_polls_feeds_the_backfill(spark, tables, output_dir):
+    data = tables(**hostile_tables(seed=3))
+
+    origins = ingest.polls_to_history(spark, data, output_dir, first_seq=1000)
+    backfilled = enrichment.hazard_enrichment_backfill(spark, f"{output_dir}/history")
+
+    direct = enrichment.polls_to_hazards(spark, data)
+    assert_same_rows(backfilled.join(origins, "seq").select(*direct.columns).toArrow(), direct.toArrow())
+    assert not direct.where("hazard_count > 1").isEmpty()
+    assert origins.where("seq < 1000").isEmpty()
+    assert not advisories.advisory_geometry_audit(spark, f"{output_dir}/history").where("verdict = 'ok'").isEmpty()
+
+
 L_SHAPE = [(10, 40), (14, 40), (14, 42), (12, 42), (12, 44), (10, 44)]
 
 
 def test_containment_ignores_how_a_ring_is_written(spark, tables):
     rings = [L_SHAPE, L_SHAPE[::-1], L_SHAPE[2:] + L_SHAPE[:3]]
     stored = [advisory(seq, ring) for seq, ring in enumerate(rings)]
-    stored += [advisory(3, [vertex[::-1] for vertex in L_SHAPE], points=""), advisory(4, L_SHAPE[:2]), advisory(5, L_SHAPE)]
-    inside, outside = [(11, 41), (11, 42), (13.999, 41)], [(13, 43), (12, 42), (13, 42), (10, 41), (9, 42), (13, 42 - 1e-10)]
+    stored += [
+        advisory(3, [vertex[::-1] for vertex in L_SHAPE], points=""), advisory(4, L_SHAPE[:2]), advisory(5, L_SHAPE)
+    ]
+    inside = [(11, 41), (11, 42), (13.999, 41)]
+    outside = [(13, 43), (12, 42), (13, 42), (10, 41), (9, 42), (13, 42 - 1e-10)]
     flights = [flight(seq, float(lat), float(lon)) for seq, (lon, lat) in enumerate(inside + outside)]
 
-    pairs = advisories.positions_in_advisories(spark, tables(flights=[*flights, flight(99, 41.0, 11.0, at=1)], advisories=stored))
+    pairs = advisories.positions_in_advisories(
+        spark, tables(flights=[*flights, flight(99, 41.0, 11.0, at=1)], advisories=stored)
+    )
 
-    assert sorted(pairs.select("seq", "advisory_id").collect()) == [(seq, ring) for seq in range(3) for ring in range(4)]
+    assert sorted(pairs.select("seq", "advisory_id").collect()) == [
+        (seq, ring) for seq in range(3) for ring in range(4)
+    ]
 
 
 def test_export_writes_standard_geojson(spark, tables, output_dir):
     clockwise = [(40, 10), (44, 10), (44, 10), (40, 14)]
-    data = tables(advisories=[advisory(1, clockwise, points="", top_ft=9), advisory(2, [(0, 0), (1, 1), (2, 2)]), advisory(3, [])])
+    data = tables(
+        advisories=[advisory(1, clockwise, points="", top_ft=9), advisory(2, [(0, 0), (1, 1), (2, 2)]), advisory(3, [])]
+    )
 
     advisories.advisory_geojson_export(spark, data, output_dir)
 
@@ -133,7 +160,8 @@ def test_export_writes_standard_geojson(spark, tables, output_dir):
         "geometry": {"type": "Polygon", "coordinates": [[[10, 40], [14, 40], [10, 44], [10, 40]]]},
         "properties": {"type": "TURB", "source": "GAIRMET", "properties": {"points": "", "top_ft": 9}},
     }
-    assert column(spark.read.parquet(f"{output_dir}/advisories_left_out"), "reason", "advisory_id") == ["flat", "no_ring"]
+    left_out = spark.read.parquet(f"{output_dir}/advisories_left_out")
+    assert column(left_out, "reason", "advisory_id") == ["flat", "no_ring"]
 
 
 def test_debrief_times_each_hazard_and_names_the_worst(spark, tables):

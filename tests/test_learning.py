@@ -34,10 +34,13 @@ def area_under_roc(scored):
 
 def distance_km(lat1, lon1, lat2, lon2):
     lat1, lon1, lat2, lon2 = map(np.radians, (lat1, lon1, lat2, lon2))
-    return 2 * 6371 * np.arcsin(np.sqrt(np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2))
+    haversine = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(haversine))
 
 
-@pytest.mark.parametrize("values", [[], [1, 2, 3, 4], list(range(103)), [-(2**63), *range(10**6, 10**6 + 500), 2**63 - 1]])
+@pytest.mark.parametrize(
+    "values", [[], [1, 2, 3, 4], list(range(103)), [-(2**63), *range(10**6, 10**6 + 500), 2**63 - 1]]
+)
 def test_the_held_out_share_is_exact(spark, values):
     rows = spark.createDataFrame([(value,) for value in values], "seq bigint")
     assert column(rows.where(in_top_share(rows, "seq", one_in=5)), "seq") == values[len(values) - len(values) // 5 :]
@@ -64,11 +67,16 @@ def test_severity_model_never_sees_what_it_scores(spark, tables):
     opposite = {"MOD": "LGT", "LGT": "MOD", "SEV": "NEG", "NEG": "SEV"}
     for row in reports:
         if row["seq"] >= first_held_out:
-            row.update(raw_text=str(row["seq"]), turbulence_intensity=opposite.get(row["turbulence_intensity"], row["turbulence_intensity"]))
+            row.update(
+                raw_text=str(row["seq"]),
+                turbulence_intensity=opposite.get(row["turbulence_intensity"], row["turbulence_intensity"]),
+            )
 
     after = learning.turbulence_severity_model(spark, tables(turbulence_reports=reports)).collect()
 
-    assert {row.report_id: row.probability for row in after} == pytest.approx({row.report_id: row.probability for row in before}, abs=1e-4)
+    assert {row.report_id: row.probability for row in after} == pytest.approx(
+        {row.report_id: row.probability for row in before}, abs=1e-4
+    )
 
 
 def test_nowcast_ranks_held_out_hours(spark):
@@ -89,7 +97,9 @@ def test_nowcast_uses_nothing_from_after_its_hour(spark, tables):
     hour = min(row.hour_start for row in before)
     known = [row for row in sample_rows("turbulence_reports") if row["ingestion_timestamp"] < hour + 3600]
 
-    after = learning.turbulence_nowcast(spark, tables(flights=sample_rows("flights"), turbulence_reports=known)).collect()
+    after = learning.turbulence_nowcast(
+        spark, tables(flights=sample_rows("flights"), turbulence_reports=known)
+    ).collect()
 
     first_hour = [{row[1:3]: row.probability for row in rows if row.hour_start == hour} for rows in (before, after)]
     assert first_hour[1] == pytest.approx(first_hour[0], abs=1e-4)
@@ -108,7 +118,8 @@ def test_forecast_beats_straight_flight(spark):
     assert len(rows) == len(wanted) == len(predicted)
 
     reach, course = rows.velocity * rows.horizon_s / 1000 / KM_PER_DEGREE, np.radians(rows.true_track)
-    straight = rows.latitude + reach * np.cos(course), rows.longitude + reach * np.sin(course) / np.cos(np.radians(rows.latitude))
+    north, east = reach * np.cos(course), reach * np.sin(course) / np.cos(np.radians(rows.latitude))
+    straight = rows.latitude + north, rows.longitude + east
     error = distance_km(rows.predicted_lat, rows.predicted_lon, rows.true_lat, rows.true_lon).median()
     assert error <= 0.5 * distance_km(*straight, rows.true_lat, rows.true_lon).median()
 
@@ -116,7 +127,8 @@ def test_forecast_beats_straight_flight(spark):
 def test_imputed_altitudes_are_close(spark):
     data = sample_dir("sf0.1")
     counted = f"flights WHERE {LOCATED} AND baro_altitude BETWEEN -500 AND 20000"
-    wanted = f"""SELECT seq, true AS held_out, geo_altitude FROM {counted} AND isfinite(geo_altitude) QUALIFY {held_out("seq")}
+    wanted = f"""SELECT seq, true AS held_out, geo_altitude FROM {counted} AND isfinite(geo_altitude)
+                 QUALIFY {held_out("seq")}
                  UNION ALL SELECT seq, false, NULL FROM {counted} AND isfinite(geo_altitude) IS NOT TRUE"""
     wanted, estimated = sql_result(data, wanted).to_pandas(), learning.geo_altitude_imputation(spark, data).toPandas()
     rows = wanted.merge(estimated, on=["seq", "held_out"])
@@ -137,7 +149,8 @@ def test_phases_are_nearest_centres_and_tight(spark):
     data = sample_dir("sf0.01")
     counted = """FROM flights WHERE NOT on_ground AND baro_altitude BETWEEN -500 AND 20000
                  AND velocity BETWEEN 0 AND 400 AND vertical_rate BETWEEN -100 AND 100 ORDER BY seq"""
-    rows, found = sql_result(data, counted).to_pandas(), learning.flight_phase_clusters(spark, data).orderBy("seq").toPandas()
+    rows = sql_result(data, counted).to_pandas()
+    found = learning.flight_phase_clusters(spark, data).orderBy("seq").toPandas()
     assert list(found.seq) == list(rows.seq)
 
     values = rows[["baro_altitude", "velocity", "vertical_rate"]].to_numpy()
@@ -183,11 +196,15 @@ def test_corridors_separate_paths_that_share_their_ends(spark, tables, output_di
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tables):
     usual = [fix for number in range(40) for fix in eastbound(number)]
-    data = tables(flights=usual + eastbound(41, bulge_deg=1.6) + eastbound(42, speed=120.0) + eastbound(43, swing_m=400.0))
+    data = tables(
+        flights=usual + eastbound(41, bulge_deg=1.6) + eastbound(42, speed=120.0) + eastbound(43, swing_m=400.0)
+    )
 
     ranked = learning.track_anomaly_scores(spark, data).orderBy("anomaly_score", ascending=False).collect()
 
-    assert {row.icao24: row.reason for row in ranked[:3]} == {"000041": "detour", "000042": "speed", "000043": "altitude_swings"}
+    assert {row.icao24: row.reason for row in ranked[:3]} == {
+        "000041": "detour", "000042": "speed", "000043": "altitude_swings"
+    }
     assert len(ranked) == 43 and ranked[2].anomaly_score > 3 > ranked[3].anomaly_score
 
 
@@ -207,7 +224,8 @@ def test_untangling_recovers_aircraft_whose_addresses_were_erased(spark, tables,
         tracks[row.track_id].append(row)
     for track in tracks.values():
         for a, b in pairwise(track):
-            assert distance_km(a.latitude, a.longitude, b.latitude, b.longitude) <= max(5, 0.5 * (b.time_position - a.time_position))
+            possible_km = max(5, 0.5 * (b.time_position - a.time_position))
+            assert distance_km(a.latitude, a.longitude, b.latitude, b.longitude) <= possible_km
     pure = sum(max(Counter(truth[row.seq] for row in track).values()) for track in tracks.values())
     assert pure / len(found) >= (0.99 if keep_callsigns else 0.9)
     assert sum(len(track) for track in tracks.values() if len(track) >= 20) / len(found) >= 0.9

@@ -18,7 +18,14 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["hazard_lookahead", "positions_in_advisories", "nearest_turbulence_report", "proximity_events", "position_forecast"]
+    "name",
+    [
+        "hazard_lookahead",
+        "positions_in_advisories",
+        "nearest_turbulence_report",
+        "proximity_events",
+        "position_forecast",
+    ],
 )
 def test_joins_are_equi_joins_inside_the_jvm(spark, plan_of, name):
     plan = plan_of(JOBS[name](spark, sample_dir("sf0.001")))

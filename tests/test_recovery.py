@@ -14,7 +14,7 @@ from skyhazard.streaming import ingest, processor
 from skyhazard.streaming.runner import await_streams
 from skyhazard.streaming.traffic import lost_signals, silences, start_signal_watch
 from tests.hostile import hostile_tables
-from tests.records import T0, flight, message, poll, report, write_file, write_tables
+from tests.records import T0, flight, message, poll, report, vector, write_file, write_tables
 from tests.support import assert_same_rows, column, files_under, sql_of, sql_result
 
 
@@ -109,6 +109,20 @@ def test_published_reports_reach_a_running_processor(spark, tmp_path, output_dir
     assert "[SEV]" in capsys.readouterr().out
 
 
+def test_the_live_jobs_chain_from_responses_to_labels(spark, tables, output_dir):
+    item = {"turb": 1, "turb_int": "SEV", "geometry": {"coordinates": [-100, 40]}}
+    states = {"states": [vector(flight(0))]}
+    data = tables(state_polls=[poll(1, states, at=0), poll(2, states, at=20)], pirep_polls=[poll(1, [item], at=10)])
+    telemetry, turbulence = f"{output_dir}/telemetry", f"{output_dir}/turbulence"
+
+    await_streams(ingest.start_flight_ingest(spark, f"{data}/state_polls.parquet", output_dir, topic=telemetry))
+    await_streams(ingest.start_turbulence_ingest(spark, f"{data}/pirep_polls.parquet", output_dir, topic=turbulence))
+    await_streams(processor.start_hazard_processor(spark, telemetry, turbulence, output_dir))
+
+    assert column(processor.enriched_positions(spark, output_dir).read(), "active_hazards") == [[], ["SEV"]]
+    assert spark.read.parquet(f"{output_dir}/flights").count() == 2
+
+
 def test_source_options_limit_a_micro_batch(spark, tmp_path, output_dir):
     for seq in range(3):
         write_file(tmp_path / "topic" / f"{seq}.parquet", "telemetry_messages", [message(flight(seq))])

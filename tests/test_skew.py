@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from skyhazard.operators import timeline
 from skyhazard.operators.cell_join import Probes, Spans, matching_pairs
 from skyhazard.operators.components import connected_components
 from skyhazard.operators.intervals import merge_intervals
-from skyhazard.operators.timeline import Timeline
+from skyhazard.operators.timeline import Cuts, Timeline
 from skyhazard.plans import turbulence
 from tests.records import report
 from tests.support import assert_same_rows, sql_of, sql_result
@@ -25,7 +24,11 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 
 @few_examples
 @given(
-    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "cold", None]), st.none() | st.integers(-9, 9)), min_size=10, max_size=40),
+    rows=st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "cold", None]), st.none() | st.integers(-9, 9)),
+        min_size=10,
+        max_size=40,
+    ),
     cuts=st.sets(st.integers(0, 40), min_size=1),
     wide_values=st.booleans(),
 )
@@ -42,7 +45,7 @@ def test_a_sliced_scan_equals_walking_each_key(spark, rows, cuts, wide_values):
         "total": timeline.sum_of_key(seq),
     }
 
-    scanned = Timeline(["key"], ["seq"], list(hot), sorted(map(float, cuts)), wide_values).scan(frame, **folds)
+    scanned = Timeline(["key"], ["seq"], list(hot), [Cuts(sorted(map(float, cuts)))], wide_values).scan(frame, **folds)
 
     expected = []
     for place, (key, _) in enumerate(rows):
@@ -65,6 +68,16 @@ def test_a_hot_key_is_found_and_cut_evenly_despite_outliers(spark):
     assert not Timeline.of(rows.dropna(), ["key"], ["seq"]).hot_hashes
 
 
+def test_copies_of_one_instant_are_cut_by_the_later_order_columns(spark):
+    at = F.when(F.col("id").between(30_000, 90_000), 30_000).otherwise(F.col("id"))
+    rows = spark.range(120_000).select(F.lit("hot").alias("key"), at.alias("at"), F.lit(True).alias("flag"), "id")
+
+    scanned = Timeline.of(rows, ["key"], ["at", "flag", "id"]).scan(rows, before=timeline.sum_before(F.lit(1)))
+
+    assert scanned.where("before != id").isEmpty()
+    assert scanned.groupBy("_slice").count().agg(F.max("count")).first()[0] < 15_000
+
+
 def test_a_long_history_in_one_cell_is_not_compared_pair_by_pair(spark):
     probes = spark.range(30_000).select(F.col("id").alias("seq"), F.lit(7).alias("cell"))
     spans = spark.range(30_000).select(F.col("id").alias("start"), F.lit(7).alias("cell"))
@@ -95,7 +108,9 @@ def test_the_cells_around_a_point_hold_everything_in_reach(spark):
     def travel(lat, lon, bearing, arc=100 / 6371):
         start = math.radians(lat)
         end = math.asin(math.sin(start) * math.cos(arc) + math.cos(start) * math.sin(arc) * math.cos(bearing))
-        turn = math.atan2(math.sin(bearing) * math.sin(arc) * math.cos(start), math.cos(arc) - math.sin(start) * math.sin(end))
+        turn = math.atan2(
+            math.sin(bearing) * math.sin(arc) * math.cos(start), math.cos(arc) - math.sin(start) * math.sin(end)
+        )
         return math.degrees(end), (lon + math.degrees(turn) + 180) % 360 - 180
 
     centres = [(0.1, 179.9), (-60.0, -180.0), (85.0, 178.0), (89.05, 3.0), (-89.9, 100.0)]
@@ -104,7 +119,8 @@ def test_the_cells_around_a_point_hold_everything_in_reach(spark):
 
     covered = DEGREE_GRID.cover(rows.withColumns(box_within_km(point(), 100).columns()), box())
 
-    assert sorted(covered.where(F.col("cell") == DEGREE_GRID.cell(point("lat", "lon"))).select(*rows.columns).collect()) == sorted(pairs)
+    reached = covered.where(F.col("cell") == DEGREE_GRID.cell(point("lat", "lon")))
+    assert sorted(reached.select(*rows.columns).collect()) == sorted(pairs)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_way):
@@ -121,13 +137,17 @@ def test_regions_link_through_corners_but_not_by_touching(spark, tables, either_
     rng = random.Random(4)
     reports = [report(seq, rng.randint(-80, 80) / 8, rng.randint(-80, 80) / 8) for seq in range(350)]
     data = tables(turbulence_reports=[*reports, report(900, 60.0, -1e-20), report(901, 60.0, -1.0)])
-    assert_same_rows(turbulence.turbulence_regions(spark, data).toArrow(), sql_result(data, sql_of("turbulence_regions")))
+    assert_same_rows(
+        turbulence.turbulence_regions(spark, data).toArrow(), sql_result(data, sql_of("turbulence_regions"))
+    )
 
 
 @few_examples
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 6), st.integers(0, 2)), min_size=5, max_size=30))
 def test_merged_intervals_cover_the_same_points_once(spark, intervals):
-    rows = spark.createDataFrame([(low, low + length, salt, None) for low, length, salt in intervals], "low int, high int, salt int, key int")
+    rows = spark.createDataFrame(
+        [(low, low + length, salt, None) for low, length, salt in intervals], "low int, high int, salt int, key int"
+    )
 
     merged = merge_intervals(rows, ["key"]).collect()
 

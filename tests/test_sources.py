@@ -42,7 +42,9 @@ def test_an_append_table_stores_each_micro_batch_once(spark, tmp_path):
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), PAIR, ["key"], snapshot_every=3)
     # A null value stands for a deletion.
-    changes = [{"a": 1, None: 2, "c": None}, {"a": 3}, {"b": 4, None: None}, {"c": 5}, {}, {"a": None, None: 6}, {"b": None}]
+    changes = [
+        {"a": 1, None: 2, "c": None}, {"a": 3}, {"b": 4, None: None}, {"c": 5}, {}, {"a": None, None: 6}, {"b": None}
+    ]
     states = [{}]
     for version, change in enumerate(changes):
         table.upsert(spark.createDataFrame(list(change.items()), PAIR), version, deleted=F.isnull("value"))
@@ -64,7 +66,12 @@ def test_an_existing_result_is_never_replaced(spark, output_dir):
 
 def test_kafka_records_get_a_seq_in_order_of_arrival(spark, monkeypatch):
     records = spark.createDataFrame(
-        [(1_704_067_200_001, 0, 7, b"d"), (1_704_067_200_000, 1, 2, b"c"), (1_704_067_200_000, 0, 6, "é".encode()), (1_704_067_200_000, 0, 5, None)],
+        [
+            (1_704_067_200_001, 0, 7, b"d"),
+            (1_704_067_200_000, 1, 2, b"c"),
+            (1_704_067_200_000, 0, 6, "é".encode()),
+            (1_704_067_200_000, 0, 5, None),
+        ],
         "millis bigint, partition int, offset bigint, value binary",
     ).withColumn("timestamp", F.timestamp_millis("millis"))
     monkeypatch.setattr(DataStreamReader, "load", load := Mock(return_value=records))
@@ -85,10 +92,14 @@ def test_kafka_messages_are_sent_without_a_key(spark, monkeypatch):
     sent = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df.columns, options)))
 
-    open_topic(spark, "kafka://broker.invalid:9092/reports").append(spark.createDataFrame([(1, "{}")], "seq bigint, value string"))
+    open_topic(spark, "kafka://broker.invalid:9092/reports").append(
+        spark.createDataFrame([(1, "{}")], "seq bigint, value string")
+    )
 
     ((columns, options),) = sent
-    assert (columns, options["format"], options["topic"], options["kafka.retries"]) == (["value"], "kafka", "reports", "5")
+    assert (columns, options["format"], options["topic"], options["kafka.retries"]) == (
+        ["value"], "kafka", "reports", "5"
+    )
 
 
 def test_only_accepted_flights_go_to_a_database(spark, tables, output_dir, monkeypatch):
