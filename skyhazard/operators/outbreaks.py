@@ -1,47 +1,23 @@
 """Turbulence outbreaks: DBSCAN over pilot reports in space and time.
 
-Reports at one place and instant are handled as one weighted *site*. Sites are also binned into *blocks* so
-small that all in a block are neighbours (Gan and Tao, SIGMOD 2015). The graph that is searched for clusters
-links blocks, so it stays small however dense the reports. Neighbours are counted where they are compared, and
-no pair of reports is ever shuffled or stored.
+Reports at one place and instant are handled as one weighted *site*. Sites are binned into blocks so small that
+all in a block are neighbours (Gan and Tao, SIGMOD 2015). A block with enough reports to make them all cores is
+one *unit*, and any other site is a unit by itself. The graph that is searched for clusters links units, so it
+stays small however dense the reports.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import KM_PER_DEGREE, box, box_within_km, point, unit_vector, vectors_within_km
-from skyhazard.functions.grid import DEGREE_GRID
-from skyhazard.operators.cell_join import Probes, Spans, matching_pairs, summarize_matches
+from skyhazard.functions.geo import KM_PER_DEGREE
 from skyhazard.operators.components import with_components
+from skyhazard.operators.neighbours import Reach, find_neighbours
 from skyhazard.sources.workspace import materialize
 
-_SITE = ["latitude", "longitude", "ingestion_timestamp"]
-
-
-@dataclass(frozen=True)
-class Reach:
-    """How far apart two reports may be, at most, to count as neighbours."""
-
-    km: float
-    seconds: float
-
-    def block(self) -> Column:
-        """A site's block: a box in space and time whose diagonal is within reach."""
-        degrees = self.km / KM_PER_DEGREE / 1.5
-        return F.struct(*(F.floor(F.col(name) / size) for name, size in zip(_SITE, (degrees, degrees, self.seconds))))
+_SITE = ["latitude", "longitude", "at"]
 
-    def neighbours(self, sites: DataFrame, others: DataFrame) -> tuple[Probes, Spans, Column]:
-        """The arguments of a cell join of sites to the others within reach, whose columns start with ``near_``."""
-        near = others.withColumns(box_within_km(point(), self.km).columns())
-        near = near.toDF(*(f"near_{name}" for name in near.columns))
-        now, then = F.col("ingestion_timestamp"), F.col("near_ingestion_timestamp")
-        return (
-            Probes(sites.withColumn("cell", DEGREE_GRID.cell(point())), now, key=("site_id",)),
-            Spans(DEGREE_GRID.cover(near, box("near_")), then - (self.seconds + 1), then + (self.seconds + 1)),
-            (F.abs(now - then) <= self.seconds) & vectors_within_km("", "near_", self.km),
-        )
+# The reach is this many blocks wide, which is a little more than a block's diagonal.
+_BLOCKS_PER_REACH = 1.5
 
 
 def dense_clusters(reports: DataFrame, reach: Reach, min_reports: int) -> DataFrame:
@@ -50,36 +26,36 @@ def dense_clusters(reports: DataFrame, reach: Reach, min_reports: int) -> DataFr
     A report with ``min_reports`` neighbours, itself included, is a core. A cluster is named after its first
     core, and a border report joins the first cluster that it touches.
     """
-    reports = materialize(reports.select("report_id", *_SITE))
-    sites = reports.groupBy(*_SITE).agg(F.min("report_id").alias("site_id"), F.count("*").alias("weight"))
-    sites = materialize(sites.withColumns(unit_vector(point())))
-    counted = summarize_matches(*reach.neighbours(sites, sites), neighbours=F.sum("near_weight"))
-    nodes = _with_nodes(materialize(counted.withColumn("core", F.col("neighbours") >= min_reports)), reach)
-
-    role = F.when(F.col("core"), "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
-    labelled = nodes.join(_cluster_of_node(nodes, reach), "node", "left")
+    if not (reach.km > 0 and reach.seconds > 0):
+        raise ValueError(f"a reach must be positive, not {reach}")
+    reports = materialize(reports.withColumnRenamed("ingestion_timestamp", "at").select("report_id", *_SITE))
+    sites = materialize(_sites(reports, reach, min_reports))
+    counts, touching = find_neighbours(sites, reach)
+
+    is_core = F.col("neighbours") >= min_reports
+    counted = materialize(sites.join(counts, "site_id"))
+    core_units = counted.where(is_core & (F.col("unit") == F.col("site_id"))).select("unit")
+    labelled = counted.join(_clusters(core_units, touching), "unit", "left")
+    role = F.when(is_core, "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
     return reports.join(labelled, _SITE).select("report_id", "neighbours", role.alias("role"), "cluster_id")
 
 
-def _with_nodes(sites: DataFrame, reach: Reach) -> DataFrame:
-    """Add each site's ``node``: the first core of its block for a core site, and the site itself for any other."""
-    blocked = sites.withColumn("block", reach.block())
-    first_cores = blocked.where("core").groupBy("block").agg(F.min("site_id").alias("first_core"))
-    node = F.when(F.col("core"), F.col("first_core")).otherwise(F.col("site_id"))
-    return materialize(blocked.join(first_cores, "block", "left").select(*sites.columns, node.alias("node")))
-
-
-def _cluster_of_node(nodes: DataFrame, reach: Reach) -> DataFrame:
-    """``(node, cluster_id)`` for the core nodes and for the others that touch one."""
-    cores = nodes.where("core")
-    probes, spans, in_reach = reach.neighbours(nodes, cores)
-    is_needed = ~F.col("core") | (F.col("near_node") < F.col("node"))
-    touching = matching_pairs(probes, spans, is_needed & in_reach).select("node", "near_node", "core").distinct()
-    touching = materialize(touching)
-
-    core_nodes = cores.where(F.col("node") == F.col("site_id")).select("node")
-    members = materialize(with_components(core_nodes, "node", touching.where("core").drop("core")))
-    names = members.groupBy("component").agg(F.min("node").alias("cluster_id"))
-    of_cores = members.join(names, "component").select("node", "cluster_id")
-    offered = touching.where(~F.col("core")).join(of_cores.withColumnRenamed("node", "near_node"), "near_node")
-    return of_cores.unionByName(offered.groupBy("node").agg(F.min("cluster_id").alias("cluster_id")))
+def _sites(reports: DataFrame, reach: Reach, min_reports: int) -> DataFrame:
+    """Each site with its ``weight`` and ``unit``. Sites and units are named after their first report."""
+    degrees = reach.km / KM_PER_DEGREE / _BLOCKS_PER_REACH
+    block = F.struct(*(F.floor(F.col(name) / size) for name, size in zip(_SITE, (degrees, degrees, reach.seconds))))
+    binned = reports.withColumn("block", block)
+    sites = binned.groupBy("block", *_SITE).agg(F.min("report_id").alias("site_id"), F.count("*").alias("weight"))
+    blocks = binned.groupBy("block").agg(F.when(F.count("*") >= min_reports, F.min("report_id")).alias("unit"))
+    return sites.join(blocks.dropna(), "block", "left").withColumn("unit", F.coalesce("unit", "site_id")).drop("block")
+
+
+def _clusters(core_units: DataFrame, touching: DataFrame) -> DataFrame:
+    """``(unit, cluster_id)`` for the core units and for the others that touch one."""
+    links = touching.join(core_units, "unit").join(core_units.toDF("other_unit"), "other_unit")
+    members = materialize(with_components(core_units, "unit", links))
+    names = members.groupBy("component").agg(F.min("unit").alias("cluster_id"))
+    of_cores = members.join(names, "component").select("unit", "cluster_id")
+    both_ways = touching.union(touching.select("other_unit", "unit"))
+    offered = both_ways.join(of_cores.toDF("other_unit", "cluster_id"), "other_unit").drop("other_unit")
+    return of_cores.unionByName(offered).groupBy("unit").agg(F.min("cluster_id").alias("cluster_id"))

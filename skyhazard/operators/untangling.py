@@ -10,6 +10,7 @@ place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyhazard.functions.evaluation import evaluate_once
 from skyhazard.functions.geo import box, box_within_km, distance_km, offset_km, point, point_in
 from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.numbers import clamp, finite_or_null
@@ -88,23 +89,29 @@ def _loose_ends(positions: DataFrame, links: DataFrame) -> DataFrame:
 
 def _best_links(loose: DataFrame, cost: Column, max_gap_s: int) -> DataFrame:
     """``(earlier, later)`` where each start picks its cheapest end, and each end its cheapest such start."""
-    ends = loose.where("ends").withColumns(box_within_km(point(), max_gap_s * JUMP_KM_PER_S).columns())
+    # Callsigns must be equal unless one is unknown. Channels make that an equality, so others are never compared.
+    own, unknown, anyone = F.concat(F.lit("="), "callsign"), F.lit("unknown"), F.lit("anyone")
+    sends_on = F.explode(F.array(F.coalesce(own, unknown), anyone))
+    listens_on = F.explode(F.when(F.isnull("callsign"), F.array(anyone)).otherwise(F.array(own, unknown)))
+
+    reach = box_within_km(point(), max_gap_s * JUMP_KM_PER_S)
+    ends = loose.where("ends").withColumns(reach.columns()).withColumn("channel", sends_on)
     ends = DEGREE_GRID.cover(ends.toDF(*(f"from_{name}" for name in ends.columns)), box("from_"))
-    starts = loose.where("starts").withColumn("cell", DEGREE_GRID.cell(point()))
+    starts = loose.where("starts").withColumn("cell", DEGREE_GRID.cell(point())).withColumn("channel", listens_on)
 
-    def agrees(name: str) -> Column:
-        return ~(F.col(f"from_{name}") != F.col(name)).eqNullSafe(True)
+    def same(name: str) -> Column:
+        return F.col(f"from_{name}") == F.col(name)
 
     left_at = F.col("from_time_position").cast("double")
     in_time = seconds_between(left_at, "time_position").between(1, max_gap_s)
     candidates = matching_pairs(
         Probes(starts, F.col("time_position"), key=("node",)),
         Spans(ends, left_at, left_at + max_gap_s),
-        in_time & agrees("callsign") & agrees("origin_country") & agrees("icao24"),
+        same("icao24") & same("channel") & in_time & ~same("origin_country").eqNullSafe(False),
     )
-    priced = candidates.select(F.col("from_node").alias("earlier"), F.col("node").alias("later"), cost.alias("cost"))
-    cheapest = F.struct(F.isnull("cost"), "cost", "earlier", "later")
-    picked = earliest_per_key(priced, ["later"], cheapest).where(F.isnotnull("cost"))
+    priced = evaluate_once(candidates, cost=cost).select("from_node", "node", "cost").toDF("earlier", "later", "cost")
+    cheapest = F.struct("cost", "earlier", "later")
+    picked = earliest_per_key(priced.where(F.isnotnull("cost")), ["later"], cheapest)
     return earliest_per_key(picked, ["earlier"], cheapest).drop("cost")
 
 

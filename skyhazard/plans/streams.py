@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import box
 from skyhazard.operators.enrichment import flatten_labels
-from skyhazard.operators.feeds import ADVISORY_FEEDS, PIREP, STATE
+from skyhazard.operators.feeds import ADVISORY_FEEDS, GAIRMET, ISIGMET, PIREP, STATE
 from skyhazard.operators.keys import union_all
 from skyhazard.operators.pilot_reports import UNKNOWN
 from skyhazard.sources.loaders import advisory_loader, flight_loader, published_reports, report_loader
 from skyhazard.sources.tables import table_path
+from skyhazard.sources.workspace import output_folder
 from skyhazard.streaming import alerts, current_state, ingest, processor, reports, traffic, witnesses
-from skyhazard.streaming.runner import catch_up
+from skyhazard.streaming.runner import CatchUp
 
 _FLIGHTS, _REPORTS = "flights", "turbulence_reports"
 _TELEMETRY, _TURBULENCE = "telemetry_messages", "turbulence_messages"
@@ -28,7 +29,9 @@ def flight_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep the flight table loading as responses land, and report what it holds per poll."""
-    output_dir = catch_up(spark, data_dir, [STATE.table], ingest.start_flight_ingest, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(ingest.start_flight_ingest, STATE.table)
     stored = flight_loader(spark, output_dir).records.read()
     return stored.groupBy("poll_id").agg(
         F.count("*").alias("rows_stored"),
@@ -42,7 +45,9 @@ def turbulence_publish_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Publish turbulence reports as responses land, and report what the topic holds per poll."""
-    output_dir = catch_up(spark, data_dir, [PIREP.table], ingest.start_turbulence_ingest, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(ingest.start_turbulence_ingest, PIREP.table)
     published = published_reports(report_loader(spark, output_dir).records.read())
     return published.groupBy("poll_id").agg(
         F.count("*").alias("messages"),
@@ -55,8 +60,9 @@ def advisory_ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep both advisory tables loading as responses land, and report what they hold per hazard."""
-    tables = [feed.table for feed in ADVISORY_FEEDS]
-    output_dir = catch_up(spark, data_dir, tables, ingest.start_advisory_ingest, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(ingest.start_advisory_ingest, ISIGMET.table, GAIRMET.table)
     stored = union_all(advisory_loader(spark, feed, output_dir).records.read() for feed in ADVISORY_FEEDS)
     return stored.groupBy("source", "type").agg(
         F.count("*").alias("rows_stored"),
@@ -70,7 +76,9 @@ def read_telemetry_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Read the telemetry topic as a stream into an archive table."""
-    output_dir = catch_up(spark, data_dir, [_TELEMETRY], ingest.start_topic_archive, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(ingest.start_topic_archive, _TELEMETRY)
     return ingest.message_archive(spark, output_dir).read()
 
 
@@ -78,7 +86,9 @@ def read_turbulence_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Read the turbulence topic as a stream into an archive table."""
-    output_dir = catch_up(spark, data_dir, [_TURBULENCE], ingest.start_topic_archive, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(ingest.start_topic_archive, _TURBULENCE)
     return ingest.message_archive(spark, output_dir).read()
 
 
@@ -86,7 +96,9 @@ def aircraft_state_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep the last-arrived state of every aircraft from the telemetry topic."""
-    output_dir = catch_up(spark, data_dir, [_TELEMETRY], current_state.start_aircraft_tracker, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(current_state.start_aircraft_tracker, _TELEMETRY)
     return current_state.current_aircraft(spark, output_dir).read()
 
 
@@ -94,7 +106,9 @@ def hazard_zone_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep the current table of turbulence zones from the report topic."""
-    output_dir = catch_up(spark, data_dir, [_TURBULENCE], current_state.start_zone_tracker, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(current_state.start_zone_tracker, _TURBULENCE)
     zones = current_state.current_zones(spark, output_dir).read()
     return zones.select("zone_id", "hazard_type", *box(), "first_seq", "last_seq", "messages")
 
@@ -103,8 +117,9 @@ def hazard_enrichment_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Run the live processor over both topics, labelling each position with the zones known on its arrival."""
-    topics = [_TELEMETRY, _TURBULENCE]
-    output_dir = catch_up(spark, data_dir, topics, processor.start_hazard_processor, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_arrival_order(processor.start_hazard_processor, _TELEMETRY, _TURBULENCE)
     return flatten_labels(processor.enriched_positions(spark, output_dir).read())
 
 
@@ -112,7 +127,9 @@ def hazard_alert_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Alert once when an aircraft enters turbulence zones and once when it is clear again."""
-    output_dir = catch_up(spark, data_dir, [_FLIGHTS, _REPORTS], alerts.start_hazard_alerts, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_arrival_order(alerts.start_hazard_alerts, _FLIGHTS, _REPORTS)
     return alerts.hazard_alerts(spark, output_dir).read()
 
 
@@ -121,7 +138,9 @@ def advisory_enrichment_stream(
 ) -> DataFrame:
     """Label live positions with the stored weather advisories around them."""
     start = partial(processor.start_advisory_enrichment, advisories=table_path(data_dir, "advisories"))
-    output_dir = catch_up(spark, data_dir, [_FLIGHTS], start, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(start, _FLIGHTS)
     return processor.advised_positions(spark, output_dir).read()
 
 
@@ -129,7 +148,9 @@ def report_dedup_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Pass each pilot report on once, although polling sends it up to thirty times."""
-    output_dir = catch_up(spark, data_dir, [_REPORTS], reports.start_report_dedup, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_arrival_order(reports.start_report_dedup, _REPORTS)
     return reports.unique_reports(spark, output_dir).read()
 
 
@@ -137,7 +158,9 @@ def turbulence_hotspot_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1, min_rough: int = 3
 ) -> DataFrame:
     """Flag places where several rough-air reports come in within a sliding hour."""
-    output_dir = catch_up(spark, data_dir, [_REPORTS], reports.start_hotspot_counts, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_arrival_order(reports.start_hotspot_counts, _REPORTS)
     return reports.report_windows(spark, output_dir).read().where(F.col("rough_reports") >= min_rough)
 
 
@@ -145,8 +168,9 @@ def report_witness_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """For each rough-air report, list the aircraft nearby within ten minutes before or after it came in."""
-    tables = [_FLIGHTS, _REPORTS]
-    output_dir = catch_up(spark, data_dir, tables, witnesses.start_witness_search, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_arrival_order(witnesses.start_witness_search, _FLIGHTS, _REPORTS)
     return witnesses.witnesses(spark, output_dir).read()
 
 
@@ -154,7 +178,9 @@ def traffic_density_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Keep a map of airborne traffic per five minutes and one-degree cell, corrected as late positions arrive."""
-    output_dir = catch_up(spark, data_dir, [_FLIGHTS], traffic.start_traffic_density, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(traffic.start_traffic_density, _FLIGHTS)
     return traffic.traffic_density(spark, output_dir).read()
 
 
@@ -162,6 +188,8 @@ def signal_loss_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, instalments: int = 1
 ) -> DataFrame:
     """Report airborne aircraft that fall silent for over ten minutes, and when they are heard again."""
-    output_dir = catch_up(spark, data_dir, [_FLIGHTS], traffic.start_signal_watch, output_dir, instalments)
+    output_dir = output_folder(spark, output_dir)
+    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
+    catch_up.in_any_order(traffic.start_signal_watch, _FLIGHTS)
     lost = traffic.lost_signals(traffic.silences(spark, output_dir).read())
     return lost.select("icao24", "lost_at", "resumed_at", "latitude", "longitude", "baro_altitude")

@@ -7,7 +7,8 @@ from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators import exposure, nearby_reports
 from skyhazard.operators.bumps import level_passages, shaken_traffic
-from skyhazard.operators.outbreaks import Reach, dense_clusters
+from skyhazard.operators.neighbours import Reach
+from skyhazard.operators.outbreaks import dense_clusters
 from skyhazard.operators.regions import overlap_regions
 from skyhazard.operators.reports import distinct_reports
 from skyhazard.operators.routing import cheapest_routes, flown_network

@@ -1,6 +1,7 @@
 """Starting streams, waiting for them, and running them over stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.keys import union_all
-from skyhazard.session import run_together
+from skyhazard.schemas import INPUT_TABLES
+from skyhazard.session import run_together, task_count
 from skyhazard.sources.sinks import AppendTable
 from skyhazard.sources.tables import read_table, table_path
-from skyhazard.sources.workspace import cached, output_folder
+from skyhazard.sources.workspace import cached
 
 Streams = StreamingQuery | Sequence[StreamingQuery]
 
+# How much of a backlog one micro-batch takes, for each task that shares the work.
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def start_stream(
     rows: DataFrame,
@@ -63,35 +68,44 @@ def await_streams(streams: Streams) -> None:
             stream.stop()
 
 
-def catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    start: Callable[..., Streams],
-    output_dir: str | None,
-    instalments: int,
-) -> str:
-    """Run ``start(spark, *table_locations, output_dir)`` until it has caught up, and return its output folder.
-
-    With one instalment the tables are streamed where they lie. All files that the checkpoint has not seen make
-    one micro-batch, so their order does not matter, and a later run takes only the files that landed since.
+@dataclass(frozen=True)
+class CatchUp:
+    """Runs a live job over the tables of a data folder until it has caught up.
 
-    More instalments replay a long, finished history in smaller steps, of which a failure loses at most one.
-    Files are in no particular order, so each step first lands the rows of one range of arrival, unchanged.
+    With one instalment the tables are streamed where they lie, and a later run on the same output folder takes
+    only the files that landed since. More instalments replay a long, finished history in steps, of which a
+    failure loses at most one. Files are in no particular order, so each step first lands the rows of one range
+    of arrival, unchanged.
     """
-    if instalments < 1:
-        raise ValueError(f"instalments must be at least 1, not {instalments}")
-    output_dir = output_folder(spark, output_dir)
-    stored = {name: read_table(spark, data_dir, name) for name in tables}
-    if instalments == 1:
-        await_streams(start(spark, *(table_path(data_dir, name) for name in stored), output_dir))
-        return output_dir
-
-    landings = {name: AppendTable(spark, f"{output_dir}/landing/{name}", rows.schema) for name, rows in stored.items()}
-    for number, is_due in enumerate(_arrival_ranges(list(stored.values()), instalments)):
-        run_together(spark, *(partial(landings[name].append, stored[name].where(is_due), number) for name in tables))
-        await_streams(start(spark, *(landing.path for landing in landings.values()), output_dir))
-    return output_dir
+
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+    instalments: int
+
+    def in_any_order(self, start: Callable[..., Streams], *tables: str) -> None:
+        """Run a job whose result does not depend on the order of its input, in micro-batches of bounded size."""
+        self._run(start, tables, f"?maxBytesPerTrigger={BATCH_BYTES_PER_TASK * task_count(self.spark)}")
+
+    def in_arrival_order(self, start: Callable[..., Streams], *tables: str) -> None:
+        """Run a job that must not see a row before an earlier one, so all waiting files make one micro-batch."""
+        self._run(start, tables, "")
+
+    def _run(self, start: Callable[..., Streams], tables: Sequence[str], source_options: str) -> None:
+        if self.instalments < 1:
+            raise ValueError(f"instalments must be at least 1, not {self.instalments}")
+        in_place = [table_path(self.data_dir, name) for name in tables]
+        for folders in [in_place] if self.instalments == 1 else self._land_instalments(tables):
+            await_streams(start(self.spark, *(folder + source_options for folder in folders), self.output_dir))
+
+    def _land_instalments(self, tables: Sequence[str]) -> Iterator[list[str]]:
+        """Land one range of arrival after the other, and yield the landing folders after each."""
+        stored = [read_table(self.spark, self.data_dir, name) for name in tables]
+        landings = [AppendTable(self.spark, f"{self.output_dir}/landing/{name}", INPUT_TABLES[name]) for name in tables]
+        for number, is_due in enumerate(_arrival_ranges(stored, self.instalments)):
+            writes = [partial(landing.append, rows.where(is_due), number) for landing, rows in zip(landings, stored)]
+            run_together(self.spark, *writes)
+            yield [landing.path for landing in landings]
 
 
 def _arrival_ranges(tables: Sequence[DataFrame], count: int) -> list[Column]:

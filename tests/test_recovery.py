@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyhazard.cli import JOBS
 from skyhazard.plans import maintenance, streams, traffic
 from skyhazard.sources.sinks import KeyedTable
-from skyhazard.streaming import ingest, processor
+from skyhazard.streaming import ingest, processor, runner
 from skyhazard.streaming.runner import await_streams
 from skyhazard.streaming.traffic import lost_signals, silences, start_signal_watch
 from tests.hostile import hostile_tables
@@ -55,6 +55,29 @@ def test_a_stream_that_crashes_between_writing_and_committing(spark, data_dir, o
     assert_same_rows(resumed.toArrow(), sql_result(data_dir, sql_of(name)))
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("aircraft_state_stream", "telemetry_messages"),
+        ("hazard_zone_stream", "turbulence_messages"),
+        ("traffic_density_stream", "flights"),
+        ("signal_loss_stream", "flights"),
+        ("report_dedup_stream", "turbulence_reports"),
+    ],
+)
+def test_a_backlog_of_unordered_files_gives_the_same_result(spark, tmp_path, output_dir, monkeypatch, name, table):
+    records = hostile_tables(seed=4)[table]
+    for part in range(3):
+        write_file(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, records[part::3])
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
+
+    result = JOBS[name](spark, str(tmp_path), output_dir)
+
+    assert_same_rows(result.toArrow(), sql_result(str(tmp_path), sql_of(name)))
+    micro_batches = list(Path(output_dir).glob("checkpoints/*/commits/[0-9]*"))
+    assert len(micro_batches) == (1 if name == "report_dedup_stream" else 3)
+
+
 def test_a_later_run_takes_only_the_files_that_landed_since(spark, tmp_path, output_dir):
     def after_landing(**records):
         for table, record in records.items():
