@@ -56,12 +56,12 @@ def join_points_in_polygons(points: DataFrame, polygons: Spans) -> DataFrame:
     return _test_containment(_probes(points, "seq"), polygons, "inner").where("inside").drop("inside", *LANE)
 
 
-def label_with_advisories(flights: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Every flight record with the number of advisories around it and their distinct types."""
+def label_with_advisories(flights: DataFrame, polygons: Spans) -> DataFrame:
+    """Every flight record with the number of advisories around it and their distinct types, from ``type``."""
     probes = _probes(flights.select(*POSITION), "seq")
     label = F.when(F.col("inside"), F.coalesce("type", F.lit("null")))
     return reduce_per_probe(
-        _test_containment(probes, polygon_spans(outlines, "type"), "left"),
+        _test_containment(probes, polygons, "left"),
         probes,
         advisories=F.count_if("inside").cast("int"),
         advisory_types=F.array_join(F.sort_array(F.collect_set(label)), ","),

@@ -96,13 +96,13 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
         end = self.next_version() if before is None else before
-        if self._snapshot_before(end) >= end - 1:
-            return self._changes(end).select(*self.schema.names)
-        return self._resolve(self._changes(end))
+        start = max(end - 1, 0) // self.snapshot_every * self.snapshot_every
+        snapshot = self._versions(start, min(start + 1, end)).select(*self.schema.names)
+        return snapshot if end <= start + 1 else self._applied(snapshot, self._versions(start + 1, end))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """Like ``read``, for the keys in ``wanted``, which has some or all of the key columns."""
-        return self._resolve(join_on_keys(self._changes(before), wanted, wanted.columns, "left_semi"))
+        return join_on_keys(self.read(before), wanted, wanted.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int, deleted: Column | bool = False) -> None:
         """Insert or replace rows, at most one per key; rows for which ``deleted`` holds remove their key."""
@@ -110,8 +110,8 @@ class KeyedTable:
         if version == 0:
             changes = changes.where(~F.col("_deleted"))
         elif version % self.snapshot_every == 0:
-            whole = self._resolve(self._changes(version).unionByName(changes))
-            changes = whole.select("*", *_change_columns(version, False))
+            stored = self.read(before=version).select("*", *_change_columns(version - 1, False))
+            changes = latest_per_key(stored.unionByName(changes), self.keys, "_version").where(~F.col("_deleted"))
         _write_once(changes, f"{self.path}/version={version}")
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
@@ -129,19 +129,16 @@ class KeyedTable:
             totals = [function(name).alias(name) for name, function in combine.items()]
             self.upsert(rows.unionByName(stored).groupBy(*self.keys).agg(*totals), version)
 
-    def _snapshot_before(self, version: int) -> int:
-        return max(version - 1, 0) // self.snapshot_every * self.snapshot_every
-
-    def _changes(self, before: int) -> DataFrame:
-        versions = range(self._snapshot_before(before), before)
-        folders = _committed_writes(self.spark, self.path, versions)
-        if len(folders) < len(versions):
-            raise FileNotFoundError(f"{self.path} lacks some of its versions from {versions[0]} to {versions[-1]}")
+    def _versions(self, start: int, end: int) -> DataFrame:
+        folders = _committed_writes(self.spark, self.path, range(start, end))
+        if len(folders) < end - start:
+            raise FileNotFoundError(f"{self.path} lacks some of its versions from {start} to {end - 1}")
         return _read_folders(self.spark, folders.values(), combined(self.schema, _CHANGE))
 
-    def _resolve(self, changes: DataFrame) -> DataFrame:
-        latest = latest_per_key(changes, self.keys, "_version")
-        return latest.where(~F.col("_deleted")).select(*self.schema.names)
+    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows after the changes. While those are few, the rows themselves are only scanned, not shuffled."""
+        changed = latest_per_key(changes, self.keys, "_version").where(~F.col("_deleted")).select(*self.schema.names)
+        return join_on_keys(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(changed)
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while several outputs are written from them. Lost blocks are recomputed."""
+    # In threads without an active session, Spark can miss a cached plan that parses JSON, and computes it again.
+    spark = rows.sparkSession
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     rows.persist()
     try:
         yield rows

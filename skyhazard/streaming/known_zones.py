@@ -12,9 +12,15 @@ whatever its ``seq``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyhazard.functions.geo import point, square_around
+from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.operators.zones import HALF_WIDTH, upsert_hazard_zones, zone_updates, zone_versions
 from skyhazard.schemas import LONG, ZONE
 from skyhazard.sources.sinks import KeyedTable
+from skyhazard.sources.workspace import materialize
+
+# Far more than the rounding error in the bounds of a zone, in degrees.
+_MARGIN = 0.01
 
 
 class KnownZones:
@@ -30,7 +36,7 @@ class KnownZones:
         if batch_id == 0:
             return zone_versions(updates, self.half_width)
         first_arrival = positions.select("seq").union(reports.select("seq")).agg(F.min("seq")).first()[0] or 0
-        known = self.table.read(before=batch_id).drop("last_seq").withColumn("seq", F.lit(first_arrival - 1).cast(LONG))
+        known = self._relevant(positions, updates, batch_id).withColumn("seq", F.lit(first_arrival - 1).cast(LONG))
         arriving = updates.withColumn("first_seq", F.col("seq")).select(*known.columns)
         return zone_versions(arriving.unionByName(known), self.half_width, arrival=("seq", "first_seq"))
 
@@ -41,3 +47,18 @@ class KnownZones:
         inserted = earlier.select("zone_id", F.col("first_seq").alias("inserted_at"))
         latest = upsert_hazard_zones(updates).join(inserted, "zone_id", "left")
         self.table.upsert(latest.withColumn("first_seq", F.coalesce("inserted_at", "first_seq")), batch_id)
+
+    def _relevant(self, positions: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
+        """The known zones that lie near a position or are about to be replaced. All others are scanned and dropped."""
+        around = square_around(point(), self.half_width + _MARGIN)
+        # The grid bounds the number of cells, however many positions there are.
+        cells = F.broadcast(DEGREE_GRID.cover(positions, around).select("cell", F.lit(True).alias("near")).distinct())
+        replaced = updates.select("zone_id", F.lit(True).alias("replaced")).distinct()
+        known = self.table.read(before=batch_id).drop("last_seq")
+        return materialize(
+            known.withColumn("cell", DEGREE_GRID.cell(point()))
+            .join(cells, "cell", "left")
+            .join(replaced, "zone_id", "left")
+            .where(F.col("near") | F.col("replaced"))
+            .select(*known.columns)
+        )

@@ -1,11 +1,14 @@
 """Live enrichment: positions against the zones and advisories known when they arrive. Output is never revised."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.advisories import advisory_outlines
-from skyhazard.operators.advisory_joins import label_with_advisories
+from skyhazard.operators.advisory_joins import label_with_advisories, polygon_spans
 from skyhazard.operators.aircraft import STATE_SOURCES, project_aircraft_state, track_aircraft_state
+from skyhazard.operators.cell_join import Spans
 from skyhazard.operators.enrichment import ENRICHED, PROCESSED_BY, enrich_flights_with_hazards
 from skyhazard.operators.messages import DEAD_LETTER, dead_letters, decode_flights, decode_turbulence, usable
 from skyhazard.operators.zones import HALF_WIDTH, ZONE_SOURCES
@@ -82,9 +85,17 @@ def start_advisory_enrichment(
     """Append every position with the advisories around it, from the ``advisories`` table as each batch finds it."""
     advised = advised_positions(spark, output_dir)
 
+    def stored_advisories() -> DataFrame:
+        return spark.read.schema(INPUT_TABLES["advisories"]).parquet(advisories)
+
+    @lru_cache(maxsize=1)
+    def polygons_as_of(files: frozenset[str]) -> Spans:
+        """Outlines are parsed again only when the table's files have changed."""
+        return polygon_spans(advisory_outlines(stored_advisories()), "type")
+
     def process(positions: DataFrame, batch_id: int) -> None:
-        stored = positions.sparkSession.read.schema(INPUT_TABLES["advisories"]).parquet(advisories)
-        advised.append(label_with_advisories(positions, advisory_outlines(stored)), batch_id)
+        polygons = polygons_as_of(frozenset(stored_advisories().inputFiles()))
+        advised.append(label_with_advisories(positions, polygons), batch_id)
 
     rows = stream_folder(spark, flights, INPUT_TABLES["flights"])
     needed = rows.select("seq", "icao24", "latitude", "longitude", "ingestion_timestamp")

@@ -48,7 +48,7 @@ def start_witness_search(
             found = _new_sightings(all_positions, all_reports, within_s)
             table.accumulate(found, batch_id, positions=F.sum, first_seq=F.min, last_seq=F.max)
 
-        with cached(join_on_keys(distinct_reports(sent), old_reports, REPORT_CONTENT, "left_anti")) as new_reports:
+        with cached(_unseen(sent, old_reports)) as new_reports:
             run_together(
                 positions.sparkSession,
                 lambda: add_witnesses(new_reports),
@@ -61,6 +61,12 @@ def start_witness_search(
     return start_joint_stream([tracked.select(*_POSITION.names), rough], search, output_dir, "witnesses", interval)
 
 
+def _unseen(sent: DataFrame, past: DataFrame) -> DataFrame:
+    """The reports that come for the first time. The long past is first cut down to what is being sent again."""
+    resent = join_on_keys(past, sent.select(*REPORT_CONTENT), REPORT_CONTENT, "left_semi")
+    return join_on_keys(distinct_reports(sent), resent, REPORT_CONTENT, "left_anti")
+
+
 def _loaded_near(inputs: list[DataFrame], within_s: float) -> Column:
     """Whether a row was loaded near enough in time to match one of the inputs, as a range to prune files by."""
     loaded_at = F.col("ingestion_timestamp")

@@ -15,6 +15,8 @@ def spark():
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # Any join without a key then fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

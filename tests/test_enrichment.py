@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from skyhazard.plans import advisories, enrichment, ingest, streams
+from skyhazard.plans import advisories, enrichment, ingest, streams, turbulence
 from tests.hostile import hostile_tables
 from tests.records import T0, advisory, flight, message, poll, report, vector
 from tests.support import assert_same_rows, column
@@ -177,3 +177,20 @@ def test_debrief_times_each_hazard_and_names_the_worst(spark, tables):
         ("a1b2c3", "SEV", T0 + 60, 240, 2, "SEV"),
         ("calm", None, None, None, 0, None),
     ]
+
+
+def test_shaken_aircraft_reveal_turbulence_that_nobody_reported(spark, tables):
+    def passage(number, latitude, rates):
+        return [
+            flight(10 * number + step, latitude, at=60 * step, icao24=str(number), vertical_rate=rate)
+            for step, rate in enumerate(rates)
+        ]
+
+    shaken, steady_climb, dive = [2.0, -2.0] * 2, [4.0] * 4, [0.0, -20.0] * 4
+    flights = [*passage(1, 40.5, shaken), *passage(2, 40.5, steady_climb), *passage(3, 50.5, shaken)]
+    flights += [*passage(4, 60.5, dive), *passage(5, 70.5, [*shaken[:3], None])]
+    data = tables(flights=flights, turbulence_reports=[report(1, 50.2, at=3599), report(2, 40.2, intensity="LGT")])
+
+    found = turbulence.unreported_turbulence(spark, data)
+
+    assert sorted(found.collect()) == [(T0, 40, -100, 2, 1, 2.0, 0, True), (T0, 50, -100, 1, 1, 2.0, 1, False)]

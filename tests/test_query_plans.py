@@ -1,10 +1,17 @@
 """Properties of the physical plans that matter at scale and that small data would not show."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import SparkSession
 
 from skyhazard.cli import JOBS
 from skyhazard.operators.state_vectors import decode_state_polls
-from skyhazard.sources.tables import read_table
+from skyhazard.session import run_together
+from skyhazard.sources.loaders import flight_loader
+from skyhazard.sources.sinks import KeyedTable
+from skyhazard.sources.tables import read_spread, read_table
+from skyhazard.sources.workspace import cached
 from tests.support import sample_dir
 
 
@@ -47,3 +54,29 @@ def test_the_box_reaches_the_scan(spark, plan_of):
 def test_a_response_is_parsed_once_and_not_shuffled(spark, plan_of):
     plan = plan_of(decode_state_polls(read_table(spark, sample_dir("sf0.001"), "state_polls")).where("accepted"))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
+
+
+def test_parsed_rows_are_cached_in_concurrent_threads(spark, output_dir, capsys):
+    loader = flight_loader(spark, output_dir)
+    polls = read_spread(spark, sample_dir("sf0.001"), "state_polls")
+
+    def explain_a_write(decoded):
+        with cached(decoded):
+            assert SparkSession.getActiveSession() is not None
+            decoded.where("accepted").explain()
+
+    parts = [loader.decoded(polls.where(f"poll_id % 6 = {part}")) for part in range(6)]
+    run_together(spark, *(partial(explain_a_write, decoded) for decoded in parts))
+
+    assert capsys.readouterr().out.count("InMemoryRelation") == len(parts)
+
+
+def test_reading_a_keyed_table_shuffles_only_its_changes(spark, plan_of, output_dir):
+    rows = spark.range(100).selectExpr("id", "id AS value")
+    table = KeyedTable(spark, output_dir, rows.schema, ["id"])
+    table.upsert(rows, 0)
+    table.upsert(rows.where("id = 7"), 1)
+
+    plan = plan_of(table.read().where("value > 50"))
+
+    assert "BroadcastHashJoin LeftAnti" in plan and "GreaterThan(value,50)" in plan

@@ -14,7 +14,7 @@ from skyhazard.streaming import ingest, processor, runner
 from skyhazard.streaming.runner import await_streams
 from skyhazard.streaming.traffic import lost_signals, silences, start_signal_watch
 from tests.hostile import hostile_tables
-from tests.records import T0, flight, message, poll, report, vector, write_file, write_tables
+from tests.records import T0, advisory, flight, message, poll, rectangle, report, vector, write_file, write_tables
 from tests.support import assert_same_rows, column, files_under, sql_of, sql_result
 
 
@@ -146,6 +146,31 @@ def test_the_live_jobs_chain_from_responses_to_labels(spark, tables, output_dir)
     assert spark.read.parquet(f"{output_dir}/flights").count() == 2
 
 
+def test_a_running_stream_picks_up_new_advisories(spark, tmp_path, output_dir):
+    def land(table, record):
+        write_file(tmp_path / "next.parquet", table, [record])
+        (tmp_path / table).mkdir(exist_ok=True)
+        (tmp_path / "next.parquet").rename(tmp_path / table / f"{record['seq']}.parquet")
+
+    area = rectangle(-101, 39, -99, 41)
+    land("advisories", advisory(1, area))
+    land("flights", flight(2))
+    flights, advisories = str(tmp_path / "flights"), str(tmp_path / "advisories")
+    live = processor.start_advisory_enrichment(spark, flights, output_dir, advisories, "100 milliseconds")
+    try:
+        live.processAllAvailable()
+        land("flights", flight(3))
+        live.processAllAvailable()
+        land("advisories", advisory(4, area, hazard="ICE"))
+        land("flights", flight(5))
+        live.processAllAvailable()
+    finally:
+        live.stop()
+
+    labels = column(processor.advised_positions(spark, output_dir).read(), "advisory_types")
+    assert labels == ["TURB", "TURB", "ICE,TURB"]
+
+
 def test_source_options_limit_a_micro_batch(spark, tmp_path, output_dir):
     for seq in range(3):
         write_file(tmp_path / "topic" / f"{seq}.parquet", "telemetry_messages", [message(flight(seq))])
