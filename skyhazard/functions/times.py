@@ -10,6 +10,9 @@ from skyhazard.functions.numbers import column, matches_whole
 HOUR_S = 3600
 DAY_S = 86400
 
+# Clocks can be absurd. Up to this many seconds either way, they leave a BIGINT room for arithmetic.
+MAX_EPOCH_S = 9 * 10**18
+
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_INSTANT = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_HOUR_MINUTE}:[0-5][0-9](?:Z|[+-]{_HOUR_MINUTE})"
 

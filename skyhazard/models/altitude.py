@@ -7,13 +7,15 @@ never seen, plus a median correction for each region that it has.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions.numbers import clamp
 from skyhazard.models.medians import Bins, MedianModel
+from skyhazard.schemas import DOUBLE, record
 from skyhazard.sources.tables import write_table
 
+_LINE = record(share_at_equator=DOUBLE, share_per_degree=DOUBLE)
 _REGIONS = (Bins("latitude", -90, 90, 3), Bins("longitude", -180, 180, 10), Bins("baro_altitude", 0, 12000, 3000))
 
 # Near the ground the difference is mostly noise, which must not be read as a huge share.
@@ -38,11 +40,16 @@ def fit_altitude(examples: DataFrame, path: str) -> AltitudeModel:
         F.zeroifnull(F.regr_intercept(share, from_equator)).alias("share_at_equator"),
         F.zeroifnull(F.regr_slope(share, from_equator)).alias("share_per_degree"),
     )
-    intercept, slope = write_table(line, f"{path}/trend").first()
-    trend = clamp(intercept + slope * from_equator, -_MAX_SHARE, _MAX_SHARE)
+    trend = _trend(write_table(line, f"{path}/trend"))
     return AltitudeModel(trend, MedianModel.fit(examples, share - trend, _REGIONS, f"{path}/regions"))
 
 
+def load_altitude(spark: SparkSession, path: str) -> AltitudeModel:
+    """The model that ``fit_altitude`` saved."""
+    line = spark.read.schema(_LINE).parquet(f"{path}/trend")
+    return AltitudeModel(_trend(line), MedianModel.load(spark, _REGIONS, f"{path}/regions"))
+
+
 def estimate_altitudes(rows: DataFrame, model: AltitudeModel) -> DataFrame:
     """Add ``estimated_altitude``, which is finite for every located row with a barometric altitude."""
     estimate = F.col("baro_altitude") + (model.trend + F.zeroifnull("correction")) * _air_column()
@@ -63,5 +70,10 @@ def altitude_quality(held_out: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
+def _trend(line: DataFrame) -> Column:
+    intercept, slope = line.first()
+    return clamp(intercept + slope * F.abs("latitude"), -_MAX_SHARE, _MAX_SHARE)
+
+
 def _air_column() -> Column:
     return F.greatest("baro_altitude", F.lit(_MIN_COLUMN_M))

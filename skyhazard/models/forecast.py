@@ -4,14 +4,14 @@ The model learns how flights depart from a straight line at constant speed: clim
 descending ones slow down, and turning ones go on turning for a while.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import KM_PER_DEGREE, Point, distance_km, offset_km, point, point_in, wrap_degrees
 from skyhazard.functions.numbers import clamp, is_finite
 from skyhazard.functions.times import seconds_between
 from skyhazard.models.medians import Bins, MedianModel
-from skyhazard.operators.fixes import position_fixes, track_window, with_context, without_context
+from skyhazard.operators.fixes import position_fixes, timed_track_window, with_context, without_context
 from skyhazard.session import run_together
 
 _MIN_HORIZON_S, _MAX_HORIZON_S = 240, 360
@@ -29,7 +29,7 @@ def forecast_examples(flights: DataFrame) -> DataFrame:
     fixes = with_context(position_fixes(flights, "on_ground", *motion), _HISTORY_S, _MAX_HORIZON_S)
 
     def first_between(first_s: int, last_s: int, *columns: str) -> Column:
-        return F.first(F.struct("time_position", *columns)).over(track_window().rangeBetween(first_s, last_s))
+        return F.first(F.struct("time_position", *columns)).over(timed_track_window().rangeBetween(first_s, last_s))
 
     paired = fixes.withColumns(
         {
@@ -70,6 +70,12 @@ def fit_forecast(examples: DataFrame, path: str) -> tuple[MedianModel, MedianMod
     return surge_model, drift_model
 
 
+def load_forecast(spark: SparkSession, path: str) -> tuple[MedianModel, MedianModel]:
+    """The two models that ``fit_forecast`` saved."""
+    surge = MedianModel.load(spark, _SURGE_FEATURES, f"{path}/surge")
+    return surge, MedianModel.load(spark, _DRIFT_FEATURES, f"{path}/drift")
+
+
 def predict_positions(examples: DataFrame, surge: MedianModel, drift: MedianModel) -> DataFrame:
     """Add ``predicted_lat`` and ``predicted_lon``."""
     corrected = drift.predict(surge.predict(examples, "surge"), "drift")

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions.numbers import clamp, is_finite
+from skyhazard.schemas import DOUBLE, LONG, record
 from skyhazard.sources.tables import write_table
 
 _MAX_BINS = 500_000
@@ -71,7 +72,14 @@ class MedianModel:
             .agg(F.sum("weight").alias("examples"), F.percentile("finest", 0.5, F.col("weight")).alias("median"))
             .where(F.col("examples") >= min_examples)
         )
-        return cls(features, write_table(medians, path))
+        write_table(medians, path)
+        return cls.load(examples.sparkSession, features, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, features: Sequence[Bins], path: str) -> "MedianModel":
+        """The model that ``fit`` saved for the same features."""
+        schema = record(**{bins.name: LONG for bins in features}, examples=LONG, median=DOUBLE)
+        return cls(features, spark.read.schema(schema).parquet(path))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction under ``name``; null if there were too few examples even for an overall median."""

@@ -82,7 +82,8 @@ def fit_clusters(points: DataFrame, k: int, restarts: int = 1, **settings: objec
     fingerprint = F.xxhash64(vector_to_array("features"))
     if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
         return None
-    attempts = (partial(KMeans(k=k, seed=seed, **settings).fit, points) for seed in range(restarts))
+    # The default block solver can fail when there are fewer different points than clusters.
+    attempts = (partial(KMeans(k=k, seed=seed, solver="row", **settings).fit, points) for seed in range(restarts))
     return min(run_together(points.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyhazard.functions.numbers import clamp
 from skyhazard.operators.keys import named
 from skyhazard.session import spread, task_count
 
@@ -31,6 +32,7 @@ _COMPARISONS_PER_COPY = 256
 
 _SHARES_PER_TASK = 8
 _IDLE_LANES = 2**20
+_END_OF_TIME = 2.0**63
 
 # The columns by which matches are partitioned. An aggregate that groups by them too needs no shuffle.
 LANE = ["_lane", "_time_slice"]
@@ -80,7 +82,7 @@ def join_in_lanes(probes: Probes, spans: Spans, condition: Column, how: str) ->
 
     def time_slice(instant: Column) -> Column:
         # ``least`` skips nulls, so an open period ends in the cell's last slice, as every later probe does.
-        return F.floor((F.least(instant.cast("double"), "_latest") - F.col("_earliest")) / F.col("_slice_length"))
+        return F.floor(F.least(_on_time_axis(instant), "_latest") / F.col("_slice_length"))
 
     dealt = F.xxhash64(*probes.key)
     idle_lane = -1 - F.pmod(dealt, F.lit(_IDLE_LANES))
@@ -102,6 +104,11 @@ def join_in_lanes(probes: Probes, spans: Spans, condition: Column, how: str) ->
     return joined.drop(*(right[key] for key in LANE))
 
 
+def _on_time_axis(instant: Column) -> Column:
+    """An instant as a double, in its order, but small enough that no sum of periods overflows."""
+    return F.when(F.isnotnull(instant), clamp(instant, -_END_OF_TIME, _END_OF_TIME))
+
+
 def _lay_out_cells(probes: Probes, spans: Spans) -> DataFrame:
     """The time slices and lanes of each cell that has both probes and spans."""
     spark = probes.rows.sparkSession
@@ -120,7 +127,6 @@ def _lay_out_cells(probes: Probes, spans: Spans) -> DataFrame:
 
     layout = {
         "cell": statistics["cell"],
-        "_earliest": earliest,
         "_latest": latest,
         "_slice_length": length,
         "_lanes": lanes,
@@ -130,9 +136,7 @@ def _lay_out_cells(probes: Probes, spans: Spans) -> DataFrame:
 
 
 def _cell_statistics(probes: Probes, spans: Spans) -> DataFrame:
-    periods = spans.rows.select(
-        "cell", spans.start.cast("double").alias("start"), spans.end.cast("double").alias("end")
-    )
+    periods = spans.rows.select("cell", *named({"start": _on_time_axis(spans.start), "end": _on_time_axis(spans.end)}))
     start, end = F.col("start"), F.col("end")
     latest = F.max(F.coalesce(end, start))
     open_start = F.when(end.isNull(), start)

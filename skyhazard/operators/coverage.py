@@ -20,7 +20,7 @@ from skyhazard.functions.polygons import (
     ring_edges,
     strictly_encloses,
 )
-from skyhazard.functions.times import HOUR_S
+from skyhazard.functions.times import HOUR_S, MAX_EPOCH_S
 from skyhazard.operators.intervals import merge_intervals, salt_of
 from skyhazard.operators.keys import join_on_keys
 from skyhazard.session import spread
@@ -86,7 +86,8 @@ def time_under_advisories(outlines: DataFrame) -> DataFrame:
 def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFrame:
     """Per type and instant, the advisories in force and the area of their union on the sphere, within about 1%."""
     polygons = materialize(with_edges(outlines))
-    ticks = F.explode(whole_numbers(F.col("first_seen") / every_s, F.col("last_seen") / every_s))
+    first, last = F.greatest("first_seen", F.lit(-MAX_EPOCH_S)), F.least("last_seen", F.lit(MAX_EPOCH_S))
+    ticks = F.explode(whole_numbers(first / every_s, last / every_s))
     group = ["tick", "type"]
     strips = materialize(_cut_into_strips(polygons)).withColumn("tick", ticks)
     resolution = strips.groupBy(*group, "strip").agg(F.max("lines_needed").alias("lines"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import point
-from skyhazard.functions.times import HOUR_S, seconds_between
+from skyhazard.functions.numbers import clamp
+from skyhazard.functions.times import HOUR_S, MAX_EPOCH_S, seconds_between
 from skyhazard.operators.keys import earliest_per_key
 
 _STRETCH_S = 6 * HOUR_S
@@ -28,7 +29,8 @@ def position_fixes(flights: DataFrame, *columns: str) -> DataFrame:
 
 def with_context(fixes: DataFrame, back_s: int, ahead_s: int = 0) -> DataFrame:
     """Prepare fixes for ``track_window``, which then sees at least this far back and ahead of each."""
-    return fixes.withColumn("_stretch", F.explode(F.sequence(_stretch(-ahead_s), _stretch(back_s))))
+    lent = fixes.withColumn("_stretch", F.explode(F.sequence(_stretch(-ahead_s), _stretch(back_s))))
+    return lent.withColumn("_bounded_time", clamp(F.col("time_position"), -MAX_EPOCH_S, MAX_EPOCH_S))
 
 
 def track_window() -> WindowSpec:
@@ -36,9 +38,14 @@ def track_window() -> WindowSpec:
     return Window.partitionBy("icao24", "_stretch").orderBy("time_position")
 
 
+def timed_track_window() -> WindowSpec:
+    """Like ``track_window``, for frames that are given in seconds, which must not overflow at an absurd time."""
+    return track_window().orderBy("_bounded_time")
+
+
 def without_context(fixes: DataFrame) -> DataFrame:
     """Drop the lent copies again, leaving each fix once."""
-    return fixes.where(F.col("_stretch") == _stretch(0)).drop("_stretch")
+    return fixes.where(F.col("_stretch") == _stretch(0)).drop("_stretch", "_bounded_time")
 
 
 def with_previous_fix(fixes: DataFrame, max_gap_s: int) -> DataFrame:

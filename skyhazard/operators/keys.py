@@ -1,10 +1,11 @@
 """Joins and reductions by key in which null is a key like any other."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,12 +21,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **
     Being an aggregate and not a window, it reduces a hot key to one row per task before the shuffle, and it
     runs on streams too.
     """
-    return _one_per_key(rows, keys, F.max_by(_values(rows, keys, extra), order), extra)
+    return _one_per_key(rows, keys, F.max_by, order, extra)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **extra: Column) -> DataFrame:
     """Like ``latest_per_key``, for the lowest ``order``."""
-    return _one_per_key(rows, keys, F.min_by(_values(rows, keys, extra), order), extra)
+    return _one_per_key(rows, keys, F.min_by, order, extra)
 
 
 def named(columns: dict[str, Column]) -> list[Column]:
@@ -38,9 +39,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _values(rows: DataFrame, keys: Sequence[str], extra: dict[str, Column]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys and name not in extra))
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column, extra: dict[str, Column]) -> DataFrame:
-    return rows.groupBy(*keys).agg(chosen.alias("_row"), *named(extra)).select(*keys, "_row.*", *extra)
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable, order: Column | str, extra: dict[str, Column]
+) -> DataFrame:
+    fields = [field for field in rows.schema if field.name not in (*keys, *extra)]
+    if isinstance(order, str) and all(isinstance(field.dataType, NumericType | BooleanType) for field in fields):
+        # Spark aggregates values of fixed width in a hash table, but has to sort the rows for a struct.
+        chosen = {field.name: pick(field.name, order) for field in fields}
+        return rows.groupBy(*keys).agg(*named(chosen), *named(extra))
+    row = pick(F.struct(*(field.name for field in fields)), order).alias("_row")
+    return rows.groupBy(*keys).agg(row, *named(extra)).select(*keys, "_row.*", *extra)

@@ -9,7 +9,7 @@ from skyhazard.functions.times import seconds_between
 from skyhazard.operators.fixes import (
     position_fixes,
     step_seconds,
-    track_window,
+    timed_track_window,
     with_context,
     with_previous_fix,
     without_context,
@@ -55,7 +55,7 @@ def find_holding(flights: DataFrame, window_s: int = 600, max_gap_s: int = 120)
     """The runs of fixes at which an aircraft had turned a full circle within the window."""
     fixes = position_fixes(flights, "on_ground", "true_track")
     airborne = fixes.where(~F.col("on_ground") & F.col("true_track").between(0, 360))
-    track, heading = track_window(), F.floor("true_track")
+    track, heading = timed_track_window(), F.floor("true_track")
     follows = seconds_between(F.lag("time_position").over(track), "time_position") <= max_gap_s
     circling = F.abs("turned") >= 360
     # To tell whether a fix starts a run, the fix before it needs its own whole window.

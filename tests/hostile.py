@@ -26,6 +26,18 @@ ODD_VALUES = [None, "", "n/a", "12", "1.5e1", "nan", "1d", " 7", 3, 2.5, True, [
 ODD_TEXTS = [
     None, "", " ", "null", "{}", " { } ", "[]", "[1]", "7", '"text"', "{bad", '{"icao24": NaN}', "[1,]", "{}{}"
 ]
+EXTREME_CLOCKS = [0.0, -1.5, 1e18, -1e18, 1e300, -1e300, 1.7e308, -1.7e308]
+EXTREME_INTEGERS = [2**63 - 1, 2**63 - 30, 2**63 - 300, 2**53 + 1, 30 - 2**63, -(2**63)]
+EXTREMES = {
+    **dict.fromkeys(["ingestion_timestamp", "fetched_at", "ingested_at"], EXTREME_CLOCKS),
+    **dict.fromkeys(["time_position", "last_contact"], EXTREME_INTEGERS),
+    "time_observed": [str(2**63 - 1)],
+    "true_track": [1e300],
+    "geometry": [
+        f'{{"type": "Polygon", "coordinates": [[{vertex}, [2, 1.2], [3, 1.1]]]}}'
+        for vertex in ("[1e300, 1]", "[1, -1e300]", "[1e999, 1]")
+    ],
+}
 
 
 def hostile_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -43,6 +55,23 @@ def hostile_tables(seed: int = 0) -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """Hostile tables whose ids, clocks and vertices also reach the limits of their types."""
+    tables, rng = hostile_tables(seed), random.Random(seed)
+    for records in tables.values():
+        arrival = "poll_id" if "poll_id" in records[0] else "seq"
+        records[0][arrival], records[-1][arrival] = -(2**63), 2**63 - 1
+        for record in records:
+            for name, values in EXTREMES.items():
+                if name in record:
+                    record[name] = _sometimes(rng, record[name], values, 0.1)
+    # An advisory in force for aeons would rightly give a row for each of their hours, so these are listed once.
+    for record in tables["advisories"]:
+        if record["ingested_at"] in EXTREME_CLOCKS:
+            record["properties"] = json.dumps({"listing": record["seq"]})
+    return tables
+
+
 def _arrivals(rng, count):
     return sorted(rng.sample(range(-50, 1500), count))
 

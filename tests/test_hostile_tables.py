@@ -3,7 +3,7 @@
 import pytest
 
 from skyhazard.cli import JOBS
-from tests.hostile import hostile_tables
+from tests.hostile import extreme_tables, hostile_tables
 from tests.records import write_tables
 from tests.support import assert_same_rows, job_results, splitting_everything, sql_of, sql_result
 
@@ -19,9 +19,20 @@ def results(request, spark, data_dir):
         yield started
 
 
+@pytest.fixture(scope="module")
+def extreme_results(request, spark, tmp_path_factory):
+    with job_results(request, spark, write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables())) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_hostile_tables(results, data_dir, name):
     actual = results[name].result()
     assert actual.num_rows > 0
     if sql_of(name):
         assert_same_rows(actual, sql_result(data_dir, sql_of(name)))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_job_overflows_at_the_limits_of_its_types(extreme_results, name):
+    assert extreme_results[name].result().num_rows > 0

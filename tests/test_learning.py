@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
+from skyhazard.models import altitude, forecast, phases
 from skyhazard.models.training import in_top_share
 from skyhazard.plans import learning, traffic
 from skyhazard.plans.common_sql import FIXES, LOCATED, REPORTS, ROUGH, SCALE, floor_to
+from skyhazard.sources.tables import read_table
 from tests.records import flight
 from tests.support import assert_same_tuples, column, sample_dir, sql_result, sql_rows
 
@@ -145,6 +147,26 @@ def test_held_out_altitudes_influence_no_estimate(spark, tables):
     assert_same_tuples(learning.geo_altitude_imputation(spark, tables(flights=flights)).collect(), before)
 
 
+def test_saved_models_score_again_as_they_did(spark, output_dir):
+    data = sample_dir("sf0.001")
+    flights = read_table(spark, data, "flights")
+
+    def assert_reproduced(original, rescored):
+        again = rescored.join(original.select("seq"), "seq").select(*original.columns)
+        assert_same_tuples(again.collect(), original.collect())
+
+    estimated = learning.geo_altitude_imputation(spark, data, output_dir).drop("held_out")
+    model = altitude.load_altitude(spark, f"{output_dir}/altitude/model")
+    assert_reproduced(estimated, altitude.estimate_altitudes(flights, model))
+
+    predicted = learning.position_forecast(spark, data, output_dir)
+    models = forecast.load_forecast(spark, f"{output_dir}/forecast/model")
+    assert_reproduced(predicted, forecast.predict_positions(forecast.forecast_examples(flights), *models))
+
+    clustered = learning.flight_phase_clusters(spark, data, output_dir)
+    assert_reproduced(clustered, phases.assign_phases(flights, pq.read_table(f"{output_dir}/phases/model")))
+
+
 def test_phases_are_nearest_centres_and_tight(spark):
     data = sample_dir("sf0.01")
     counted = """FROM flights WHERE NOT on_ground AND baro_altitude BETWEEN -500 AND 20000
@@ -166,6 +188,13 @@ def test_phases_of_identical_rows(spark, tables):
     assert sorted(found.collect()) == [(1, 0, 10000, 200, 0), (2, 0, 10000, 200, 0)]
 
 
+def test_phases_of_fewer_different_rows_than_phases(spark, tables):
+    flights = [
+        flight(seq, baro_altitude=1000.0 * seq**2, velocity=10.0 * seq**3, vertical_rate=seq / 2) for seq in (1, 2, 3)
+    ]
+    assert column(learning.flight_phase_clusters(spark, tables(flights=flights)), "phase") == [0, 1, 2]
+
+
 def eastbound(number, bulge_deg=0.0, speed=200.0, swing_m=0.0):
     """A flight across the antimeridian that bends north by ``bulge_deg`` half way."""
     rng = random.Random(number)

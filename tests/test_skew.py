@@ -79,8 +79,10 @@ def test_copies_of_one_instant_are_cut_by_the_later_order_columns(spark):
 
 
 def test_a_long_history_in_one_cell_is_not_compared_pair_by_pair(spark):
-    probes = spark.range(30_000).select(F.col("id").alias("seq"), F.lit(7).alias("cell"))
-    spans = spark.range(30_000).select(F.col("id").alias("start"), F.lit(7).alias("cell"))
+    # Always 7, but not a literal, which the optimizer would fold out of the join's keys.
+    cell = F.least(F.col("id") + 7, F.lit(7)).alias("cell")
+    probes = spark.range(30_000).select(F.col("id").alias("seq"), cell)
+    spans = spark.range(30_000).select(F.col("id").alias("start"), cell)
     end = F.when(F.col("start") % 10_000 != 0, F.col("start") + 2)
 
     candidates = matching_pairs(Probes(probes, F.col("seq")), Spans(spans, F.col("start"), end), F.lit(True))
