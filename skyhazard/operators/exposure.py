@@ -14,7 +14,7 @@ from skyhazard.operators.enrichment import positions_in_zones, summarize_zones
 from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
 from skyhazard.operators.timeline import Timeline, last_before, sum_before
 from skyhazard.operators.zones import seen_at, zone_spans, zone_updates, zone_versions
-from skyhazard.sources.workspace import materialize
+from skyhazard.sources.workspace import broadcast_if_few, materialize
 
 _METRES_PER_DEGREE = 111195
 
@@ -64,7 +64,7 @@ def rank_zone_traffic(flights: DataFrame, reports: DataFrame, stale_after_s: flo
     # Ranks come from a tally of the distinct aircraft counts, which spares a sort of all zones in one task.
     tally = impact.groupBy("aircraft").count().withColumns({"board": F.lit(0), "place": -F.col("aircraft")})
     ranks = Timeline.of(tally, ["board"], ["place"]).scan(tally, ahead=sum_before(F.col("count")))
-    return impact.join(ranks, "aircraft").select(
+    return impact.join(broadcast_if_few(ranks), "aircraft").select(
         "zone_id", "positions", "aircraft", "stale_positions", (F.col("ahead") + 1).alias("impact_rank")
     )
 

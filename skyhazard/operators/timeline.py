@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from skyhazard.operators.keys import join_on_keys, named
 from skyhazard.session import task_count
+from skyhazard.sources.workspace import MAX_BROADCAST_ROWS
 
 # A key is hot if it has more rows than this and more than one task's even share.
 MIN_HOT_ROWS = 20_000
 
-# Slice summaries are broadcast up to this many rows, and joined by a shuffle beyond it.
-MAX_BROADCAST_SUMMARIES = 200_000
-
 _MAX_HOT_KEYS = 1000
 _MAX_SLICES = 8192
 
@@ -200,4 +198,4 @@ class Timeline:
         for cuts in reversed(self.cuts):
             most_slices = len(cuts.at) + 1 + len(cuts.crowded) * most_slices
         most_rows = len(self.hot_hashes) * most_slices
-        return carried if self.wide_values or most_rows > MAX_BROADCAST_SUMMARIES else F.broadcast(carried)
+        return carried if self.wide_values or most_rows > MAX_BROADCAST_ROWS else F.broadcast(carried)

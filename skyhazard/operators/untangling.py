@@ -21,7 +21,7 @@ from skyhazard.operators.fixes import step_seconds, timed_positions
 from skyhazard.operators.keys import earliest_per_key
 from skyhazard.operators.timeline import Timeline, following, last_before
 from skyhazard.operators.tracks import JUMP_KM_PER_S, is_jump
-from skyhazard.sources.workspace import materialize
+from skyhazard.sources.workspace import broadcast_if_few, materialize
 
 _GAPS_S = (135, 900)
 _POSITION = ["icao24", "time_position", "latitude", "longitude"]
@@ -48,7 +48,7 @@ def untangle(flights: DataFrame, addresses: DataFrame) -> DataFrame:
 
     Along a track, time only rises, no step is a jump, and neighbours never differ in callsign or country.
     """
-    shared = timed_positions(flights).join(addresses, "icao24", "left_semi")
+    shared = timed_positions(flights).join(broadcast_if_few(addresses), "icao24", "left_semi")
     rows = materialize(shared.select("seq", *_POSITION, *_DETAILS))
     positions = materialize(_with_motion(earliest_per_key(rows, _POSITION, "seq")).withColumnRenamed("seq", "node"))
 

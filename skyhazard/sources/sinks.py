@@ -102,7 +102,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """Like ``read``, for the keys in ``wanted``, which has some or all of the key columns."""
-        return join_on_keys(self.read(before), wanted, wanted.columns, "left_semi")
+        return join_on_keys(self.read(before), wanted.distinct(), wanted.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int, deleted: Column | bool = False) -> None:
         """Insert or replace rows, at most one per key; rows for which ``deleted`` holds remove their key."""

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The most rows of a few narrow columns that are broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -33,6 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows, and mark them for broadcast if there are few. More are joined by a shuffle."""
+    rows = materialize(rows)
+    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while several outputs are written from them. Lost blocks are recomputed."""

@@ -77,7 +77,7 @@ def start_signal_watch(
     table = silences(spark, output_dir)
 
     def revise(contacts: DataFrame, batch_id: int) -> None:
-        stored = table.lookup(contacts.select("icao24").distinct(), batch_id)
+        stored = table.lookup(contacts.select("icao24"), batch_id)
         # No silence fits inside a slot, so this loses nothing and leaves even a shared address 144 rows a day.
         slots = _join_runs(contacts.withColumn("run", F.floor(F.col("lost_at") / SILENCE_S)))
         revised = _link_runs(slots.unionByName(stored.drop("resumed_at")))

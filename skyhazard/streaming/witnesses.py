@@ -63,8 +63,9 @@ def start_witness_search(
 
 def _unseen(sent: DataFrame, past: DataFrame) -> DataFrame:
     """The reports that come for the first time. The long past is first cut down to what is being sent again."""
-    resent = join_on_keys(past, sent.select(*REPORT_CONTENT), REPORT_CONTENT, "left_semi")
-    return join_on_keys(distinct_reports(sent), resent, REPORT_CONTENT, "left_anti")
+    reports = distinct_reports(sent)
+    resent = join_on_keys(past, reports.select(*REPORT_CONTENT), REPORT_CONTENT, "left_semi")
+    return join_on_keys(reports, resent, REPORT_CONTENT, "left_anti")
 
 
 def _loaded_near(inputs: list[DataFrame], within_s: float) -> Column:

@@ -12,7 +12,8 @@ def spark():
     session = build_session(
         "skyhazard tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # Any join without a key then fails its test.

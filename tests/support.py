@@ -65,7 +65,7 @@ def job_results(
 
     tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=8)
     try:
         yield {name: pool.submit(run, name) for name in names}
     finally:
