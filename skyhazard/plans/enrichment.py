@@ -8,7 +8,7 @@ from skyhazard.operators.aircraft import project_aircraft_state
 from skyhazard.operators.debrief import debrief_legs
 from skyhazard.operators.enrichment import enrich_flights_with_hazards, flatten_labels
 from skyhazard.operators.zones import HALF_WIDTH, sets_zone, zone_updates, zone_versions
-from skyhazard.plans.ingest import flight_ingest, turbulence_ingest
+from skyhazard.plans.ingest import SOLE_LOAD, flight_ingest, turbulence_ingest
 from skyhazard.session import run_together
 from skyhazard.sources.tables import read_table, write_table
 from skyhazard.sources.workspace import materialize, output_folder
@@ -42,13 +42,13 @@ def polls_to_hazards(
     Things arrive in the order in which they were fetched; a position does not see a report of the same instant.
     """
     output_dir = output_folder(spark, output_dir)
-    flights, updates = run_together(
+    flights, reports = run_together(
         spark,
-        lambda: flight_ingest(spark, data_dir, output_dir),
-        lambda: zone_updates(materialize(turbulence_ingest(spark, data_dir, output_dir).drop("raw_text"))),
+        lambda: flight_ingest(spark, data_dir, output_dir, load_id=SOLE_LOAD),
+        lambda: materialize(turbulence_ingest(spark, data_dir, output_dir, load_id=SOLE_LOAD).drop("raw_text")),
     )
     origin = ("poll_id", "item_index")
-    versions = zone_versions(updates, half_width, arrival=("ingestion_timestamp", *origin))
+    versions = zone_versions(zone_updates(reports), half_width, arrival=("ingestion_timestamp", *origin))
     enriched = enrich_flights_with_hazards(project_aircraft_state(flights, origin), versions, "last_contact", origin)
     return flatten_labels(write_table(enriched, f"{output_dir}/enriched_positions"))
 

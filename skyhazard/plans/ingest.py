@@ -1,4 +1,8 @@
-"""Batch ingest: from landed responses and stored flights to tables and topics."""
+"""Batch ingest: from landed responses and stored flights to tables and topics.
+
+Every run appends. A run that is given a ``load_id``, such as its date, can be retried under that name: it then
+writes only the Parquet tables that the failed attempt had not committed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,30 +27,47 @@ from skyhazard.sources.tables import read_spread, read_table, table_path, write_
 from skyhazard.sources.topics import open_topic
 from skyhazard.sources.workspace import output_folder
 
+# The load of a job that reads back all it has ingested, and so must not ingest twice when it is retried.
+SOLE_LOAD = "all"
+
 
 def flight_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, jdbc_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    jdbc_url: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append landed state vectors to the flight table, and return that table.
 
     Repeats are kept. A vector that does not fit is quarantined without affecting its neighbours.
     """
-    return _load(spark, data_dir, flight_loader(spark, output_folder(spark, output_dir), jdbc_url))
+    return _load(spark, data_dir, [flight_loader(spark, output_folder(spark, output_dir), jdbc_url)], load_id)
 
 
 def turbulence_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Publish the turbulence in landed pilot reports as JSON messages, and return what the topic holds."""
-    return published_reports(_load(spark, data_dir, report_loader(spark, output_folder(spark, output_dir), topic)))
+    loader = report_loader(spark, output_folder(spark, output_dir), topic)
+    return published_reports(_load(spark, data_dir, [loader], load_id))
 
 
 def advisory_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, jdbc_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    jdbc_url: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append both advisory feeds to a table each, with polygons, and return the two tables together."""
     output_dir = output_folder(spark, output_dir)
-    return _load(spark, data_dir, *(advisory_loader(spark, feed, output_dir, jdbc_url) for feed in ADVISORY_FEEDS))
+    loaders = [advisory_loader(spark, feed, output_dir, jdbc_url) for feed in ADVISORY_FEEDS]
+    return _load(spark, data_dir, loaders, load_id)
 
 
 def polls_to_history(
@@ -61,7 +82,7 @@ def polls_to_history(
     flights, reports = flight_loader(spark, output_dir), report_loader(spark, output_dir)
     advisories = [advisory_loader(spark, feed, output_dir) for feed in ADVISORY_FEEDS]
     loaders = [flights, reports, *advisories]
-    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders])
+    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders], SOLE_LOAD)
     offsets = poll_offsets(union_all(loader.poll_counts(spark).read() for loader in loaders), first_seq)
 
     tables = {
@@ -75,14 +96,18 @@ def polls_to_history(
 
 
 def telemetry_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Publish stored flights as the telemetry messages that the live processor reads.
 
     Returns the topic's messages, each beside some of its decoded fields and its numbers of keys and nulls.
     """
     sink = open_topic(spark, topic or f"{output_folder(spark, output_dir)}/telemetry_messages")
-    sink.append(read_spread(spark, data_dir, "flights").select("seq", encode_record(FLIGHT).alias("value")))
+    sink.append(read_spread(spark, data_dir, "flights").select("seq", encode_record(FLIGHT).alias("value")), load_id)
 
     shown = ("icao24", "origin_country", "latitude", "longitude", "ingestion_timestamp")
     decoded = sink.read().withColumns(
@@ -128,6 +153,6 @@ def recent_reports_in_box(
     )
 
 
-def _load(spark: SparkSession, data_dir: str, *loaders: FeedLoader) -> DataFrame:
-    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders])
+def _load(spark: SparkSession, data_dir: str, loaders: list[FeedLoader], load_id: str | None) -> DataFrame:
+    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders], load_id)
     return union_all(loader.records.read() for loader in loaders)

@@ -16,7 +16,7 @@ from skyhazard.operators.pilot_reports import decode_pirep_polls
 from skyhazard.operators.state_vectors import decode_state_polls
 from skyhazard.schemas import ADVISORY, FLIGHT, INT, MESSAGE, POLL_ITEM, REPORT, combined, record
 from skyhazard.session import run_together
-from skyhazard.sources.sinks import AppendTable, JdbcTable, Sink
+from skyhazard.sources.sinks import AppendTable, BatchId, JdbcTable, Sink
 from skyhazard.sources.topics import arrival_seq, open_topic
 from skyhazard.sources.workspace import cached
 
@@ -40,8 +40,8 @@ class FeedLoader:
     records: Sink
     output_dir: str
 
-    def load(self, polls: DataFrame, batch_id: int | None = None) -> None:
-        """Load the polls. ``batch_id`` is the micro-batch they belong to, if they come from a stream."""
+    def load(self, polls: DataFrame, batch_id: BatchId = None) -> None:
+        """Load the polls. ``batch_id`` is the micro-batch or the named load that they belong to, if any."""
         load_together([self], [polls], batch_id)
 
     def quarantine(self, spark: SparkSession) -> AppendTable:
@@ -57,7 +57,7 @@ class FeedLoader:
         columns = dict.fromkeys([*self.schema.names, *QUARANTINE.names, "fetched_at", "outcome", "accepted"])
         return with_payloads(self.decode(polls)).select(*columns)
 
-    def writes(self, decoded: DataFrame, batch_id: int | None) -> list[Callable[[], None]]:
+    def writes(self, decoded: DataFrame, batch_id: BatchId) -> list[Callable[[], None]]:
         """The three writes, ready to be run."""
         spark = decoded.sparkSession
         return [
@@ -74,7 +74,7 @@ class PublishedFlights:
     table: Sink
     topic: Sink
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         """Store the rows, then publish them."""
         self.table.append(rows, batch_id)
         self.topic.append(_as_messages(rows, FLIGHT), batch_id)
@@ -84,7 +84,7 @@ class PublishedFlights:
         return self.table.read()
 
 
-def load_together(loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], batch_id: int | None = None) -> None:
+def load_together(loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], batch_id: BatchId = None) -> None:
     """Let each loader load its own polls, with all writes running at once."""
     with ExitStack() as caches:
         writes = []

@@ -5,6 +5,7 @@ overwritten or removed, so a job can stop at any moment and readers still see a
 is run again finds its write committed, or makes a new attempt, and so every row is stored exactly once.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -21,12 +22,15 @@ from skyhazard.sources.workspace import cached
 
 _CHANGE = record(_version=LONG, _deleted=BOOLEAN)
 
+# What a write is known by when it is tried again: a micro-batch by its number, a batch load by its name.
+BatchId = int | str | None
+
 
 class Sink(Protocol):
     """A table or topic that only grows."""
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. ``batch_id`` is the micro-batch they belong to, if they come from a stream."""
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
+        """Add rows. ``batch_id`` is the micro-batch or the named load that they belong to, if any."""
 
     def read(self) -> DataFrame:
         """Everything that has been added."""
@@ -40,10 +44,9 @@ class AppendTable:
     path: str
     schema: StructType
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, unless they are those of a micro-batch that has been added before."""
-        name = f"load-{uuid.uuid4().hex}" if batch_id is None else batch_id
-        _write_once(rows.select(*self.schema.names), f"{self.path}/batch={name}")
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
+        """Add rows, unless they are those of a micro-batch or a named load that has been added before."""
+        _write_once(rows.select(*self.schema.names), f"{self.path}/batch={_batch_name(batch_id)}")
 
     def read(self, without_batch: int | None = None) -> DataFrame:
         """All committed rows, or all but those of one micro-batch."""
@@ -66,7 +69,7 @@ class JdbcTable:
     schema: StructType
     properties: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         """Insert rows, with one connection and one transaction per task."""
         rows.select(*self.schema.names).write.jdbc(self.url, self.name, "append", dict(self.properties))
 
@@ -165,6 +168,14 @@ class DailyTable:
         return _read_folders(self.spark, days.values(), self.schema, basePath=self.path)
 
 
+def _batch_name(batch_id: BatchId) -> str:
+    if isinstance(batch_id, int):
+        return str(batch_id)
+    if batch_id is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
+        raise ValueError(f"a load is named with letters, digits, '_', '.' and '-', not {batch_id!r}")
+    return f"load-{batch_id or uuid.uuid4().hex}"
+
+
 def _change_columns(version: int, deleted: Column | bool) -> list[Column]:
     return [F.lit(version).cast(LONG).alias("_version"), F.lit(deleted).alias("_deleted")]
 

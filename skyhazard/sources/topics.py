@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhazard.schemas import ARRIVAL, MESSAGE
-from skyhazard.sources.sinks import AppendTable
+from skyhazard.sources.sinks import AppendTable, BatchId
 from skyhazard.sources.tables import stream_folder
 
 _LANE_BITS, _INDEX_BITS = 8, 13
@@ -70,7 +70,7 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         """Publish the ``value`` of each row."""
         options = self._options(topic=self.name, **_PRODUCER_OPTIONS)
         rows.select("value").write.save(format="kafka", mode="append", **options)

@@ -1,10 +1,12 @@
 """Streams and merges that are stopped, crash or run again lose nothing and repeat nothing."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyhazard.cli import JOBS
@@ -222,3 +224,36 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tables, output_d
     assert sorted(compacted.select("seq", "ingest_day").collect()) == [(1, "2024-01-01"), (4, "2024-01-02")]
     assert estimates.where("level = 'total'").select("positions", "aircraft").collect() == [(2, 1)]
     assert earlier_files.items() < files_under(output_dir).items()
+
+
+@pytest.mark.parametrize(
+    "name, options, failing_table",
+    [
+        ("flight_ingest", {"load_id": "2024-01-01"}, "/poll_counts/"),
+        ("advisory_ingest", {"load_id": "2024-01-01"}, "/gairmet/"),
+        ("polls_to_hazards", {}, "/enriched_positions"),
+        ("polls_to_history", {}, "/history/"),
+    ],
+)
+def test_a_retried_load_adds_nothing_twice(spark, data_dir, output_dir, monkeypatch, name, options, failing_table):
+    write = DataFrameWriter.parquet
+
+    def crashing(writer, path):
+        if failing_table in path:
+            raise RuntimeError("simulated crash")
+        write(writer, path)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(DataFrameWriter, "parquet", crashing)
+        JOBS[name](spark, data_dir, output_dir, **options)
+
+    retried = JOBS[name](spark, data_dir, output_dir, **options)
+    assert_same_rows(retried.toArrow(), sql_result(data_dir, sql_of(name)))
+
+
+def test_loads_are_told_apart_by_their_names(spark, tables, output_dir):
+    publish = partial(JOBS["telemetry_publish"], spark, tables(flights=[flight(1)]), output_dir)
+
+    assert [publish(load_id=name).count() for name in ("monday", "monday", "tuesday", None)] == [1, 1, 2, 3]
+    with pytest.raises(ValueError, match="a load is named"):
+        publish(load_id="../monday")
