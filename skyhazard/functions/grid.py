@@ -52,6 +52,14 @@ class Grid:
         """One copy of each row per ``cell`` that its box touches. No cell comes twice."""
         return self.cover_columns(self.cover_rows(rows, bounds), bounds)
 
+    def sides_in_cell(self, bounds: Box) -> Box:
+        """Continue ``cover``: the sides of a box narrower than the Earth, with null for those beyond its ``cell``."""
+        width = F.lit(self.width)
+        row, column = F.floor(F.col("cell") / width), F.pmod("cell", width)
+        west, east = (F.when(F.pmod(self._column(lon), width) == column, lon) for lon in (bounds.west, bounds.east))
+        south, north = (F.when(self.row(lat) == row, lat) for lat in (bounds.south, bounds.north))
+        return Box(west, south, east, north)
+
     def _column(self, lon: Column) -> Column:
         return F.floor(clamp(lon, -_LONGITUDE_LIMIT, _LONGITUDE_LIMIT) * self.per_degree)
 

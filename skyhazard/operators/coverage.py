@@ -21,7 +21,7 @@ from skyhazard.functions.polygons import (
     strictly_encloses,
 )
 from skyhazard.functions.times import HOUR_S, MAX_EPOCH_S
-from skyhazard.operators.intervals import merge_intervals, salt_of
+from skyhazard.operators.intervals import measure_union, merge_intervals, salt_of
 from skyhazard.operators.keys import join_on_keys
 from skyhazard.session import spread
 from skyhazard.sources.workspace import materialize
@@ -76,9 +76,8 @@ def time_under_advisories(outlines: DataFrame) -> DataFrame:
         .where(strictly_encloses(F.col("edges"), centre))
     )
     return (
-        merge_intervals(covered, keys)
-        .groupBy(*keys)
-        .agg(F.sum("members").alias("advisories"), F.sum(F.col("high") - F.col("low")).alias("covered_s"))
+        measure_union(covered, keys)
+        .withColumnsRenamed({"members": "advisories", "length": "covered_s"})
         .withColumns({name: F.col(name).cast("int") for name in ("lat_cell", "lon_cell")})
     )
 

@@ -13,6 +13,7 @@ from skyhazard.operators.cell_join import Probes, matching_pairs
 from skyhazard.operators.enrichment import positions_in_zones, summarize_zones
 from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
 from skyhazard.operators.timeline import Timeline, last_before, sum_before
+from skyhazard.operators.worst_zone import with_worst_zone
 from skyhazard.operators.zones import seen_at, zone_spans, zone_updates, zone_versions
 from skyhazard.sources.workspace import broadcast_if_few, materialize
 
@@ -80,9 +81,9 @@ def exposure_per_operator(flights: DataFrame, versions: DataFrame) -> DataFrame:
         F.upper(F.nullif(letters, F.lit(""))).alias("operator"),
         "ingestion_timestamp",
     )
-    zones = zone_spans(versions, is_rough("hazard_type").alias("rough_zone"))
     return (
-        summarize_zones(airborne, zones, rough=F.max("rough_zone"))
+        with_worst_zone(airborne, zone_spans(versions, is_rough("hazard_type").alias("grade")))
+        .withColumnRenamed("worst", "rough")
         .groupBy("operator", utc_day("ingestion_timestamp").alias("ingest_day"))
         .agg(
             F.count("*").alias("positions"),
@@ -98,11 +99,10 @@ def ride_quality(flights: DataFrame, versions: DataFrame, level_rate: float = LE
     """How much the vertical rate of level flight varies, by the worst intensity around the aircraft."""
     level = ~F.col("on_ground") & F.col("vertical_rate").between(-level_rate, level_rate)
     positions = flights.where(level & point().usable).select("seq", "latitude", "longitude", "vertical_rate")
-    zones = zone_spans(versions, intensity_level("hazard_type").alias("level"))
     worst = F.col("worst")
     intensity = F.when(worst.isNull(), "NO_ZONE").when(worst == 0, "OTHER").otherwise(intensity_name(worst))
     return (
-        summarize_zones(positions, zones, worst=F.max("level"))
+        with_worst_zone(positions, zone_spans(versions, intensity_level("hazard_type").alias("grade")))
         .groupBy(intensity.alias("intensity"))
         .agg(
             F.count("*").alias("positions"),

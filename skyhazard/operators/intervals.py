@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyhazard.operators.timeline import Timeline, min_before
+from skyhazard.sources.workspace import materialize
+
 _SALTS = 64
 
 
@@ -19,8 +22,22 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     Intervals are merged within their ``salt`` first, so that a pile on one key is thinned by many tasks before
     one sees what is left of it.
     """
-    thinned = _merge_once(intervals.withColumn("members", F.lit(1)), [*keys, "salt"])
-    return _merge_once(thinned, keys)
+    return _merge_once(_thinned(intervals, keys), keys)
+
+
+def measure_union(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the number of ``members`` and the ``length`` of their union, from the input of ``merge_intervals``.
+
+    Time has room for any number of intervals that do not touch, so what thinning leaves of a hot key is sliced.
+    """
+    thinned = materialize(_thinned(intervals, keys))
+    scanned = Timeline.of(thinned, keys, ["low", "salt"]).scan(thinned, negated_reach=min_before(-F.col("high")))
+    added = F.greatest(F.col("high") - F.greatest("low", -F.col("negated_reach")), F.lit(0.0))
+    return scanned.groupBy(*keys).agg(F.sum("members").alias("members"), F.sum(added).alias("length"))
+
+
+def _thinned(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _merge_once(intervals.withColumn("members", F.lit(1)), [*keys, "salt"])
 
 
 def _merge_once(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

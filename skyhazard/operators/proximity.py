@@ -1,37 +1,36 @@
 """Close approaches between airborne aircraft.
 
-Fixes meet only inside buckets of half a degree, a few minutes and one band of height. A busy place is thereby
-spread over all tasks by time, and even a shared address has at most one fix a second in a bucket.
+Each fix looks for the fixes that follow it closely. They meet through the cell join, with the band of height as
+a further key, so a busy place is cut by time, and a crowd at a single instant is dealt out over all tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import box, box_within_km, distance_km, point
-from skyhazard.functions.grid import Grid
+from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.numbers import floor_to, is_finite
 from skyhazard.functions.times import HOUR_S, seconds_between
+from skyhazard.operators.cell_join import Probes, Spans, matching_pairs
 from skyhazard.operators.fixes import position_fixes
 from skyhazard.sources.workspace import materialize
 
-_GRID = Grid(per_degree=2)
 _FIX = ["time_position", "icao24", "latitude", "longitude", "baro_altitude"]
-_BUCKET = ["slot", "cell", "band"]
+
+# A band is this many vertical limits high, so only one fix in four reaches into a second one.
+_LIMITS_PER_BAND = 8
 
 
 def close_approaches(flights: DataFrame, within_km: float, within_m: float, within_s: int) -> DataFrame:
     """Per pair of airborne aircraft and hour, the fixes at which they were close in place, height and time."""
+    if not (within_km > 0 and within_m > 0 and within_s >= 0):
+        raise ValueError(f"no two fixes are within {within_km} km, {within_m} m and {within_s} s")
     fixes = position_fixes(flights, "on_ground", "baro_altitude")
     airborne = materialize(fixes.where(~F.col("on_ground") & is_finite("baro_altitude")).select(*_FIX))
 
     address, other_address = F.col("icao24"), F.col("later_icao24")
-    gap = seconds_between("time_position", "later_time_position")
-    # Two fixes of the same second meet in both orders, of which the addresses pick one.
-    in_order = F.when(gap == 0, address < other_address).otherwise(address != other_address)
-    level = F.abs(F.col("baro_altitude") - F.col("later_baro_altitude")) < within_m
     close = (
-        _bucket_mates(airborne, within_km, within_m, within_s)
-        .where(gap.between(0, within_s) & level & in_order)
+        _candidates(airborne, within_km, within_m, within_s)
         .withColumn("km", distance_km(point(), point("later_latitude", "later_longitude")))
         .where(F.col("km") < within_km)
     )
@@ -46,20 +45,25 @@ def close_approaches(flights: DataFrame, within_km: float, within_m: float, with
     )
 
 
-def _bucket_mates(fixes: DataFrame, within_km: float, within_m: float, within_s: int) -> DataFrame:
-    """Each fix beside the ``later_`` fixes of every bucket that its reach touches."""
+def _candidates(fixes: DataFrame, within_km: float, within_m: float, within_s: int) -> DataFrame:
+    """Each fix beside the ``later_`` fixes of other aircraft that are close in time, height and latitude."""
 
-    def slot(shift_s: int) -> Column:
-        return F.floor((F.col("time_position").cast("double") + shift_s) / (4 * within_s))
+    def band(height: Column) -> Column:
+        return F.floor(height / (_LIMITS_PER_BAND * within_m))
 
-    def band(shift_m: float) -> Column:
-        return F.floor((F.col("baro_altitude") + shift_m) / (8 * within_m))
+    height, later_height, time = F.col("baro_altitude"), F.col("later_baro_altitude"), F.col("time_position")
+    later = fixes.toDF(*(f"later_{name}" for name in _FIX))
+    later = later.withColumn("cell", DEGREE_GRID.cell(point("later_latitude", "later_longitude")))
+    reaching = DEGREE_GRID.cover(fixes.withColumns(box_within_km(point(), within_km).columns()), box())
+    reaching = reaching.withColumn("band", F.explode(F.sequence(band(height - within_m), band(height + within_m))))
 
-    home = fixes.withColumns({"slot": slot(0), "cell": _GRID.cell(point()), "band": band(0)})
-    later = home.select(*_BUCKET, *(F.col(name).alias(f"later_{name}") for name in _FIX))
-    reaching = (
-        _GRID.cover(fixes.withColumns(box_within_km(point(), within_km).columns()), box())
-        .withColumn("slot", F.explode(F.sequence(slot(0), slot(within_s))))
-        .withColumn("band", F.explode(F.sequence(band(-within_m), band(within_m))))
+    address, other_address = F.col("icao24"), F.col("later_icao24")
+    gap = seconds_between(time, "later_time_position")
+    # Two fixes of the same second meet in both orders, of which the addresses pick one.
+    in_order = F.when(gap == 0, address < other_address).otherwise(address != other_address)
+    level = (F.col("band") == band(later_height)) & (F.abs(height - later_height) < within_m)
+    return matching_pairs(
+        Probes(later, F.col("later_time_position"), key=("later_icao24", "later_time_position")),
+        Spans(reaching, time, time.cast("double") + within_s),
+        F.col("later_latitude").between(box().south, box().north) & gap.between(0, within_s) & level & in_order,
     )
-    return reaching.join(later.hint("merge"), _BUCKET)

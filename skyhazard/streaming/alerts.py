@@ -8,12 +8,13 @@ from skyhazard.functions.geo import point
 from skyhazard.operators.enrichment import summarize_zones
 from skyhazard.operators.keys import latest_per_key
 from skyhazard.operators.timeline import Timeline, last_before
+from skyhazard.operators.worst_zone import with_worst_zone
 from skyhazard.operators.zones import ZONE_SOURCES, zone_spans
 from skyhazard.schemas import BOOLEAN, DOUBLE, INPUT_TABLES, INT, LONG, STRING, record
 from skyhazard.session import run_together
 from skyhazard.sources.sinks import AppendTable, KeyedTable
 from skyhazard.sources.tables import stream_folder
-from skyhazard.sources.workspace import cached
+from skyhazard.sources.workspace import cached, materialize
 from skyhazard.streaming.known_zones import KnownZones
 from skyhazard.streaming.runner import start_joint_stream
 
@@ -34,9 +35,11 @@ def start_hazard_alerts(
     aircraft = KeyedTable(spark, f"{output_dir}/alert_aircraft", record(icao24=STRING, exposed=BOOLEAN), ["icao24"])
 
     def raise_alerts(positions: DataFrame, new_reports: DataFrame, batch_id: int) -> None:
-        spans = zone_spans(zones.versions_during(positions, new_reports, batch_id))
-        with cached(summarize_zones(positions, spans, zones=F.count("valid_from").cast("int"))) as counted:
-            alerts.append(_transitions(counted, aircraft.read(before=batch_id)), batch_id)
+        spans = zone_spans(zones.versions_during(positions, new_reports, batch_id), F.lit(1).alias("grade"))
+        # Any one zone makes a position exposed. All of them are counted only for the few that raise an alert.
+        with cached(with_worst_zone(positions, spans)) as tested:
+            changes = materialize(_transitions(tested, aircraft.read(before=batch_id)))
+        alerts.append(summarize_zones(changes, spans, zones=F.count("grade").cast("int")), batch_id)
         last_alerts = latest_per_key(alerts.read_batch(batch_id), ["icao24"], "seq")
         aircraft.upsert(last_alerts.withColumn("exposed", F.col("alert") == "enter"), batch_id)
 
@@ -57,7 +60,7 @@ def start_hazard_alerts(
 
 def _transitions(positions: DataFrame, known: DataFrame) -> DataFrame:
     """The positions at which an aircraft's exposure changes, starting from its ``known`` one or else clear."""
-    exposed = F.col("zones") > 0
+    exposed = F.isnotnull("worst")
     scanned = Timeline.of(positions, ["icao24"], ["seq"]).scan(positions, was_exposed=last_before(exposed))
     return (
         scanned.where(~exposed.eqNullSafe(F.col("was_exposed")))

@@ -13,10 +13,14 @@ from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.operators import timeline
 from skyhazard.operators.cell_join import Probes, Spans, matching_pairs
 from skyhazard.operators.components import connected_components
-from skyhazard.operators.intervals import merge_intervals
+from skyhazard.operators.intervals import measure_union, merge_intervals
 from skyhazard.operators.timeline import Cuts, Timeline
-from skyhazard.plans import turbulence
-from tests.records import report
+from skyhazard.operators.worst_zone import unhidden_zones, with_worst_zone
+from skyhazard.operators.zones import zone_spans, zone_updates, zone_versions
+from skyhazard.plans import traffic, turbulence
+from skyhazard.plans.common_sql import ZONE_HITS
+from skyhazard.sources.tables import read_table
+from tests.records import flight, report
 from tests.support import assert_same_rows, sql_of, sql_result
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -171,3 +175,57 @@ def test_clusters_in_a_dense_burst_across_the_antimeridian(spark, tables, either
 
     assert_same_rows(found, sql_result(data, sql_of("turbulence_clusters")))
     assert set(found["role"].to_pylist()) == {"core", "border", "noise"}
+
+
+def test_the_union_of_many_short_periods_on_one_key(spark, either_way):
+    rng = random.Random(6)
+    periods = [(low, low + rng.choice([0, 0, 1, 3, 40])) for low in rng.choices(range(5000), k=600)]
+    rows = [(*period, rng.randrange(5), None) for period in periods]
+
+    measured = measure_union(spark.createDataFrame(rows, "low int, high int, salt int, key int"), ["key"])
+
+    assert measured.collect() == [(None, 600, len({second for period in periods for second in range(*period)}))]
+
+
+def test_a_crowd_in_one_place_and_minute_across_the_antimeridian(spark, tables, either_way):
+    rng = random.Random(7)
+
+    def crowded(seq):
+        place = rng.uniform(59.8, 60.2), rng.uniform(359.7, 360.3) % 360 - 180
+        return flight(seq, *place, at=rng.randrange(60), icao24=f"{seq % 300}", baro_altitude=rng.uniform(8500, 10500))
+
+    data = tables(flights=[crowded(seq) for seq in range(700)])
+    assert_same_rows(traffic.proximity_events(spark, data).toArrow(), sql_result(data, sql_of("proximity_events")))
+
+
+def graded_zones(spark, data):
+    versions = zone_versions(zone_updates(read_table(spark, data, "turbulence_reports")))
+    return zone_spans(versions, F.col("hazard_type").alias("grade"))
+
+
+def test_hiding_zones_changes_no_worst_grade(spark, tables, either_way):
+    rng = random.Random(8)
+
+    def place():
+        # The first two share their cells, because the grid wraps, but none of their ground.
+        return [axis + rng.randint(-10, 10) / 8 for axis in rng.choice([(10, 181), (10, -179), (90, 0), (-90, 0)])]
+
+    def some_report(seq):
+        return report(seq, *place(), rng.choice(["LGT", "MOD", "SEV"]), turbulence_type=f"KIND{rng.randrange(900)}")
+
+    data = tables(
+        flights=[flight(seq, *place()) for seq in range(3000)],
+        turbulence_reports=[some_report(seq) for seq in range(0, 3000, 5)],
+    )
+
+    found = with_worst_zone(read_table(spark, data, "flights"), graded_zones(spark, data)).select("seq", "worst")
+
+    worst = "SELECT seq, max(turbulence_intensity) AS worst FROM flights LEFT JOIN hits USING (seq) GROUP BY seq"
+    assert_same_rows(found.toArrow(), sql_result(data, f"WITH {ZONE_HITS} {worst}"))
+
+
+def test_most_of_a_pile_of_zones_is_hidden(spark, tables):
+    rng = random.Random(9)
+    data = tables(turbulence_reports=[report(seq, 40 + rng.random(), -100 + rng.random()) for seq in range(20_000)])
+
+    assert unhidden_zones(graded_zones(spark, data)).rows.count() < 0.1 * 4 * 20_000
