@@ -25,6 +25,7 @@ from skyhazard.functions.polygons import (
 from skyhazard.operators.cell_join import LANE, Probes, Spans, join_in_lanes, matching_pairs, reduce_per_probe
 from skyhazard.operators.enrichment import position_probes
 from skyhazard.operators.keys import named
+from skyhazard.operators.tracks import project_ahead
 from skyhazard.sources.workspace import materialize
 
 # The columns of a flight record that say who was where, and when.
@@ -72,11 +73,9 @@ def traffic_per_advisory(flights: DataFrame, outlines: DataFrame) -> DataFrame:
     """Every advisory with the airborne traffic inside its area, and inside its vertical limits too."""
     outlines = materialize(outlines)
     airborne = flights.where(~F.col("on_ground")).select(*POSITION, "baro_altitude")
-    height = whole_feet("baro_altitude")
-    in_layer = height.between(F.coalesce("base_ft", height), F.coalesce("top_ft", height))
     traffic = (
         join_points_in_polygons(airborne, polygon_spans(outlines, "base_ft", "top_ft"))
-        .withColumn("inside", in_layer)
+        .withColumn("inside", _in_layer())
         .groupBy("advisory_id")
         .agg(
             F.count("*").alias("positions"),
@@ -87,6 +86,27 @@ def traffic_per_advisory(flights: DataFrame, outlines: DataFrame) -> DataFrame:
     return outlines.select("advisory_id", "type").join(traffic, "advisory_id", "left").fillna(0)
 
 
+def advisories_ahead(flights: DataFrame, outlines: DataFrame, ahead_s: float) -> DataFrame:
+    """One row per position and advisory in force that straight flight leads into, from outside it."""
+    ends = [
+        F.struct(at.lat.alias("latitude"), at.lon.alias("longitude"), F.lit(is_ahead).alias("is_ahead"))
+        for at, is_ahead in ((point(), False), (point("ahead_lat", "ahead_lon"), True))
+    ]
+    carried = ["seq", "icao24", "ingestion_timestamp", "baro_altitude"]
+    points = project_ahead(flights, ahead_s).select(*carried, F.inline(F.array(*ends)))
+    return (
+        join_points_in_polygons(points, polygon_spans(outlines, "type", "base_ft", "top_ft"))
+        .groupBy("seq", "icao24", "advisory_id", "type", _in_layer().alias("in_layer"))
+        .agg(
+            F.max("latitude").alias("ahead_lat"),
+            F.max("longitude").alias("ahead_lon"),
+            F.bool_and("is_ahead").alias("only_ahead"),
+        )
+        .where("only_ahead")
+        .drop("only_ahead")
+    )
+
+
 def verify_advisories(reports: DataFrame, outlines: DataFrame) -> DataFrame:
     """Every placed report against the turbulence advisories that covered it: the outcome and the lead time."""
     placed = reports.where(point().usable)
@@ -148,6 +168,12 @@ def overlapping_advisories(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _in_layer() -> Column:
+    """Whether a known altitude is within the vertical limits that an advisory states."""
+    height = whole_feet("baro_altitude")
+    return height.isNotNull() & height.between(F.coalesce("base_ft", height), F.coalesce("top_ft", height))
+
+
 def _probes(points: DataFrame, key: str) -> Probes:
     return position_probes(points, point(), F.col("ingestion_timestamp"), (key,))
 

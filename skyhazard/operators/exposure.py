@@ -1,24 +1,24 @@
 """Who flew through turbulence zones, for how long, and who is about to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import Box, Point, box, box_between, point, point_in, wrap_degrees
+from skyhazard.functions.geo import Box, Point, box, box_between, point, point_in
 from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.intensity import intensity_level, intensity_name, is_rough
-from skyhazard.functions.numbers import is_finite
 from skyhazard.functions.times import HOUR_S, utc_day
 from skyhazard.operators.bumps import LEVEL_RATE
 from skyhazard.operators.cell_join import Probes, matching_pairs
 from skyhazard.operators.enrichment import positions_in_zones, summarize_zones
 from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
 from skyhazard.operators.timeline import Timeline, last_before, sum_before
+from skyhazard.operators.tracks import project_ahead
 from skyhazard.operators.worst_zone import with_worst_zone
 from skyhazard.operators.zones import seen_at, zone_spans, zone_updates, zone_versions
 from skyhazard.sources.workspace import broadcast_if_few, materialize
 
-_METRES_PER_DEGREE = 111195
-
 
 def find_encounters(flights: DataFrame, versions: DataFrame, max_gap_s: float = 900) -> DataFrame:
     """The runs of an aircraft's consecutive positions that all lay in some zone."""
@@ -70,6 +70,28 @@ def rank_zone_traffic(flights: DataFrame, reports: DataFrame, stale_after_s: flo
     )
 
 
+def labels_by_lifetime(flights: DataFrame, reports: DataFrame, lifetimes_s: Sequence[int]) -> DataFrame:
+    """Per day and lifetime, the labels that would be left if a zone expired so long after its last report."""
+    updates = zone_updates(reports).withColumnRenamed("ingestion_timestamp", "set_at")
+    zones = zone_spans(zone_versions(updates, also_versioned=["set_at"]), "set_at")
+    age = F.col("ingestion_timestamp") - F.col("set_at")
+    left = (F.struct(F.lit(life).alias("lifetime_s"), F.count_if(age <= life).alias("kept")) for life in lifetimes_s)
+    positions = flights.where(point().usable).select("seq", "latitude", "longitude", "ingestion_timestamp")
+    labels, labelled = F.sum("kept"), F.count_if(F.col("kept") > 0)
+    return (
+        summarize_zones(positions, zones, given=F.count("set_at"), left=F.array(*left))
+        .where(F.col("given") > 0)
+        .select(utc_day("ingestion_timestamp").alias("ingest_day"), "given", F.inline("left"))
+        .groupBy("ingest_day", "lifetime_s")
+        .agg(
+            labels.alias("labels"),
+            (labels / F.sum("given")).alias("label_share"),
+            labelled.alias("labelled_positions"),
+            (labelled / F.count("*")).alias("position_share"),
+        )
+    )
+
+
 def exposure_per_operator(flights: DataFrame, versions: DataFrame) -> DataFrame:
     """Per operator and day, how many airborne positions lay in any zone and in a rough one."""
     letters = F.regexp_extract("callsign", r"\A[A-Za-z]{3}", 0)
@@ -115,16 +137,7 @@ def ride_quality(flights: DataFrame, versions: DataFrame, level_rate: float = LE
 def zones_ahead(flights: DataFrame, versions: DataFrame, ahead_s: float = 600) -> DataFrame:
     """The positions from which straight flight leads into zones that the aircraft is not in yet."""
     here, ahead, seq = point(), point("ahead_lat", "ahead_lon"), F.col("seq")
-    moving = ~F.col("on_ground") & F.col("velocity").between(0, 400) & is_finite("true_track")
-    reach, course = F.col("velocity") * ahead_s / _METRES_PER_DEGREE, F.radians("true_track")
-    projected = flights.where(moving & here.located & (F.abs(here.lat) <= 85)).select(
-        "seq",
-        "icao24",
-        "latitude",
-        "longitude",
-        (here.lat + reach * F.cos(course)).alias("ahead_lat"),
-        wrap_degrees(here.lon + reach * F.sin(course) / F.cos(F.radians(here.lat))).alias("ahead_lon"),
-    )
+    projected = project_ahead(flights, ahead_s).select("seq", "icao24", *here, *ahead)
     entered = matching_pairs(
         Probes(projected.withColumn("cell", DEGREE_GRID.cell(ahead)), seq),
         zone_spans(versions, "zone_id", "first_set"),

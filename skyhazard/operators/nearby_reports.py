@@ -33,13 +33,13 @@ def fresh_reports_around(
     positions = flights.select(
         "seq", "icao24", "time_position", "latitude", "longitude", whole_feet("baro_altitude").alias("height_ft")
     )
-    observations = _observations(reports, max_age_s, "altitude_ft_msl", "turbulence_intensity")
+    observations = observation_spans(reports, max_age_s, "altitude_ft_msl", "turbulence_intensity")
     received = F.col("report_id") < F.col("seq")
     near_level = F.abs(F.col("height_ft") - F.col("altitude_ft_msl")) <= max_height_ft
     return summarize_matches(
         position_probes(positions, point(), F.col("time_position")),
         observations,
-        _flew_through(max_age_s) & received & near_level,
+        flew_through(max_age_s) & received & near_level,
         reports=F.count("report_id").cast("int"),
         newest=F.max(F.struct("observed_at", "report_id", F.col("turbulence_intensity").alias("intensity"))),
     ).select("seq", "icao24", "reports", F.col("newest.report_id").alias("newest_report_id"), "newest.intensity")
@@ -50,8 +50,8 @@ def reports_that_came_late(flights: DataFrame, reports: DataFrame, max_age_s: in
     received = reports.withColumnRenamed("ingestion_timestamp", "received_at")
     pairs = matching_pairs(
         position_probes(flights, point(), F.col("time_position")),
-        _observations(received, max_age_s, "received_at"),
-        _flew_through(max_age_s) & (F.col("seq") <= F.col("report_id")),
+        observation_spans(received, max_age_s, "received_at"),
+        flew_through(max_age_s) & (F.col("seq") <= F.col("report_id")),
     )
     delay = F.floor(F.col("received_at") - F.col("observed_at")).alias("delay_s")
     return pairs.groupBy("report_id", "observed_at", delay).agg(
@@ -97,16 +97,18 @@ def report_witnesses(positions: DataFrame, reports: DataFrame, within_s: float,
     )
 
 
-def _covering(reports: DataFrame, area: Box, *columns: Column | str) -> DataFrame:
-    return DEGREE_GRID.cover(materialize(reports.select("report_id", *named(area.columns()), *columns)), box())
-
-
-def _observations(reports: DataFrame, max_age_s: int, *columns: str) -> Spans:
+def observation_spans(reports: DataFrame, max_age_s: int, *columns: str) -> Spans:
+    """The squares of timed reports, for a cell join on ``time_position``, with their id and the given columns."""
     timed = reports.withColumn("observed_at", observed_at()).where(sets_zone() & F.isnotnull("observed_at"))
     start = F.col("observed_at").cast("double")
     squares = _covering(timed, square_around(point(), HALF_WIDTH), "observed_at", *columns)
     return Spans(squares, start, start + max_age_s)
 
 
-def _flew_through(max_age_s: int) -> Column:
+def flew_through(max_age_s: int) -> Column:
+    """Whether a position lay in a square of ``observation_spans`` soon enough after the observation."""
     return box().contains(point()) & seconds_between("observed_at", "time_position").between(0, max_age_s)
+
+
+def _covering(reports: DataFrame, area: Box, *columns: Column | str) -> DataFrame:
+    return DEGREE_GRID.cover(materialize(reports.select("report_id", *named(area.columns()), *columns)), box())

@@ -1,10 +1,11 @@
-"""What the shape of a track shows: regular samples, circling and impossible jumps."""
+"""What the shape of a track shows: regular samples, where it leads, circling, gaps and impossible jumps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import distance_km, point, point_in, wrap_degrees
-from skyhazard.functions.numbers import finite_or_null
+from skyhazard.functions.grid import map_cell
+from skyhazard.functions.numbers import finite_or_null, is_finite
 from skyhazard.functions.times import seconds_between
 from skyhazard.operators.fixes import (
     position_fixes,
@@ -14,6 +15,7 @@ from skyhazard.operators.fixes import (
     with_previous_fix,
     without_context,
 )
+from skyhazard.operators.keys import named
 from skyhazard.operators.timeline import Timeline, last_before
 from skyhazard.sources.workspace import materialize
 
@@ -21,6 +23,8 @@ from skyhazard.sources.workspace import materialize
 JUMP_KM = 5.0
 JUMP_KM_PER_S = 0.5
 
+_METRES_PER_DEGREE = 111195
+
 
 def resample_tracks(flights: DataFrame, every_s: int = 60, max_gap_s: int = 300) -> DataFrame:
     """Each aircraft's position at regular instants, linear between fixes and never beyond them."""
@@ -51,6 +55,19 @@ def resample_tracks(flights: DataFrame, every_s: int = 60, max_gap_s: int = 300)
     )
 
 
+def project_ahead(flights: DataFrame, ahead_s: float) -> DataFrame:
+    """The airborne records with a usable course, and the ``ahead_lat`` and ``ahead_lon`` that it leads to."""
+    here = point()
+    moving = ~F.col("on_ground") & F.col("velocity").between(0, 400) & is_finite("true_track")
+    reach, course = F.col("velocity") * ahead_s / _METRES_PER_DEGREE, F.radians("true_track")
+    return flights.where(moving & here.located & (F.abs(here.lat) <= 85)).withColumns(
+        {
+            "ahead_lat": here.lat + reach * F.cos(course),
+            "ahead_lon": wrap_degrees(here.lon + reach * F.sin(course) / F.cos(F.radians(here.lat))),
+        }
+    )
+
+
 def find_holding(flights: DataFrame, window_s: int = 600, max_gap_s: int = 120) -> DataFrame:
     """The runs of fixes at which an aircraft had turned a full circle within the window."""
     fixes = position_fixes(flights, "on_ground", "true_track")
@@ -89,6 +106,26 @@ def is_jump(km: Column, seconds: Column) -> Column:
     return (km > JUMP_KM) & (km > JUMP_KM_PER_S * seconds)
 
 
+def gaps_per_cell(flights: DataFrame, silence_s: int, max_gap_s: int) -> DataFrame:
+    """Per one-degree cell, the flyable airborne steps that start in it, and those that outlast ``silence_s``."""
+    start, seconds = point_in("previous"), step_seconds()
+    steps = with_previous_fix(position_fixes(flights, "on_ground").drop("seq"), max_gap_s)
+    flown = ~F.col("on_ground") & ~F.col("previous.on_ground") & ~is_jump(distance_km(start, point()), seconds)
+    is_gap = seconds > silence_s
+    unseen = F.zeroifnull(F.sum(F.when(is_gap, seconds)))
+    return (
+        steps.where(flown)
+        .groupBy(*named(map_cell(start)))
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(is_gap).alias("gaps"),
+            F.count_distinct(F.when(is_gap, F.col("icao24"))).alias("aircraft_lost"),
+            unseen.alias("unseen_s"),
+            F.try_divide(unseen, F.sum(seconds)).alias("unseen_share"),
+        )
+    )
+
+
 def jumping_addresses(flights: DataFrame, min_jumps: int = 10) -> DataFrame:
     """The addresses with impossible steps. One is ``shared`` if they are many and a tenth of its steps."""
     fixes = materialize(position_fixes(flights, "callsign").drop("seq"))

@@ -35,6 +35,14 @@ def advisory_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return advisory_joins.traffic_per_advisory(read_table(spark, data_dir, "flights"), _outlines(spark, data_dir))
 
 
+def advisory_lookahead(spark: SparkSession, data_dir: str, ahead_s: float = 600) -> DataFrame:
+    """Warn aircraft whose course and speed take them into an advisory's area, by default ten minutes from now.
+
+    Only advisories in force now count. ``in_layer`` says that the present altitude is within their limits too.
+    """
+    return advisory_joins.advisories_ahead(read_table(spark, data_dir, "flights"), _outlines(spark, data_dir), ahead_s)
+
+
 def advisory_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each pilot report against the turbulence advisories in force: hit, miss, false alarm or quiet."""
     reports = distinct_reports(read_table(spark, data_dir, "turbulence_reports"))

@@ -1,6 +1,6 @@
 """The results of the advisory jobs in DuckDB SQL."""
 
-from skyhazard.plans.common_sql import REPORTS, ROUGH, USABLE, json_number, json_text, parsed
+from skyhazard.plans.common_sql import PROJECTED, REPORTS, ROUGH, USABLE, json_number, json_text, parsed
 
 
 def _distance_to_edge(x: str, y: str, edge: str) -> str:
@@ -96,6 +96,18 @@ SELECT advisory_id, type, count(seq) AS positions, count(*) FILTER (inside) AS i
 FROM traffic GROUP BY ALL
 """
 
+ADVISORY_LOOKAHEAD = f"""
+WITH {RINGS}, {PROJECTED},
+    ahead AS (SELECT seq, ingestion_timestamp, ahead_lat AS latitude, ahead_lon AS longitude FROM projected),
+    entered AS (({contained("ahead")}) EXCEPT ({contained("projected")}))
+SELECT seq, icao24, advisory_id, type,
+       feet IS NOT NULL AND coalesce(feet >= {json_number("details -> 'base_ft'")}, true)
+                        AND coalesce(feet <= {json_number("details -> 'top_ft'")}, true) AS in_layer,
+       ahead_lat, ahead_lon
+FROM entered JOIN rings USING (advisory_id)
+JOIN (SELECT *, round(baro_altitude / 0.3048) AS feet FROM projected) USING (seq)
+"""
+
 ADVISORY_VERIFICATION = f"""
 WITH {RINGS}, {REPORTS},
     cover AS (

@@ -207,3 +207,12 @@ STEPS = f"""{FIXES},
                {distance_km("previous.latitude", "previous.longitude", "latitude", "longitude")} AS km
         FROM (SELECT *, lag(fixes) OVER ({TRACK}) AS previous FROM fixes)
     )"""
+
+PROJECTED = f"""
+    projected AS (
+        SELECT *, velocity * 600 / 111195 AS reach, latitude + reach * cos(radians(true_track)) AS ahead_lat,
+               {wrapped("longitude + reach * sin(radians(true_track)) / cos(radians(latitude))")} AS ahead_lon
+        FROM flights
+        WHERE NOT on_ground AND {LOCATED} AND abs(latitude) <= 85 AND velocity BETWEEN 0 AND 400
+            AND isfinite(true_track)
+    )"""

@@ -64,6 +64,14 @@ def proximity_events(
     return close_approaches(read_table(spark, data_dir, "flights"), within_km, within_m, within_s)
 
 
+def reception_gaps(spark: SparkSession, data_dir: str, silence_s: int = 300, max_gap_s: int = 3600) -> DataFrame:
+    """Map where airborne aircraft drop out of the feed, and so fly on without being tested against any hazard.
+
+    A gap lasts over ``silence_s`` and up to ``max_gap_s``, and counts for the one-degree cell in which it began.
+    """
+    return tracks.gaps_per_cell(read_table(spark, data_dir, "flights"), silence_s, max_gap_s)
+
+
 def shared_address_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses whose tracks jump impossibly, a sign of a shared address or of bad positions."""
     return tracks.jumping_addresses(read_table(spark, data_dir, "flights"))

@@ -138,6 +138,14 @@ SELECT first_icao24, second_icao24, {floor_to("earlier", 3600)} AS hour_start,
 FROM pairs WHERE km < 9.26 GROUP BY ALL
 """
 
+RECEPTION_GAPS = f"""
+WITH {STEPS}
+SELECT floor(previous.latitude)::INT AS lat_cell, floor(previous.longitude)::INT AS lon_cell, count(*) AS steps,
+       count(*) FILTER (gap > 300) AS gaps, count(DISTINCT icao24) FILTER (gap > 300) AS aircraft_lost,
+       sum(if(gap > 300, gap, 0))::DOUBLE AS unseen_s, unseen_s / sum(gap) AS unseen_share
+FROM steps WHERE gap <= 3600 AND NOT on_ground AND NOT previous.on_ground AND (km <= 5 OR km <= 0.5 * gap) GROUP BY 1, 2
+"""
+
 SHARED_ADDRESS_SUSPECTS = f"""
 WITH {STEPS}
 SELECT icao24, count(km) AS steps, count(jump) AS jumps, max(jump) AS longest_jump_km,

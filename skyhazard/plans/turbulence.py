@@ -7,6 +7,7 @@ from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.times import HOUR_S
 from skyhazard.operators import exposure, nearby_reports
 from skyhazard.operators.bumps import level_passages, shaken_traffic
+from skyhazard.operators.levels import smoother_levels
 from skyhazard.operators.neighbours import Reach
 from skyhazard.operators.outbreaks import dense_clusters
 from skyhazard.operators.regions import overlap_regions
@@ -17,6 +18,8 @@ from skyhazard.operators.zones import buffer_report_zones, upsert_hazard_zones,
 from skyhazard.sources.tables import read_table, write_table
 from skyhazard.sources.workspace import output_folder
 
+_ZONE_LIFETIMES_S = (900, 1800, *(hours * HOUR_S for hours in (1, 2, 3, 6, 12, 24)))
+
 
 def hazard_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge an aircraft's consecutive in-zone positions into encounters with a start, an end and an extent."""
@@ -28,6 +31,15 @@ def zone_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.rank_zone_traffic(*_flights_and_report_rows(spark, data_dir))
 
 
+def zone_expiry_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how many hazard labels would remain if zones expired, for lifetimes from 15 minutes to a day.
+
+    Zones never expire, so old reports make up ever more of the labels. The shares are of the labels, and of the
+    labelled positions, that there are without expiry.
+    """
+    return exposure.labels_by_lifetime(*_flights_and_report_rows(spark, data_dir), _ZONE_LIFETIMES_S)
+
+
 def operator_hazard_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per operator and day how much of its flying lay in known turbulence zones."""
     return exposure.exposure_per_operator(*_flights_and_zones(spark, data_dir))
@@ -53,6 +65,15 @@ def fresh_hazard_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearby_reports.fresh_reports_around(*_flights_and_reports(spark, data_dir))
 
 
+def smoother_flight_levels(spark: SparkSession, data_dir: str, depth_ft: float = 2000) -> DataFrame:
+    """Give aircraft in reported rough air the nearest level above and below at which none was reported.
+
+    A rough report of the last hour counts for ``depth_ft`` up and down. A level is null if there is no such one
+    from 5,000 to 45,000 feet.
+    """
+    return smoother_levels(*_flights_and_reports(spark, data_dir), depth_ft)
+
+
 def missed_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find traffic that flew through turbulence already observed but not yet received."""
     return nearby_reports.reports_that_came_late(*_flights_and_reports(spark, data_dir))

@@ -6,6 +6,7 @@ from skyhazard.plans.common_sql import (
     INGEST_DAY,
     LOCATED,
     OBSERVED_AT,
+    PROJECTED,
     REPORTS,
     ROUGH,
     SCALE,
@@ -19,7 +20,6 @@ from skyhazard.plans.common_sql import (
     floor_to,
     in_square,
     sees,
-    wrapped,
 )
 
 
@@ -80,6 +80,19 @@ FROM (SELECT DISTINCT zone_id FROM zones) LEFT JOIN hits USING (zone_id) LEFT JO
 GROUP BY zone_id
 """
 
+ZONE_EXPIRY_TRADEOFF = f"""
+WITH {ZONE_HITS},
+    aged AS (
+        SELECT seq, {INGEST_DAY} AS ingest_day, ingestion_timestamp - set_at AS age,
+               unnest([900, 1800, 3600, 7200, 10800, 21600, 43200, 86400]) AS lifetime_s
+        FROM hits JOIN flights USING (seq)
+    )
+SELECT ingest_day, lifetime_s, count(*) FILTER (age <= lifetime_s) AS labels, labels / count(*) AS label_share,
+       count(DISTINCT seq) FILTER (age <= lifetime_s) AS labelled_positions,
+       labelled_positions / count(DISTINCT seq) AS position_share
+FROM aged GROUP BY ingest_day, lifetime_s
+"""
+
 OPERATOR_HAZARD_EXPOSURE = f"""
 WITH {ZONE_HITS}
 SELECT if(regexp_matches(callsign, '^[A-Za-z]{{3}}'), upper(callsign[:3]), NULL) AS operator,
@@ -104,14 +117,7 @@ WHERE NOT on_ground AND {USABLE} AND vertical_rate BETWEEN -5 AND 5 GROUP BY ALL
 """
 
 HAZARD_LOOKAHEAD = f"""
-WITH {ZONES},
-    projected AS (
-        SELECT *, velocity * 600 / 111195 AS reach, latitude + reach * cos(radians(true_track)) AS ahead_lat,
-               {wrapped("longitude + reach * sin(radians(true_track)) / cos(radians(latitude))")} AS ahead_lon
-        FROM flights
-        WHERE NOT on_ground AND {LOCATED} AND abs(latitude) <= 85 AND velocity BETWEEN 0 AND 400
-            AND isfinite(true_track)
-    )
+WITH {ZONES}, {PROJECTED}
 SELECT f.seq, icao24, ahead_lat, ahead_lon, count(*)::INT AS zones_ahead, arg_min(zone_id, first_seq) AS zone_id
 FROM projected f JOIN zones z ON {in_square("ahead_lat", "ahead_lon", "z")} AND {sees("f.seq", "z")}
 WHERE NOT {in_square("f.latitude", "f.longitude", "z")} GROUP BY ALL
@@ -146,6 +152,23 @@ SELECT f.seq, icao24, coalesce(found, 0) AS reports, newest_report_id, turbulenc
 FROM flights f LEFT JOIN matches USING (seq) LEFT JOIN reports ON report_id = newest_report_id
 """
 
+SMOOTHER_FLIGHT_LEVELS = f"""
+WITH {_FLOWN_THROUGH},
+    levels AS (
+        SELECT seq, feet::INT AS feet, count(*) FILTER (abs(feet - altitude_ft_msl) <= 2000) AS found
+        FROM (SELECT *, unnest(range(0, 61000, 1000)) AS feet FROM flown_through WHERE report_id < seq AND {ROUGH})
+        WHERE altitude_ft_msl BETWEEN 0 AND 60000 GROUP BY ALL
+    ),
+    airborne AS (
+        SELECT seq, icao24, round(round(baro_altitude / 0.3048) / 1000) * 1000 AS own FROM flights
+        WHERE NOT on_ground AND round(baro_altitude / 0.3048) BETWEEN 0 AND 60000
+    )
+SELECT seq, icao24, own::INT AS level_ft, max(found) FILTER (feet = own) AS rough_reports,
+       min(feet) FILTER (found = 0 AND feet > own AND feet BETWEEN 5000 AND 45000) AS climb_to_ft,
+       max(feet) FILTER (found = 0 AND feet < own AND feet BETWEEN 5000 AND 45000) AS descend_to_ft
+FROM airborne JOIN levels USING (seq) GROUP BY ALL HAVING rough_reports > 0
+"""
+
 MISSED_HAZARDS = f"""
 WITH {_FLOWN_THROUGH}
 SELECT report_id, observed_at, floor(ingestion_timestamp - observed_at)::BIGINT AS delay_s,
