@@ -3,15 +3,15 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.keys import union_all
 from skyhazard.schemas import INPUT_TABLES
 from skyhazard.session import run_together, task_count
+from skyhazard.sources.files import find_paths
 from skyhazard.sources.sinks import AppendTable
 from skyhazard.sources.tables import read_table, table_path
 from skyhazard.sources.workspace import cached
@@ -73,9 +73,9 @@ class CatchUp:
     """Runs a live job over the tables of a data folder until it has caught up.
 
     With one instalment the tables are streamed where they lie, and a later run on the same output folder takes
-    only the files that landed since. More instalments replay a long, finished history in steps, of which a
-    failure loses at most one. Files are in no particular order, so each step first lands the rows of one range
-    of arrival, unchanged.
+    only the files that landed since. More instalments replay a long history in steps, of which a failure loses
+    at most one. Files are in no particular order, so each step first lands the rows of one range of arrival,
+    unchanged, and a later run takes the rows that arrived after those.
     """
 
     spark: SparkSession
@@ -95,23 +95,40 @@ class CatchUp:
         if self.instalments < 1:
             raise ValueError(f"instalments must be at least 1, not {self.instalments}")
         in_place = [table_path(self.data_dir, name) for name in tables]
-        for folders in [in_place] if self.instalments == 1 else self._land_instalments(tables):
+        for folders in self._land_instalments(tables) if self._replays() else [in_place]:
             await_streams(start(self.spark, *(folder + source_options for folder in folders), self.output_dir))
 
+    def _replays(self) -> bool:
+        """An output folder goes on as it began, because its checkpoints know the files of that way only."""
+        if find_paths(self.spark, self.output_dir, "landing/*"):
+            return True
+        return self.instalments > 1 and not find_paths(self.spark, self.output_dir, "checkpoints/*")
+
     def _land_instalments(self, tables: Sequence[str]) -> Iterator[list[str]]:
-        """Land one range of arrival after the other, and yield the landing folders after each."""
+        """Land one range of arrival after the other, from where an earlier run left off, and yield the folders."""
         stored = [read_table(self.spark, self.data_dir, name) for name in tables]
         landings = [AppendTable(self.spark, f"{self.output_dir}/landing/{name}", INPUT_TABLES[name]) for name in tables]
-        for number, is_due in enumerate(_arrival_ranges(stored, self.instalments)):
-            writes = [partial(landing.append, rows.where(is_due), number) for landing, rows in zip(landings, stored)]
-            run_together(self.spark, *writes)
+        landed = [_extent([landing.read()])[1] for landing in landings]
+        for end in _instalment_ends(stored, self.instalments, landed):
+            due = [_arrived_between(rows, after, end) for rows, after in zip(stored, landed)]
+            run_together(self.spark, *(partial(table.append, rows, f"to{end}") for table, rows in zip(landings, due)))
+            landed = [end] * len(tables)
             yield [landing.path for landing in landings]
 
 
-def _arrival_ranges(tables: Sequence[DataFrame], count: int) -> list[Column]:
-    """Conditions that cut the tables' common first column, their order of arrival, into equal ranges."""
-    arrival = F.col(tables[0].columns[0])
-    extent = union_all(rows.select(arrival) for rows in tables).agg(F.min(arrival), F.max(arrival)).first()
-    first, last = (value or 0 for value in extent)
-    cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [arrival.between(low, high - 1) for low, high in pairwise(cuts)]
+def _extent(tables: Sequence[DataFrame]) -> tuple[int | None, int | None]:
+    """The lowest and highest value of the tables' common first column, which is their order of arrival."""
+    arrival = tables[0].columns[0]
+    return union_all(rows.select(arrival) for rows in tables).agg(F.min(arrival), F.max(arrival)).first()
+
+
+def _instalment_ends(tables: Sequence[DataFrame], count: int, landed: Sequence[int | None]) -> list[int]:
+    """The ends of equal ranges of arrival. None is below what any table has landed, so no table runs ahead."""
+    first, last = (value or 0 for value in _extent(tables))
+    reached = [value for value in landed if value is not None]
+    return sorted({max([first + (last - first) * step // count, *reached]) for step in range(1, count + 1)})
+
+
+def _arrived_between(rows: DataFrame, after: int | None, until: int) -> DataFrame:
+    arrival = F.col(rows.columns[0])
+    return rows.where(arrival <= until if after is None else (arrival > after) & (arrival <= until))

@@ -257,3 +257,14 @@ def test_loads_are_told_apart_by_their_names(spark, tables, output_dir):
     assert [publish(load_id=name).count() for name in ("monday", "monday", "tuesday", None)] == [1, 1, 2, 3]
     with pytest.raises(ValueError, match="a load is named"):
         publish(load_id="../monday")
+
+
+@pytest.mark.parametrize("first, second", [(3, 2), (2, 1), (1, 2)])
+def test_a_replay_goes_on_where_it_was_whatever_its_instalments(spark, tmp_path, output_dir, first, second):
+    def land_and_catch_up(seqs, instalments):
+        path = tmp_path / "telemetry_messages.parquet" / f"{seqs[0]}.parquet"
+        write_file(path, "telemetry_messages", [message(flight(seq)) for seq in seqs])
+        return column(streams.read_telemetry_stream(spark, str(tmp_path), output_dir, instalments), "seq")
+
+    assert land_and_catch_up(range(6), first) == list(range(6))
+    assert land_and_catch_up(range(6, 20), second) == list(range(20))
