@@ -24,16 +24,20 @@ def label_legs(flights: DataFrame, *columns: str, max_gap_s: int = 900) -> DataF
     fixes = materialize(fixes)
     timeline = Timeline.of(fixes, ["icao24"], ["time_position"])
 
-    rows = timeline.scan(fixes, previous=last_before(F.struct("time_position", "latitude", "longitude", *columns)))
-    after_gap = F.isnull("previous") | (step_seconds() > max_gap_s)
-    # A gap is remembered like a callsign, so that a callsign heard before it is forgotten.
-    rows = timeline.scan(rows, heard=last_before(F.when(after_gap | F.isnotnull("callsign"), F.struct("callsign"))))
-    start = F.when(after_gap | (F.col("callsign") != F.col("heard.callsign")), F.col("time_position"))
-    rows = timeline.scan(rows, earlier_start=last_before(start))
+    time, callsign, heard = F.col("time_position"), F.col("callsign"), F.col("heard")
+    rows = timeline.scan(
+        fixes,
+        previous=last_before(F.struct("time_position", "latitude", "longitude", *columns)),
+        heard=last_before(F.when(callsign.isNotNull(), F.struct(callsign, time))),
+    )
+    resumed = F.when(F.isnull("previous") | (step_seconds() > max_gap_s), time)
+    renamed = F.when(callsign != heard.callsign, F.struct(heard.time_position.alias("since"), time.alias("at")))
+    rows = timeline.scan(rows, last_resumed=last_before(resumed), last_renamed=last_before(renamed))
+    resumed_at, change = F.coalesce(resumed, "last_resumed"), F.coalesce(renamed, "last_renamed")
+    # A change starts no leg if the old callsign was last heard before the gap.
+    started_at = F.when(change.since >= resumed_at, change.at).otherwise(resumed_at)
     return rows.select(
-        *fixes.columns,
-        F.coalesce(start, "earlier_start").alias("started_at"),
-        F.when(start.isNull(), F.col("previous")).alias("previous"),
+        *fixes.columns, started_at.alias("started_at"), F.when(time > started_at, F.col("previous")).alias("previous")
     )
 
 
