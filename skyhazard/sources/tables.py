@@ -23,12 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for text that is costly to parse.
+    """Like ``read_table``, for text that is costly to parse."""
+    return spread_if_small(read_table(spark, data_dir, name))
 
-    A table that is too small to give every core a piece is dealt out to all of them. Any larger table is
-    parsed where it is read, without a shuffle.
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if its files are too few and small to give each a piece.
+
+    Any larger table is processed where it is read, without a shuffle.
     """
-    rows = read_table(spark, data_dir, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
     if len(files) < cores and total_bytes(spark, files) < cores * _ROW_GROUP_BYTES:
