@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType, NoneType
 from typing import get_args
 
@@ -29,7 +29,8 @@ from skyhazard.streaming import traffic as traffic_streams
 from skyhazard.streaming.runner import await_streams
 
 
-def _functions(*modules: ModuleType, prefix: str = "") -> dict[str, Callable]:
+def jobs_of(*modules: ModuleType, prefix: str = "") -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -39,33 +40,33 @@ def _functions(*modules: ModuleType, prefix: str = "") -> dict[str, Callable]:
 
 
 # Jobs over a folder of tables. Each ends by itself and returns a DataFrame.
-JOBS = _functions(ingest, enrichment, maintenance, quality, turbulence, advisories, traffic, learning, streams, stages)
+JOBS = jobs_of(ingest, enrichment, maintenance, quality, turbulence, advisories, traffic, learning, streams, stages)
 
 # Jobs over topics and landing folders. Each returns its running streams.
-LIVE_JOBS = _functions(
+LIVE_JOBS = jobs_of(
     ingest_streams, processor, current_state, alerts, report_streams, witnesses, traffic_streams, prefix="start_"
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS | LIVE_JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="skyhazard", description="Flight telemetry and aviation weather jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**JOBS, **LIVE_JOBS}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        if name in JOBS:
+        if name not in LIVE_JOBS:
             command.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS | LIVE_JOBS) -> None:
     """Run the job that the arguments name, then write or show its result or wait for its streams."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skyhazard").setLevel(logging.INFO)
