@@ -6,6 +6,7 @@ tables. It is given no vocabulary: merging (see ``merge_trees``) and decoding ha
 """
 
 import json
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -133,6 +134,11 @@ class Encoder:
         self._starts, self._tokens, self._memo_bytes = np.zeros(1, np.int64), np.zeros(0, np.int32), 0
 
 
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """The vocabulary in a file, by default ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """Add or replace ``token_ids`` and ``n_tokens``, and with ``decode`` also the ``decoded`` text of those ids.
 

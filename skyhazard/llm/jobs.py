@@ -4,8 +4,6 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations``,
 jobs report on every row, with digests in place of long texts. Call the operators to get the texts themselves.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +18,9 @@ from skyhazard.llm import (
     suffix_dedup,
     toxicity,
 )
-from skyhazard.llm.corpus import read_corpus
+from skyhazard.llm.corpus import FLUENT, read_corpus, read_ratings
 from skyhazard.llm.minhash import MinHash
 
-# The grades that the two flags of a label amount to.
-JUNK, FLUENT, CLEAN = 0, 1, 2
-
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first one that has the same text, apart from white space."""
@@ -75,7 +70,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    return bpe.encode_documents(docs, read_vocabulary(tokenizer_file), decode=True).select(
+    return bpe.encode_documents(docs, bpe.read_vocabulary(tokenizer_file), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -104,18 +99,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels as ``(doc_id, grade)``. A fluent text counts as clean unless it is marked toxic."""
-    fluent = F.col("quality") > 0
-    grade = F.when(~fluent, JUNK).when(fluent & (F.col("toxic") == 1), FLUENT).when(fluent, CLEAN)
-    return read_corpus(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-
-
-def read_vocabulary(tokenizer_file: str | None = None) -> bpe.Vocabulary:
-    """The vocabulary in a file, by default ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-
-
 def _fold(n_folds: int) -> Column:
     """The fold of each document. One without an id has none: it is neither learned from nor held out."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

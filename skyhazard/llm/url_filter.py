@@ -85,7 +85,8 @@ def fit_url_model(
         value = F.when(F.col("bucket") == buckets, 1.0).otherwise(F.col("value"))
         weights = np.append(point[:-1], 0)
         loss, gradient = penalty / 2 * weights @ weights, penalty * weights
-        for bucket, slope, losses in terms.groupBy("bucket").agg(F.sum(F.col("slope") * value), F.sum("loss")).collect():
+        sums = terms.groupBy("bucket").agg(F.sum(F.col("slope") * value), F.sum("loss"))
+        for bucket, slope, losses in sums.collect():
             gradient[bucket] += slope
             loss += losses if bucket == buckets else 0
         return loss, gradient

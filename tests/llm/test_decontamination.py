@@ -46,7 +46,7 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, large):
         monkeypatch.setattr(decontamination, "MAX_FILTER_LOG_BITS", 6)
         monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
     quotes = [edited(ITEMS[seed % 4][1], seed, seed % 7) for seed in range(56)]
-    rows = [(seed, f"{prose(100 + seed, seed % 5)} {quote} {prose(200 + seed, seed % 3)}") for seed, quote in enumerate(quotes)]
+    rows = [(n, f"{prose(100 + n, n % 5)} {quote} {prose(200 + n, n % 3)}") for n, quote in enumerate(quotes)]
     rows += [(60, ITEMS[1][1].upper().replace(" ", ",\n")), (61, prose(2, 6)), (62, ITEMS[1][1][len(prose(2, 6)) :])]
     found = find_overlaps(documents(spark, rows), documents(spark, ITEMS, "item_id"))
     assert_rows(found, "doc.doc_id start end substitutions item_id", brute_force(rows, ITEMS))

@@ -47,8 +47,8 @@ def hard_rows():
     for seed in range(25):
         chain.append(edited(chain[-1], seed, 8))
     crowd = [edited(prose(2, 200), 100 + seed, seed % 16) for seed in range(150)]
-    edges = ["a b c d e f g h i", "a b c d e f g h i j k", "m n o p q r s t", "m n o p q r s t u v", "one", "ONE", "é", "É"]
-    texts = chain + crowd + edges
+    edges = ["a b c d e f g h i", "a b c d e f g h i j k", "m n o p q r s t", "m n o p q r s t u v"]
+    texts = [*chain, *crowd, *edges, "one", "ONE", "é", "É"]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts)) + odd_rows()
 
@@ -97,4 +97,5 @@ def test_empty_table(spark):
 
 
 def test_job_equals_brute_force(spark):
-    assert_rows(jobs.near_duplicate_groups(spark, sample_dir("sf0.001")), COLUMNS, brute_force(sample_texts("sf0.001"), 2))
+    result = jobs.near_duplicate_groups(spark, sample_dir("sf0.001"))
+    assert_rows(result, COLUMNS, brute_force(sample_texts("sf0.001"), 2))

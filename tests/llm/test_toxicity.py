@@ -32,7 +32,8 @@ def test_training_steps_back_while_the_clean_risk_is_negative():
 
 def test_without_confirmed_texts_every_score_is_the_prior(spark):
     docs, empty = documents(spark, [(1, "some text"), (2, None)]), documents(spark, [])
-    assert [row.score for row in score_toxicity(docs, fit_toxicity(docs, empty, 0.1)).collect()] == pytest.approx([0.1] * 2)
+    scored = score_toxicity(docs, fit_toxicity(docs, empty, 0.1)).collect()
+    assert [row.score for row in scored] == pytest.approx([0.1] * 2)
     assert score_toxicity(empty, fit_toxicity(empty, empty, 0.0)).isEmpty()
 
 
@@ -40,5 +41,6 @@ def test_held_out_accuracy(spark):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     result = jobs.document_toxicity(spark, sample_dir("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in result)
-    toxic, flagged = np.array([(truth[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in truth]).T
+    judged = [row for row in result if row.held_out and row.doc_id in truth]
+    toxic, flagged = np.array([(truth[row.doc_id], row.predicted) for row in judged]).T
     assert toxic @ flagged >= 0.85 * toxic.sum() and toxic @ flagged >= 0.9 * flagged.sum()
