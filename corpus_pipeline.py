@@ -7,16 +7,16 @@ table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyhazard.llm import bpe, decontamination, exact_dedup, jobs, near_dedup, quality
-from skyhazard.llm.corpus import read_corpus
+from skyhazard.llm import bpe, decontamination, exact_dedup, near_dedup, quality
+from skyhazard.llm.corpus import FLUENT, read_corpus, read_ratings
 from skyhazard.sources.tables import write_table
 from skyhazard.sources.workspace import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than not. If none is rated in ``labels``, all stay."""
-    model = quality.fit_quality(docs, jobs.read_ratings(spark, sf_dir))
-    return quality.drop_low_quality(docs, model, min_grade=jobs.FLUENT)
+    model = quality.fit_quality(docs, read_ratings(spark, sf_dir))
+    return quality.drop_low_quality(docs, model, min_grade=FLUENT)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``, and the ``decoded`` text that a model will see."""
-    return bpe.encode_documents(docs.select("doc_id", "text"), jobs.read_vocabulary(), decode=True).drop("text")
+    return bpe.encode_documents(docs.select("doc_id", "text"), bpe.read_vocabulary(), decode=True).drop("text")
 
 
 STAGES = [
