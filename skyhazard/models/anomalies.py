@@ -26,8 +26,10 @@ _SPEED_FEATURES = (Bins("baro_altitude", 0, 13000, 1000), Bins("vertical_rate",
 _QUARTILE_SIGMAS = 0.6745
 
 
-def measure_legs(flights: DataFrame, model_path: str, min_fixes: int = 5) -> DataFrame:
-    """The measures of each leg with enough airborne fixes; the usual speeds are learned and saved on the way.
+def measure_legs(flights: DataFrame, model_path: str, min_fixes: int) -> DataFrame:
+    """The measures of every leg; the usual speeds are learned and saved on the way.
+
+    They are null, and the leg is ``unscored``, if it has fewer than ``min_fixes`` sound airborne fixes.
 
     * ``detour``: the log of the distance flown over the direct distance.
     * ``speed``: the root mean square departure, in m/s, from the usual speed at that height and climb.
@@ -36,23 +38,22 @@ def measure_legs(flights: DataFrame, model_path: str, min_fixes: int = 5) -> Dat
     """
     fixes = label_legs(flights, "on_ground", "baro_altitude", "velocity", "vertical_rate")
     altitude, earlier_altitude = finite_or_null("baro_altitude"), finite_or_null("previous.baro_altitude")
-    steps = materialize(
-        fixes.where(~F.col("on_ground") & sound_fix())
-        .withColumns(
+    marked = materialize(
+        fixes.withColumns(
             {
+                "flown": ~F.col("on_ground") & sound_fix(),
                 "km": distance_km(point_in("previous"), point()),
                 "climb_m": altitude - earlier_altitude,
                 "seconds": step_seconds(),
             }
-        )
-        .drop("previous")
+        ).drop("previous")
     )
+    legs = marked.groupBy(*LEG).agg(F.max("time_position").alias("ended_at"), F.max("callsign").alias("callsign"))
+    steps = marked.where("flown")
     usual = MedianModel.fit(steps, F.col("velocity"), _SPEED_FEATURES, f"{model_path}/usual_speed")
 
     place, climb = F.struct("time_position", "latitude", "longitude"), F.col("climb_m")
     totals = usual.predict(steps, "usual_speed").groupBy(*LEG).agg(
-        F.max("time_position").alias("ended_at"),
-        F.max("callsign").alias("callsign"),
         F.count("*").alias("fixes"),
         F.min(place).alias("origin"),
         F.max(place).alias("destination"),
@@ -63,11 +64,13 @@ def measure_legs(flights: DataFrame, model_path: str, min_fixes: int = 5) -> Dat
     )
     direct_km = distance_km(point_in("origin"), point_in("destination"))
     slack_km = 10
-    return (
-        totals.where(F.col("fixes") >= min_fixes)
-        .withColumn("detour", F.log((F.col("flown_km") + slack_km) / (direct_km + slack_km)))
-        .select(*LEG, "ended_at", "callsign", "fixes", *MIN_SPREADS)
+    measured = legs.join(totals, LEG, "left").withColumns(
+        {"fixes": F.zeroifnull("fixes"), "detour": F.log((F.col("flown_km") + slack_km) / (direct_km + slack_km))}
     )
+    enough = F.col("fixes") >= max(min_fixes, 1)
+    measures = named({name: F.when(enough, F.col(name)) for name in MIN_SPREADS})
+    unscored = F.when(F.col("fixes") == 0, "not_airborne").when(~enough, "too_few_fixes").alias("unscored")
+    return measured.select(*LEG, "ended_at", "callsign", "fixes", unscored, *measures)
 
 
 def score_legs(legs: DataFrame, model_path: str) -> DataFrame:
@@ -81,7 +84,7 @@ def score_legs(legs: DataFrame, model_path: str) -> DataFrame:
 
     norms = write_table(legs.agg(*map(norm, MIN_SPREADS)), f"{model_path}/norms").first()
     scores = {
-        name: F.greatest((F.col(name) - F.lit(median)) / spread, F.lit(0.0))
+        name: F.when(F.isnull("unscored"), F.greatest((F.col(name) - F.lit(median)) / spread, F.lit(0.0)))
         for name, (median, spread) in norms.asDict().items()
     }
     leading = F.greatest(*(F.struct(scores[name].alias("score"), F.lit(name).alias("reason")) for name in scores))

@@ -1,42 +1,51 @@
 """The usual corridors between places, learned from whole flown paths.
 
-A path is described by how far it lies to the right of the direct line at a few stations along the way. K-means
-over all routes turns these descriptions into a fixed vocabulary of shapes. On each route, the shapes that run
-close together then merge into one corridor. Flights are never compared with each other, so a route with
-millions of them costs no more per flight than a quiet one.
+A path is described by how far it lies to the right of the direct line at a few stations along the way. On each
+route, paths are binned by these offsets at a fraction of a corridor's width, and corridors are laid around the
+busiest bins. Flights are never compared with each other, so a route with millions of them costs no more per flight
+than a quiet one, and no route affects another.
 """
 
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import Point, offset_km, point, point_in
+from skyhazard.functions.kernels import ship_by_value
 from skyhazard.functions.numbers import clamp
-from skyhazard.models.training import fit_clusters
-from skyhazard.operators.components import with_components
 from skyhazard.operators.legs import LEG, ROUTE, label_legs, route_between, sound_fix
 from skyhazard.sources.workspace import materialize
 
+ship_by_value(__name__)
+
 _STATIONS = 7
-_SHAPES = 48
+_BINS_PER_WIDTH = 4
 
 
-def flown_paths(flights: DataFrame, min_fixes: int = 5) -> DataFrame:
-    """Each leg between two different half-degree places, with its ``offsets_km`` at the stations."""
-    fixes = materialize(label_legs(flights).where(sound_fix()).drop("previous", "seq"))
-    place = F.struct("time_position", "latitude", "longitude")
-    routes = (
+def flown_paths(flights: DataFrame, min_fixes: int) -> DataFrame:
+    """Every leg with its route between half-degree places, and its ``offsets_km`` or why it stays ``unassigned``."""
+    fixes = materialize(label_legs(flights).withColumn("sound", sound_fix()).drop("previous", "seq"))
+    place = F.when(F.col("sound"), F.struct("time_position", "latitude", "longitude"))
+    returns = (F.col("from_lat_cell") == F.col("to_lat_cell")) & (F.col("from_lon_cell") == F.col("to_lon_cell"))
+    legs = materialize(
         fixes.groupBy(*LEG)
-        .agg(F.min(place).alias("origin"), F.max(place).alias("destination"), F.count("*").alias("fixes"))
-        .where(F.col("fixes") >= min_fixes)
-        .select(*LEG, *route_between(point_in("origin"), point_in("destination")))
-        .where((F.col("from_lat_cell") != F.col("to_lat_cell")) | (F.col("from_lon_cell") != F.col("to_lon_cell")))
+        .agg(
+            F.max("callsign").alias("callsign"),
+            F.min(place).alias("origin"),
+            F.max(place).alias("destination"),
+            F.count_if("sound").alias("fixes"),
+        )
+        .select(*LEG, "callsign", "fixes", *route_between(point_in("origin"), point_in("destination")))
+        .withColumn("unassigned", F.when(F.col("fixes") < min_fixes, "too_few_fixes").when(returns, "round_trip"))
     )
 
     origin, destination = _cell_centre("from"), _cell_centre("to")
     (north, east), (line_north, line_east) = offset_km(origin, point()), offset_km(origin, destination)
     length = F.greatest(F.hypot(line_north, line_east), F.lit(1.0))
-    measured = fixes.join(routes, LEG).withColumns(
+    measured = fixes.where("sound").join(legs.where(F.isnull("unassigned")), LEG).withColumns(
         {
             "progress": clamp((north * line_north + east * line_east) / length**2, 0.0, 1.0),
             "offset": (east * line_north - north * line_east) / length,
@@ -49,51 +58,61 @@ def flown_paths(flights: DataFrame, min_fixes: int = 5) -> DataFrame:
         return F.sum(weight * F.col("offset")) / F.sum(weight)
 
     offsets = F.array(*(offset_at(station) for station in range(1, _STATIONS + 1)))
-    return measured.groupBy(*LEG, *ROUTE).agg(F.max("callsign").alias("callsign"), offsets.alias("offsets_km"))
+    return legs.join(measured.groupBy(*LEG).agg(offsets.alias("offsets_km")), LEG, "left")
 
 
 def find_corridors(paths: DataFrame, width_km: float = 10) -> tuple[DataFrame, DataFrame]:
-    """The corridors of each route, numbered from the busiest, and the paths with their ``corridor``."""
-    shaped = materialize(_with_shapes(materialize(paths)).withColumn("bundle", F.xxhash64(*ROUTE, "shape")))
-    bundles = shaped.groupBy(*ROUTE, "bundle").agg(_centre_line())
-    # A route has at most one bundle per shape, which bounds these pairs.
-    others = bundles.withColumnsRenamed({"bundle": "other", "centre_line_km": "other_line"})
-    pairs = bundles.join(others, ROUTE).where(F.col("bundle") < F.col("other"))
-    close = pairs.where(_separation("centre_line_km", "other_line") <= width_km).select("bundle", "other")
-    grouped = materialize(with_components(shaped, "bundle", close))
+    """The corridors of each route, numbered from the busiest, and all paths with their ``corridor``.
+
+    At no station is a path farther than ``width_km`` from the centre line of its corridor.
+    """
+    if not width_km > 0:
+        raise ValueError(f"width_km must be positive, not {width_km}")
+    steps = F.transform("offsets_km", lambda km: F.floor(km * _BINS_PER_WIDTH / width_km))
+    binned = materialize(paths.withColumn("bin", steps))
+
+    def per_station(aggregate: Callable[[Column], Column]) -> Column:
+        return F.array(*(aggregate(F.col("offsets_km")[station]) for station in range(_STATIONS)))
+
+    bins = binned.dropna(subset="bin").groupBy(*ROUTE, "bin").agg(
+        F.count("*").alias("flights"),
+        per_station(F.min).alias("low"),
+        per_station(F.avg).alias("mean"),
+        per_station(F.max).alias("high"),
+    )
+    layout = bins.select(*ROUTE, "bin", "flights", F.col("mean").alias("centre_line_km")).schema
+    laid = materialize(bins.groupBy(*ROUTE).applyInPandas(lambda route: _lay_corridors(route, width_km), layout))
 
     busiest_first = Window.partitionBy(*ROUTE).orderBy(F.desc("corridor_flights"), "centre_line_km")
     corridors = materialize(
-        grouped.groupBy(*ROUTE, "component")
-        .agg(F.count("*").alias("corridor_flights"), _centre_line())
+        laid.groupBy(*ROUTE, "centre_line_km")
+        .agg(F.sum("flights").alias("corridor_flights"))
         .withColumn("corridor", F.row_number().over(busiest_first))
     )
-    assigned = grouped.join(corridors.drop(*ROUTE), "component").select(
-        *LEG,
-        "callsign",
-        *ROUTE,
-        "corridor",
-        "corridor_flights",
-        _separation("offsets_km", "centre_line_km").alias("deviation_km"),
+    deviation = F.array_max(F.zip_with("offsets_km", "centre_line_km", lambda own, centre: F.abs(own - centre)))
+    assigned = binned.join(laid.join(corridors, [*ROUTE, "centre_line_km"]), [*ROUTE, "bin"], "left").select(
+        *LEG, "callsign", *ROUTE, "corridor", "corridor_flights", deviation.alias("deviation_km"), "unassigned"
     )
-    return corridors.drop("component"), assigned
+    return corridors, assigned
 
 
 def _cell_centre(end: str) -> Point:
     return Point(F.col(f"{end}_lat_cell") / 2 + 0.25, F.col(f"{end}_lon_cell") / 2 + 0.25)
 
 
-def _with_shapes(paths: DataFrame) -> DataFrame:
-    # Large offsets are damped, so that a few wild paths cannot claim most of the vocabulary.
-    damped = paths.withColumn("features", array_to_vector(F.transform("offsets_km", lambda km: F.asinh(km / 30))))
-    shapes = fit_clusters(damped, _SHAPES, maxIter=10, predictionCol="shape")
-    return shapes.transform(damped).drop("features") if shapes else paths.withColumn("shape", F.lit(0))
-
-
-def _centre_line() -> Column:
-    return F.array(*(F.avg(F.col("offsets_km")[station]) for station in range(_STATIONS))).alias("centre_line_km")
+def _lay_corridors(bins: pd.DataFrame, width_km: float) -> pd.DataFrame:
+    """Give each bin of a route a centre line. The busiest free bin starts a corridor, which takes all that fit."""
+    bins = bins.iloc[np.lexsort([*np.stack(bins["bin"]).T, -bins["flights"]])]
+    low, mean, high = (np.stack(bins[name]) for name in ("low", "mean", "high"))
+    flights, centres, free = bins["flights"].to_numpy(), np.empty_like(mean), np.arange(len(bins))
 
+    def fitting(centre: np.ndarray) -> np.ndarray:
+        return np.maximum(high[free] - centre, centre - low[free]).max(axis=1) <= width_km
 
-def _separation(one: str, other: str) -> Column:
-    """The root mean square distance between two lines over the stations."""
-    return F.sqrt(sum((F.col(one)[station] - F.col(other)[station]) ** 2 for station in range(_STATIONS)) / _STATIONS)
+    while len(free):
+        near = free[fitting(mean[free[0]])]
+        middle = np.average(mean[near], axis=0, weights=flights[near])
+        centre = middle if fitting(middle)[0] else mean[free[0]]
+        taken = fitting(centre)
+        centres[free[taken]], free = centre, free[~taken]
+    return bins.drop(columns=["low", "mean", "high"]).assign(centre_line_km=list(centres))

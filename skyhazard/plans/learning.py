@@ -73,18 +73,26 @@ def flight_phase_clusters(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def route_corridor_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, width_km: float = 10
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width_km: float = 10, min_fixes: int = 5
 ) -> DataFrame:
-    """Learn the usual corridors between places from whole flown paths, and assign each flight to one."""
-    corridors, assigned = find_corridors(flown_paths(read_table(spark, data_dir, "flights")), width_km)
+    """Learn the usual corridors between places from whole flown paths, and assign each flight to one.
+
+    Every leg is returned. A round trip, or a leg of fewer than ``min_fixes``, has no corridor and says why.
+    """
+    corridors, assigned = find_corridors(flown_paths(read_table(spark, data_dir, "flights"), min_fixes), width_km)
     write_table(corridors, f"{output_folder(spark, output_dir)}/corridors/model")
     return assigned
 
 
-def track_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn normal flight behaviour and score each flight for unusual detours, speeds and altitude changes."""
+def track_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_fixes: int = 5
+) -> DataFrame:
+    """Learn normal flight behaviour and score each flight for unusual detours, speeds and altitude changes.
+
+    Every leg is returned. One with fewer than ``min_fixes`` in the air has null scores and says why.
+    """
     model_path = f"{output_folder(spark, output_dir)}/anomalies/model"
-    return score_legs(measure_legs(read_table(spark, data_dir, "flights"), model_path), model_path)
+    return score_legs(measure_legs(read_table(spark, data_dir, "flights"), model_path, min_fixes), model_path)
 
 
 def _classify(examples: DataFrame, label: str, encoder: Transformer, to_score: Column, folder: str) -> DataFrame:

@@ -223,6 +223,29 @@ def test_corridors_separate_paths_that_share_their_ends(spark, tables, output_di
     assert spark.read.parquet(f"{output_dir}/corridors/model").count() == 3
 
 
+def test_close_corridors_stay_apart_among_hundreds_of_other_routes(spark, tables):
+    rng = random.Random(0)
+    flights = [fix for number in range(20) for fix in eastbound(number, number % 2 * 15 / KM_PER_DEGREE)]
+    for number in range(20, 260):
+        shift = (number - 200.5) / 2 + (number > 200)
+        flights += [{**fix, "latitude": fix["latitude"] + shift} for fix in eastbound(number, rng.uniform(-1.5, 1.5))]
+
+    assigned = learning.route_corridor_clusters(spark, tables(flights=flights)).orderBy("icao24").collect()
+
+    assert [{row.corridor for row in assigned[parity:20:2]} for parity in (1, 0)] == [{1}, {2}]
+
+
+def test_every_leg_is_judged_or_says_why_not(spark):
+    data = sample_dir("sf0.01")
+    legs = sorted(traffic.flight_legs(spark, data).select("icao24", "started_at").collect())
+    assigned = learning.route_corridor_clusters(spark, data).collect()
+    scored = learning.track_anomaly_scores(spark, data).collect()
+
+    assert sorted(row[:2] for row in assigned) == sorted(row[:2] for row in scored) == legs
+    assert all(row.corridor is None if row.unassigned else row.deviation_km <= 10 for row in assigned)
+    assert all((row.anomaly_score is None) == bool(row.unscored) for row in scored)
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tables):
     usual = [fix for number in range(40) for fix in eastbound(number)]
     data = tables(
