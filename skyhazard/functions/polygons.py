@@ -52,7 +52,21 @@ def signed_area(edges: Column) -> Column:
 def crossings(edges: Column, lat: Column) -> Column:
     """The longitudes at which the edges cut a parallel, from west to east. They come in in-out pairs."""
     cut = F.filter(edges, lambda edge: _straddles(edge, lat))
-    return F.sort_array(F.transform(cut, lambda edge: _longitude_at(edge, lat)))
+    return F.sort_array(F.transform(cut, lambda edge: longitude_at(edge, lat)))
+
+
+def longitude_at(edge: Column, lat: Column) -> Column:
+    """Where the line through an edge cuts a parallel; null for a level edge."""
+    return edge.x1 + F.try_divide((edge.x2 - edge.x1) * (lat - edge.y1), edge.y2 - edge.y1)
+
+
+def longitudes_between(edge: Column, south: Column, north: Column) -> tuple[Column, Column]:
+    """The western and eastern end of the part of an edge that lies between two parallels, which it must reach."""
+    ends = [
+        F.when(y.between(south, north), x).otherwise(longitude_at(edge, clamp(y, south, north)))
+        for x, y in ((edge.x1, edge.y1), (edge.x2, edge.y2))
+    ]
+    return F.least(*ends), F.greatest(*ends)
 
 
 def reaches_latitudes(edge: Column, south: Column, north: Column) -> Column:
@@ -62,7 +76,7 @@ def reaches_latitudes(edge: Column, south: Column, north: Column) -> Column:
 
 def passes_east_of(edge: Column, at: Point) -> Column:
     """Whether an edge cuts the point's parallel to its east. A ring encloses the point if an odd number do."""
-    return _straddles(edge, at.lat) & (at.lon < _longitude_at(edge, at.lat))
+    return _straddles(edge, at.lat) & (at.lon < longitude_at(edge, at.lat))
 
 
 def lies_on(edge: Column, at: Point) -> Column:
@@ -140,10 +154,6 @@ def _straddles(edge: Column, lat: Column) -> Column:
     return (edge.y1 > lat) != (edge.y2 > lat)
 
 
-def _longitude_at(edge: Column, lat: Column) -> Column:
-    return edge.x1 + (edge.x2 - edge.x1) * (lat - edge.y1) / (edge.y2 - edge.y1)
-
-
 def _side(edge: Column, at: Point) -> Column:
     """The point's distance to the left of the edge's line, times the edge's length."""
     return (edge.x2 - edge.x1) * (at.lat - edge.y1) - (edge.y2 - edge.y1) * (at.lon - edge.x1)

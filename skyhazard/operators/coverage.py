@@ -26,13 +26,17 @@ from skyhazard.operators.keys import join_on_keys
 from skyhazard.session import spread
 from skyhazard.sources.workspace import materialize
 
-# Latitude is cut into strips of this height, each with as many scanlines as its most demanding ring needs.
+# Latitude is cut into strips of this height, and those into slabs, each with a scanline through its middle.
 _STRIP_DEG = 0.5
-_LINES_PER_STRIP = (4, 2**15)
+_MIN_SLABS = 4
 
-# The error allowed for one ring: a share of its area, or about 50 square km.
-_AREA_ERROR_SHARE = 0.0125
-_AREA_ERROR_SQ_DEG = 0.004
+# A ring that needs more slabs than this in a strip gets them only along its edges, at most so many for each.
+_MAX_EVEN_SLABS = 32
+_SLABS_PER_EDGE = 16
+
+# The error allowed for a ring, as a share of its area. The least area only keeps a flat ring from dividing by zero.
+_AREA_ERROR_SHARE = 0.01
+_LEAST_AREA_SQ_DEG = 1e-9
 
 
 def whole_numbers(low: Column, high: Column) -> Column:
@@ -70,7 +74,7 @@ def time_under_advisories(outlines: DataFrame) -> DataFrame:
         with_edges(outlines)
         .withColumns({"salt": salt_of("advisory_id"), "low": F.col("first_seen"), "high": F.col("last_seen")})
         .withColumn("lat_cell", cells(bounds.south, bounds.north, 90.0))
-        .withColumn("edges", _edges_between(centre.lat - TOLERANCE, centre.lat + TOLERANCE))
+        .withColumn("edges", edges_between(centre.lat - TOLERANCE, centre.lat + TOLERANCE))
         .transform(spread, "type", "lat_cell", "salt")
         .withColumn("lon_cell", cells(bounds.west, bounds.east, 180.0))
         .where(strictly_encloses(F.col("edges"), centre))
@@ -89,18 +93,21 @@ def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFra
     ticks = F.explode(whole_numbers(first / every_s, last / every_s))
     group = ["tick", "type"]
     strips = materialize(_cut_into_strips(polygons)).withColumn("tick", ticks)
-    resolution = strips.groupBy(*group, "strip").agg(F.max("lines_needed").alias("lines"))
+    wanted = strips.select(*group, "strip", F.explode("cuts").alias("cut"))
+    slabs = wanted.groupBy(*group, "strip").agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
 
-    spacing = _STRIP_DEG / F.col("lines")
-    lat = F.col("strip") * _STRIP_DEG + (F.col("line") + 0.5) * spacing
+    cuts, lat, spacing = F.col("cuts"), F.col("lat"), F.col("spacing")
+    below, above = cuts[F.col("slab") - 1], cuts[F.col("slab")]
     scanlines = (
-        join_on_keys(strips, resolution, [*group, "strip"])
+        join_on_keys(strips.drop("cuts"), slabs, [*group, "strip"])
         .transform(spread, *group, "strip", "salt")
-        .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)))
+        .withColumn("slab", F.explode(F.sequence(F.lit(1), F.size(cuts) - 1)))
+        .withColumns({"lat": (below + above) / 2, "spacing": above - below})
+        .where(lat.between(F.col("south"), F.col("north")))
     )
     width = clamp(F.col("high"), -180.0, 180.0) - clamp(F.col("low"), -180.0, 180.0)
     areas = (
-        merge_intervals(scan_intervals(scanlines, lat), ["strip", "line", "lines", *group])
+        merge_intervals(scan_intervals(scanlines, lat), ["strip", "lat", "spacing", *group])
         .groupBy(*group)
         .agg(F.sum(width * spacing * F.cos(F.radians(lat)) * KM_PER_DEGREE**2).alias("area_km2"))
     )
@@ -110,26 +117,49 @@ def area_under_advisories(outlines: DataFrame, every_s: int = HOUR_S) -> DataFra
     )
 
 
-def _edges_between(south: Column, north: Column) -> Column:
+def edges_between(south: Column, north: Column) -> Column:
+    """Those of the ``edges`` that have a point between two parallels."""
     return F.filter("edges", lambda edge: reaches_latitudes(edge, south, north))
 
 
 def _cut_into_strips(polygons: DataFrame) -> DataFrame:
-    """One row per polygon and ``strip`` of latitude, with the edges in it and the ``lines_needed`` there."""
+    """One row per polygon and ``strip`` of latitude, with the edges in it and the ``cuts`` that it needs there."""
     lowest, highest = F.greatest("south", F.lit(-90.0)), F.least("north", F.lit(90 - TOLERANCE))
     numbers = whole_numbers(F.floor(lowest / _STRIP_DEG), highest / _STRIP_DEG)
-    allowed = F.greatest(_AREA_ERROR_SHARE * _rough_area(lowest, highest), F.lit(_AREA_ERROR_SQ_DEG))
+    allowed = _AREA_ERROR_SHARE * F.greatest(_rough_area(lowest, highest), F.lit(_LEAST_AREA_SQ_DEG))
     south, north = F.col("strip") * _STRIP_DEG, (F.col("strip") + 1) * _STRIP_DEG
     lines = _STRIP_DEG * _lines_per_degree(F.col("allowed_per_strip"), south, north)
     return (
         polygons.withColumn("allowed_per_strip", allowed / F.array_size(numbers))
         .withColumn("strip", F.explode(numbers))
-        .withColumn("edges", _edges_between(south, north))
-        .withColumns({"salt": salt_of("advisory_id"), "lines_needed": F.ceil(clamp(lines, *_LINES_PER_STRIP))})
-        .select("type", "first_seen", "last_seen", "strip", "edges", "salt", "lines_needed")
+        .withColumn("edges", edges_between(south, north))
+        .transform(evaluate_once, slabs=F.pow(2, F.ceil(F.log2(clamp(lines, _MIN_SLABS, 2.0**52)))))
+        .withColumns({"salt": salt_of("advisory_id"), "cuts": _slab_borders(F.col("slabs"), south, north)})
+        .select("type", "first_seen", "last_seen", "south", "north", "strip", "edges", "salt", "cuts")
     )
 
 
+def _slab_borders(slabs: Column, south: Column, north: Column) -> Column:
+    """The latitudes at which a strip must be cut to measure a ring as well as so many even ``slabs`` would.
+
+    ``slabs`` is a power of two, so that the cuts of a pile of rings coincide. However thin a ring is, it needs thin
+    slabs only around its vertices.
+    """
+    height = _STRIP_DEG / slabs
+
+    def even(count: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), count.cast("int")), lambda nth: south + nth * _STRIP_DEG / count)
+
+    def along(edge: Column) -> Column:
+        start, end = clamp(edge.y1, south, north) / height, clamp(edge.y2, south, north) / height
+        shares = F.lit([nth / _SLABS_PER_EDGE for nth in range(_SLABS_PER_EDGE + 1)])
+        inner = F.transform(shares, lambda share: F.floor(start + share * (end - start)) * height)
+        return F.concat(inner, F.array(F.ceil(start) * height, F.ceil(end) * height))
+
+    near_edges = F.array_union(even(F.lit(_MIN_SLABS)), F.flatten(F.transform("edges", along)))
+    return F.when(slabs <= _MAX_EVEN_SLABS, even(slabs)).otherwise(near_edges)
+
+
 def _lines_per_degree(allowed_error: Column, south: Column, north: Column) -> Column:
     """How dense a strip's scanlines must be to measure its part of a ring within the allowed area.
 

@@ -1,11 +1,12 @@
 """Dissolving overlapping zones and advisories into one map outline per hazard.
 
-Shapes are drawn onto a fixed raster as runs of pixels, which Spark merges per row and links into connected
-parts. Only then is a part gathered to trace its border, so its size is bounded by the raster, not by the
-number of shapes in it.
+Shapes are drawn onto a fixed raster as runs of the pixels that they touch, so an outline never leaves out any of a
+hazard, however thin. Spark merges the runs per row and links them into connected parts. Borders are traced in bands
+of rows, and only their corners are gathered to be stitched into a part's rings.
 """
 
 import json
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from skyhazard.functions.geo import KM_PER_DEGREE, box
 from skyhazard.functions.kernels import ship_by_value
 from skyhazard.functions.numbers import clamp
-from skyhazard.functions.polygons import ring_edges
+from skyhazard.functions.polygons import TOLERANCE, longitudes_between, ring_edges
 from skyhazard.operators.advisories import is_torn
 from skyhazard.operators.advisory_feeds import UNKNOWN_HAZARD
 from skyhazard.operators.components import with_components
-from skyhazard.operators.coverage import scan_intervals, whole_numbers, with_edges
+from skyhazard.operators.coverage import edges_between, scan_intervals, whole_numbers, with_edges
 from skyhazard.operators.intervals import merge_intervals, salt_of
+from skyhazard.operators.keys import union_all
 from skyhazard.session import spread
 from skyhazard.sources.workspace import materialize
 
@@ -48,34 +50,48 @@ def dissolve(shapes: DataFrame, pixels_per_degree: int = 20) -> DataFrame:
         .withColumn("run", F.xxhash64("hazard", "row", "low"))
     )
 
+    @F.pandas_udf("array<array<bigint>>")
+    def trace(bands: pd.Series, rows: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
+        return pd.Series([_trace_band(*band) for band in zip(bands, rows, lows, highs)])
+
     @F.pandas_udf("string")
-    def polygon(rows: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
-        parts = (_trace_rings(*part) for part in zip(rows, lows, highs))
-        in_degrees = ([(ring / pixels_per_degree).tolist() for ring in rings] for rings in parts)
+    def polygon(parts: pd.Series) -> pd.Series:
+        in_degrees = ([(ring / pixels_per_degree).tolist() for ring in _stitch(chains)] for chains in parts)
         return pd.Series([json.dumps({"type": "Polygon", "coordinates": rings}) for rings in in_degrees])
 
     row, low, high = F.col("row"), F.col("low"), F.col("high")
     pixel_km2 = (KM_PER_DEGREE / pixels_per_degree) ** 2 * F.cos(F.radians((row + 0.5) / pixels_per_degree))
     pixel = (row + 90 * pixels_per_degree) * (360 * pixels_per_degree) + low + 180 * pixels_per_degree
+    bands = F.sequence(F.floor(row / _TILE_PIXELS), F.floor((row + 1) / _TILE_PIXELS))
+    # A band traces the grid lines below its rows, so it also gets the last row of the band before.
+    banded = with_components(runs, "run", _touching_runs(runs)).select("*", F.posexplode(bands).alias("lent", "band"))
+    traced = banded.groupBy("hazard", "component", "band").agg(
+        F.min(pixel).alias("part_id"),
+        F.sum((1 - F.col("lent")) * (high - low) * pixel_km2).alias("area_km2"),
+        F.collect_list(F.struct(row, low, high)).alias("runs"),
+    )
     return (
-        with_components(runs, "run", _touching_runs(runs))
+        traced.withColumn("chains", trace("band", "runs.row", "runs.low", "runs.high"))
         .groupBy("hazard", "component")
         .agg(
-            F.min(pixel).alias("part_id"),
-            F.sum((high - low) * pixel_km2).alias("area_km2"),
-            (F.min(low) / pixels_per_degree).alias("west"),
-            (F.min(row) / pixels_per_degree).alias("south"),
-            (F.max(high) / pixels_per_degree).alias("east"),
-            (F.max(row + 1) / pixels_per_degree).alias("north"),
-            F.sort_array(F.collect_list(F.struct(row, low, high))).alias("runs"),
+            F.min("part_id").alias("part_id"),
+            F.sum("area_km2").alias("area_km2"),
+            (F.min(F.array_min("runs.low")) / pixels_per_degree).alias("west"),
+            (F.min(F.array_min("runs.row")) / pixels_per_degree).alias("south"),
+            (F.max(F.array_max("runs.high")) / pixels_per_degree).alias("east"),
+            (F.max(F.array_max("runs.row") + 1) / pixels_per_degree).alias("north"),
+            F.flatten(F.collect_list("chains")).alias("chains"),
         )
-        .withColumn("geometry", polygon("runs.row", "runs.low", "runs.high"))
-        .drop("component", "runs")
+        .withColumn("geometry", polygon("chains"))
+        .drop("component", "chains")
     )
 
 
 def _pixel_runs(shapes: DataFrame, scale: int) -> DataFrame:
-    """The pixels from ``low`` up to ``high`` whose centres a shape covers, per ``row``."""
+    """The pixels from ``low`` up to ``high`` that a shape reaches into, per ``row``.
+
+    Those are the pixels that one of its edges crosses, and those whose middle line it covers.
+    """
     ring, bounds = F.col("ring"), box()
     mended = F.transform(ring, lambda vertex: vertex.withField("x", F.pmod(vertex.x, F.lit(360.0))))
     lowest, highest = F.greatest(bounds.south, F.lit(-90.0)), F.least(bounds.north, F.lit(90.0))
@@ -83,16 +99,21 @@ def _pixel_runs(shapes: DataFrame, scale: int) -> DataFrame:
         shapes.withColumns({"ring": F.when(is_torn(ring_edges(ring)), mended).otherwise(ring), "salt": salt_of(ring)})
         .transform(spread, "hazard", "salt")
         .transform(with_edges)
-        .withColumn("row", F.explode(whole_numbers(lowest * scale - 0.5, highest * scale - 0.5)))
+        .withColumn("row", F.explode(whole_numbers(lowest * scale - 1 + TOLERANCE, highest * scale - TOLERANCE)))
     )
+    south, north = (F.col("row") + TOLERANCE) / scale, (F.col("row") + 1 - TOLERANCE) / scale
+    scanlines = scanlines.withColumn("edges", edges_between(south, north))
+    west, east = longitudes_between(F.col("edge"), south, north)
+    crossed = scanlines.withColumn("edge", F.explode("edges")).withColumns({"low": west, "high": east})
+    covered = scan_intervals(scanlines, (F.col("row") + 0.5) / scale)
 
-    def pixel(name: str) -> Column:
-        return F.ceil(clamp(F.col(name) + F.col("turn"), -180.0, 180.0) * scale - 0.5)
+    def pixels(name: str) -> Column:
+        return clamp(F.col(name) + F.col("turn"), -180.0, 180.0) * scale
 
     return (
-        scan_intervals(scanlines, (F.col("row") + 0.5) / scale)
+        union_all(found.select("hazard", "row", "salt", "low", "high") for found in (crossed, covered))
         .withColumn("turn", F.explode(F.lit([-360, 0, 360])))
-        .withColumns({"low": pixel("low"), "high": pixel("high")})
+        .withColumns({"low": F.floor(pixels("low") + TOLERANCE), "high": F.ceil(pixels("high") - TOLERANCE)})
         .where(F.col("low") < F.col("high"))
     )
 
@@ -107,26 +128,40 @@ def _touching_runs(runs: DataFrame) -> DataFrame:
     return below.join(above, ["row", "tile", "hazard"]).where((a.low < b.high) & (b.low < a.high)).select(a.run, b.run)
 
 
-def _trace_rings(rows: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> list[np.ndarray]:
-    """The closed borders of one connected part: its shell counter-clockwise, then its holes clockwise.
+def _trace_band(band: int, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> list[np.ndarray]:
+    """The stretches of a part's border that turn in one band: each as its first side, last side and corners.
 
-    Each run has a west side, walked down, and an east side, walked up. Along a grid line the ends of these
-    sides pair up from west to east, and each pair is joined by a level stretch of the border.
+    Each run has a west side, walked down, and an east side, walked up. A side is named by its row and column. Along
+    a grid line the ends of sides pair up from west to east, and each pair is joined by a level stretch of border.
     """
     sides = 2 * len(rows)
-    x, is_east = np.r_[lows, highs], np.arange(sides) >= len(rows)
-    y_from, y_to = np.r_[rows + 1, rows], np.r_[rows, rows + 1]
-    pairs = np.lexsort((np.tile(is_east, 2), np.tile(x, 2), np.r_[y_from, y_to])).reshape(-1, 2)
+    row, x, is_east = np.r_[rows, rows], np.r_[lows, highs], np.arange(sides) >= len(rows)
+    y_ends = np.r_[rows + 1, rows, rows, rows + 1]
+    ends = np.lexsort((np.tile(is_east, 2), np.tile(x, 2), y_ends))
+    pairs = ends[y_ends[ends] // _TILE_PIXELS == band].reshape(-1, 2)
     successor = dict(zip((pairs.max(axis=1) - sides).tolist(), pairs.min(axis=1).tolist()))
 
-    rings = []
-    for side in range(sides):
-        walk = []
-        while side in successor:
-            walk.append(side)
-            side = successor.pop(side)
-        if walk:
-            points = np.stack([x[walk], y_from[walk], x[walk], y_to[walk]], axis=1).reshape(-1, 2)
-            turns = np.roll(points[:, 0], 1) != np.roll(points[:, 0], -1)
-            rings.append(np.r_[points[turns], points[turns][:1]])
-    return rings
+    chains = []
+    for first in [*(successor.keys() - successor.values()), *successor]:
+        walk = [first]
+        while walk[-1] in successor:
+            walk.append(successor.pop(walk[-1]))
+        if len(walk) > 1:
+            before, after = np.array(walk[:-1]), np.array(walk[1:])
+            y = y_ends[before + sides]
+            corners = np.stack([x[before], y, x[after], y], axis=1)[x[before] != x[after]]
+            chains.append(np.r_[row[first], x[first], row[walk[-1]], x[walk[-1]], corners.ravel()])
+    return chains
+
+
+def _stitch(chains: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The closed rings that a part's chains make: its shell counter-clockwise, then its holes clockwise."""
+    by_first_side, rings = {tuple(chain[:2]): chain for chain in chains}, []
+    while by_first_side:
+        linked = [by_first_side.popitem()[1]]
+        while (side := tuple(linked[-1][2:4])) in by_first_side:
+            linked.append(by_first_side.pop(side))
+        corners = np.concatenate([chain[4:] for chain in linked]).reshape(-1, 2)
+        lowest = np.lexsort(corners.T)[0]
+        rings.append(np.r_[corners[lowest:], corners[: lowest + 1]])
+    return sorted(rings, key=lambda ring: (ring[0, 1], ring[0, 0]))

@@ -153,6 +153,13 @@ def test_covered_area_of_awkward_shapes(spark, tables):
     )
 
 
+def test_many_tiny_areas_add_up(spark, tables):
+    squares = [rectangle(step / 2, 40.0, step / 2 + 0.03, 40.03) for step in range(100)]
+    hairs = [rectangle(-170, 10 + step / 997, 170, 10.000002 + step / 997) for step in range(60)]
+    rings = [("squares", ring) for ring in squares] + [("hairs", ring) for ring in hairs]
+    assert_areas(spark, tables(advisories=[advisory(seq, ring, hazard=name) for seq, (name, ring) in enumerate(rings)]))
+
+
 def shoelace(ring):
     return sum(a[0] * b[1] - b[0] * a[1] for a, b in pairwise(ring)) / 2
 
@@ -184,6 +191,18 @@ def test_dissolving_joins_shapes_and_keeps_holes(spark, tables):
     assert column(advisories.hazard_outline_dissolve(spark, data, at_time=T0), "hazard", "hazard") == ["TURB"]
 
 
+def test_a_thin_hazard_is_one_part_that_holds_all_of_it(spark, tables):
+    level, slanted = rectangle(-100, 40.03, -90, 40.07), [(0, -9), (20, 11), (20, 11.01), (0, -8.99)]
+    data = tables(advisories=[advisory(1, level, hazard="ICE"), advisory(2, slanted, hazard="TS")])
+
+    ice, storm = advisories.hazard_outline_dissolve(spark, data).orderBy("hazard").collect()
+
+    assert json.loads(ice.geometry)["coordinates"] == [[[-100, 40], [-90, 40], [-90, 40.1], [-100, 40.1], [-100, 40]]]
+    assert (storm.west, storm.south, storm.east, storm.north) == (0, -9, 20, 11.05)
+    (ring,) = json.loads(storm.geometry)["coordinates"]
+    assert shoelace(ring) == pytest.approx(800 / 20**2)
+
+
 def json_values(body):
     def refuse(constant):
         raise ValueError(constant)
