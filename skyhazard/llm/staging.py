@@ -12,6 +12,10 @@ from skyhazard.sources.workspace import output_folder
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# Once a table is written, the shuffles that made it are of no more use. Without this setting, Spark keeps their
+# files until it happens to collect garbage.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Computes rows now, writes them as a table, and returns that table.
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -26,17 +30,25 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     folder, numbers = output_folder(spark), count()
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def stage(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+        try:
+            return write_table(rows, f"{folder}/{next(numbers)}")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
     system.mkdirs(path)
     try:
-        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+        yield stage
     finally:
         system.delete(path, True)
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 128) -> DataFrame:
-    """Mark a stored table for broadcast if its rows add up to ``MAX_BROADCAST_BYTES`` at most."""
-    total = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return table.hint("broadcast") if total <= MAX_BROADCAST_BYTES else table
+def broadcast_if_small(table: DataFrame, row_bytes: int = 128) -> DataFrame:
+    """Mark a stored table of fixed-size rows for broadcast if they add up to ``MAX_BROADCAST_BYTES`` at most."""
+    return table.hint("broadcast") if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table
 
 
 def summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhazard.llm.corpus import DOC_KEY_TYPE, doc_key
-from skyhazard.llm.staging import Stage, broadcast_if_small, staging, summary
+from skyhazard.llm.staging import Stage, staging, summary
 from skyhazard.llm.suffix_arrays import cut_pieces, repeated_runs
 from skyhazard.llm.texts import blocks, utf8
 from skyhazard.session import spread
@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     corpus. Rows with the same id and text repeat each other and none comes first, so with ``keep_first`` they are
     all treated as the first. An empty table gives an empty result.
     """
-    spans = broadcast_if_small(repeated_spans(docs, min_bytes, keep_first), 128 + 32 * F.size("spans"))
+    spans = repeated_spans(docs, min_bytes, keep_first)
     texts = docs.select(doc_key(docs).alias("doc"), utf8(docs["text"]).alias("bytes"))
     cut = texts.join(spans, "doc", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -91,7 +91,7 @@ def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], keep_
     crowded = ((n_suffixes > MAX_ANCHOR_SUFFIXES) & F.lit(bool(longer))).alias("crowded")
     anchors = summary(distinct, ["anchor"], ((F.count("*") > 1) | F.max("periodic")).alias("varied"), crowded)
     wanted = distinct.join(anchors.where("varied"), "anchor").select("first.*", "anchor", "crowded")
-    unsorted = stage(_with_bytes(wanted, texts, stage))
+    unsorted = stage(_with_bytes(wanted, texts))
     found = found.union(_sorted_repeats(unsorted.where(~F.col("crowded")), window, keep_first))
 
     rest = unsorted.where("crowded").select("doc", "start", "bytes")
@@ -126,11 +126,10 @@ def _pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     return texts.mapInArrow(cut, schema)
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the pieces out of their texts. Each text meets all of its pieces in one row, so it is copied once."""
     piece = F.struct("start", "end", "anchor", "crowded")
-    orders = stage(pieces.groupBy("doc", "origin").agg(F.collect_list(piece).alias("pieces")))
-    orders = broadcast_if_small(orders, 128 + 48 * F.size("pieces"))
+    orders = summary(pieces, ["doc", "origin"], F.collect_list(piece).alias("pieces"))
 
     def filled(one: Column) -> Column:
         return one.withField("bytes", _bytes_between(one["start"] - F.col("origin"), one["end"] - F.col("origin")))
