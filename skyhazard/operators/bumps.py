@@ -17,9 +17,6 @@ from skyhazard.operators.keys import named
 # Vertical rates up to this many m/s count as level flight.
 LEVEL_RATE = 5.0
 
-# A passage with fewer level fixes says too little about the ride.
-_MIN_FIXES = 4
-
 _SLOT = ["hour_start", "lat_cell", "lon_cell"]
 
 
@@ -29,21 +26,26 @@ def level_passages(flights: DataFrame) -> DataFrame:
     return (
         fixes.where(~F.col("on_ground") & F.col("vertical_rate").between(-LEVEL_RATE, LEVEL_RATE))
         .groupBy("icao24", floor_to("time_position", HOUR_S).alias("hour_start"), *named(map_cell(point())))
-        .agg(F.count("*").alias("fixes"), F.stddev_pop("vertical_rate").alias("scatter"))
-        .where(F.col("fixes") >= _MIN_FIXES)
+        .agg(F.count("*").alias("fixes"), F.round(F.stddev_pop("vertical_rate"), 9).alias("scatter"))
     )
 
 
-def shaken_traffic(passages: DataFrame, reports: DataFrame, min_scatter: float) -> DataFrame:
-    """The hours and cells in which aircraft were shaken, beside the rough ``distinct_reports`` observed there."""
+def shaken_traffic(passages: DataFrame, reports: DataFrame, min_scatter: float, min_fixes: int) -> DataFrame:
+    """The hours and cells in which aircraft were shaken, beside the rough ``distinct_reports`` observed there.
+
+    A passage of fewer than ``min_fixes`` says little about the ride, so such brief ones are counted apart.
+    """
+    brief, bumpy = F.col("fixes") < min_fixes, F.col("scatter") >= min_scatter
     shaken = (
         passages.groupBy(*_SLOT)
         .agg(
             F.count("*").alias("aircraft"),
-            F.count_if(F.col("scatter") >= min_scatter).alias("shaken_aircraft"),
+            F.count_if(bumpy & ~brief).alias("shaken_aircraft"),
+            F.count_if(brief).alias("brief_passages"),
+            F.count_if(bumpy & brief).alias("briefly_shaken"),
             F.max("scatter").alias("max_scatter"),
         )
-        .where(F.col("shaken_aircraft") > 0)
+        .where(F.col("max_scatter") >= min_scatter)
     )
     hour = floor_to(F.coalesce(observed_at(), "ingestion_timestamp"), HOUR_S)
     reported = (

@@ -16,7 +16,7 @@ from skyhazard.operators.fixes import (
     without_context,
 )
 from skyhazard.operators.keys import named
-from skyhazard.operators.timeline import Timeline, last_before
+from skyhazard.operators.timeline import Timeline, following, last_before
 from skyhazard.sources.workspace import materialize
 
 # A step is impossible if it is both longer and faster than this.
@@ -107,21 +107,33 @@ def is_jump(km: Column, seconds: Column) -> Column:
 
 
 def gaps_per_cell(flights: DataFrame, silence_s: int, max_gap_s: int) -> DataFrame:
-    """Per one-degree cell, the flyable airborne steps that start in it, and those that outlast ``silence_s``."""
-    start, seconds = point_in("previous"), step_seconds()
-    steps = with_previous_fix(position_fixes(flights, "on_ground").drop("seq"), max_gap_s)
-    flown = ~F.col("on_ground") & ~F.col("previous.on_ground") & ~is_jump(distance_km(start, point()), seconds)
-    is_gap = seconds > silence_s
+    """Per one-degree cell, the flyable airborne steps that start in it, and the ways in which aircraft were lost.
+
+    ``gaps`` are the steps that outlast ``silence_s``. Beyond ``max_gap_s`` the next fix may be of another flight, so
+    those are ``long_gaps`` and no steps. ``never_returned`` counts last fixes, once the feed has gone on without.
+    """
+    fixes = materialize(position_fixes(flights, "on_ground").drop("seq"))
+    feed_time = F.lit(fixes.agg(F.max("time_position")).first()[0])
+    fix = F.struct("time_position", "latitude", "longitude", "on_ground")
+    steps = Timeline.of(fixes, ["icao24"], ["time_position"]).scan(fixes, next=following(fix))
+
+    seconds = seconds_between("time_position", "next.time_position")
+    is_long = seconds > max_gap_s
+    is_step = ~is_long & ~F.col("next.on_ground") & ~is_jump(distance_km(point(), point_in("next")), seconds)
+    is_gap = is_step & (seconds > silence_s)
+    is_last = F.isnull("next") & (seconds_between("time_position", feed_time) > silence_s)
     unseen = F.zeroifnull(F.sum(F.when(is_gap, seconds)))
     return (
-        steps.where(flown)
-        .groupBy(*named(map_cell(start)))
+        steps.where(~F.col("on_ground") & (is_step | is_long | is_last))
+        .groupBy(*named(map_cell(point())))
         .agg(
-            F.count("*").alias("steps"),
+            F.count_if(is_step).alias("steps"),
             F.count_if(is_gap).alias("gaps"),
-            F.count_distinct(F.when(is_gap, F.col("icao24"))).alias("aircraft_lost"),
+            F.count_if(is_long).alias("long_gaps"),
+            F.count_if(is_last).alias("never_returned"),
+            F.count_distinct(F.when(is_gap | is_long | is_last, F.col("icao24"))).alias("aircraft_lost"),
             unseen.alias("unseen_s"),
-            F.try_divide(unseen, F.sum(seconds)).alias("unseen_share"),
+            F.try_divide(unseen, F.sum(F.when(is_step, seconds))).alias("unseen_share"),
         )
     )
 

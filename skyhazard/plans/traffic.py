@@ -68,6 +68,7 @@ def reception_gaps(spark: SparkSession, data_dir: str, silence_s: int = 300, max
     """Map where airborne aircraft drop out of the feed, and so fly on without being tested against any hazard.
 
     A gap lasts over ``silence_s`` and up to ``max_gap_s``, and counts for the one-degree cell in which it began.
+    Longer ones, and aircraft that never return, have columns of their own.
     """
     return tracks.gaps_per_cell(read_table(spark, data_dir, "flights"), silence_s, max_gap_s)
 

@@ -139,11 +139,22 @@ FROM pairs WHERE km < 9.26 GROUP BY ALL
 """
 
 RECEPTION_GAPS = f"""
-WITH {STEPS}
-SELECT floor(previous.latitude)::INT AS lat_cell, floor(previous.longitude)::INT AS lon_cell, count(*) AS steps,
-       count(*) FILTER (gap > 300) AS gaps, count(DISTINCT icao24) FILTER (gap > 300) AS aircraft_lost,
-       sum(if(gap > 300, gap, 0))::DOUBLE AS unseen_s, unseen_s / sum(gap) AS unseen_share
-FROM steps WHERE gap <= 3600 AND NOT on_ground AND NOT previous.on_ground AND (km <= 5 OR km <= 0.5 * gap) GROUP BY 1, 2
+WITH {STEPS},
+    outcomes AS (
+        SELECT icao24, previous.latitude, previous.longitude, gap FROM steps
+        WHERE NOT previous.on_ground AND (gap > 3600 OR NOT on_ground AND (km <= 5 OR km <= 0.5 * gap))
+        UNION ALL
+        SELECT icao24, latitude, longitude, NULL FROM fixes
+        QUALIFY NOT on_ground AND time_position = max(time_position) OVER (PARTITION BY icao24)
+            AND max(time_position) OVER () - time_position > 300
+    )
+SELECT floor(latitude)::INT AS lat_cell, floor(longitude)::INT AS lon_cell, count(*) FILTER (gap <= 3600) AS steps,
+       count(*) FILTER (gap BETWEEN 301 AND 3600) AS gaps, count(*) FILTER (gap > 3600) AS long_gaps,
+       count(*) FILTER (gap IS NULL) AS never_returned,
+       count(DISTINCT icao24) FILTER (gap > 300 OR gap IS NULL) AS aircraft_lost,
+       sum(if(gap BETWEEN 301 AND 3600, gap, 0))::DOUBLE AS unseen_s,
+       unseen_s / sum(gap) FILTER (gap <= 3600) AS unseen_share
+FROM outcomes GROUP BY 1, 2
 """
 
 SHARED_ADDRESS_SUSPECTS = f"""

@@ -89,13 +89,16 @@ def turbulence_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return turbulence_against_traffic(*_flights_and_reports(spark, data_dir))
 
 
-def unreported_turbulence(spark: SparkSession, data_dir: str, min_scatter: float = 0.75) -> DataFrame:
+def unreported_turbulence(
+    spark: SparkSession, data_dir: str, min_scatter: float = 0.75, min_fixes: int = 4
+) -> DataFrame:
     """Find where aircraft in level flight were shaken, and flag the hours and cells that no pilot reported.
 
     An aircraft counts as shaken if its vertical rate has a standard deviation of ``min_scatter`` m/s or more.
+    Those seen fewer than ``min_fixes`` times in a cell are counted in columns of their own.
     """
     flights, reports = _flights_and_reports(spark, data_dir)
-    return shaken_traffic(level_passages(flights), reports, min_scatter)
+    return shaken_traffic(level_passages(flights), reports, min_scatter, min_fixes)
 
 
 def turbulence_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,13 +207,15 @@ UNREPORTED_TURBULENCE = f"""
 WITH {FIXES}, {REPORTS},
     passages AS (
         SELECT icao24, {floor_to("time_position", 3600)} AS hour_start, floor(latitude)::INT AS lat_cell,
-               floor(longitude)::INT AS lon_cell, stddev_pop(vertical_rate) AS scatter
-        FROM fixes WHERE NOT on_ground AND vertical_rate BETWEEN -5 AND 5 GROUP BY ALL HAVING count(*) >= 4
+               floor(longitude)::INT AS lon_cell, round(stddev_pop(vertical_rate), 9) AS scatter, count(*) < 4 AS brief
+        FROM fixes WHERE NOT on_ground AND vertical_rate BETWEEN -5 AND 5 GROUP BY ALL
     ),
     shaken AS (
         SELECT hour_start, lat_cell, lon_cell, count(*) AS aircraft,
-               count(*) FILTER (scatter >= 0.75) AS shaken_aircraft, max(scatter) AS max_scatter
-        FROM passages GROUP BY ALL HAVING shaken_aircraft > 0
+               count(*) FILTER (scatter >= 0.75 AND NOT brief) AS shaken_aircraft,
+               count(*) FILTER (brief) AS brief_passages,
+               count(*) FILTER (scatter >= 0.75 AND brief) AS briefly_shaken, max(scatter) AS max_scatter
+        FROM passages GROUP BY ALL HAVING shaken_aircraft + briefly_shaken > 0
     ),
     reported AS (
         SELECT {floor_to(f"coalesce({OBSERVED_AT}, ingestion_timestamp)", 3600)} AS hour_start,

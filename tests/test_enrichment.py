@@ -188,9 +188,13 @@ def test_shaken_aircraft_reveal_turbulence_that_nobody_reported(spark, tables):
 
     shaken, steady_climb, dive = [2.0, -2.0] * 2, [4.0] * 4, [0.0, -20.0] * 4
     flights = [*passage(1, 40.5, shaken), *passage(2, 40.5, steady_climb), *passage(3, 50.5, shaken)]
-    flights += [*passage(4, 60.5, dive), *passage(5, 70.5, [*shaken[:3], None])]
+    flights += [*passage(4, 60.5, dive), *passage(5, 70.5, [*shaken[:3], None]), *passage(6, 40.5, [1.0])]
     data = tables(flights=flights, turbulence_reports=[report(1, 50.2, at=3599), report(2, 40.2, intensity="LGT")])
 
     found = turbulence.unreported_turbulence(spark, data)
 
-    assert sorted(found.collect()) == [(T0, 40, -100, 2, 1, 2.0, 0, True), (T0, 50, -100, 1, 1, 2.0, 1, False)]
+    assert sorted(found.collect()) == [
+        (T0, 40, -100, 3, 1, 1, 0, 2.0, 0, True),
+        (T0, 50, -100, 1, 1, 0, 0, 2.0, 1, False),
+        (T0, 70, -100, 1, 0, 1, 1, 1.885618083, 0, True),
+    ]
