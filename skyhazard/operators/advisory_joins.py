@@ -13,10 +13,12 @@ from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.polygons import (
     TOLERANCE,
     any_edge_pair,
+    crossings,
     edge_chains,
     edges_meet,
     encloses,
     lies_on,
+    longitudes_between,
     passes_east_of,
     reaches_latitudes,
     ring_bounds,
@@ -31,22 +33,26 @@ from skyhazard.sources.workspace import materialize
 # The columns of a flight record that say who was where, and when.
 POSITION = ["seq", "icao24", "latitude", "longitude", "ingestion_timestamp"]
 
+# Far more than the tolerance and any rounding error, in degrees.
+_CELL_MARGIN = 1e-6
+
 
 def polygon_spans(outlines: DataFrame, *columns: Column | str) -> Spans:
     """Outlines ready for a cell join, with their id, their period and the given columns.
 
     A point is tested along its own parallel, so each cell gets only the edges that reach its row of the grid.
+    A cell that no edge comes near is left out if it is outside, and gets a single edge to its east if it is inside.
     """
     ring = F.col("ring")
-    shape = named({**ring_bounds(ring).columns(), "edges": ring_edges(ring)})
-    polygons = materialize(outlines.select("advisory_id", "first_seen", "last_seen", *shape, *columns))
+    polygons = outlines.select("advisory_id", "first_seen", "last_seen", ring, *columns)
+    polygons = evaluate_once(polygons, **ring_bounds(ring).columns(), edges=ring_edges(ring)).drop("ring")
 
     def reaches_row(edge: Column) -> Column:
         low, high = F.least(edge.y1, edge.y2) - TOLERANCE, F.greatest(edge.y1, edge.y2) + TOLERANCE
         return F.col("grid_row").between(DEGREE_GRID.row(low), DEGREE_GRID.row(high))
 
     rows = DEGREE_GRID.cover_rows(polygons, box()).withColumn("edges", F.filter("edges", reaches_row))
-    return Spans(DEGREE_GRID.cover_columns(rows, box()), F.col("first_seen"), F.col("last_seen"))
+    return Spans(materialize(_cells_reached(rows)), F.col("first_seen"), F.col("last_seen"))
 
 
 def join_points_in_polygons(points: DataFrame, polygons: Spans) -> DataFrame:
@@ -168,6 +174,26 @@ def overlapping_advisories(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _cells_reached(rows: DataFrame) -> DataFrame:
+    """Continue ``cover_rows`` for polygons, with the ``edges`` that decide containment in each ``cell``."""
+    rows, row, west = rows.withColumn("row", F.col("grid_row")), F.col("row"), F.col("west")
+
+    def stretch(edge: Column) -> Column:
+        return F.array(*longitudes_between(edge, row - _CELL_MARGIN, row + 1 + _CELL_MARGIN))
+
+    measured = evaluate_once(rows, stretches=F.transform("edges", stretch), cuts=crossings(F.col("edges"), row + 0.5))
+    middle = F.floor(west) + F.pmod(F.col("cell") - F.floor(west), F.lit(DEGREE_GRID.width)) + 0.5
+    # Elsewhere a cell stands for more than one square degree, because the grid wraps and ends at the poles.
+    is_square = row.between(-89, 89) & west.between(-720, 720) & (F.floor("east") - F.floor(west) < DEGREE_GRID.width)
+    reach = 0.5 + _CELL_MARGIN
+    uniform = is_square & ~F.exists("stretches", lambda ends: (ends[0] <= middle + reach) & (ends[1] >= middle - reach))
+    inside = F.size(F.filter("cuts", lambda lon: lon > middle)) % 2 == 1
+    wall = F.struct(*named({"x1": middle + 1, "y1": row - 1.0, "x2": middle + 1, "y2": row + 2.0}))
+    deciding = F.when(~uniform, F.col("edges")).when(inside, F.array(wall))
+    cells = evaluate_once(DEGREE_GRID.cover_columns(measured, box()), edges=deciding)
+    return cells.where(F.isnotnull("edges")).drop("row", "stretches", "cuts")
+
+
 def _in_layer() -> Column:
     """Whether a known altitude is within the vertical limits that an advisory states."""
     height = whole_feet("baro_altitude")
