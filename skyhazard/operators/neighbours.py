@@ -1,9 +1,9 @@
 """Exact neighbour counts in space and time, without a row for any pair of neighbours.
 
 In a dense outbreak nearly all reports are neighbours, and a join would have to produce every such pair. Instead
-the sites of each grid cell are packed, in time order, into *bundles* of bounded size. Spark pairs the bundles
-that are within reach and deals those pairs out over all tasks. Numpy compares two bundles as a matrix, and
-only its sums leave the task.
+the sites of each grid cell are packed into *bundles* of bounded size, along a curve through space and time, so the
+denser the sites the smaller a bundle's extent. Two bundles wholly within reach just add each other's weight. Only
+those on the border of reach are dealt out over all tasks, where numpy compares them as a matrix.
 """
 
 import math
@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import EARTH_RADIUS_KM, box, box_within_km, point, unit_vector
@@ -29,6 +29,10 @@ ship_by_value(__name__)
 # The most sites in one bundle, which makes a matrix of 8 MB.
 BUNDLE_SITES = 1024
 
+_CURVE_BITS = 10
+# Far more than the rounding error in a distance between unit vectors.
+_CHORD_MARGIN = 1e-7
+
 _FIELDS = ["unit", "site_id", "weight", "at", "x", "y", "z"]
 _FINDINGS = "id bigint, other bigint, weight bigint"
 
@@ -50,7 +54,12 @@ def find_neighbours(sites: DataFrame, reach: Reach) -> tuple[DataFrame, DataFram
     A site is its own neighbour. Touching units come once, the lower first. The sites are read twice.
     """
     compare = partial(_compare_bundles, min_cosine=math.cos(reach.km / EARTH_RADIUS_KM), seconds=reach.seconds)
-    findings = _bundle_pairs(_bundles(sites, reach), reach).mapInArrow(compare, _FINDINGS)
+    bundles = _bundles(sites, reach)
+    pairs = materialize(_bundle_pairs(bundles, reach))
+    contents = bundles.select("bundle", "sites")
+    loaded = pairs.where(~F.col("whole")).join(contents, "bundle").join(contents.toDF("later", "later_sites"), "later")
+    compared = spread(loaded, "bundle", "later").select("sites", "later_sites").mapInArrow(compare, _FINDINGS)
+    findings = compared.union(_whole_findings(pairs.where("whole").drop("whole"), contents))
     findings = materialize(findings.groupBy("id", "other").agg(F.sum("weight").alias("weight")))
     is_count = F.col("id") == F.col("other")
     return (
@@ -60,9 +69,12 @@ def find_neighbours(sites: DataFrame, reach: Reach) -> tuple[DataFrame, DataFram
 
 
 def _bundles(sites: DataFrame, reach: Reach) -> DataFrame:
-    """One row per bundle, with its cell, its period, the box that it reaches, and its ``sites`` ordered by unit."""
-    placed = sites.withColumn("cell", DEGREE_GRID.cell(point()))
-    ranked = Timeline.of(placed, ["cell"], ["at", "site_id"]).scan(placed, rank=sum_before(F.lit(1)))
+    """One row per bundle, with its cell, period and extent, the box that it reaches, and its ``sites`` by unit."""
+    periods = F.col("at") / reach.seconds
+    placed = sites.withColumns(
+        {"cell": DEGREE_GRID.cell(point()), "period": F.floor(periods), "curve": _z_order(*point(), periods)}
+    )
+    ranked = Timeline.of(placed, ["cell"], ["period", "curve", "site_id"]).scan(placed, rank=sum_before(F.lit(1)))
     return materialize(
         ranked.withColumns({**unit_vector(point()), **box_within_km(point(), reach.km).columns()})
         .groupBy("cell", F.floor(F.col("rank") / BUNDLE_SITES).alias("nth"))
@@ -72,24 +84,53 @@ def _bundles(sites: DataFrame, reach: Reach) -> DataFrame:
             F.max("at").alias("latest"),
             *(F.min(side).alias(side) for side in ("west", "south")),
             *(F.max(side).alias(side) for side in ("east", "north")),
+            F.array(*(F.array(F.min(axis), F.max(axis)) for axis in "xyz")).alias("extent"),
             F.sort_array(F.collect_list(F.struct(*_FIELDS))).alias("sites"),
         )
     )
 
 
+def _z_order(*coordinates: Column) -> Column:
+    """The place of the coordinates' fractions on a curve that fills the unit cube, by interleaving their bits."""
+    digits = (F.bin(F.floor(F.pmod(value, F.lit(1.0)) * 2**_CURVE_BITS)) for value in coordinates)
+    # Binary digits that are read as octal ones are three bits apart.
+    return sum(F.conv(bits, 8, 10).cast("bigint") * 2**axis for axis, bits in enumerate(digits))
+
+
 def _bundle_pairs(bundles: DataFrame, reach: Reach) -> DataFrame:
-    """The ``sites`` and ``later_sites`` of every two bundles within reach, once, and of each bundle with itself."""
+    """Each ``bundle`` with itself and every ``later`` one in reach. ``whole`` says that all their sites are."""
     start, end, later_start = F.col("earliest"), F.col("latest") + (reach.seconds + 1), F.col("later_start")
-    later = bundles.select("cell", F.col("bundle").alias("later"), start.alias("later_start"))
+    later = bundles.select("cell", "bundle", "earliest", "latest", "extent")
     in_order = (later_start > start) | (F.col("later") >= F.col("bundle"))
-    pairs = matching_pairs(
-        Probes(later, later_start, key=("later",)),
+
+    ours, theirs = F.col("extent"), F.col("later_extent")
+    ahead, behind = ([ours[axis][side] - theirs[axis][1 - side] for axis in range(3)] for side in (0, 1))
+    nearest = F.sqrt(sum(F.greatest(low, -high, F.lit(0.0)) ** 2 for low, high in zip(ahead, behind)))
+    farthest = F.sqrt(sum(F.greatest(-low, high) ** 2 for low, high in zip(ahead, behind)))
+    chord = 2 * math.sin(reach.km / EARTH_RADIUS_KM / 2)
+    longest_wait = F.greatest(F.col("later_end") - start, F.col("latest") - later_start)
+    whole = (farthest <= chord - _CHORD_MARGIN) & (longest_wait <= reach.seconds) & (F.col("later") != F.col("bundle"))
+    return matching_pairs(
+        Probes(later.toDF("cell", "later", "later_start", "later_end", "later_extent"), later_start, key=("later",)),
         Spans(DEGREE_GRID.cover(bundles.drop("sites"), box()), start, end),
-        later_start.between(start, end) & in_order,
+        later_start.between(start, end) & in_order & (nearest <= chord + _CHORD_MARGIN),
+    ).select("bundle", "later", whole.alias("whole"))
+
+
+def _whole_findings(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """What ``_compare_bundles`` would find for pairs of bundles whose sites are all within reach of each other."""
+    weight = F.aggregate("sites.weight", F.lit(0).cast("bigint"), lambda total, one: total + one)
+    totals = contents.select("bundle", weight.alias("weight"), F.array_distinct("sites.unit").alias("units"))
+    both_ways = pairs.union(pairs.select("later", "bundle")).join(totals.withColumnRenamed("bundle", "later"), "later")
+    gains = both_ways.groupBy("bundle").agg(F.sum("weight").alias("gain")).join(contents, "bundle")
+    counts = gains.select(F.explode("sites.site_id").alias("id"), "gain").select("id", "id", "gain")
+    links = (
+        both_ways.select("bundle", F.explode("units").alias("other"))
+        .distinct()
+        .join(totals, "bundle")
+        .select(F.explode("units").alias("id"), "other", F.lit(0))
     )
-    contents = bundles.select("bundle", "sites")
-    loaded = pairs.join(contents, "bundle").join(contents.toDF("later", "later_sites"), "later")
-    return spread(loaded, "bundle", "later").select("sites", "later_sites")
+    return counts.union(links.where(F.col("id") < F.col("other")))
 
 
 def _compare_bundles(batches: Iterator[pa.RecordBatch], min_cosine: float, seconds: float) -> Iterator[pa.RecordBatch]:
