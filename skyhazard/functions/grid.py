@@ -19,12 +19,12 @@ _LONGITUDE_LIMIT = 1e12
 class Grid:
     """Square cells, ``per_degree`` of them to a degree, each named by one integer."""
 
-    per_degree: int = 1
+    per_degree: float = 1
 
     @property
     def width(self) -> int:
         """The number of cells around the Earth."""
-        return 360 * self.per_degree
+        return round(360 * self.per_degree)
 
     def row(self, lat: Column) -> Column:
         """The row of cells at a latitude."""

@@ -103,8 +103,9 @@ class JsonValue:
 
     @property
     def text_or_digits(self) -> Column:
-        """A string as it is, or an integer as its digits."""
-        return F.coalesce(self.text, self.typed(LONG).cast("string"))
+        """A string as it is, or an integer as its digits. A variant keeps up to 38 of them."""
+        is_integer = F.expr(self._type_name).rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)")
+        return F.coalesce(self.text, F.when(is_integer, self.coerced("decimal(38, 0)").cast("string")))
 
     def typed(self, kind: DataType) -> Column:
         """The value as a string, double, 64-bit integer or boolean, if that is its JSON kind."""

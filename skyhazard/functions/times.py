@@ -28,6 +28,11 @@ def on_utc_day(epoch_s: Column | str, day: str) -> Column:
     return (column(epoch_s) >= start) & (column(epoch_s) < start + DAY_S)
 
 
+def time_shard(epoch_s: Column | str, width_s: int = HOUR_S) -> Column:
+    """The shard for the period that holds an instant, or -1 for null. Periods 65,536 apart share one."""
+    return F.coalesce(F.pmod(F.floor(column(epoch_s) / width_s), F.lit(2**16)), F.lit(-1)).cast("int")
+
+
 def observed_at(time_observed: Column | str = "time_observed") -> Column:
     """Epoch seconds from digits, or from a valid YYYY-MM-DDThh:mm:ss with Z or an offset; else null."""
     text = column(time_observed)

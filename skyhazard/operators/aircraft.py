@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.operators.keys import join_on_keys, latest_per_key
+from skyhazard.operators.keys import join_on_keys, joint_order, latest_per_key
 
 # The flight column behind each state column. ``last_contact`` is when we last heard, by our own clock.
 STATE_SOURCES = {
@@ -21,20 +21,21 @@ def project_aircraft_state(flights: DataFrame, key: tuple[str, ...] = ("seq",))
     return flights.select(*key, *(F.col(source).alias(name) for name, source in STATE_SOURCES.items()))
 
 
-def track_aircraft_state(flights: DataFrame) -> DataFrame:
+def track_aircraft_state(flights: DataFrame, arrival: tuple[str, ...] = ("seq",)) -> DataFrame:
     """The last-arrived state per address and the number of its ``messages``, in batch or on a stream.
 
     Arrival decides, not time: a late record replaces a newer one, and its nulls replace known values.
     """
-    return latest_per_key(project_aircraft_state(flights), ["icao24"], "seq", messages=F.count("*"))
+    states = project_aircraft_state(flights, arrival)
+    return latest_per_key(states, ["icao24"], joint_order(arrival), messages=F.count("*"))
 
 
-def state_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def state_changes(stored: DataFrame, incoming: DataFrame, arrival: tuple[str, ...] = ("seq",)) -> DataFrame:
     """The incoming states that are newer than the stored ones, with the ``action`` that merges each."""
-    known = stored.select("icao24", F.col("seq").alias("stored_seq"))
-    is_new = F.isnull("stored_seq")
+    known = stored.select("icao24", F.struct(*arrival).alias("stored_arrival"))
+    is_new = F.isnull("stored_arrival")
     return (
         join_on_keys(incoming, known, ["icao24"], "left")
-        .where(is_new | (F.col("seq") > F.col("stored_seq")))
+        .where(is_new | (F.struct(*arrival) > F.col("stored_arrival")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
     )

@@ -1,6 +1,6 @@
 """Limiting positions and reports by place and age."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.functions.times import observed_at
@@ -8,9 +8,7 @@ from skyhazard.functions.times import observed_at
 
 def filter_bbox(rows: DataFrame, *, south: float, west: float, north: float, east: float) -> DataFrame:
     """The rows inside the box, edges included. All four comparisons reach the Parquet scan."""
-    if south > north or west > east:
-        raise ValueError("a box needs south <= north and west <= east")
-    return rows.where(F.col("latitude").between(south, north) & F.col("longitude").between(west, east))
+    return rows.where(_in_box(south, west, north, east))
 
 
 def filter_report_age(reports: DataFrame, max_age_s: float) -> DataFrame:
@@ -18,8 +16,27 @@ def filter_report_age(reports: DataFrame, max_age_s: float) -> DataFrame:
 
     Reports from the future and those without a readable time are left out.
     """
-    return (
-        reports.withColumn("observed_at", observed_at())
-        .withColumn("age_s", F.col("ingestion_timestamp") - F.col("observed_at"))
-        .where(F.col("age_s").between(0, max_age_s))
-    )
+    aged = reports.withColumn("observed_at", observed_at()).withColumn("age_s", _age(F.col("observed_at")))
+    return aged.where(F.col("age_s").between(0, max_age_s))
+
+
+def within_limits(box: str | None = None, max_age_s: float | None = None) -> Column:
+    """Whether a record passes the filters that are given; never null. A box is written ``south,west,north,east``."""
+    passes = F.lit(True)
+    if box is not None:
+        if len(sides := box.split(",")) != 4:
+            raise ValueError(f"a box is written south,west,north,east, not {box!r}")
+        passes &= _in_box(*map(float, sides))
+    if max_age_s is not None:
+        passes &= _age(observed_at()).between(0, max_age_s)
+    return F.coalesce(passes, F.lit(False))
+
+
+def _in_box(south: float, west: float, north: float, east: float) -> Column:
+    if south > north or west > east:
+        raise ValueError("a box needs south <= north and west <= east")
+    return F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
+
+
+def _age(observed: Column) -> Column:
+    return F.col("ingestion_timestamp") - observed

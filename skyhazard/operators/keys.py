@@ -29,6 +29,11 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str,
     return _one_per_key(rows, keys, F.min_by, order, extra)
 
 
+def joint_order(names: Sequence[str]) -> Column | str:
+    """One value that sorts like the columns together."""
+    return F.struct(*names) if len(names) > 1 else names[0]
+
+
 def named(columns: dict[str, Column]) -> list[Column]:
     """Each column under its name, ready for ``select`` or ``agg``."""
     return [value.alias(name) for name, value in columns.items()]

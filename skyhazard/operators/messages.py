@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from skyhazard.functions.evaluation import evaluate_once
 from skyhazard.functions.json_values import document, is_plain_record, parse_documents
 from skyhazard.operators.keys import named
-from skyhazard.schemas import DOUBLE, FLIGHT, LONG, REPORT, STRING, record
+from skyhazard.schemas import DOUBLE, FLIGHT, LONG, REPORT, STRING, TOPIC_ORDER, record
 
 DEAD_LETTER = record(topic=STRING, seq=LONG, reason=STRING, value=STRING)
 
@@ -48,7 +48,7 @@ def usable(decoded: DataFrame) -> DataFrame:
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The messages that cannot be used, unchanged, each with its reason."""
-    return decoded.where(F.isnotnull("reason")).select(*DEAD_LETTER.names)
+    return decoded.where(F.isnotnull("reason")).select("topic", *_arrival(decoded), "reason", "value")
 
 
 def _read_records(
@@ -67,9 +67,14 @@ def _read_records(
         .otherwise(lacking)
     )
     read = evaluate_once(parsed, reason=reason, content=F.coalesce(plain, F.struct(*named(fields))))
-    return read.select("seq", "value", "reason", "content.*")
+    return read.select(*_arrival(messages), "value", "reason", "content.*")
 
 
 def _judged(decoded: DataFrame, topic: str, reason: Column, columns: Collection[str]) -> DataFrame:
     refused_text = F.when(F.isnotnull(reason), F.col("value")).alias("value")
-    return decoded.select(F.lit(topic).alias("topic"), "seq", reason.alias("reason"), refused_text, *columns)
+    origin = F.lit(topic).alias("topic"), *_arrival(decoded)
+    return decoded.select(*origin, reason.alias("reason"), refused_text, *columns)
+
+
+def _arrival(messages: DataFrame) -> list[str]:
+    return [name for name in TOPIC_ORDER if name in messages.columns]

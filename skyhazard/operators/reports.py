@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.operators.keys import named
-from skyhazard.schemas import REPORT
+from skyhazard.schemas import DOUBLE, REPORT
 
 # What a resend has in common with the report it repeats.
 REPORT_CONTENT = [name for name in REPORT.names if name != "ingestion_timestamp"]
 
 
-def distinct_reports(reports: DataFrame, **extra: Column) -> DataFrame:
-    """Each report once, as it first arrived, in batch or on a stream. ``report_id`` is that row's ``seq``."""
+def report_digest() -> Column:
+    """32 bytes that stand for a report's content, however long its text."""
+    # Adding zero turns -0.0 into 0.0, which is the same value but is written differently.
+    values = {name: F.col(name) + 0.0 if REPORT[name].dataType == DOUBLE else F.col(name) for name in REPORT_CONTENT}
+    return F.unhex(F.sha2(F.to_json(F.struct(*named(values)), {"ignoreNullFields": "false"}), 256))
+
+
+def distinct_reports(reports: DataFrame) -> DataFrame:
+    """Each report once, as it first arrived. ``report_id`` is that row's ``seq``."""
     return reports.groupBy(*REPORT_CONTENT).agg(
         F.min("seq").alias("report_id"),
         F.min_by("ingestion_timestamp", "seq").alias("ingestion_timestamp"),
-        *named(extra),
     )

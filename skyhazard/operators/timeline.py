@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.operators.keys import join_on_keys, named
 from skyhazard.session import task_count
-from skyhazard.sources.workspace import MAX_BROADCAST_ROWS
+from skyhazard.sources.workspace import MAX_BROADCAST_ROWS, materialize
 
 # A key is hot if it has more rows than this and more than one task's even share.
 MIN_HOT_ROWS = 20_000
@@ -165,6 +165,10 @@ class Timeline:
         whole = {name: fold.combine(F.col(name), F.col(f"_outside.{name}")) for name, fold in folds.items()}
         return joined.withColumns(whole).drop("_outside")
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """The result of one scan, ready for another. With hot keys a scan reads its rows twice, so they are stored."""
+        return materialize(rows) if self.hot_hashes else rows
+
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import box, distance_km, point, point_in, square_around
 from skyhazard.functions.grid import DEGREE_GRID
-from skyhazard.functions.numbers import is_finite
+from skyhazard.functions.numbers import column, is_finite
 from skyhazard.operators.cell_join import Spans
-from skyhazard.operators.keys import latest_per_key
+from skyhazard.operators.keys import joint_order, latest_per_key
 from skyhazard.operators.timeline import Timeline, first_of_key, following, last_before, sum_before, sum_of_key
 from skyhazard.sources.workspace import materialize
 
@@ -38,8 +38,16 @@ def derive_zone_ids(reports: DataFrame) -> DataFrame:
 
 
 def zone_updates(reports: DataFrame) -> DataFrame:
-    """The reports that set a zone, with its ``zone_id`` and their intensity as its ``hazard_type``."""
-    return derive_zone_ids(reports.where(sets_zone())).withColumnRenamed("turbulence_intensity", "hazard_type")
+    """The stored reports that set a zone, as ``message_zone_updates`` gives them."""
+    return message_zone_updates(reports.where(sets_zone()))
+
+
+def message_zone_updates(reports: DataFrame) -> DataFrame:
+    """Usable messages with their ``zone_id``, and their intensity as its ``hazard_type``.
+
+    Each sets a zone, even if a coordinate is a number too large for a double.
+    """
+    return derive_zone_ids(reports).withColumnRenamed("turbulence_intensity", "hazard_type")
 
 
 def buffer_report_zones(zones: DataFrame, half_width: float = HALF_WIDTH) -> DataFrame:
@@ -52,10 +60,14 @@ def buffer_report_zones(zones: DataFrame, half_width: float = HALF_WIDTH) -> Dat
     return zones.withColumns({**square.columns(), "corners": ring})
 
 
-def upsert_hazard_zones(updates: DataFrame) -> DataFrame:
-    """Each zone as its last update left it, with its first and last ``seq``, in batch or on a stream."""
-    content = updates.select("zone_id", *_CONTENT, F.col("seq").alias("last_seq"))
-    return latest_per_key(content, ["zone_id"], "last_seq", first_seq=F.min("last_seq"), messages=F.count("*"))
+def upsert_hazard_zones(updates: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Each zone as its last update left it, with its first and last ``seq``, in batch or on a stream.
+
+    The ``tiebreak`` columns order updates that have the same ``seq``.
+    """
+    content = updates.select("zone_id", *_CONTENT, F.col("seq").alias("last_seq"), *tiebreak)
+    order = joint_order(["last_seq", *tiebreak])
+    return latest_per_key(content, ["zone_id"], order, first_seq=F.min("last_seq"), messages=F.count("*"))
 
 
 def zone_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -94,29 +106,34 @@ def zone_versions(
     start no version unless a column in ``also_versioned`` differs. ``first_set`` is the arrival of the zone's
     first update, which gives the zone its lasting place in lists of labels.
     """
+    versions = buffer_report_zones(version_starts(updates, arrival, also_versioned), half_width)
+    validity = F.col(arrival[0]).alias("valid_from"), "valid_to"
+    state = "hazard_type", *box(), "reports", "first_set", *also_versioned
+    return versions.select("zone_id", "version", *validity, *state)
+
+
+def version_starts(updates: DataFrame, arrival: Sequence[str], also_versioned: Sequence[str] = ()) -> DataFrame:
+    """The updates that start one of the ``zone_versions``, with its number, end, ``reports`` and ``first_set``."""
     content = [*_CONTENT, *also_versioned]
     rows = updates.select("zone_id", *arrival, *content)
     timeline = Timeline.of(rows, ["zone_id"], arrival)
     counted = timeline.scan(
         rows, previous=last_before(F.struct(*content)), row=sum_before(F.lit(1)), rows=sum_of_key(F.lit(1))
     )
+    starts = counted.where(~F.struct(*content).eqNullSafe(F.col("previous"))).drop("previous")
     versions = timeline.scan(
-        counted.where(~F.struct(*content).eqNullSafe(F.col("previous"))),
+        timeline.settled(starts),
         earlier_versions=sum_before(F.lit(1)),
         valid_to=following(F.col(arrival[0])),
         next_row=following(F.col("row")),
-        first_set=first_of_key(F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])),
+        first_set=first_of_key(column(joint_order(arrival))),
     )
-    return buffer_report_zones(versions, half_width).select(
-        "zone_id",
+    return versions.select(
+        *rows.columns,
         (F.col("earlier_versions") + 1).cast("int").alias("version"),
-        F.col(arrival[0]).alias("valid_from"),
         "valid_to",
-        "hazard_type",
-        *box(),
         (F.coalesce("next_row", "rows") - F.col("row")).alias("reports"),
         "first_set",
-        *also_versioned,
     )
 
 

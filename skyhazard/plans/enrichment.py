@@ -7,10 +7,10 @@ from skyhazard.operators.advisories import advisory_outlines
 from skyhazard.operators.aircraft import project_aircraft_state
 from skyhazard.operators.debrief import debrief_legs
 from skyhazard.operators.enrichment import enrich_flights_with_hazards, flatten_labels
-from skyhazard.operators.zones import HALF_WIDTH, sets_zone, zone_updates, zone_versions
-from skyhazard.plans.ingest import SOLE_LOAD, flight_ingest, turbulence_ingest
+from skyhazard.operators.zones import HALF_WIDTH, message_zone_updates, sets_zone, zone_updates, zone_versions
 from skyhazard.session import run_together
-from skyhazard.sources.tables import read_table, write_table
+from skyhazard.sources.loaders import FeedLoader, flight_loader, load_together, published_reports, report_loader
+from skyhazard.sources.tables import read_spread, read_table, replace_table, write_table
 from skyhazard.sources.workspace import materialize, output_folder
 
 
@@ -40,17 +40,23 @@ def polls_to_hazards(
     """Run flight ingest, turbulence ingest and enrichment as one job, from responses to labelled positions.
 
     Things arrive in the order in which they were fetched; a position does not see a report of the same instant.
+    Run again on the same output folder, it ingests the polls that are missing and labels all positions anew.
     """
     output_dir = output_folder(spark, output_dir)
+
+    def ingested(loader: FeedLoader) -> DataFrame:
+        load_together([loader], [read_spread(spark, data_dir, loader.feed.table)], only_new=True)
+        return loader.records.read()
+
     flights, reports = run_together(
         spark,
-        lambda: flight_ingest(spark, data_dir, output_dir, load_id=SOLE_LOAD),
-        lambda: materialize(turbulence_ingest(spark, data_dir, output_dir, load_id=SOLE_LOAD).drop("raw_text")),
+        lambda: ingested(flight_loader(spark, output_dir)),
+        lambda: materialize(published_reports(ingested(report_loader(spark, output_dir))).drop("raw_text")),
     )
-    origin = ("poll_id", "item_index")
-    versions = zone_versions(zone_updates(reports), half_width, arrival=("ingestion_timestamp", *origin))
+    origin, placed = ("poll_id", "item_index"), reports.where(F.isnotnull("latitude") & F.isnotnull("longitude"))
+    versions = zone_versions(message_zone_updates(placed), half_width, arrival=("ingestion_timestamp", *origin))
     enriched = enrich_flights_with_hazards(project_aircraft_state(flights, origin), versions, "last_contact", origin)
-    return flatten_labels(write_table(enriched, f"{output_dir}/enriched_positions"))
+    return flatten_labels(replace_table(enriched, f"{output_dir}/enriched_positions"))
 
 
 def hazard_zone_history(

@@ -19,14 +19,16 @@ def labelled_positions(positions: str, reports: str, key: str = "seq") -> str:
     FROM (SELECT {key}, icao24, {STATE_COLUMNS}, seq AS arrival FROM {positions}) p
     LEFT JOIN (
         SELECT *, lead(seq, 1, 9223372036854775807) OVER arrivals AS replaced_at, min(seq) OVER arrivals AS first_seq
-        FROM {reports} WHERE isfinite(latitude) AND isfinite(longitude)
+        FROM {reports} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
         WINDOW arrivals AS (PARTITION BY {ZONE_ID} ORDER BY seq)
     ) z ON {in_square("nullif(p.lat, 0)", "nullif(p.lon, 0)", "z")} AND z.seq < p.arrival AND p.arrival <= z.replaced_at
     GROUP BY ALL
     """
 
 
-HAZARD_ENRICHMENT_BACKFILL = labelled_positions("flights", "turbulence_reports")
+HAZARD_ENRICHMENT_BACKFILL = labelled_positions(
+    "flights", "(FROM turbulence_reports WHERE isfinite(latitude) AND isfinite(longitude))"
+)
 
 POLLS_TO_HAZARDS = f"""
 WITH {VECTORS}, {PILOT_REPORTS},

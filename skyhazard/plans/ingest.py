@@ -16,6 +16,7 @@ from skyhazard.operators.filters import filter_bbox, filter_report_age
 from skyhazard.operators.keys import union_all
 from skyhazard.schemas import FLIGHT, INPUT_TABLES, POLL_ITEM
 from skyhazard.sources.loaders import (
+    Database,
     FeedLoader,
     advisory_loader,
     flight_loader,
@@ -23,13 +24,10 @@ from skyhazard.sources.loaders import (
     published_reports,
     report_loader,
 )
-from skyhazard.sources.tables import read_spread, read_table, table_path, write_table
+from skyhazard.sources.tables import read_spread, read_table, replace_table, table_path
 from skyhazard.sources.topics import open_topic
 from skyhazard.sources.workspace import output_folder
 
-# The load of a job that reads back all it has ingested, and so must not ingest twice when it is retried.
-SOLE_LOAD = "all"
-
 
 def flight_ingest(
     spark: SparkSession,
@@ -37,12 +35,17 @@ def flight_ingest(
     output_dir: str | None = None,
     jdbc_url: str | None = None,
     load_id: str | None = None,
+    box: str | None = None,
+    jdbc_properties: str | None = None,
 ) -> DataFrame:
     """Append landed state vectors to the flight table, and return that table.
 
-    Repeats are kept. A vector that does not fit is quarantined without affecting its neighbours.
+    Repeats are kept. A vector that does not fit is quarantined without affecting its neighbours. With a ``box``,
+    written ``south,west,north,east``, only the vectors inside it are stored. With a ``jdbc_url`` the table is in a
+    database, and ``jdbc_properties`` can name a file with lines such as ``user=...`` and ``password=...``.
     """
-    return _load(spark, data_dir, [flight_loader(spark, output_folder(spark, output_dir), jdbc_url)], load_id)
+    loader = flight_loader(spark, output_folder(spark, output_dir), Database(jdbc_url, jdbc_properties), box=box)
+    return _load(spark, data_dir, [loader], load_id)
 
 
 def turbulence_ingest(
@@ -51,9 +54,14 @@ def turbulence_ingest(
     output_dir: str | None = None,
     topic: str | None = None,
     load_id: str | None = None,
+    box: str | None = None,
+    max_age_s: float | None = None,
 ) -> DataFrame:
-    """Publish the turbulence in landed pilot reports as JSON messages, and return what the topic holds."""
-    loader = report_loader(spark, output_folder(spark, output_dir), topic)
+    """Publish the turbulence in landed pilot reports as JSON messages, and return what the topic holds.
+
+    A ``box``, written ``south,west,north,east``, limits them by place, and ``max_age_s`` by their age when fetched.
+    """
+    loader = report_loader(spark, output_folder(spark, output_dir), topic, box, max_age_s)
     return published_reports(_load(spark, data_dir, [loader], load_id))
 
 
@@ -63,10 +71,16 @@ def advisory_ingest(
     output_dir: str | None = None,
     jdbc_url: str | None = None,
     load_id: str | None = None,
+    jdbc_properties: str | None = None,
+    json_type: str | None = None,
 ) -> DataFrame:
-    """Append both advisory feeds to a table each, with polygons, and return the two tables together."""
-    output_dir = output_folder(spark, output_dir)
-    loaders = [advisory_loader(spark, feed, output_dir, jdbc_url) for feed in ADVISORY_FEEDS]
+    """Append both advisory feeds to a table each, with polygons, and return the two tables together.
+
+    The database options are those of ``flight_ingest``. In PostgreSQL, a ``json_type`` such as JSONB is given to
+    the ``geometry`` and ``properties`` of new tables.
+    """
+    output_dir, database = output_folder(spark, output_dir), Database(jdbc_url, jdbc_properties, json_type)
+    loaders = [advisory_loader(spark, feed, output_dir, database) for feed in ADVISORY_FEEDS]
     return _load(spark, data_dir, loaders, load_id)
 
 
@@ -76,13 +90,14 @@ def polls_to_history(
     """Ingest all four feeds into the ``history`` folder, which the analytics jobs can then take as their data.
 
     Its ``flights``, ``turbulence_reports`` and ``advisories`` share one order of arrival, counted from
-    ``first_seq``. Returns where each ``seq`` came from.
+    ``first_seq``. Returns where each ``seq`` came from. Run again on the same output folder, it ingests the polls
+    that are missing and makes the history anew.
     """
     output_dir = output_folder(spark, output_dir)
     flights, reports = flight_loader(spark, output_dir), report_loader(spark, output_dir)
     advisories = [advisory_loader(spark, feed, output_dir) for feed in ADVISORY_FEEDS]
     loaders = [flights, reports, *advisories]
-    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders], SOLE_LOAD)
+    load_together(loaders, [read_spread(spark, data_dir, loader.feed.table) for loader in loaders], only_new=True)
     offsets = poll_offsets(union_all(loader.poll_counts(spark).read() for loader in loaders), first_seq)
 
     tables = {
@@ -91,7 +106,7 @@ def polls_to_history(
         "advisories": union_all(number_records(loader.records.read(), offsets, loader.feed) for loader in advisories),
     }
     for name, rows in tables.items():
-        write_table(rows.select(*INPUT_TABLES[name].names), table_path(f"{output_dir}/history", name))
+        replace_table(rows.select(*INPUT_TABLES[name].names), table_path(f"{output_dir}/history", name))
     return union_all(rows.select("seq", "feed", *POLL_ITEM.names) for rows in tables.values())
 
 

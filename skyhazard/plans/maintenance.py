@@ -9,7 +9,7 @@ from skyhazard.operators.advisories import CATALOG, IDENTITY, catalog_changes
 from skyhazard.operators.aircraft import STATE_SOURCES, state_changes, track_aircraft_state
 from skyhazard.operators.messages import DEAD_LETTER, dead_letters, decode_flights, decode_turbulence, usable
 from skyhazard.operators.updates import distinct_states
-from skyhazard.operators.zones import ZONE_SOURCES, upsert_hazard_zones, zone_changes, zone_updates
+from skyhazard.operators.zones import ZONE_SOURCES, message_zone_updates, upsert_hazard_zones, zone_changes, zone_updates
 from skyhazard.schemas import AIRCRAFT_STATE, STRING, ZONE, combined, record
 from skyhazard.session import run_together
 from skyhazard.sources.sinks import DailyTable, KeyedTable
@@ -38,7 +38,7 @@ def hazard_zone_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     stored = upsert_hazard_zones(zone_updates(read_table(spark, data_dir, "turbulence_reports")))
     with cached(decode_turbulence(read_spread(spark, data_dir, "turbulence_messages"), ZONE_SOURCES)) as messages:
         _prepare_merge(table, stored, messages, output_dir)
-        incoming = upsert_hazard_zones(zone_updates(usable(messages)))
+        incoming = upsert_hazard_zones(message_zone_updates(usable(messages)))
         table.upsert(zone_changes(table.read(), incoming), table.next_version())
     return table.read()
 

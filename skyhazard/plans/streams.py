@@ -1,8 +1,8 @@
 """The streaming jobs run over a folder of tables until they have caught up, each returning its output table.
 
-Run again on the same output folder, a job resumes from its checkpoint and takes only the files that landed
-since. ``instalments`` replays a long history in several steps instead, with a stop and a restart after each;
-their number changes the size of a micro-batch, not the result.
+A backlog is taken in batches of bounded size. Run again on the same output folder, a job resumes from its
+checkpoint and takes only the files that landed since. ``instalments`` rehearses a live run by landing the history
+in several parts, with a stop and a restart after each; their number does not change the result.
 """
 
 from functools import partial
@@ -15,6 +15,7 @@ from skyhazard.operators.enrichment import flatten_labels
 from skyhazard.operators.feeds import ADVISORY_FEEDS, GAIRMET, ISIGMET, PIREP, STATE
 from skyhazard.operators.keys import union_all
 from skyhazard.operators.pilot_reports import UNKNOWN
+from skyhazard.schemas import TOPIC_PLACE
 from skyhazard.sources.loaders import advisory_loader, flight_loader, published_reports, report_loader
 from skyhazard.sources.tables import table_path
 from skyhazard.sources.workspace import output_folder
@@ -30,8 +31,7 @@ def flight_ingest_stream(
 ) -> DataFrame:
     """Keep the flight table loading as responses land, and report what it holds per poll."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(ingest.start_flight_ingest, STATE.table)
+    CatchUp(spark, data_dir, output_dir, instalments).run(ingest.start_flight_ingest, STATE.table)
     stored = flight_loader(spark, output_dir).records.read()
     return stored.groupBy("poll_id").agg(
         F.count("*").alias("rows_stored"),
@@ -46,8 +46,7 @@ def turbulence_publish_stream(
 ) -> DataFrame:
     """Publish turbulence reports as responses land, and report what the topic holds per poll."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(ingest.start_turbulence_ingest, PIREP.table)
+    CatchUp(spark, data_dir, output_dir, instalments).run(ingest.start_turbulence_ingest, PIREP.table)
     published = published_reports(report_loader(spark, output_dir).records.read())
     return published.groupBy("poll_id").agg(
         F.count("*").alias("messages"),
@@ -61,8 +60,7 @@ def advisory_ingest_stream(
 ) -> DataFrame:
     """Keep both advisory tables loading as responses land, and report what they hold per hazard."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(ingest.start_advisory_ingest, ISIGMET.table, GAIRMET.table)
+    CatchUp(spark, data_dir, output_dir, instalments).run(ingest.start_advisory_ingest, ISIGMET.table, GAIRMET.table)
     stored = union_all(advisory_loader(spark, feed, output_dir).records.read() for feed in ADVISORY_FEEDS)
     return stored.groupBy("source", "type").agg(
         F.count("*").alias("rows_stored"),
@@ -77,9 +75,8 @@ def read_telemetry_stream(
 ) -> DataFrame:
     """Read the telemetry topic as a stream into an archive table."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(ingest.start_topic_archive, _TELEMETRY)
-    return ingest.message_archive(spark, output_dir).read()
+    CatchUp(spark, data_dir, output_dir, instalments).run(ingest.start_topic_archive, _TELEMETRY)
+    return ingest.message_archive(spark, output_dir).read().select("seq", "value")
 
 
 def read_turbulence_stream(
@@ -87,9 +84,8 @@ def read_turbulence_stream(
 ) -> DataFrame:
     """Read the turbulence topic as a stream into an archive table."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(ingest.start_topic_archive, _TURBULENCE)
-    return ingest.message_archive(spark, output_dir).read()
+    CatchUp(spark, data_dir, output_dir, instalments).run(ingest.start_topic_archive, _TURBULENCE)
+    return ingest.message_archive(spark, output_dir).read().select("seq", "value")
 
 
 def aircraft_state_stream(
@@ -97,8 +93,7 @@ def aircraft_state_stream(
 ) -> DataFrame:
     """Keep the last-arrived state of every aircraft from the telemetry topic."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(current_state.start_aircraft_tracker, _TELEMETRY)
+    CatchUp(spark, data_dir, output_dir, instalments).run(current_state.start_aircraft_tracker, _TELEMETRY)
     return current_state.current_aircraft(spark, output_dir).read()
 
 
@@ -107,8 +102,7 @@ def hazard_zone_stream(
 ) -> DataFrame:
     """Keep the current table of turbulence zones from the report topic."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(current_state.start_zone_tracker, _TURBULENCE)
+    CatchUp(spark, data_dir, output_dir, instalments).run(current_state.start_zone_tracker, _TURBULENCE)
     zones = current_state.current_zones(spark, output_dir).read()
     return zones.select("zone_id", "hazard_type", *box(), "first_seq", "last_seq", "messages")
 
@@ -118,9 +112,8 @@ def hazard_enrichment_stream(
 ) -> DataFrame:
     """Run the live processor over both topics, labelling each position with the zones known on its arrival."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_arrival_order(processor.start_hazard_processor, _TELEMETRY, _TURBULENCE)
-    return flatten_labels(processor.enriched_positions(spark, output_dir).read())
+    CatchUp(spark, data_dir, output_dir, instalments).run(processor.start_hazard_processor, _TELEMETRY, _TURBULENCE)
+    return flatten_labels(processor.enriched_positions(spark, output_dir).read().drop(*TOPIC_PLACE.names))
 
 
 def hazard_alert_stream(
@@ -128,8 +121,7 @@ def hazard_alert_stream(
 ) -> DataFrame:
     """Alert once when an aircraft enters turbulence zones and once when it is clear again."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_arrival_order(alerts.start_hazard_alerts, _FLIGHTS, _REPORTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(alerts.start_hazard_alerts, _FLIGHTS, _REPORTS)
     return alerts.hazard_alerts(spark, output_dir).read()
 
 
@@ -139,8 +131,7 @@ def advisory_enrichment_stream(
     """Label live positions with the stored weather advisories around them."""
     start = partial(processor.start_advisory_enrichment, advisories=table_path(data_dir, "advisories"))
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(start, _FLIGHTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(start, _FLIGHTS)
     return processor.advised_positions(spark, output_dir).read()
 
 
@@ -149,8 +140,7 @@ def report_dedup_stream(
 ) -> DataFrame:
     """Pass each pilot report on once, although polling sends it up to thirty times."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_arrival_order(reports.start_report_dedup, _REPORTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(reports.start_report_dedup, _REPORTS)
     return reports.unique_reports(spark, output_dir).read()
 
 
@@ -159,8 +149,7 @@ def turbulence_hotspot_stream(
 ) -> DataFrame:
     """Flag places where several rough-air reports come in within a sliding hour."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_arrival_order(reports.start_hotspot_counts, _REPORTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(reports.start_hotspot_counts, _REPORTS)
     return reports.report_windows(spark, output_dir).read().where(F.col("rough_reports") >= min_rough)
 
 
@@ -169,8 +158,7 @@ def report_witness_stream(
 ) -> DataFrame:
     """For each rough-air report, list the aircraft nearby within ten minutes before or after it came in."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_arrival_order(witnesses.start_witness_search, _FLIGHTS, _REPORTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(witnesses.start_witness_search, _FLIGHTS, _REPORTS)
     return witnesses.witnesses(spark, output_dir).read()
 
 
@@ -179,8 +167,7 @@ def traffic_density_stream(
 ) -> DataFrame:
     """Keep a map of airborne traffic per five minutes and one-degree cell, corrected as late positions arrive."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(traffic.start_traffic_density, _FLIGHTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(traffic.start_traffic_density, _FLIGHTS)
     return traffic.traffic_density(spark, output_dir).read()
 
 
@@ -189,7 +176,6 @@ def signal_loss_stream(
 ) -> DataFrame:
     """Report airborne aircraft that fall silent for over ten minutes, and when they are heard again."""
     output_dir = output_folder(spark, output_dir)
-    catch_up = CatchUp(spark, data_dir, output_dir, instalments)
-    catch_up.in_any_order(traffic.start_signal_watch, _FLIGHTS)
+    CatchUp(spark, data_dir, output_dir, instalments).run(traffic.start_signal_watch, _FLIGHTS)
     lost = traffic.lost_signals(traffic.silences(spark, output_dir).read())
     return lost.select("icao24", "lost_at", "resumed_at", "latitude", "longitude", "baro_altitude")

@@ -27,6 +27,11 @@ def combined(*parts: StructType) -> StructType:
 # ``seq`` is the order of arrival. It is unique within a table and comparable between tables.
 ARRIVAL = record(seq=LONG)
 
+# On a live topic ``seq`` is a clock, which many messages can share. They are told apart, and put in order, by their
+# ``lane`` (a partition or a poll) and their ``offset`` in it. Both are 0 where ``seq`` is unique by itself.
+TOPIC_PLACE = record(lane=LONG, offset=LONG)
+TOPIC_ORDER = ("seq", *TOPIC_PLACE.names)
+
 # Where in a landed response a record came from.
 POLL_ITEM = record(poll_id=LONG, item_index=INT)
 

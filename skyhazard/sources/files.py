@@ -1,7 +1,10 @@
-"""Read-only lookups on any file system that Spark can reach."""
+"""Lookups, renames and small notes on any file system that Spark can reach. Nothing here deletes a file."""
 
+import json
 import re
+import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,51 @@ def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
     return sum(system.getFileStatus(path).getLen() for system, path in located)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The size of a file, or None for a folder."""
+    system, path = _locate(spark, location)
+    status = system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
+def hidden_name(folder: str, purpose: str) -> str:
+    """A new path in a folder, which Spark's readers of that folder pass over."""
+    return f"{folder}/_{purpose}-{uuid.uuid4().hex}"
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, path = _locate(spark, target)
+    if system.exists(path):
+        raise FileExistsError(target)
+    if not (system.mkdirs(path.getParent()) and system.rename(_locate(spark, source)[1], path)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def write_note(spark: SparkSession, folder: str, name: str, value: object) -> None:
+    """Store a small value as JSON. The file appears whole or not at all."""
+    draft = hidden_name(folder, "attempt")
+    system, path = _locate(spark, draft)
+    with closing(system.create(path, False)) as stream:
+        stream.write(json.dumps(value).encode())
+    rename(spark, draft, f"{folder}/{name}")
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> object:
+    """The value that ``write_note`` stored, or None."""
+    system, path = _locate(spark, f"{folder}/{name}")
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

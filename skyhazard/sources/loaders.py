@@ -4,24 +4,26 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhazard.functions.json_values import encode_record
 from skyhazard.operators.advisory_feeds import decode_advisory_polls
 from skyhazard.operators.feeds import PIREP, POLL_COUNT, QUARANTINE, STATE, Feed, count_per_poll, with_payloads
+from skyhazard.operators.filters import within_limits
 from skyhazard.operators.pilot_reports import decode_pirep_polls
 from skyhazard.operators.state_vectors import decode_state_polls
-from skyhazard.schemas import ADVISORY, FLIGHT, INT, MESSAGE, POLL_ITEM, REPORT, combined, record
+from skyhazard.schemas import ADVISORY, FLIGHT, INT, LONG, POLL_ITEM, REPORT, combined, record
 from skyhazard.session import run_together
 from skyhazard.sources.sinks import AppendTable, BatchId, JdbcTable, Sink
-from skyhazard.sources.topics import arrival_seq, open_topic
+from skyhazard.sources.topics import TOPIC_MESSAGE, open_topic
 from skyhazard.sources.workspace import cached
 
 STORED_FLIGHT = combined(POLL_ITEM, FLIGHT)
-POLLED_MESSAGE = combined(MESSAGE, POLL_ITEM)
+POLLED_MESSAGE = combined(TOPIC_MESSAGE, POLL_ITEM)
 STORED_ADVISORY = combined(
     record(source=ADVISORY["source"].dataType),
     POLL_ITEM,
@@ -29,6 +31,40 @@ STORED_ADVISORY = combined(
     record(vertex_count=INT),
 )
 
+_JSON_COLUMNS = ("geometry", "properties")
+
+
+@dataclass(frozen=True)
+class Database:
+    """Where tables go instead of the output folder, if there is a JDBC ``url``.
+
+    ``properties_file`` has lines such as ``user=...`` and ``password=...``, which keeps those off the command line.
+    ``json_type``, such as ``JSONB``, is the PostgreSQL type of JSON columns in a new table; without, they are text.
+    """
+
+    url: str | None = None
+    properties_file: str | None = None
+    json_type: str | None = None
+
+    def table(self, spark: SparkSession, output_dir: str, name: str, schema: StructType) -> Sink:
+        """The table of that name."""
+        if not self.url:
+            return AppendTable(spark, f"{output_dir}/{name}", schema)
+        return JdbcTable(spark, self.url, name, schema, self._json_options(name, schema) | self._properties())
+
+    def _properties(self) -> dict[str, str]:
+        lines = Path(self.properties_file).read_text(encoding="utf-8").splitlines() if self.properties_file else []
+        entries = (line.partition("=") for line in map(str.strip, lines) if line and not line.startswith("#"))
+        return {key.strip(): value.strip() for key, _, value in entries}
+
+    def _json_options(self, table: str, schema: StructType) -> dict[str, str]:
+        kind = self.json_type
+        changes = [f"ALTER {name} TYPE {kind} USING {name}::{kind}" for name in _JSON_COLUMNS if name in schema.names]
+        if not (kind and changes):
+            return {}
+        # Spark can create only columns of its own types, but it appends this option to the CREATE TABLE statement.
+        return {"createTableOptions": f"; ALTER TABLE {table} {', '.join(changes)}", "stringtype": "unspecified"}
+
 
 @dataclass(frozen=True)
 class FeedLoader:
@@ -53,17 +89,17 @@ class FeedLoader:
         return AppendTable(spark, f"{self.output_dir}/poll_counts/{self.feed.name}", POLL_COUNT)
 
     def decoded(self, polls: DataFrame) -> DataFrame:
-        """Every item of the polls, with just the columns that ``writes`` needs."""
+        """Every item of the polls, with just the columns that ``outputs`` needs."""
         columns = dict.fromkeys([*self.schema.names, *QUARANTINE.names, "fetched_at", "outcome", "accepted"])
         return with_payloads(self.decode(polls)).select(*columns)
 
-    def writes(self, decoded: DataFrame, batch_id: BatchId) -> list[Callable[[], None]]:
-        """The three writes, ready to be run."""
+    def outputs(self, decoded: DataFrame) -> list[tuple[Sink, DataFrame]]:
+        """The three tables, each with its share of the decoded rows."""
         spark = decoded.sparkSession
         return [
-            lambda: self.records.append(decoded.where("accepted"), batch_id),
-            lambda: self.quarantine(spark).append(decoded.where(F.isnotnull("reason")), batch_id),
-            lambda: self.poll_counts(spark).append(count_per_poll(decoded), batch_id),
+            (self.records, decoded.where("accepted")),
+            (self.quarantine(spark), decoded.where(F.isnotnull("reason"))),
+            (self.poll_counts(spark), count_per_poll(decoded)),
         ]
 
 
@@ -84,52 +120,75 @@ class PublishedFlights:
         return self.table.read()
 
 
-def load_together(loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], batch_id: BatchId = None) -> None:
-    """Let each loader load its own polls, with all writes running at once."""
+def load_together(
+    loaders: Sequence[FeedLoader], polls: Sequence[DataFrame], batch_id: BatchId = None, only_new: bool = False
+) -> None:
+    """Let each loader load its own polls, with all writes running at once.
+
+    With ``only_new``, each table takes only the polls that it lacks. Then a load can be repeated, whether it had
+    failed half way or more polls have landed since.
+    """
     with ExitStack() as caches:
         writes = []
-        for loader, rows in zip(loaders, polls, strict=True):
-            writes += loader.writes(caches.enter_context(cached(loader.decoded(rows))), batch_id)
+        for loader, responses in zip(loaders, polls, strict=True):
+            for sink, rows in loader.outputs(caches.enter_context(cached(loader.decoded(responses)))):
+                writes.append(partial(sink.append, _not_yet_in(sink, rows) if only_new else rows, batch_id))
         run_together(polls[0].sparkSession, *writes)
 
 
 def flight_loader(
-    spark: SparkSession, output_dir: str, jdbc_url: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    output_dir: str,
+    database: Database = Database(),
+    topic: str | None = None,
+    box: str | None = None,
 ) -> FeedLoader:
-    """Loads state vectors into the ``flights`` table, in the output folder or in a database, and to any ``topic``."""
-    table = _table(spark, output_dir, jdbc_url, "flights", STORED_FLIGHT)
+    """Loads state vectors, or only those in a ``box``, into the ``flights`` table and to any ``topic``."""
+    table = database.table(spark, output_dir, "flights", STORED_FLIGHT)
     sink = PublishedFlights(table, open_topic(spark, topic, POLLED_MESSAGE)) if topic else table
-    return FeedLoader(STATE, decode_state_polls, STORED_FLIGHT, sink, output_dir)
+    wanted = within_limits(box)
+    return FeedLoader(STATE, lambda polls: _limited(decode_state_polls(polls), wanted), STORED_FLIGHT, sink, output_dir)
 
 
-def report_loader(spark: SparkSession, output_dir: str, topic: str | None = None) -> FeedLoader:
-    """Publishes turbulence reports to ``topic``, by default ``turbulence_messages`` in the output folder."""
+def report_loader(
+    spark: SparkSession,
+    output_dir: str,
+    topic: str | None = None,
+    box: str | None = None,
+    max_age_s: float | None = None,
+) -> FeedLoader:
+    """Publishes the reports within any limits to ``topic``, by default ``turbulence_messages`` in the output folder."""
     sink = open_topic(spark, topic or f"{output_dir}/turbulence_messages", POLLED_MESSAGE)
-    return FeedLoader(PIREP, _encode_reports, POLLED_MESSAGE, sink, output_dir)
+    wanted = within_limits(box, max_age_s)
+
+    def encode(polls: DataFrame) -> DataFrame:
+        return _as_messages(_limited(decode_pirep_polls(polls), wanted), REPORT)
 
+    return FeedLoader(PIREP, encode, POLLED_MESSAGE, sink, output_dir)
 
-def advisory_loader(spark: SparkSession, feed: Feed, output_dir: str, jdbc_url: str | None = None) -> FeedLoader:
-    """Loads an advisory feed into the table of its name, in the output folder or in a database."""
-    table = _table(spark, output_dir, jdbc_url, feed.name, STORED_ADVISORY)
+
+def advisory_loader(spark: SparkSession, feed: Feed, output_dir: str, database: Database = Database()) -> FeedLoader:
+    """Loads an advisory feed into the table of its name."""
+    table = database.table(spark, output_dir, feed.name, STORED_ADVISORY)
     return FeedLoader(feed, partial(decode_advisory_polls, feed=feed), STORED_ADVISORY, table, output_dir)
 
 
 def published_reports(messages: DataFrame) -> DataFrame:
     """The reports in messages that ``report_loader`` wrote, after any columns that say where each came from."""
-    origin = [name for name in messages.columns if name not in MESSAGE.names]
+    origin = [name for name in messages.columns if name not in TOPIC_MESSAGE.names]
     return messages.withColumn("report", F.from_json("value", REPORT)).select(*origin, "report.*")
 
 
-def _encode_reports(polls: DataFrame) -> DataFrame:
-    return _as_messages(decode_pirep_polls(polls), REPORT)
+def _not_yet_in(sink: Sink, rows: DataFrame) -> DataFrame:
+    return rows.join(sink.read().select("poll_id").distinct(), "poll_id", "left_anti")
 
 
-def _as_messages(records: DataFrame, layout: StructType) -> DataFrame:
-    seq = arrival_seq(F.floor(F.col("ingestion_timestamp") * 1000), F.col("poll_id"), F.col("item_index"))
-    return records.withColumns({"seq": seq, "value": encode_record(layout)})
+def _limited(decoded: DataFrame, wanted: Column) -> DataFrame:
+    """Records beyond the limits are counted as offered, but are no faults and so are not quarantined."""
+    return decoded.withColumn("accepted", F.col("accepted") & wanted)
 
 
-def _table(spark: SparkSession, output_dir: str, jdbc_url: str | None, name: str, schema: StructType) -> Sink:
-    if jdbc_url:
-        return JdbcTable(spark, jdbc_url, name, schema)
-    return AppendTable(spark, f"{output_dir}/{name}", schema)
+def _as_messages(records: DataFrame, layout: StructType) -> DataFrame:
+    seq = F.floor(F.col("ingestion_timestamp") * 1e6)
+    place = {"lane": F.col("poll_id"), "offset": F.col("item_index").cast(LONG)}
+    return records.withColumns({"seq": seq, "value": encode_record(layout), **place})

@@ -1,13 +1,13 @@
 """Tables that jobs append to, upsert into or replace days of.
 
-On Parquet, every write goes to a new subfolder and counts only once Spark has committed it. Nothing is ever
-overwritten or removed, so a job can stop at any moment and readers still see a whole table. A micro-batch that
-is run again finds its write committed, or makes a new attempt, and so every row is stored exactly once.
+On Parquet, rows are written to a hidden folder, which gets its visible name by one rename once it is whole. So a
+job can stop at any moment, and neither batch readers nor streams see half a write. A micro-batch that is run again
+finds its write in place, or makes a new attempt, and so every row is stored exactly once. No data is ever deleted.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -17,9 +17,14 @@ from pyspark.sql.types import StructType
 
 from skyhazard.operators.keys import join_on_keys, latest_per_key
 from skyhazard.schemas import BOOLEAN, LONG, combined, record
-from skyhazard.sources.files import find_paths, glob_literal
+from skyhazard.session import task_count
+from skyhazard.sources.files import exists, find_paths, hidden_name, rename
+from skyhazard.sources.tables import put_in_place, read_paths
 from skyhazard.sources.workspace import cached
 
+# The most connections through which a database table is read.
+_MAX_CONNECTIONS = 32
+
 _CHANGE = record(_version=LONG, _deleted=BOOLEAN)
 
 # What a write is known by when it is tried again: a micro-batch by its number, a batch load by its name.
@@ -46,36 +51,66 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         """Add rows, unless they are those of a micro-batch or a named load that has been added before."""
-        _write_once(rows.select(*self.schema.names), f"{self.path}/batch={_batch_name(batch_id)}")
+        _write_once(rows.select(*self.schema.names), self.path, f"batch={_batch_name(batch_id)}")
 
-    def read(self, without_batch: int | None = None) -> DataFrame:
-        """All committed rows, or all but those of one micro-batch."""
-        batches = _committed_writes(self.spark, self.path)
-        batches.pop(str(without_batch), None)
-        return _read_folders(self.spark, batches.values(), self.schema)
+    def read(self) -> DataFrame:
+        """All rows that have been added."""
+        folders = [self.path] if exists(self.spark, self.path) else []
+        return read_paths(self.spark, folders, self.schema, recursiveFileLookup="true")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one micro-batch."""
-        return _read_folders(self.spark, _committed_writes(self.spark, self.path, [batch_id]).values(), self.schema)
+        return read_paths(self.spark, [f"{self.path}/batch={batch_id}"], self.schema)
+
+
+@dataclass(frozen=True)
+class ShardedLog:
+    """What a stream remembers of earlier batches, with a folder for each value of the integer column ``shard``.
+
+    A batch lists and opens only the shards that it asks for, so its cost does not follow the length of history.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch. A retry completes the shards that an earlier attempt did not reach."""
+        attempt = _write_attempt(rows.select(*self.schema.names), f"{self.path}/_attempts", "shard")
+        for shard in find_paths(self.spark, attempt, "shard=*"):
+            if not exists(self.spark, target := f"{self.path}/{shard}/batch={batch_id}"):
+                rename(self.spark, f"{attempt}/{shard}", target)
+
+    def read(self, shards: Iterable[int], before: int) -> DataFrame:
+        """The rows of some shards from the batches before the given one."""
+        found = (path for shard in shards for path in find_paths(self.spark, self.path, f"shard={shard}/batch=*"))
+        earlier = [f"{self.path}/{path}" for path in found if int(path.rpartition("=")[2]) < before]
+        return read_paths(self.spark, earlier, self.schema, basePath=self.path)
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """An append-only database table, created by its first write. A retried write can repeat rows."""
+    """An append-only database table of polled records, created by its first write. A retried write can repeat rows.
+
+    ``properties`` go to Spark's connector and on to the database, so they can hold ``user`` and ``password``.
+    """
 
     spark: SparkSession
     url: str
     name: str
     schema: StructType
-    properties: Mapping[str, str] = field(default_factory=dict)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         """Insert rows, with one connection and one transaction per task."""
         rows.select(*self.schema.names).write.jdbc(self.url, self.name, "append", dict(self.properties))
 
     def read(self) -> DataFrame:
-        """All rows, through a single connection."""
-        return self.spark.read.jdbc(self.url, self.name, properties=dict(self.properties))
+        """All rows, with a connection for each range of polls."""
+        extent = f"(SELECT min(poll_id) AS low, max(poll_id) AS high FROM {self.name}) extent"
+        low, high = self.spark.read.jdbc(self.url, extent, properties=dict(self.properties)).first()
+        ranges = "poll_id", low or 0, high or 0, min(task_count(self.spark), _MAX_CONNECTIONS)
+        return self.spark.read.jdbc(self.url, self.name, *ranges, properties=dict(self.properties))
 
 
 @dataclass(frozen=True)
@@ -83,7 +118,8 @@ class KeyedTable:
     """A Parquet table with one row per key, changed by upserts that are numbered from 0 without gaps.
 
     An upsert stores only the changed rows. Every ``snapshot_every``-th one stores the whole table instead,
-    so a read opens at most that many subfolders and older ones can be expired.
+    so a read opens at most that many subfolders and older ones can be expired. ``shard_by`` names an integer
+    key column with few values, by which a read can pass over most of the table.
     """
 
     spark: SparkSession
@@ -91,17 +127,19 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     snapshot_every: int = 32
+    shard_by: str | None = None
 
     def next_version(self) -> int:
         """The number for the next upsert of a batch job; a stream uses its micro-batch's instead."""
-        return 1 + max(map(int, _committed_writes(self.spark, self.path)), default=-1)
+        names = find_paths(self.spark, self.path, "version=*")
+        return 1 + max((int(name.removeprefix("version=")) for name in names), default=-1)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
+    def read(self, before: int | None = None, shards: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given version, of all or some shards."""
         end = self.next_version() if before is None else before
         start = max(end - 1, 0) // self.snapshot_every * self.snapshot_every
-        snapshot = self._versions(start, min(start + 1, end)).select(*self.schema.names)
-        return snapshot if end <= start + 1 else self._applied(snapshot, self._versions(start + 1, end))
+        snapshot = self._versions(start, min(start + 1, end), shards).select(*self.schema.names)
+        return snapshot if end <= start + 1 else self._applied(snapshot, self._versions(start + 1, end, shards))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """Like ``read``, for the keys in ``wanted``, which has some or all of the key columns."""
@@ -115,10 +153,13 @@ class KeyedTable:
         elif version % self.snapshot_every == 0:
             stored = self.read(before=version).select("*", *_change_columns(version - 1, False))
             changes = latest_per_key(stored.unionByName(changes), self.keys, "_version").where(~F.col("_deleted"))
-        _write_once(changes, f"{self.path}/version={version}")
+        _write_once(changes, self.path, f"version={version}", self.shard_by)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
         """Replace some stored rows by others, storing only the difference."""
+        if version == 0:
+            self.upsert(new, version)
+            return
         row = F.struct(*(name for name in self.schema.names if name not in self.keys))
         sides = new.select(*self.keys, row.alias("_new")).unionByName(old.select(*self.keys, row.alias("_old")), True)
         paired = sides.groupBy(*self.keys).agg(*(F.first(side, True).alias(side) for side in ("_old", "_new")))
@@ -132,11 +173,14 @@ class KeyedTable:
             totals = [function(name).alias(name) for name, function in combine.items()]
             self.upsert(rows.unionByName(stored).groupBy(*self.keys).agg(*totals), version)
 
-    def _versions(self, start: int, end: int) -> DataFrame:
-        folders = _committed_writes(self.spark, self.path, range(start, end))
-        if len(folders) < end - start:
+    def _versions(self, start: int, end: int, shards: Collection[int] | None) -> DataFrame:
+        folders = [f"{self.path}/version={version}" for version in range(start, end)]
+        if not all(exists(self.spark, folder) for folder in folders):
             raise FileNotFoundError(f"{self.path} lacks some of its versions from {start} to {end - 1}")
-        return _read_folders(self.spark, folders.values(), combined(self.schema, _CHANGE))
+        if shards is not None:
+            wanted = f"{self.shard_by}={{{','.join(map(str, shards))}}}"
+            folders = [f"{folder}/{shard}" for folder in folders for shard in find_paths(self.spark, folder, wanted)]
+        return read_paths(self.spark, folders, combined(self.schema, _CHANGE), basePath=self.path)
 
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows after the changes. While those are few, the rows themselves are only scanned, not shuffled."""
@@ -146,26 +190,30 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A Parquet table with a folder per ``ingest_day``. Each day is read from the last run that wrote it."""
+    """A plain Parquet table with a folder per ``ingest_day``."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that the rows belong to, all at once, and leave the other days as they are."""
-        run = 1 + max(map(int, _committed_writes(self.spark, self.path)), default=-1)
-        _write_once(rows.select(*self.schema.names), f"{self.path}/run={run}", partition_by=["ingest_day"])
+        """Replace the days that the rows belong to, and leave the other days as they are.
+
+        Days are swapped only after all have been written. Their earlier folders are kept in a hidden one.
+        """
+        attempt, archive = hidden_name(self.path, "attempt"), hidden_name(self.path, "replaced")
+        rows.select(*self.schema.names).write.partitionBy("ingest_day").parquet(attempt)
+        for day in find_paths(self.spark, attempt, "ingest_day=*"):
+            put_in_place(self.spark, f"{attempt}/{day}", f"{self.path}/{day}", archive)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on ``ingest_day`` skips the other days' folders."""
-        runs = _committed_writes(self.spark, self.path)
-        days = {
-            day: f"{runs[run]}/{day}"
-            for run in sorted(runs, key=int)
-            for day in find_paths(self.spark, runs[run], "ingest_day=*")
-        }
-        return _read_folders(self.spark, days.values(), self.schema, basePath=self.path)
+        return read_paths(self.spark, [self.path], self.schema)
+
+
+def shards_of(rows: DataFrame, shard: Column | str = "shard") -> list[int]:
+    """The shards that rows belong to. Every way of sharding has a fixed number of them."""
+    return [value for (value,) in rows.select(shard).distinct().collect()]
 
 
 def _batch_name(batch_id: BatchId) -> str:
@@ -180,25 +228,17 @@ def _change_columns(version: int, deleted: Column | bool) -> list[Column]:
     return [F.lit(version).cast(LONG).alias("_version"), F.lit(deleted).alias("_deleted")]
 
 
-def _write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows to a new attempt within the folder, unless an earlier attempt has committed."""
-    if find_paths(rows.sparkSession, folder, "*/_SUCCESS"):
+def _write_once(rows: DataFrame, table: str, name: str, shard_by: str | None = None) -> None:
+    """Write the rows to a subfolder of a table, unless an earlier attempt has."""
+    if exists(rows.sparkSession, f"{table}/{name}"):
         # A stateful stream commits its state only when its micro-batch has been read to the end.
         rows.write.format("noop").mode("append").save()
     else:
-        writer = rows.write.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{folder}/attempt=a{uuid.uuid4().hex}")
-
-
-def _committed_writes(spark: SparkSession, table: str, numbers: Iterable[int] | None = None) -> dict[str, str]:
-    """The folder of each committed write, or of those with the given numbers, by the write's number or name."""
-    wanted = "*" if numbers is None else "{" + ",".join(map(str, numbers)) + "}"
-    markers = (marker.split("/") for marker in find_paths(spark, table, f"*={wanted}/*/_SUCCESS"))
-    return {write.partition("=")[2]: f"{table}/{write}/{attempt}" for write, attempt, _ in markers}
+        rename(rows.sparkSession, _write_attempt(rows, table, shard_by), f"{table}/{name}")
 
 
-def _read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
-    paths = [glob_literal(folder) for folder in folders]
-    if not paths:
-        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+def _write_attempt(rows: DataFrame, folder: str, shard_by: str | None) -> str:
+    attempt = hidden_name(folder, "attempt")
+    writer = rows.hint("rebalance", shard_by).write.partitionBy(shard_by) if shard_by else rows.write
+    writer.parquet(attempt)
+    return attempt

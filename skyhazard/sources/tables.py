@@ -1,16 +1,24 @@
 """Reading the input tables and writing plain Parquet results."""
 
+from collections.abc import Iterable
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyhazard.schemas import INPUT_TABLES
-from skyhazard.sources.files import glob_literal, total_bytes
+from skyhazard.sources.files import exists, file_size, glob_literal, hidden_name, rename, total_bytes
 
 # The usual size of a Parquet row group, which is the smallest piece of a file that a task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# By default a stream ignores files that are a week older than its newest, such as those of a backfill.
+_FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
+# The fixed columns of Spark's binary file source.
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is: a Parquet file or a folder of them."""
@@ -40,20 +48,61 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def stream_folder(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, or a single such file, as a stream.
+def read_paths(spark: SparkSession, paths: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+    """The rows of some Parquet files or folders, of which there may be none."""
+    patterns = [glob_literal(path) for path in paths]
+    if not patterns:
+        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*patterns).select(*schema.names)
 
-    Options of Spark's file source can follow the path, as in ``landing?maxBytesPerTrigger=10g``.
-    """
+
+def split_location(location: str) -> tuple[str, dict[str, str]]:
+    """A path, and the options of Spark's file source that can follow it, as in ``landing?maxBytesPerTrigger=10g``."""
     path, _, query = location.partition("?")
-    options = {"recursiveFileLookup": "true", **dict(parse_qsl(query))}
-    if path.endswith(".parquet"):
-        # The file source accepts a single file only as the match of a pattern.
-        path = f"{glob_literal(path).removesuffix('parquet')}{{parquet}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return path, dict(parse_qsl(query))
+
+
+def stream_folder(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under a folder, or of a single such file, as a stream."""
+    path, options = split_location(location)
+    return spark.readStream.schema(schema).options(**_FILE_STREAM_OPTIONS | options).parquet(_as_pattern(path))
+
+
+def stream_spread(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Like ``stream_folder``, for text that is costly to parse. Only a single small file is dealt out first."""
+    rows, cores = stream_folder(spark, location, schema), spark.sparkContext.defaultParallelism
+    size = file_size(spark, split_location(location)[0])
+    return rows.repartition(cores, rows.columns[0]) if size and size < cores * _ROW_GROUP_BYTES else rows
+
+
+def stream_file_names(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The ``path`` and ``length`` of the files that ``stream_folder`` would read, as a stream that opens none."""
+    files = spark.readStream.load(_as_pattern(path), "binaryFile", _BINARY_FILE, **_FILE_STREAM_OPTIONS | options)
+    return files.select("path", "length")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and read it back. An existing table is never replaced."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``write_table``, for a job that may be run again. The table appears only once it is whole."""
+    spark, parent = rows.sparkSession, path.rpartition("/")[0]
+    attempt = hidden_name(parent, "attempt")
+    rows.write.parquet(attempt)
+    put_in_place(spark, attempt, path, hidden_name(parent, "replaced"))
+    return read_paths(spark, [path], rows.schema)
+
+
+def put_in_place(spark: SparkSession, written: str, path: str, archive: str) -> None:
+    """Rename a written folder to ``path``. What was there before is kept in the ``archive`` folder."""
+    if exists(spark, path):
+        rename(spark, path, f"{archive}/{path.rpartition('/')[2]}")
+    rename(spark, written, path)
+
+
+def _as_pattern(path: str) -> str:
+    # The file source accepts a single file only as the match of a pattern.
+    return f"{glob_literal(path).removesuffix('parquet')}{{parquet}}" if path.endswith(".parquet") else path

@@ -1,40 +1,37 @@
 """Message topics: Kafka, or a folder of Parquet files that stands in for it.
 
-Both kinds carry ``(seq, value)`` rows, where ``value`` is the message text and ``seq`` its order of arrival.
+Both kinds deliver a message's text as ``value``, and its order of arrival as ``seq``, ``lane`` and ``offset``.
+For Kafka records and published polls, ``seq`` is the time in microseconds, and so comparable between topics.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyhazard.schemas import ARRIVAL, MESSAGE
+from skyhazard.schemas import LONG, MESSAGE, TOPIC_ORDER, TOPIC_PLACE, combined
+from skyhazard.sources.files import read_note, write_note
 from skyhazard.sources.sinks import AppendTable, BatchId
-from skyhazard.sources.tables import stream_folder
+from skyhazard.sources.tables import split_location, stream_spread
 
-_LANE_BITS, _INDEX_BITS = 8, 13
+TOPIC_MESSAGE = combined(MESSAGE, TOPIC_PLACE)
 
 # Producer settings: five retries and a ten-second request timeout.
 _PRODUCER_OPTIONS = {"kafka.retries": "5", "kafka.request.timeout.ms": "10000"}
 
 
-def arrival_seq(epoch_ms: Column, lane: Column, index: Column) -> Column:
-    """A ``seq`` that orders messages by time first, and so is comparable between topics.
-
-    ``lane`` (a partition or poll) and ``index`` (an offset within it) tell apart the messages of one
-    millisecond: up to 256 neighbouring lanes with 8192 messages each.
-    """
-    lane_bits = F.shiftleft(F.pmod(lane, F.lit(2**_LANE_BITS)).cast("bigint"), _INDEX_BITS)
-    return F.shiftleft(epoch_ms, _LANE_BITS + _INDEX_BITS) + lane_bits + F.pmod(index, F.lit(2**_INDEX_BITS))
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Messages from the rows of Spark's Kafka source."""
+    columns = F.unix_micros("timestamp"), F.col("value").cast("string"), F.col("partition").cast(LONG), "offset"
+    return records.select(*columns).toDF(*TOPIC_MESSAGE.names)
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """``(seq, value)`` from the rows of Spark's Kafka source."""
-    seq = arrival_seq(F.unix_millis("timestamp"), F.col("partition"), F.col("offset"))
-    return records.select(seq.alias("seq"), F.col("value").cast("string"))
+def folder_messages(rows: DataFrame) -> DataFrame:
+    """Messages from the rows of a folder topic's files, which need not have lanes and offsets."""
+    return rows.fillna(0, TOPIC_PLACE.names)
 
 
 class FolderTopic(AppendTable):
@@ -43,22 +40,22 @@ class FolderTopic(AppendTable):
     def stream(self, start: str = "earliest", bookmark: str | None = None) -> DataFrame:
         """Messages from ``earliest`` or ``latest`` on.
 
-        For ``latest``, the first start notes the topic's last ``seq`` in the ``bookmark`` folder, so that a
+        For ``latest``, the first start notes the topic's last message in the ``bookmark`` folder, so that a
         restart does not skip what was published while the job was down.
         """
-        messages = stream_folder(self.spark, self.path, MESSAGE)
+        messages = folder_messages(stream_spread(self.spark, self.path, TOPIC_MESSAGE))
         if start == "earliest":
             return messages
         if start != "latest" or bookmark is None:
             raise ValueError(f"a folder topic starts at 'earliest', or at 'latest' with a bookmark, not at {start!r}")
-        last_seq = self._last_seq_at_first_start(AppendTable(self.spark, bookmark, ARRIVAL))
-        return messages if last_seq is None else messages.where(F.col("seq") > last_seq)
-
-    def _last_seq_at_first_start(self, bookmark: AppendTable) -> int | None:
-        if bookmark.read().isEmpty():
-            retained = self.spark.read.schema(ARRIVAL).parquet(self.path.partition("?")[0], recursiveFileLookup=True)
-            bookmark.append(retained.agg(F.max("seq").alias("seq")), batch_id=0)
-        return bookmark.read().first().seq
+        last = [F.lit(value).cast(LONG) for value in self._last_at_first_start(bookmark)]
+        return messages.where(F.array(*TOPIC_ORDER) > F.array(*last)) if last else messages
+
+    def _last_at_first_start(self, bookmark: str) -> list[int]:
+        if read_note(self.spark, bookmark, "last") is None:
+            retained = folder_messages(AppendTable(self.spark, split_location(self.path)[0], TOPIC_MESSAGE).read())
+            write_note(self.spark, bookmark, "last", retained.agg(F.max(F.array(*TOPIC_ORDER))).first()[0] or [])
+        return read_note(self.spark, bookmark, "last")
 
 
 @dataclass(frozen=True)

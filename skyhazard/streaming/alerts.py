@@ -9,14 +9,12 @@ from skyhazard.operators.enrichment import summarize_zones
 from skyhazard.operators.keys import latest_per_key
 from skyhazard.operators.timeline import Timeline, last_before
 from skyhazard.operators.worst_zone import with_worst_zone
-from skyhazard.operators.zones import ZONE_SOURCES, zone_spans
+from skyhazard.operators.zones import zone_spans, zone_updates
 from skyhazard.schemas import BOOLEAN, DOUBLE, INPUT_TABLES, INT, LONG, STRING, record
-from skyhazard.session import run_together
 from skyhazard.sources.sinks import AppendTable, KeyedTable
-from skyhazard.sources.tables import stream_folder
 from skyhazard.sources.workspace import cached, materialize
 from skyhazard.streaming.known_zones import KnownZones
-from skyhazard.streaming.runner import start_joint_stream
+from skyhazard.streaming.ordered import start_ordered_stream
 
 _ALERT = record(seq=LONG, icao24=STRING, alert=STRING, zones=INT, latitude=DOUBLE, longitude=DOUBLE)
 
@@ -34,28 +32,19 @@ def start_hazard_alerts(
     zones = KnownZones(spark, f"{output_dir}/alert_zones")
     aircraft = KeyedTable(spark, f"{output_dir}/alert_aircraft", record(icao24=STRING, exposed=BOOLEAN), ["icao24"])
 
-    def raise_alerts(positions: DataFrame, new_reports: DataFrame, batch_id: int) -> None:
-        spans = zone_spans(zones.versions_during(positions, new_reports, batch_id), F.lit(1).alias("grade"))
+    def raise_alerts(new_flights: DataFrame, new_reports: DataFrame, step: int) -> None:
+        zones.remember(zone_updates(new_reports), step)
+        positions = new_flights.where(F.isnotnull("icao24") & point().usable).select("seq", "icao24", *point())
+        spans = zone_spans(zones.versions_around(positions), F.lit(1).alias("grade"))
         # Any one zone makes a position exposed. All of them are counted only for the few that raise an alert.
         with cached(with_worst_zone(positions, spans)) as tested:
-            changes = materialize(_transitions(tested, aircraft.read(before=batch_id)))
-        alerts.append(summarize_zones(changes, spans, zones=F.count("grade").cast("int")), batch_id)
-        last_alerts = latest_per_key(alerts.read_batch(batch_id), ["icao24"], "seq")
-        aircraft.upsert(last_alerts.withColumn("exposed", F.col("alert") == "enter"), batch_id)
+            changes = materialize(_transitions(tested, aircraft.read(before=step)))
+        alerts.append(summarize_zones(changes, spans, zones=F.count("grade").cast("int")), step)
+        last_alerts = latest_per_key(alerts.read_batch(step), ["icao24"], "seq")
+        aircraft.upsert(last_alerts.withColumn("exposed", F.col("alert") == "enter"), step)
 
-    def process(positions: DataFrame, new_reports: DataFrame, batch_id: int) -> None:
-        run_together(
-            positions.sparkSession,
-            lambda: raise_alerts(positions, new_reports, batch_id),
-            lambda: zones.remember(new_reports, batch_id),
-        )
-
-    tracked = stream_folder(spark, flights, INPUT_TABLES["flights"]).where(F.isnotnull("icao24") & point().usable)
-    inputs = [
-        tracked.select("seq", "icao24", "latitude", "longitude"),
-        stream_folder(spark, reports, INPUT_TABLES["turbulence_reports"]).select("seq", *ZONE_SOURCES),
-    ]
-    return start_joint_stream(inputs, process, output_dir, "alerts", interval)
+    folders = {flights: INPUT_TABLES["flights"], reports: INPUT_TABLES["turbulence_reports"]}
+    return start_ordered_stream(spark, folders, raise_alerts, output_dir, "alerts", interval)
 
 
 def _transitions(positions: DataFrame, known: DataFrame) -> DataFrame:

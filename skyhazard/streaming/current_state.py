@@ -10,9 +10,14 @@ from pyspark.sql.types import ArrayType
 from skyhazard.functions.geo import Box
 from skyhazard.operators.aircraft import STATE_SOURCES, track_aircraft_state
 from skyhazard.operators.messages import decode_flights, decode_turbulence, usable
-from skyhazard.operators.zones import HALF_WIDTH, ZONE_SOURCES, buffer_report_zones, upsert_hazard_zones, zone_updates
-from skyhazard.schemas import AIRCRAFT_STATE, DOUBLE, LONG, ZONE, combined, record
-from skyhazard.session import spread
+from skyhazard.operators.zones import (
+    HALF_WIDTH,
+    ZONE_SOURCES,
+    buffer_report_zones,
+    message_zone_updates,
+    upsert_hazard_zones,
+)
+from skyhazard.schemas import AIRCRAFT_STATE, DOUBLE, LONG, TOPIC_ORDER, TOPIC_PLACE, ZONE, combined, record
 from skyhazard.sources.sinks import KeyedTable
 from skyhazard.sources.topics import open_topic
 from skyhazard.streaming.runner import start_stream
@@ -36,7 +41,7 @@ def start_aircraft_tracker(
 ) -> StreamingQuery:
     """Keep ``current_aircraft``: the last-arrived state of every address on the telemetry topic."""
     messages = open_topic(spark, telemetry).stream(start_at, f"{output_dir}/bookmarks/aircraft")
-    states = track_aircraft_state(usable(decode_flights(spread(messages, "seq"), STATE_SOURCES.values())))
+    states = track_aircraft_state(usable(decode_flights(messages, STATE_SOURCES.values())), TOPIC_ORDER)
     return start_stream(states, current_aircraft(spark, output_dir).upsert, output_dir, "aircraft", interval, "update")
 
 
@@ -44,6 +49,6 @@ def start_zone_tracker(
     spark: SparkSession, turbulence: str, output_dir: str, interval: str | None = None, half_width: float = HALF_WIDTH
 ) -> StreamingQuery:
     """Keep ``current_zones``, from the first retained message of the turbulence topic on."""
-    reports = usable(decode_turbulence(spread(open_topic(spark, turbulence).stream(), "seq"), ZONE_SOURCES))
-    zones = buffer_report_zones(upsert_hazard_zones(zone_updates(reports)), half_width)
+    reports = usable(decode_turbulence(open_topic(spark, turbulence).stream(), ZONE_SOURCES))
+    zones = buffer_report_zones(upsert_hazard_zones(message_zone_updates(reports), TOPIC_PLACE.names), half_width)
     return start_stream(zones, current_zones(spark, output_dir).upsert, output_dir, "zones", interval, "update")

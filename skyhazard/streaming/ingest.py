@@ -4,12 +4,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.feeds import ADVISORY_FEEDS
-from skyhazard.schemas import MESSAGE, POLL
-from skyhazard.session import spread
-from skyhazard.sources.loaders import FeedLoader, advisory_loader, flight_loader, report_loader
+from skyhazard.schemas import POLL
+from skyhazard.sources.loaders import Database, FeedLoader, advisory_loader, flight_loader, report_loader
 from skyhazard.sources.sinks import AppendTable
-from skyhazard.sources.tables import stream_folder
-from skyhazard.sources.topics import open_topic
+from skyhazard.sources.tables import stream_spread
+from skyhazard.sources.topics import TOPIC_MESSAGE, open_topic
 from skyhazard.streaming.runner import start_stream
 
 
@@ -20,16 +19,28 @@ def start_flight_ingest(
     interval: str | None = None,
     jdbc_url: str | None = None,
     topic: str | None = None,
+    box: str | None = None,
+    jdbc_properties: str | None = None,
 ) -> StreamingQuery:
-    """Append state vectors to the flight table as responses land, and publish them if a ``topic`` is given."""
-    return _start_loader(spark, polls, flight_loader(spark, output_dir, jdbc_url, topic), interval)
+    """Append state vectors to the flight table as responses land, and publish them if a ``topic`` is given.
+
+    ``box`` and the database options are those of ``flight_ingest``.
+    """
+    loader = flight_loader(spark, output_dir, Database(jdbc_url, jdbc_properties), topic, box)
+    return _start_loader(spark, polls, loader, interval)
 
 
 def start_turbulence_ingest(
-    spark: SparkSession, polls: str, output_dir: str, interval: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    polls: str,
+    output_dir: str,
+    interval: str | None = None,
+    topic: str | None = None,
+    box: str | None = None,
+    max_age_s: float | None = None,
 ) -> StreamingQuery:
-    """Publish turbulence reports as responses land."""
-    return _start_loader(spark, polls, report_loader(spark, output_dir, topic), interval)
+    """Publish turbulence reports as responses land, within the same optional limits as ``turbulence_ingest``."""
+    return _start_loader(spark, polls, report_loader(spark, output_dir, topic, box, max_age_s), interval)
 
 
 def start_advisory_ingest(
@@ -39,17 +50,23 @@ def start_advisory_ingest(
     output_dir: str,
     interval: str | None = None,
     jdbc_url: str | None = None,
+    jdbc_properties: str | None = None,
+    json_type: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append both advisory feeds to their tables as responses land, each in a stream of its own."""
+    """Append both advisory feeds to their tables as responses land, each in a stream of its own.
+
+    The database options are those of ``advisory_ingest``.
+    """
+    database = Database(jdbc_url, jdbc_properties, json_type)
     return [
-        _start_loader(spark, polls, advisory_loader(spark, feed, output_dir, jdbc_url), interval)
+        _start_loader(spark, polls, advisory_loader(spark, feed, output_dir, database), interval)
         for feed, polls in zip(ADVISORY_FEEDS, (isigmet_polls, gairmet_polls))
     ]
 
 
 def message_archive(spark: SparkSession, output_dir: str) -> AppendTable:
     """The table of archived messages."""
-    return AppendTable(spark, f"{output_dir}/messages", MESSAGE)
+    return AppendTable(spark, f"{output_dir}/messages", TOPIC_MESSAGE)
 
 
 def start_topic_archive(
@@ -61,6 +78,4 @@ def start_topic_archive(
 
 
 def _start_loader(spark: SparkSession, polls: str, loader: FeedLoader, interval: str | None) -> StreamingQuery:
-    # A micro-batch is usually a few files, too few to keep all cores parsing.
-    responses = spread(stream_folder(spark, polls, POLL), "poll_id")
-    return start_stream(responses, loader.load, loader.output_dir, loader.feed.table, interval)
+    return start_stream(stream_spread(spark, polls, POLL), loader.load, loader.output_dir, loader.feed.table, interval)

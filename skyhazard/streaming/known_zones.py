@@ -1,64 +1,74 @@
-"""The turbulence zones that a stream remembers from one micro-batch to the next.
+"""The turbulence zones that a stream remembers from one batch to the next.
 
 Spark's stream-stream joins cannot express a zone that is replaced or moved, and keyed state would put all
-traffic of a busy cell through one task. So the zones live in a table, and each micro-batch runs the batch join
-against that table plus its own reports. A stream thereby gives the same answers as the backfill, and spreads
-hot cells in the same way.
+traffic of a busy cell through one task. So the zones live in a table, and each batch of positions runs the batch
+join against it. A stream thereby gives the same answers as the backfill, and spreads hot cells in the same way.
 
-Within a micro-batch, ``seq`` decides what came first. Whatever an earlier micro-batch brought has arrived,
-whatever its ``seq``.
+Every version of a zone is kept with the ``seq`` at which it began and ended, so reports can be read any distance
+ahead of positions. The versions are stored twice, sharded by what each side knows: a position its region, and a
+report the day in its zone id.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import point, square_around
-from skyhazard.functions.grid import DEGREE_GRID
-from skyhazard.operators.zones import HALF_WIDTH, upsert_hazard_zones, zone_updates, zone_versions
-from skyhazard.schemas import LONG, ZONE
+from skyhazard.functions.grid import Grid
+from skyhazard.functions.times import DAY_S, observed_at, time_shard
+from skyhazard.operators.zones import HALF_WIDTH, buffer_report_zones, version_starts
+from skyhazard.schemas import DOUBLE, INT, LONG, STRING, combined, record
+from skyhazard.session import run_together
 from skyhazard.sources.sinks import KeyedTable
 from skyhazard.sources.workspace import materialize
 
+REGIONS = Grid(per_degree=1 / 30)
+
 # Far more than the rounding error in the bounds of a zone, in degrees.
 _MARGIN = 0.01
 
+_SHARDS = ("region", "day")
+
 
 class KnownZones:
-    """A table of zones with one version per micro-batch, so that a retried batch sees what it saw before."""
+    """The versions of all zones so far. ``arrival`` names the columns that order reports, ``seq`` first."""
 
-    def __init__(self, spark: SparkSession, path: str, half_width: float = HALF_WIDTH) -> None:
-        self.table = KeyedTable(spark, path, ZONE, ["zone_id"])
-        self.half_width = half_width
+    def __init__(
+        self, spark: SparkSession, path: str, half_width: float = HALF_WIDTH, arrival: tuple[str, ...] = ("seq",)
+    ) -> None:
+        self.half_width, self.arrival = half_width, arrival
+        began = record(**dict.fromkeys(arrival, LONG))
+        keys = combined(record(zone_id=STRING), began, record(**dict.fromkeys(_SHARDS, INT)))
+        first_set = began if len(arrival) > 1 else LONG
+        state = record(latitude=DOUBLE, longitude=DOUBLE, hazard_type=STRING, valid_to=LONG, first_set=first_set)
+        self.by_region, self.by_day = (
+            KeyedTable(spark, f"{path}/by_{shard}", combined(keys, state), keys.names, shard_by=shard)
+            for shard in _SHARDS
+        )
 
-    def versions_during(self, positions: DataFrame, reports: DataFrame, batch_id: int) -> DataFrame:
-        """The zone versions that a micro-batch can see: the known zones, as if set just before it, and its own."""
-        updates = zone_updates(reports)
-        if batch_id == 0:
-            return zone_versions(updates, self.half_width)
-        first_arrival = positions.select("seq").union(reports.select("seq")).agg(F.min("seq")).first()[0] or 0
-        known = self._relevant(positions, updates, batch_id).withColumn("seq", F.lit(first_arrival - 1).cast(LONG))
-        arriving = updates.withColumn("first_seq", F.col("seq")).select(*known.columns)
-        return zone_versions(arriving.unionByName(known), self.half_width, arrival=("seq", "first_seq"))
+    def remember(self, updates: DataFrame, step: int) -> None:
+        """Upsert zones by id: close the versions that the updates replace, and add those that they start."""
+        updates = updates.withColumns({"region": REGIONS.cell(point()), "day": time_shard(observed_at(), DAY_S)})
+        affected = _in_force(self.by_day, updates, "day", step).join(updates.select("zone_id").distinct(), "zone_id")
+        affected = materialize(affected) if step else affected
+        revised = version_starts(updates.unionByName(affected, allowMissingColumns=True), self.arrival, _SHARDS)
+        inserted = affected.groupBy("zone_id").agg(F.min("first_set").alias("inserted_at"))
+        revised = revised.join(inserted, "zone_id", "left").withColumn("first_set", F.least("first_set", "inserted_at"))
+        revised = materialize(revised.select(*self.by_day.schema.names))
+        writes = (partial(table.replace, affected, revised, step) for table in (self.by_region, self.by_day))
+        run_together(updates.sparkSession, *writes)
 
-    def remember(self, reports: DataFrame, batch_id: int) -> None:
-        """Upsert the zones that a micro-batch sets, each keeping the ``first_seq`` of its first insertion."""
-        updates = zone_updates(reports)
-        earlier = self.table.lookup(updates.select("zone_id"), batch_id)
-        inserted = earlier.select("zone_id", F.col("first_seq").alias("inserted_at"))
-        latest = upsert_hazard_zones(updates).join(inserted, "zone_id", "left")
-        self.table.upsert(latest.withColumn("first_seq", F.coalesce("inserted_at", "first_seq")), batch_id)
+    def versions_around(self, positions: DataFrame) -> DataFrame:
+        """The versions that the positions might see, like ``zone_versions``. Other regions are not opened."""
+        reach = square_around(point(), self.half_width + _MARGIN)
+        known = _in_force(self.by_region, REGIONS.cover(positions.where(point().usable), reach), "cell")
+        return buffer_report_zones(known, self.half_width).withColumnRenamed("seq", "valid_from")
 
-    def _relevant(self, positions: DataFrame, updates: DataFrame, batch_id: int) -> DataFrame:
-        """The known zones that lie near a position or are about to be replaced. All others are scanned and dropped."""
-        around = square_around(point(), self.half_width + _MARGIN)
-        # The grid bounds the number of cells, however many positions there are.
-        cells = F.broadcast(DEGREE_GRID.cover(positions, around).select("cell", F.lit(True).alias("near")).distinct())
-        replaced = updates.select("zone_id", F.lit(True).alias("replaced")).distinct()
-        known = self.table.read(before=batch_id).drop("last_seq")
-        return materialize(
-            known.withColumn("cell", DEGREE_GRID.cell(point()))
-            .join(cells, "cell", "left")
-            .join(replaced, "zone_id", "left")
-            .where(F.col("near") | F.col("replaced"))
-            .select(*known.columns)
-        )
+
+def _in_force(table: KeyedTable, rows: DataFrame, shard: str, before: int | None = None) -> DataFrame:
+    """The versions in the shards of some rows that had not ended when the first of those rows arrived."""
+    if before == 0:
+        return table.read(before)
+    shards, earliest = rows.agg(F.collect_set(shard), F.min("seq")).first()
+    return table.read(before, shards).where(F.isnull("valid_to") | (F.col("valid_to") >= F.lit(earliest)))

@@ -7,25 +7,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.operators.advisories import advisory_outlines
 from skyhazard.operators.advisory_joins import label_with_advisories, polygon_spans
-from skyhazard.operators.aircraft import STATE_SOURCES, project_aircraft_state, track_aircraft_state
+from skyhazard.operators.aircraft import STATE_SOURCES, project_aircraft_state, state_changes, track_aircraft_state
 from skyhazard.operators.cell_join import Spans
 from skyhazard.operators.enrichment import ENRICHED, PROCESSED_BY, enrich_flights_with_hazards
 from skyhazard.operators.messages import DEAD_LETTER, dead_letters, decode_flights, decode_turbulence, usable
-from skyhazard.operators.zones import HALF_WIDTH, ZONE_SOURCES
-from skyhazard.schemas import AIRCRAFT_STATE, ARRIVAL, INPUT_TABLES, INT, LONG, STRING, combined, record
-from skyhazard.session import run_together, spread
+from skyhazard.operators.zones import HALF_WIDTH, ZONE_SOURCES, message_zone_updates
+from skyhazard.schemas import (
+    AIRCRAFT_STATE,
+    ARRIVAL,
+    INPUT_TABLES,
+    INT,
+    LONG,
+    STRING,
+    TOPIC_ORDER,
+    TOPIC_PLACE,
+    combined,
+    record,
+)
+from skyhazard.session import run_together
 from skyhazard.sources.sinks import AppendTable, KeyedTable
 from skyhazard.sources.tables import stream_folder
 from skyhazard.sources.topics import open_topic
+from skyhazard.sources.workspace import cached
 from skyhazard.streaming.known_zones import KnownZones
-from skyhazard.streaming.runner import start_joint_stream, start_stream
+from skyhazard.streaming.ordered import start_ordered_topic
+from skyhazard.streaming.runner import await_streams, start_stream
 
 _ADVISED = record(seq=LONG, icao24=STRING, advisories=INT, advisory_types=STRING)
 
 
 def enriched_positions(spark: SparkSession, output_dir: str) -> AppendTable:
     """The table of positions with their hazard labels."""
-    return AppendTable(spark, f"{output_dir}/enriched_positions", combined(ARRIVAL, ENRICHED))
+    return AppendTable(spark, f"{output_dir}/enriched_positions", combined(ARRIVAL, TOPIC_PLACE, ENRICHED))
 
 
 def advised_positions(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -46,37 +59,48 @@ def start_hazard_processor(
 ) -> StreamingQuery:
     """Decode both topics, track aircraft and zones, and append every position with its hazard labels.
 
-    A fresh start rebuilds the zones from all retained reports, while telemetry can start at ``latest``.
-    ``show_rows`` also prints so many enriched positions of each micro-batch.
+    Each micro-batch of positions waits until the reports have been read to their end, and then sees those with a
+    lower ``seq``. So either topic can be limited to small batches without changing a label. A fresh start rebuilds
+    the zones from all retained reports, while telemetry can start at ``latest``. ``show_rows`` also prints so many
+    enriched positions of each micro-batch.
     """
     enriched = enriched_positions(spark, output_dir)
-    letters = AppendTable(spark, f"{output_dir}/dead_letters", DEAD_LETTER)
-    aircraft = KeyedTable(spark, f"{output_dir}/processor_aircraft", AIRCRAFT_STATE, ["icao24"])
-    zones = KnownZones(spark, f"{output_dir}/processor_zones", half_width)
-
-    def label(flights: DataFrame, reports: DataFrame, batch_id: int) -> None:
-        versions = zones.versions_during(flights, reports, batch_id)
-        labelled = enrich_flights_with_hazards(project_aircraft_state(flights), versions, processed_by=processed_by)
+    letters = AppendTable(spark, f"{output_dir}/dead_letters", combined(DEAD_LETTER, TOPIC_PLACE))
+    aircraft = KeyedTable(spark, f"{output_dir}/processor_aircraft", combined(AIRCRAFT_STATE, TOPIC_PLACE), ["icao24"])
+    zones = KnownZones(spark, f"{output_dir}/processor_zones", half_width, TOPIC_ORDER)
+
+    def take_reports(messages: DataFrame, step: int) -> None:
+        with cached(decode_turbulence(messages, ZONE_SOURCES)) as reports:
+            run_together(
+                spark,
+                lambda: zones.remember(message_zone_updates(usable(reports)), step),
+                lambda: letters.append(dead_letters(reports), f"turbulence-{step}"),
+            )
+
+    def label(flights: DataFrame, batch_id: int) -> None:
+        await_streams(start_ordered_topic(spark, turbulence, take_reports, output_dir, "processor_zones"))
+        states, versions = project_aircraft_state(flights, TOPIC_ORDER), zones.versions_around(flights)
+        labelled = enrich_flights_with_hazards(states, versions, key=TOPIC_ORDER, processed_by=processed_by)
         enriched.append(labelled, batch_id)
         if show_rows:
             enriched.read_batch(batch_id).show(show_rows, truncate=False)
 
-    def process(flights: DataFrame, reports: DataFrame, batch_id: int) -> None:
-        run_together(
-            flights.sparkSession,
-            lambda: label(usable(flights), usable(reports), batch_id),
-            lambda: zones.remember(usable(reports), batch_id),
-            lambda: aircraft.upsert(track_aircraft_state(usable(flights)), batch_id),
-            lambda: letters.append(dead_letters(flights).unionByName(dead_letters(reports)), batch_id),
-        )
-
-    position_messages = open_topic(spark, telemetry).stream(telemetry_start, f"{output_dir}/bookmarks/processor")
-    report_messages = open_topic(spark, turbulence).stream()
-    inputs = [
-        decode_flights(spread(position_messages, "seq"), STATE_SOURCES.values()),
-        decode_turbulence(spread(report_messages, "seq"), ZONE_SOURCES),
-    ]
-    return start_joint_stream(inputs, process, output_dir, "processor", interval)
+    def track(flights: DataFrame, batch_id: int) -> None:
+        latest = track_aircraft_state(flights, TOPIC_ORDER)
+        aircraft.upsert(state_changes(aircraft.read(before=batch_id), latest, TOPIC_ORDER), batch_id)
+
+    def take_positions(decoded: DataFrame, batch_id: int) -> None:
+        with cached(decoded) as flights:
+            run_together(
+                flights.sparkSession,
+                lambda: label(usable(flights), batch_id),
+                lambda: track(usable(flights), batch_id),
+                lambda: letters.append(dead_letters(flights), batch_id),
+            )
+
+    messages = open_topic(spark, telemetry).stream(telemetry_start, f"{output_dir}/bookmarks/processor")
+    positions = decode_flights(messages, STATE_SOURCES.values())
+    return start_stream(positions, take_positions, output_dir, "processor", interval)
 
 
 def start_advisory_enrichment(

@@ -1,28 +1,30 @@
 """Streams over stored turbulence reports: first sightings and hotspots.
 
-A resend can come hours late and must still count, so there are no watermarks and no state expires.
+A resend can come hours late and must still count, so there are no watermarks and nothing is forgotten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from skyhazard.functions.geo import point
 from skyhazard.functions.grid import map_cell
 from skyhazard.functions.intensity import is_rough
 from skyhazard.functions.numbers import floor_to
-from skyhazard.functions.times import HOUR_S
+from skyhazard.functions.times import HOUR_S, observed_at, time_shard
 from skyhazard.operators.keys import named
-from skyhazard.operators.reports import distinct_reports
+from skyhazard.operators.reports import distinct_reports, report_digest
 from skyhazard.schemas import INPUT_TABLES, INT, LONG, record
-from skyhazard.sources.sinks import AppendTable, KeyedTable
-from skyhazard.sources.tables import stream_folder
-from skyhazard.streaming.runner import start_stream
+from skyhazard.sources.sinks import AppendTable, KeyedTable, ShardedLog, shards_of
+from skyhazard.sources.workspace import materialize
+from skyhazard.streaming.ordered import start_ordered_stream
 
 _STORED_REPORT = INPUT_TABLES["turbulence_reports"]
 _WINDOW = record(window_start=LONG, lat_cell=INT, lon_cell=INT, reports=LONG, rough_reports=LONG)
 
 _SLIDE_S = 600
+_SHARD_S = 6 * HOUR_S
 
 
 def unique_reports(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -35,32 +37,42 @@ def report_windows(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/report_windows", _WINDOW, ["window_start", "lat_cell", "lon_cell"])
 
 
-def first_sightings(reports: DataFrame) -> DataFrame:
-    """Each report of a stream once, in the micro-batch in which it first comes. Use the update output mode.
+class SeenReports:
+    """The digests of all reports so far, sharded by time of observation, which a resend shares with its report."""
 
-    ``dropDuplicates`` would keep any one of a micro-batch's copies, not the first. An aggregate keeps the
-    first, and the micro-batch's own timestamp, which is the same in a retry, shows whether it is new.
-    """
-    stamped = reports.withColumn("batch_time", F.current_timestamp())
-    seen = distinct_reports(stamped, is_new=F.min("batch_time") == F.max("batch_time"))
-    return seen.where("is_new").drop("is_new")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.log = ShardedLog(spark, path, record(shard=INT, digest=BinaryType()))
+
+    def first_sightings(self, sent: DataFrame, step: int) -> DataFrame:
+        """The ``distinct_reports`` that no earlier step has brought. They count as seen from the next step on."""
+        shard = time_shard(observed_at(), _SHARD_S)
+        seen = self.log.read(shards_of(sent, shard), before=step).select("digest")
+        reports = distinct_reports(sent).withColumns({"shard": shard, "digest": report_digest()})
+        fresh = materialize(reports.join(seen, "digest", "left_anti"))
+        self.log.append(fresh, step)
+        return fresh.drop("shard", "digest")
 
 
 def start_report_dedup(
     spark: SparkSession, reports: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each pilot report to ``unique_reports`` once, however often and however late it is sent again."""
-    fresh = first_sightings(stream_folder(spark, reports, _STORED_REPORT)).withColumnRenamed("report_id", "seq")
-    return start_stream(fresh, unique_reports(spark, output_dir).append, output_dir, "dedup", interval, "update")
+    table, seen = unique_reports(spark, output_dir), SeenReports(spark, f"{output_dir}/dedup_seen")
+
+    def pass_on(sent: DataFrame, step: int) -> None:
+        table.append(seen.first_sightings(sent, step).withColumnRenamed("report_id", "seq"), step)
+
+    return start_ordered_stream(spark, {reports: _STORED_REPORT}, pass_on, output_dir, "dedup", interval)
 
 
 def start_hotspot_counts(
     spark: SparkSession, reports: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``report_windows``: distinct reports per one-degree cell and hour, sliding by ten minutes."""
-    table = report_windows(spark, output_dir)
+    table, seen = report_windows(spark, output_dir), SeenReports(spark, f"{output_dir}/hotspot_seen")
 
-    def count(fresh: DataFrame, batch_id: int) -> None:
+    def count(sent: DataFrame, step: int) -> None:
+        fresh = seen.first_sightings(sent.where(point().located), step)
         latest = floor_to("ingestion_timestamp", _SLIDE_S)
         starts = F.sequence(latest - HOUR_S + _SLIDE_S, latest, F.lit(_SLIDE_S))
         counts = (
@@ -68,7 +80,6 @@ def start_hotspot_counts(
             .groupBy("window_start", *named(map_cell(point())))
             .agg(F.count("*").alias("reports"), F.count_if(is_rough()).alias("rough_reports"))
         )
-        table.accumulate(counts, batch_id, reports=F.sum, rough_reports=F.sum)
+        table.accumulate(counts, step, reports=F.sum, rough_reports=F.sum)
 
-    located = stream_folder(spark, reports, _STORED_REPORT).where(point().located)
-    return start_stream(first_sightings(located), count, output_dir, "hotspots", interval, "update")
+    return start_ordered_stream(spark, {reports: _STORED_REPORT}, count, output_dir, "hotspots", interval)

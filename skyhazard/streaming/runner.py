@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from skyhazard.session import run_together, task_count
 from skyhazard.sources.files import find_paths
 from skyhazard.sources.sinks import AppendTable
 from skyhazard.sources.tables import read_table, table_path
-from skyhazard.sources.workspace import cached
 
 Streams = StreamingQuery | Sequence[StreamingQuery]
 
@@ -22,6 +21,11 @@ Streams = StreamingQuery | Sequence[StreamingQuery]
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog is taken at once."""
+    return BATCH_BYTES_PER_TASK * task_count(spark)
+
+
 def start_stream(
     rows: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -39,24 +43,6 @@ def start_stream(
     return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
 
 
-def start_joint_stream(
-    inputs: Sequence[DataFrame], handle_batch: Callable[..., None], output_dir: str, name: str, interval: str | None
-) -> StreamingQuery:
-    """Like ``start_stream``, for several inputs that advance in the same micro-batches under one checkpoint.
-
-    ``handle_batch`` gets each input's rows, cached, and then the number of the micro-batch.
-    """
-    tagged = (rows.withColumn("_input", F.lit(number)) for number, rows in enumerate(inputs))
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            parts = [batch.where(F.col("_input") == number).select(rows.columns) for number, rows in enumerate(inputs)]
-            handle_batch(*parts, batch_id)
-
-    return start_stream(together, split, output_dir, name, interval)
-
-
 def await_streams(streams: Streams) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
     running = [streams] if isinstance(streams, StreamingQuery) else list(streams)
@@ -72,10 +58,9 @@ def await_streams(streams: Streams) -> None:
 class CatchUp:
     """Runs a live job over the tables of a data folder until it has caught up.
 
-    With one instalment the tables are streamed where they lie, and a later run on the same output folder takes
-    only the files that landed since. More instalments replay a long history in steps, of which a failure loses
-    at most one. Files are in no particular order, so each step first lands the rows of one range of arrival,
-    unchanged, and a later run takes the rows that arrived after those.
+    The tables are streamed where they lie, in batches of bounded size, and a later run on the same output folder
+    takes only the files that landed since. Several instalments rehearse a live run instead: each lands the rows of
+    one range of arrival, unchanged, and starts the job anew. A later run takes the rows that arrived after those.
     """
 
     spark: SparkSession
@@ -83,17 +68,11 @@ class CatchUp:
     output_dir: str
     instalments: int
 
-    def in_any_order(self, start: Callable[..., Streams], *tables: str) -> None:
-        """Run a job whose result does not depend on the order of its input, in micro-batches of bounded size."""
-        self._run(start, tables, f"?maxBytesPerTrigger={BATCH_BYTES_PER_TASK * task_count(self.spark)}")
-
-    def in_arrival_order(self, start: Callable[..., Streams], *tables: str) -> None:
-        """Run a job that must not see a row before an earlier one, so all waiting files make one micro-batch."""
-        self._run(start, tables, "")
-
-    def _run(self, start: Callable[..., Streams], tables: Sequence[str], source_options: str) -> None:
+    def run(self, start: Callable[..., Streams], *tables: str) -> None:
+        """Start a job on the named tables, and wait for it."""
         if self.instalments < 1:
             raise ValueError(f"instalments must be at least 1, not {self.instalments}")
+        source_options = f"?maxBytesPerTrigger={batch_bytes(self.spark)}"
         in_place = [table_path(self.data_dir, name) for name in tables]
         for folders in self._land_instalments(tables) if self._replays() else [in_place]:
             await_streams(start(self.spark, *(folder + source_options for folder in folders), self.output_dir))
@@ -110,12 +89,19 @@ class CatchUp:
         landings = [AppendTable(self.spark, f"{self.output_dir}/landing/{name}", INPUT_TABLES[name]) for name in tables]
         landed = [_extent([landing.read()])[1] for landing in landings]
         for end in _instalment_ends(stored, self.instalments, landed):
-            due = [_arrived_between(rows, after, end) for rows, after in zip(stored, landed)]
+            due = [arrived_between(rows, after, end) for rows, after in zip(stored, landed)]
             run_together(self.spark, *(partial(table.append, rows, f"to{end}") for table, rows in zip(landings, due)))
             landed = [end] * len(tables)
             yield [landing.path for landing in landings]
 
 
+def arrived_between(rows: DataFrame, after: int | None, until: int | None) -> DataFrame:
+    """The rows whose first column is above ``after`` and at most ``until``. None sets no limit."""
+    arrival = F.col(rows.columns[0])
+    later = rows if after is None else rows.where(arrival > after)
+    return later if until is None else later.where(arrival <= until)
+
+
 def _extent(tables: Sequence[DataFrame]) -> tuple[int | None, int | None]:
     """The lowest and highest value of the tables' common first column, which is their order of arrival."""
     arrival = tables[0].columns[0]
@@ -127,8 +113,3 @@ def _instalment_ends(tables: Sequence[DataFrame], count: int, landed: Sequence[i
     first, last = (value or 0 for value in _extent(tables))
     reached = [value for value in landed if value is not None]
     return sorted({max([first + (last - first) * step // count, *reached]) for step in range(1, count + 1)})
-
-
-def _arrived_between(rows: DataFrame, after: int | None, until: int) -> DataFrame:
-    arrival = F.col(rows.columns[0])
-    return rows.where(arrival <= until if after is None else (arrival > after) & (arrival <= until))

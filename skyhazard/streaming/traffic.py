@@ -7,18 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from skyhazard.functions.geo import point
 from skyhazard.functions.grid import map_cell
 from skyhazard.functions.numbers import finite_or_null, floor_to
-from skyhazard.functions.times import seconds_between
-from skyhazard.operators.keys import latest_per_key, named
+from skyhazard.functions.times import seconds_between, time_shard
+from skyhazard.operators.keys import join_on_keys, latest_per_key, named
 from skyhazard.schemas import BOOLEAN, DOUBLE, INPUT_TABLES, INT, LONG, STRING, combined, record
-from skyhazard.sources.sinks import KeyedTable
+from skyhazard.session import run_together
+from skyhazard.sources.sinks import KeyedTable, ShardedLog, shards_of
 from skyhazard.sources.tables import stream_folder
+from skyhazard.sources.workspace import materialize
 from skyhazard.streaming.runner import start_stream
 
 # An aircraft is silent once it has not been heard for longer than this.
 SILENCE_S = 600
 
 _DENSITY_WINDOW_S = 300
-_DENSITY = record(window_start=LONG, lat_cell=INT, lon_cell=INT, positions=LONG, aircraft=LONG, mean_velocity=DOUBLE)
+_SLOT = record(window_start=LONG, lat_cell=INT, lon_cell=INT)
+_DENSITY = combined(_SLOT, record(positions=LONG, aircraft=LONG, mean_velocity=DOUBLE))
+_VISIT = combined(_SLOT, record(icao24=STRING, positions=LONG, velocities=LONG, velocity_sum=DOUBLE, shard=INT))
 _LAST_HEARD = record(seq=LONG, on_ground=BOOLEAN, latitude=DOUBLE, longitude=DOUBLE, baro_altitude=DOUBLE)
 _SILENCE = combined(record(icao24=STRING, heard_from=LONG, lost_at=LONG, resumed_at=LONG), _LAST_HEARD)
 
@@ -43,8 +47,27 @@ def lost_signals(all_silences: DataFrame) -> DataFrame:
 def start_traffic_density(
     spark: SparkSession, flights: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``traffic_density``: airborne traffic per five minutes and one-degree cell."""
-    table = traffic_density(spark, output_dir)
+    """Keep ``traffic_density``: airborne traffic per five minutes and one-degree cell.
+
+    Counting distinct aircraft takes every earlier visit to a cell. Visits are kept by the hour, and a micro-batch
+    opens only the hours of its own rows.
+    """
+    table, past = traffic_density(spark, output_dir), ShardedLog(spark, f"{output_dir}/density_visits", _VISIT)
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        sums = {"positions": F.count("*"), "velocities": F.count("velocity"), "velocity_sum": F.sum("velocity")}
+        visits = batch.groupBy(*table.keys, "icao24").agg(*named(sums))
+        visits = materialize(visits.withColumn("shard", time_shard("window_start")))
+        touched = visits.select(*table.keys).distinct()
+        earlier = join_on_keys(past.read(shards_of(visits), before=batch_id), touched, table.keys, "left_semi")
+        totals = {
+            "positions": F.sum("positions"),
+            "aircraft": F.count_distinct("icao24"),
+            "mean_velocity": F.try_divide(F.sum("velocity_sum"), F.sum("velocities")),
+        }
+        density = visits.unionByName(earlier).groupBy(*table.keys).agg(*named(totals))
+        run_together(spark, lambda: table.upsert(density, batch_id), lambda: past.append(visits, batch_id))
+
     positions = (
         stream_folder(spark, flights, INPUT_TABLES["flights"])
         .where(~F.col("on_ground") & F.isnotnull("time_position") & point().located)
@@ -55,19 +78,7 @@ def start_traffic_density(
             finite_or_null("velocity").alias("velocity"),
         )
     )
-    # Streams have no distinct count. Counting each aircraft's first visit gives it without a set per cell.
-    visits = positions.where(F.isnotnull("icao24")).select(*table.keys, "icao24").dropDuplicates()
-    density = (
-        positions.drop("icao24")
-        .unionByName(visits, allowMissingColumns=True)
-        .groupBy(*table.keys)
-        .agg(
-            F.count_if(F.isnull("icao24")).alias("positions"),
-            F.count("icao24").alias("aircraft"),
-            F.avg("velocity").alias("mean_velocity"),
-        )
-    )
-    return start_stream(density, table.upsert, output_dir, "density", interval, "update")
+    return start_stream(positions, recount, output_dir, "density", interval)
 
 
 def start_signal_watch(

@@ -1,28 +1,29 @@
 """The aircraft that were near each rough-air report at about the time it came in.
 
 Either side can come hours late and must still count, so no watermark could bound the state of a stream-stream
-join. Both inputs are remembered in Parquet instead, of which a micro-batch reads only the stretch of time that
-it can match.
+join. Both inputs are remembered in Parquet instead, by the hour, and a step opens only the hours that it can match.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyhazard.functions.geo import point
 from skyhazard.functions.intensity import is_rough
-from skyhazard.operators.keys import join_on_keys, union_all
+from skyhazard.functions.times import HOUR_S, time_shard
 from skyhazard.operators.nearby_reports import report_witnesses
-from skyhazard.operators.reports import REPORT_CONTENT, distinct_reports
-from skyhazard.schemas import DOUBLE, INPUT_TABLES, LONG, REPORT, STRING, combined, record
+from skyhazard.schemas import DOUBLE, INPUT_TABLES, INT, LONG, STRING, combined, record
 from skyhazard.session import run_together
-from skyhazard.sources.sinks import AppendTable, KeyedTable
-from skyhazard.sources.tables import stream_folder
-from skyhazard.sources.workspace import cached
-from skyhazard.streaming.runner import start_joint_stream
+from skyhazard.sources.sinks import KeyedTable, ShardedLog, shards_of
+from skyhazard.streaming.ordered import start_ordered_stream
+from skyhazard.streaming.reports import SeenReports
 
 _WITNESS = record(report_id=LONG, icao24=STRING, positions=LONG, first_seq=LONG, last_seq=LONG)
-_POSITION = record(seq=LONG, icao24=STRING, latitude=DOUBLE, longitude=DOUBLE, ingestion_timestamp=DOUBLE)
+_WHERE_AND_WHEN = record(latitude=DOUBLE, longitude=DOUBLE, ingestion_timestamp=DOUBLE, shard=INT)
+_POSITION = combined(record(seq=LONG, icao24=STRING), _WHERE_AND_WHEN)
+_REPORT = combined(record(report_id=LONG), _WHERE_AND_WHEN)
 
 
 def witnesses(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -34,46 +35,40 @@ def start_witness_search(
     spark: SparkSession, flights: str, reports: str, output_dir: str, interval: str | None = None, within_s: float = 600
 ) -> StreamingQuery:
     """Keep ``witnesses``: the aircraft near each rough report at about the time it came in."""
-    table = witnesses(spark, output_dir)
-    past_positions = AppendTable(spark, f"{output_dir}/witness_positions", _POSITION)
-    past_reports = AppendTable(spark, f"{output_dir}/witness_reports", combined(record(report_id=LONG), REPORT))
-
-    def search(positions: DataFrame, sent: DataFrame, batch_id: int) -> None:
-        old_positions, old_reports = (past.read(without_batch=batch_id) for past in (past_positions, past_reports))
-        in_reach = _loaded_near([positions, sent], within_s)
-
-        def add_witnesses(unseen: DataFrame) -> None:
-            all_positions = _with_past(positions, old_positions.where(in_reach), "new_position")
-            all_reports = _with_past(unseen, old_reports.where(in_reach), "new_report")
-            found = _new_sightings(all_positions, all_reports, within_s)
-            table.accumulate(found, batch_id, positions=F.sum, first_seq=F.min, last_seq=F.max)
-
-        with cached(_unseen(sent, old_reports)) as new_reports:
-            run_together(
-                positions.sparkSession,
-                lambda: add_witnesses(new_reports),
-                lambda: past_positions.append(positions, batch_id),
-                lambda: past_reports.append(new_reports, batch_id),
-            )
-
-    tracked = stream_folder(spark, flights, INPUT_TABLES["flights"]).where(F.isnotnull("icao24") & point().usable)
-    rough = stream_folder(spark, reports, INPUT_TABLES["turbulence_reports"]).where(is_rough() & point().usable)
-    return start_joint_stream([tracked.select(*_POSITION.names), rough], search, output_dir, "witnesses", interval)
-
-
-def _unseen(sent: DataFrame, past: DataFrame) -> DataFrame:
-    """The reports that come for the first time. The long past is first cut down to what is being sent again."""
-    reports = distinct_reports(sent)
-    resent = join_on_keys(past, reports.select(*REPORT_CONTENT), REPORT_CONTENT, "left_semi")
-    return join_on_keys(reports, resent, REPORT_CONTENT, "left_anti")
-
-
-def _loaded_near(inputs: list[DataFrame], within_s: float) -> Column:
-    """Whether a row was loaded near enough in time to match one of the inputs, as a range to prune files by."""
-    loaded_at = F.col("ingestion_timestamp")
-    extent = union_all(rows.select(loaded_at) for rows in inputs).agg(F.min(loaded_at), F.max(loaded_at)).first()
-    earliest, latest = (value or 0 for value in extent)
-    return loaded_at.between(earliest - within_s - 1, latest + within_s + 1)
+    table, seen = witnesses(spark, output_dir), SeenReports(spark, f"{output_dir}/witness_seen")
+    past_positions = ShardedLog(spark, f"{output_dir}/witness_positions", _POSITION)
+    past_reports = ShardedLog(spark, f"{output_dir}/witness_reports", _REPORT)
+
+    def search(new_flights: DataFrame, sent: DataFrame, step: int) -> None:
+        hour = time_shard("ingestion_timestamp")
+        tracked = new_flights.where(F.isnotnull("icao24") & point().usable)
+        positions = tracked.withColumn("shard", hour).select(*_POSITION.names)
+        unseen = seen.first_sightings(sent.where(is_rough() & point().usable), step)
+        new_reports = unseen.withColumn("shard", hour).select(*_REPORT.names)
+
+        def add_witnesses() -> None:
+            old_positions = past_positions.read(_hours_near(new_reports, within_s), before=step)
+            old_reports = past_reports.read(_hours_near(positions, within_s), before=step)
+            all_positions = _with_past(positions, old_positions, "new_position")
+            found = _new_sightings(all_positions, _with_past(new_reports, old_reports, "new_report"), within_s)
+            table.accumulate(found, step, positions=F.sum, first_seq=F.min, last_seq=F.max)
+
+        run_together(
+            spark,
+            add_witnesses,
+            lambda: past_positions.append(positions, step),
+            lambda: past_reports.append(new_reports, step),
+        )
+
+    folders = {flights: INPUT_TABLES["flights"], reports: INPUT_TABLES["turbulence_reports"]}
+    return start_ordered_stream(spark, folders, search, output_dir, "witnesses", interval)
+
+
+def _hours_near(rows: DataFrame, within_s: float) -> list[int]:
+    """The shards of everything that was loaded near enough in time to match one of the rows."""
+    reach = math.ceil(within_s) + 1
+    shifts = [*range(-reach, reach, HOUR_S), reach]
+    return shards_of(rows, F.explode(F.array(*(time_shard(F.col("ingestion_timestamp") + shift) for shift in shifts))))
 
 
 def _with_past(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:

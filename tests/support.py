@@ -72,12 +72,12 @@ def job_results(
         pool.shutdown(cancel_futures=True)
 
 
-def files_under(folder: str) -> dict[Path, int]:
-    """Every file below a folder, with the time at which it was written."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+def files_under(folder: str) -> set[tuple[str, int]]:
+    """The name of every file below a folder, with the time at which it was written."""
+    return {(path.name, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def column(rows: DataFrame, name: str, order: str = "seq") -> list:
+def column(rows: DataFrame, name: str, order: str | list[str] = "seq") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 

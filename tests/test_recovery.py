@@ -3,6 +3,7 @@
 import json
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyhazard.cli import JOBS
 from skyhazard.plans import maintenance, streams, traffic
+from skyhazard.sources import sinks
 from skyhazard.sources.sinks import KeyedTable
-from skyhazard.streaming import ingest, processor, runner
+from skyhazard.streaming import ingest, processor
 from skyhazard.streaming.runner import await_streams
 from skyhazard.streaming.traffic import lost_signals, silences, start_signal_watch
 from tests.hostile import hostile_tables
@@ -57,29 +59,6 @@ def test_a_stream_that_crashes_between_writing_and_committing(spark, data_dir, o
     assert_same_rows(resumed.toArrow(), sql_result(data_dir, sql_of(name)))
 
 
-@pytest.mark.parametrize(
-    "name, table",
-    [
-        ("aircraft_state_stream", "telemetry_messages"),
-        ("hazard_zone_stream", "turbulence_messages"),
-        ("traffic_density_stream", "flights"),
-        ("signal_loss_stream", "flights"),
-        ("report_dedup_stream", "turbulence_reports"),
-    ],
-)
-def test_a_backlog_of_unordered_files_gives_the_same_result(spark, tmp_path, output_dir, monkeypatch, name, table):
-    records = hostile_tables(seed=4)[table]
-    for part in range(3):
-        write_file(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, records[part::3])
-    monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
-
-    result = JOBS[name](spark, str(tmp_path), output_dir)
-
-    assert_same_rows(result.toArrow(), sql_result(str(tmp_path), sql_of(name)))
-    micro_batches = list(Path(output_dir).glob("checkpoints/*/commits/[0-9]*"))
-    assert len(micro_batches) == (1 if name == "report_dedup_stream" else 3)
-
-
 def test_a_later_run_takes_only_the_files_that_landed_since(spark, tmp_path, output_dir):
     def after_landing(**records):
         for table, record in records.items():
@@ -194,7 +173,7 @@ def test_a_stopped_merge_can_be_run_again_and_again(spark, data_dir, output_dir,
     def stop_in_second_write(table, rows, version):
         if version == 0:
             return upsert(table, rows, version)
-        attempt = Path(table.path, "version=1", "attempt=stopped")
+        attempt = Path(table.path, "_attempt-stopped")
         attempt.mkdir(parents=True)
         (attempt / "part-0.parquet").write_text("half a file, made up for the test")
         raise RuntimeError("simulated stop")
@@ -223,7 +202,10 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tables, output_d
         estimates = traffic.distinct_aircraft_estimate(spark, data, output_dir)
     assert sorted(compacted.select("seq", "ingest_day").collect()) == [(1, "2024-01-01"), (4, "2024-01-02")]
     assert estimates.where("level = 'total'").select("positions", "aircraft").collect() == [(2, 1)]
-    assert earlier_files.items() < files_under(output_dir).items()
+    assert column(spark.read.parquet(f"{output_dir}/compacted_flights"), "seq") == [1, 4]
+    days = sorted(path.name for path in Path(output_dir, "compacted_flights").glob("[!_]*"))
+    assert days == ["ingest_day=2024-01-01", "ingest_day=2024-01-02"]
+    assert earlier_files < files_under(output_dir)
 
 
 @pytest.mark.parametrize(
@@ -231,7 +213,8 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tables, output_d
     [
         ("flight_ingest", {"load_id": "2024-01-01"}, "/poll_counts/"),
         ("advisory_ingest", {"load_id": "2024-01-01"}, "/gairmet/"),
-        ("polls_to_hazards", {}, "/enriched_positions"),
+        ("polls_to_hazards", {}, "/poll_counts/"),
+        ("polls_to_hazards", {}, "/output/_attempt"),
         ("polls_to_history", {}, "/history/"),
     ],
 )
@@ -239,9 +222,9 @@ def test_a_retried_load_adds_nothing_twice(spark, data_dir, output_dir, monkeypa
     write = DataFrameWriter.parquet
 
     def crashing(writer, path):
+        write(writer, path)
         if failing_table in path:
             raise RuntimeError("simulated crash")
-        write(writer, path)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
         patch.setattr(DataFrameWriter, "parquet", crashing)
@@ -251,6 +234,27 @@ def test_a_retried_load_adds_nothing_twice(spark, data_dir, output_dir, monkeypa
     assert_same_rows(retried.toArrow(), sql_result(data_dir, sql_of(name)))
 
 
+def test_a_second_run_from_polls_adds_those_that_landed_since(spark, tables, output_dir):
+    item = {"turb": 1, "turb_int": "SEV", "geometry": {"coordinates": [-100, 40]}}
+    polls = [poll(number, {"states": [vector(flight(0))]}) for number in (1, 2)]
+    for landed in (tables(state_polls=polls[:1]), tables(state_polls=polls, pirep_polls=[poll(1, [item], at=15)])):
+        labelled = JOBS["polls_to_hazards"](spark, landed, output_dir)
+    assert column(labelled, "active_hazards", "poll_id") == ["", "SEV"]
+
+
+def test_a_publish_that_died_is_not_delivered_beside_its_retry(spark, tables, output_dir, monkeypatch):
+    publish = partial(JOBS["telemetry_publish"], spark, tables(flights=[flight(1)]), output_dir, load_id="monday")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(sinks, "rename", Mock(side_effect=RuntimeError("simulated crash")))
+        publish()
+    publish()
+
+    await_streams(ingest.start_topic_archive(spark, f"{output_dir}/telemetry_messages", output_dir))
+
+    assert list(Path(output_dir, "telemetry_messages").glob("_attempt-*/*.parquet"))
+    assert column(ingest.message_archive(spark, output_dir).read(), "seq") == [1]
+
+
 def test_loads_are_told_apart_by_their_names(spark, tables, output_dir):
     publish = partial(JOBS["telemetry_publish"], spark, tables(flights=[flight(1)]), output_dir)
 

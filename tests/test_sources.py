@@ -8,20 +8,23 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from skyhazard.schemas import FLIGHT, LONG, STRING, record
-from skyhazard.sources.loaders import flight_loader
-from skyhazard.sources.sinks import AppendTable, KeyedTable
+from skyhazard.operators.feeds import ISIGMET
+from skyhazard.plans import ingest
+from skyhazard.schemas import FLIGHT, INT, LONG, STRING, TOPIC_ORDER, record
+from skyhazard.sources.loaders import Database, advisory_loader, flight_loader
+from skyhazard.sources.sinks import AppendTable, KeyedTable, ShardedLog
 from skyhazard.sources.tables import read_table, write_table
 from skyhazard.sources.topics import open_topic
 from skyhazard.sources.workspace import shared_folder
-from tests.records import flight, poll, vector
+from tests.records import T0, flight, poll, vector
 from tests.support import column
 
 PAIR = record(key=STRING, value=LONG)
+JDBC_URL = "jdbc:postgresql://db.invalid/air"
 
 
 def test_an_append_table_stores_each_micro_batch_once(spark, tmp_path):
@@ -29,11 +32,11 @@ def test_an_append_table_stores_each_micro_batch_once(spark, tmp_path):
     assert table.read().isEmpty()
     for batch_id in (0, 0, 1, None, None):
         table.append(rows, batch_id)
-    leftover = tmp_path / "table [1]" / "batch=2" / "attempt=stopped" / "part-0.parquet"
+    leftover = tmp_path / "table [1]" / "_attempt-stopped" / "part-0.parquet"
     leftover.parent.mkdir(parents=True)
     leftover.write_text("half a file, made up for the test")
 
-    assert (table.read().count(), table.read(without_batch=1).count()) == (4, 3)
+    assert (table.read().count(), table.read_batch(1).count()) == (4, 1)
     table.append(rows, 2)
     assert table.read().count() == 5
     assert leftover.exists()
@@ -51,13 +54,24 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         states.append({key: value for key, value in (states[-1] | change).items() if value is not None})
 
     assert [dict(table.read(before=version).collect()) for version in range(len(states))] == states
-    opened = {file.split("/")[-3] for file in table.read(before=6).inputFiles()}
+    opened = {file.split("/")[-2] for file in table.read(before=6).inputFiles()}
     assert opened == {"version=3", "version=4", "version=5"}
     assert table.lookup(spark.createDataFrame([(None,), ("a",)], "key string"), before=7).collect() == [(None, 6)]
     with pytest.raises(FileNotFoundError, match="lacks some of its versions"):
         table.read(before=8)
 
 
+def test_a_sharded_log_stores_each_batch_once_and_opens_only_the_wanted_shards(spark, output_dir):
+    log = ShardedLog(spark, output_dir, record(value=LONG, shard=INT))
+    for batch_id in (0, 0, 1, 2):
+        log.append(spark.createDataFrame([(batch_id, shard) for shard in (-1, 5, 6)], log.schema), batch_id)
+
+    wanted = log.read([5, 7], before=2)
+
+    assert sorted(wanted.collect()) == [(0, 5), (1, 5)]
+    assert {file.split("/")[-3] for file in wanted.inputFiles()} == {"shard=5"}
+
+
 def test_an_existing_result_is_never_replaced(spark, output_dir):
     write_table(spark.range(3), output_dir)
     with pytest.raises(Exception, match="already exists"):
@@ -68,9 +82,9 @@ def test_kafka_records_get_a_seq_in_order_of_arrival(spark, monkeypatch):
     records = spark.createDataFrame(
         [
             (1_704_067_200_001, 0, 7, b"d"),
-            (1_704_067_200_000, 1, 2, b"c"),
-            (1_704_067_200_000, 0, 6, "é".encode()),
-            (1_704_067_200_000, 0, 5, None),
+            (1_704_067_200_000, 256, 2, b"c"),
+            (1_704_067_200_000, 0, 8192, "é".encode()),
+            (1_704_067_200_000, 0, 8191, None),
         ],
         "millis bigint, partition int, offset bigint, value binary",
     ).withColumn("timestamp", F.timestamp_millis("millis"))
@@ -78,7 +92,7 @@ def test_kafka_records_get_a_seq_in_order_of_arrival(spark, monkeypatch):
 
     messages = open_topic(spark, "kafka://broker.invalid:9092/telemetry?maxOffsetsPerTrigger=50").stream("latest")
 
-    assert column(messages, "value") == [None, "é", "c", "d"]
+    assert column(messages, "value", list(TOPIC_ORDER)) == [None, "é", "c", "d"]
     assert load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.invalid:9092",
@@ -107,11 +121,51 @@ def test_only_accepted_flights_go_to_a_database(spark, tables, output_dir, monke
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *target: sent.append((writer._df.collect(), target)))
     data = tables(state_polls=[poll(1, {"states": [vector(flight(1)), ["too short"]]}, at=0)])
 
-    flight_loader(spark, output_dir, "jdbc:postgresql://db.invalid/air").load(read_table(spark, data, "state_polls"))
+    flight_loader(spark, output_dir, Database(JDBC_URL)).load(read_table(spark, data, "state_polls"))
 
     (((row,), target),) = sent
     assert [row[name] for name in FLIGHT.names] == list(flight(1).values())[1:]
-    assert target[:3] == ("jdbc:postgresql://db.invalid/air", "flights", "append")
+    assert target[:3] == (JDBC_URL, "flights", "append")
+
+
+def test_credentials_and_json_types_reach_the_connector(spark, tables, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write := Mock())
+    # These credentials are made up for the test.
+    (tmp_path / "login").write_text("# the loader's account\nuser = loader\n\npassword=made=up\n")
+    loader = advisory_loader(spark, ISIGMET, output_dir, Database(JDBC_URL, str(tmp_path / "login"), "JSONB"))
+
+    loader.load(read_table(spark, tables(), ISIGMET.table))
+
+    assert write.call_args.args[3] == {
+        "user": "loader",
+        "password": "made=up",
+        "stringtype": "unspecified",
+        "createTableOptions": "; ALTER TABLE isigmet ALTER geometry TYPE JSONB USING geometry::JSONB, "
+        "ALTER properties TYPE JSONB USING properties::JSONB",
+    }
+    assert "made=up" not in repr(loader)
+
+
+def test_a_database_table_is_read_in_ranges_of_polls(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "jdbc", read := Mock(return_value=spark.createDataFrame([(3, 900)])))
+    flight_loader(spark, output_dir, Database(JDBC_URL)).records.read()
+    assert read.call_args.args == (JDBC_URL, "flights", "poll_id", 3, 900, 4)
+
+
+def test_ingest_can_be_limited_by_place_and_age(spark, tables, output_dir):
+    def pilot_report(latitude, age_s):
+        return {"turb": 1, "obs_time": T0 - age_s, "geometry": {"coordinates": [-100, latitude]}}
+
+    states = [vector(flight(0, latitude)) for latitude in (39.9, 40.0, 41.0, 41.1, None)]
+    items = [pilot_report(40, 3600), pilot_report(40, 3601), pilot_report(42, 0), pilot_report(41, -1)]
+    data = tables(state_polls=[poll(1, {"states": states})], pirep_polls=[poll(1, items, at=0)])
+
+    stored = ingest.flight_ingest(spark, data, output_dir, box="40,-101,41,-99")
+    published = ingest.turbulence_ingest(spark, data, output_dir, box="40,-101,41,-99", max_age_s=3600)
+
+    assert [column(rows, "item_index", "item_index") for rows in (stored, published)] == [[1, 2], [0]]
+    assert spark.read.parquet(f"{output_dir}/poll_counts/state").select("items", "accepted").collect() == [(5, 2)]
+    assert spark.read.parquet(f"{output_dir}/quarantine/state").isEmpty()
 
 
 def test_a_cluster_must_name_its_shared_folder():
