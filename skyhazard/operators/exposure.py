@@ -21,29 +21,30 @@ from skyhazard.sources.workspace import broadcast_if_few, materialize
 
 
 def find_encounters(flights: DataFrame, versions: DataFrame, max_gap_s: float = 900) -> DataFrame:
-    """The runs of an aircraft's consecutive positions that all lay in some zone."""
+    """The runs of an aircraft's consecutive positions that all lay in some zone.
+
+    Runs are found from one flag per position. Their zones are counted afterwards, so no list of them is ever stored.
+    """
     positions = flights.where(F.isnotnull("icao24") & point().usable)
     positions = positions.select("seq", "icao24", "latitude", "longitude", F.col("ingestion_timestamp").alias("at"))
-    met = summarize_zones(positions, zone_spans(versions, "first_set"), zones=F.collect_list("first_set"))
-    met = materialize(met.drop("latitude", "longitude"))
+    zones = zone_spans(versions, "first_set", F.lit(1).alias("grade"))
+    tested = materialize(with_worst_zone(positions, zones))
 
-    timeline, exposed = Timeline.of(met, ["icao24"], ["seq"]), F.size("zones") > 0
-    rows = timeline.scan(met, previous=last_before(F.struct(exposed.alias("exposed"), "at"))).where(exposed)
+    timeline, exposed = Timeline.of(tested, ["icao24"], ["seq"]), F.isnotnull("worst")
+    rows = timeline.scan(tested, previous=last_before(F.struct(exposed.alias("exposed"), "at"))).where(exposed)
     continues = F.col("previous.exposed") & (F.abs(F.col("at") - F.col("previous.at")) <= max_gap_s)
     start = F.when(continues, None).otherwise(F.col("seq"))
-    return (
-        timeline.scan(rows, earlier_start=last_before(start))
-        .withColumn("first_seq", F.coalesce(start, "earlier_start"))
-        .select("icao24", "first_seq", "seq", "at", F.posexplode("zones").alias("nth", "zone"))
-        .groupBy("icao24", "first_seq")
-        .agg(
-            F.max("seq").alias("last_seq"),
-            F.min("at").alias("started_at"),
-            F.max("at").alias("ended_at"),
-            F.count_if(F.col("nth") == 0).alias("positions"),
-            F.count_distinct("zone").alias("zones"),
-        )
+    runs = timeline.scan(timeline.settled(rows), earlier_start=last_before(start))
+    runs = materialize(runs.select(*positions.columns, F.coalesce(start, "earlier_start").alias("first_seq")))
+
+    extents = runs.groupBy("icao24", "first_seq").agg(
+        F.max("seq").alias("last_seq"),
+        F.min("at").alias("started_at"),
+        F.max("at").alias("ended_at"),
+        F.count("*").alias("positions"),
     )
+    met = positions_in_zones(runs, zones).groupBy("first_seq").agg(F.count_distinct("first_set").alias("zones"))
+    return extents.join(met, "first_seq").select(*extents.columns, "zones")
 
 
 def rank_zone_traffic(flights: DataFrame, reports: DataFrame, stale_after_s: float = HOUR_S) -> DataFrame:
