@@ -41,12 +41,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def chunk_documents(docs: DataFrame, chunk_words: int = 128, fingerprint_bits: int = 64) -> DataFrame:
     """Each document's ``chunks`` and their ``fingerprints``. Joined by spaces, chunks give the normalised text."""
-    normalised = F.regexp_replace(F.coalesce(docs["text"], F.lit("")), _IRREGULAR_SPACE, " ")
+    normalised = F.regexp_replace(F.coalesce(docs["text"].cast("string"), F.lit("")), _IRREGULAR_SPACE, " ")
     words, cuts = F.col("words"), F.col("cuts")
 
     def chunk(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get(cuts, index + 1), F.size(words))
-        return F.concat_ws(" ", F.slice(words, start + 1, end - start))
+        # Inside a lambda, ``slice`` would unpack all words of the text for every chunk.
+        return F.concat_ws(" ", F.transform(F.sequence(start, end - 1), lambda place: words[place]))
 
     def fingerprint(text: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(text), 64 - fingerprint_bits)

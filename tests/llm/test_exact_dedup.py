@@ -42,6 +42,12 @@ def test_cuts_follow_the_content_not_the_position(spark):
     assert plain.fingerprints[2:] == shifted.fingerprints[2 - len(plain.chunks) :]
 
 
+def test_texts_of_a_million_words(spark):
+    text = " ".join(map(str, range(10**6)))
+    result = exact_duplicates(documents(spark, [(1, text), (2, text.replace(" ", "\t", 9)), (3, f"{text}0")]))
+    assert_rows(result, "doc_id keep_id", [(1, 1), (2, 1), (3, 3)])
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_group(spark):
     docs = documents(spark, odd_rows())
     kept = drop_exact_duplicates(docs)
