@@ -10,7 +10,7 @@ as one *piece* (see ``suffix_arrays.cut_pieces``):
 4. An anchor with too many suffixes for a task, such as a common line, is split by longer anchors.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyhazard.functions.evaluation import bind
 from skyhazard.llm.corpus import DOC_KEY_TYPE, doc_key
 from skyhazard.llm.staging import Stage, staging, summary
 from skyhazard.llm.suffix_arrays import cut_pieces, repeated_runs
@@ -60,16 +61,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
 
     gap_starts = F.array_prepend(F.col("spans.end"), 0)
     gap_ends = F.array_append(F.col("spans.start"), F.length("bytes"))
-    gaps = F.zip_with(gap_starts, gap_ends, _bytes_between)
-    whole_characters = F.zip_with(
-        gap_starts, gap_ends, lambda start, end: _bytes_between(_to_boundary(start, 1), _to_boundary(end, -1))
-    )
+
+    def gaps(take: Callable[[Column, Column, Column], Column]) -> Column:
+        # Each mention of a binary column copies it, so the text is bound once for all of its gaps.
+        taken = bind(F.col("bytes"), lambda text: F.zip_with(gap_starts, gap_ends, lambda a, b: take(text, a, b)))
+        return F.concat_ws("", taken.cast("array<string>"))
+
     return cut.select(
         "doc.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         "spans",
-        F.concat_ws("", gaps.cast("array<string>")).cast("binary").alias("kept_bytes"),
-        F.concat_ws("", whole_characters.cast("array<string>")).alias("text"),
+        gaps(_bytes_between).cast("binary").alias("kept_bytes"),
+        gaps(_characters_between).alias("text"),
     )
 
 
@@ -131,11 +134,14 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     piece = F.struct("start", "end", "anchor", "crowded")
     orders = summary(pieces, ["doc", "origin"], F.collect_list(piece).alias("pieces"))
 
-    def filled(one: Column) -> Column:
-        return one.withField("bytes", _bytes_between(one["start"] - F.col("origin"), one["end"] - F.col("origin")))
+    def filled(text: Column) -> Column:
+        origin = F.col("origin")
+        return F.transform(
+            "pieces", lambda one: one.withField("bytes", _bytes_between(text, one.start - origin, one.end - origin))
+        )
 
     met = texts.withColumnRenamed("start", "origin").join(orders, ["doc", "origin"]).dropDuplicates(["doc", "origin"])
-    return met.select("doc", F.inline(F.transform("pieces", filled)))
+    return met.select("doc", F.inline(bind(F.col("bytes"), filled)))
 
 
 def _sorted_repeats(pieces: DataFrame, window: int, keep_first: bool) -> DataFrame:
@@ -181,14 +187,17 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _bytes_between(start: Column, end: Column) -> Column:
-    return F.substring("bytes", start + 1, F.greatest(end - start, F.lit(0)))
+def _bytes_between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, start + 1, F.greatest(end - start, F.lit(0)))
+
 
+def _characters_between(text: Column, start: Column, end: Column) -> Column:
+    """Like ``_bytes_between``, without the UTF-8 characters that either end cuts into."""
 
-def _to_boundary(position: Column, direction: int) -> Column:
-    """The nearest position in a direction that is not inside a UTF-8 character."""
+    def unless_inside(position: Column) -> Column:
+        return F.when(~_bytes_between(text, position, position + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), position)
 
-    def unless_inside(candidate: Column) -> Column:
-        return F.when(~_bytes_between(candidate, candidate + 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), candidate)
+    def boundary(position: Column, direction: int) -> Column:
+        return F.coalesce(*(unless_inside(position + direction * distance) for distance in range(4)), position)
 
-    return F.coalesce(*(unless_inside(position + direction * distance) for distance in range(4)), position)
+    return _bytes_between(text, boundary(start, 1), boundary(end, -1))

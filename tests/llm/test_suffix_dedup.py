@@ -93,6 +93,12 @@ def test_splitting_crowded_anchors_changes_nothing(spark, monkeypatch, keep_firs
     assert_equals_brute_force(spark, repetitive_rows(), 40, keep_first)
 
 
+def test_a_long_text_with_thousands_of_spans(spark):
+    passages = [prose(seed, 90)[:250] for seed in range(8000)]
+    text = "".join(f"<{passage}>" for passage in passages) + "".join(f"[{passage}]" for passage in passages)
+    assert remove_repeats(documents(spark, [(1, text)])).first().text == text[: 252 * 8000] + "[]" * 8000
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
