@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from skyhazard.llm.corpus import DOC_KEY_TYPE, doc_key, without
 from skyhazard.llm.staging import broadcast_if_small, staging
-from skyhazard.llm.texts import Words, blocks, hash_bytes, map_texts, utf8
+from skyhazard.llm.texts import Words, hash_bytes, map_texts, utf8
 from skyhazard.sources.workspace import materialize
 
 # The Bloom filter of benchmark seeds has at most 2**28 bits, or 32 MB. A fuller one only lets more seeds reach
 # the join.
 MAX_FILTER_LOG_BITS = 28
 
+# How many windows of a text are hashed at once, which bounds the memory for their seeds.
+STRIDE = 2**14
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -158,29 +161,22 @@ def _document_seeds(docs: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int],
     """The seeds of all windows of the given lengths that pass the filter, with the ``words`` to verify them by."""
     multipliers = [seeds.multipliers(length) for length in lengths]
 
-    def passing(texts: list[np.ndarray], keys: pa.Array, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-        length, n_masks = matrix.shape
-        found = []
-        for owner, words in enumerate(texts):
-            if len(words) >= length:
-                windows = sliding_window_view(words, length)
+    def passing(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for matrix in multipliers:
+            length, n_masks = matrix.shape
+            for offset in range(0, len(words) - length + 1, STRIDE):
+                windows = sliding_window_view(words[offset : offset + STRIDE + length - 1], length)
                 hashes = (windows @ matrix).ravel()
                 if len(hits := known.passing(hashes)):
-                    found.append((np.full(len(hits), owner), hits // n_masks, hashes[hits], windows[hits // n_masks]))
-        if found:
-            owners, starts, hashes, windows = (np.concatenate(part).view(np.int64) for part in zip(*found))
-            words = pa.FixedSizeListArray.from_arrays(windows.ravel(), length).cast(pa.list_(pa.int64()))
-            yield pa.record_batch({"doc": keys.take(owners), "start": starts, "seed": hashes, "words": words})
+                    yield offset + hits // n_masks, hashes[hits].view(np.int64), windows[hits // n_masks].view(np.int64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["doc"]
-            # A text made of benchmark passages yields a hundred times its size, hence the small blocks.
-            for block in blocks(batch["text"], block_bytes=2**18):
-                texts = [Words(text).hashes() for text in block]
-                for matrix in multipliers:
-                    yield from passing(texts, keys, matrix)
-                keys = keys[len(block) :]
+            for key, text in zip(batch["doc"], batch["text"]):
+                for starts, hashes, windows in passing(Words(text.as_py()).hashes()):
+                    words = pa.ListArray.from_arrays(np.arange(0, windows.size + 1, windows.shape[1]), windows.ravel())
+                    keys = pa.repeat(key, len(starts))
+                    yield pa.record_batch({"doc": keys, "start": starts, "seed": hashes, "words": words})
 
     keyed = docs.select(doc_key(docs).alias("doc"), utf8(docs["text"]).alias("text"))
     return keyed.mapInArrow(scan, f"doc {DOC_KEY_TYPE}, start long, seed long, words array<long>")

@@ -44,6 +44,7 @@ def test_some_mask_ignores_any_tolerated_substitutions(seeds):
 def test_overlaps_equal_brute_force(spark, monkeypatch, large):
     if large:
         monkeypatch.setattr(decontamination, "MAX_FILTER_LOG_BITS", 6)
+        monkeypatch.setattr(decontamination, "STRIDE", 5)
         monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
     quotes = [edited(ITEMS[seed % 4][1], seed, seed % 7) for seed in range(56)]
     rows = [(n, f"{prose(100 + n, n % 5)} {quote} {prose(200 + n, n % 3)}") for n, quote in enumerate(quotes)]
