@@ -97,8 +97,7 @@ class MinHash:
         differences = sum(F.bit_count(low.bitwiseOR(high)) for low, high in zip(changed, changed[plane:]))
         return differences <= self.max_differences
 
-    def sets_agree(self, one: Column, other: Column) -> Column:
-        """Whether two full sets are similar, in whole numbers, so that a pair exactly at the threshold counts."""
+    def enough_in_common(self, common: Column, size: Column, other_size: Column) -> Column:
+        """Whether sets of these sizes are similar. Whole numbers make a pair exactly at the threshold count."""
         part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        common = F.size(F.array_intersect(one, other)).cast("long")
-        return (whole + part) * common >= part * (F.size(one).cast("long") + F.size(other))
+        return (whole + part) * common.cast("long") >= part * (size.cast("long") + other_size)

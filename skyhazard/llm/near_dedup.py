@@ -43,12 +43,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
         alone = sets.withColumns({"component": F.col("node"), "block": F.col("node")})
         to_first = members.where(F.col("node") != F.col("first")).select("node", F.col("first").alias("block"))
-        roots = connected_components(_confirmed_links(to_first, alone, minhash), stage)
+        roots = connected_components(_confirmed_links(to_first, alone, minhash, stage), stage)
 
         placed = stage(_place_in_blocks(sets, roots))
         visits = _remaining_visits(members.join(placed, "node"), minhash, stage)
         grouped = sets.join(placed.select("node", "component", "block"), "node")
-        later_roots = connected_components(_confirmed_links(visits, grouped, minhash), stage)
+        later_roots = connected_components(_confirmed_links(visits, grouped, minhash, stage), stage)
 
         rows = rows.select("row", "doc", "n_shingles", F.col("node").alias("component"))
         marked = mark_keepers(_follow(_follow(rows, roots), later_roots), ["component"])
@@ -87,22 +87,34 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> Data
     return texts.dropDuplicates(["node"]).select("node", "n_shingles", "signature", shingles.alias("shingles"))
 
 
-def _confirmed_links(visits: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirmed_links(visits: DataFrame, sets: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
     """Edges between components, for the visits of a ``node`` to a ``block`` that holds a similar set.
 
-    A block lies within one component, so the first such set settles a visit.
+    A block lies within one component, so the first such set settles a visit. No host has more in common with the
+    visitor than all of them together, which turns most near misses away after a single comparison.
     """
-    visits = visits.distinct()
-    hosts = sets.join(visits.select("block").distinct(), "block")
-    gathered = F.collect_list(F.struct("signature", "shingles")).alias("hosts")
-    hosts = summary(hosts, ["block"], F.min("component").alias("b"), gathered)
+    visits, hosts = stage(visits.distinct()), F.col("hosts")
+    blocks = stage(
+        sets.join(visits.select("block").distinct(), "block")
+        .groupBy("block")
+        .agg(
+            F.min("component").alias("b"),
+            F.min("n_shingles").alias("smallest"),
+            F.collect_list(F.struct("signature", "shingles")).alias("hosts"),
+        )
+        .withColumn("together", F.when(F.size(hosts) > 1, F.array_distinct(F.flatten(hosts["shingles"]))))
+    )
+
+    def overlaps(shingles: Column, size: Column) -> Column:
+        return minhash.enough_in_common(F.size(F.array_intersect(shingles, "shingles")), F.col("n_shingles"), size)
 
     def similar(host: Column) -> Column:
         promising = minhash.signatures_agree(host["signature"], F.col("signature"))
-        return promising & minhash.sets_agree(host["shingles"], F.col("shingles"))
+        return promising & overlaps(host["shingles"], F.size(host["shingles"]))
 
-    met = visits.join(sets.drop("block"), "node").join(hosts, "block")
-    return met.where(F.exists("hosts", similar)).select(F.col("component").alias("a"), "b")
+    possible = F.isnull("together") | overlaps(F.col("together"), F.col("smallest"))
+    met = visits.join(sets.drop("block"), "node").join(blocks, "block")
+    return met.where(possible & F.exists(hosts, similar)).select(F.col("component").alias("a"), "b")
 
 
 def _place_in_blocks(sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -114,21 +126,29 @@ def _place_in_blocks(sets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _remaining_visits(members: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
-    """Each ``node`` with every ``block`` of a larger component in which a bucket mate has a close signature."""
+    """Each ``node`` with every ``block`` of a larger component in which a bucket mate has a close signature.
+
+    A component with no more blocks than the bucket has nodes is asked for as a whole, not block by block in each band.
+    """
     mixed = (F.min("component") != F.max("component")).alias("mixed")
     buckets = summary(members, ["bucket"], mixed, F.max("rank").alias("top"), F.count("*").alias("n"))
     members = stage(members.join(buckets.where("mixed"), "bucket"))
 
+    n_blocks, share = F.ceil(F.col("rank.size") / BLOCK_SHINGLES), F.col("block.share")
+    shares = F.when(n_blocks <= F.col("n"), F.array(F.lit(0), n_blocks - 1)).otherwise(F.array(share, share))
+    host = F.struct("rank", "signature", F.struct("component", shares.alias("shares")).alias("target"))
     hosts = members.withColumn("tile", _share(F.col("n"), TILE_SIGNATURES))
-    hosts = summary(hosts, ["bucket", "tile"], F.collect_list(F.struct("rank", "signature", "block")).alias("hosts"))
+    hosts = summary(hosts, ["bucket", "tile"], F.collect_list(host).alias("hosts"))
     every_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / TILE_SIGNATURES) - 1)).alias("tile")
     visitors = members.where(F.col("rank") < F.col("top")).select("bucket", "node", "rank", "signature", every_tile)
 
     def promising(host: Column) -> Column:
         return (host["rank"] > F.col("rank")) & minhash.signatures_agree(host["signature"], F.col("signature"))
 
-    wanted = F.array_distinct(F.filter("hosts", promising)["block"])
-    return visitors.join(hosts, ["bucket", "tile"]).select("node", F.explode(wanted).alias("block"))
+    wanted = F.array_distinct(F.filter("hosts", promising)["target"])
+    targets = visitors.join(hosts, ["bucket", "tile"]).select("node", F.inline(wanted)).distinct()
+    visits = targets.withColumn("share", F.explode(F.sequence(F.col("shares")[0], F.col("shares")[1])))
+    return visits.select("node", F.struct("component", "share").alias("block"))
 
 
 def _share(total: Column, per_share: int) -> Column:
