@@ -103,13 +103,14 @@ def test_published_reports_reach_a_running_processor(spark, tmp_path, output_dir
     try:
         live.processAllAvailable()
         # Files land by a rename, so that the stream never sees half of one.
-        write_file(tmp_path / "next.parquet", "telemetry_messages", [message(flight(1))])
+        around_the_report = [message(flight((T0 + at) * 10**6)) for at in (9, 11)]
+        write_file(tmp_path / "next.parquet", "telemetry_messages", around_the_report)
         (tmp_path / "next.parquet").rename(tmp_path / "telemetry" / "1.parquet")
         live.processAllAvailable()
     finally:
         live.stop()
 
-    assert column(processor.enriched_positions(spark, output_dir).read(), "active_hazards") == [["SEV"]]
+    assert column(processor.enriched_positions(spark, output_dir).read(), "active_hazards") == [[], ["SEV"]]
     assert "[SEV]" in capsys.readouterr().out
 
 
