@@ -126,7 +126,7 @@ def _parts(rows: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Give each turn its ``part``, by counting within ranges of the order and then across them. Copies travel as one."""
+    """Give each turn its ``part``, by counting within ranges of the order, then across them. Copies move as one."""
     distinct = materialize(rows.groupBy("chat", "turn").agg(F.count("*").alias("copies")))
     in_order = distinct.repartitionByRange("chat", "turn")
     ranges = materialize(in_order.withColumn("range", F.spark_partition_id()))

@@ -24,7 +24,7 @@ from skyhazard.llm.minhash import MinHash
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first one that has the same text, apart from white space."""
-    return exact_dedup.exact_duplicates(read_corpus(spark, data_dir)).drop("doc")
+    return exact_dedup.exact_duplicates(read_corpus(spark, data_dir)).drop("doc", "n_chunks")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

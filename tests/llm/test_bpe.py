@@ -16,7 +16,8 @@ from tests.llm.corpora import assert_rows, documents, odd_rows, sample_texts
 from tests.support import sample_dir
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*"ab ' s\n\t\x1c\x85  Σİß́é漢🙂1", "'ll", "  ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+SPECIAL = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"ab ' s\n\t\x1c\x85\xa0\u2003\u0301Σİßé漢🙂1", "'ll", "  ", *SPECIAL]
 
 
 def path_of(name):

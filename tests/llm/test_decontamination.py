@@ -8,7 +8,7 @@ from skyhazard.llm.decontamination import SpacedSeeds, contamination_report, dro
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, sample_rows, sample_texts
 from tests.support import sample_dir
 
-ITEMS = [(1, prose(1, 30)), (2, prose(2, 13)), (3, prose(3, 9)), (4, prose(4, 7)), (5, prose(1, 30)), (6, None), (7, "")]
+ITEMS = list(enumerate([prose(1, 30), prose(2, 13), prose(3, 9), prose(4, 7), prose(1, 30), None, ""], start=1))
 
 
 def words(text):

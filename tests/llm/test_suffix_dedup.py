@@ -44,8 +44,9 @@ def repetitive_rows():
     passage, line = prose(1, 150), prose(2, 25)
     texts = [f"{prose(10 + n, 40)} {passage} {prose(50 + n, 40)} {line} {prose(90 + n, 30)}" for n in range(25)]
     texts += [edited(prose(3, 400), seed, 3) for seed in range(6)] + [prose(4, 100)] * 3
-    texts += [f"<{prose(5, 90)[:200]}>", f"[{prose(5, 90)[:200]}]", f"<{prose(6, 90)[:199]}>", f"[{prose(6, 90)[:199]}]"]
-    texts += ["b" * 200, "c" * 201, "de " * 900, f"{prose(7, 60)}|{prose(7, 60)}", f"é{'語' * 70}é", f"ĩ{'語' * 70}è"]
+    texts += [frame.format(prose(size, 90)[:size]) for size in (199, 200) for frame in ("<{}>", "[{}]")]
+    texts += ["b" * 200, "c" * 201, "de " * 900, f"{prose(7, 60)}|{prose(7, 60)}"]
+    texts += [f"é{'語' * 70}é", f"ĩ{'語' * 70}è"]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
 
