@@ -35,10 +35,9 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def file_size(spark: SparkSession, location: str) -> int | None:
-    """The size of a file, or None for a folder."""
+    """The size of a file, or None for a folder or a pattern."""
     system, path = _locate(spark, location)
-    status = system.getFileStatus(path)
-    return status.getLen() if status.isFile() else None
+    return system.getFileStatus(path).getLen() if system.isFile(path) else None
 
 
 def hidden_name(folder: str, purpose: str) -> str:

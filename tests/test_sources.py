@@ -61,6 +61,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         table.read(before=8)
 
 
+def test_a_sharded_table_is_read_by_the_shard_across_snapshots(spark, output_dir):
+    table = KeyedTable(spark, output_dir, record(shard=INT, value=LONG), ["shard"], snapshot_every=2, shard_by="shard")
+    for version, change in enumerate([{-1: 1, 5: 2, 6: 3}, {}, {5: 4, 6: None}, {7: 5}]):
+        table.upsert(spark.createDataFrame(list(change.items()), table.schema), version, deleted=F.isnull("value"))
+
+    assert dict(table.read().collect()) == {-1: 1, 5: 4, 7: 5}
+    assert dict(table.read(shards=[-1, 6]).collect()) == {-1: 1}
+    assert {file.split("/")[-2] for file in table.read(shards=[5]).inputFiles()} == {"shard=5"}
+    assert table.read(shards=[]).isEmpty()
+
+
 def test_a_sharded_log_stores_each_batch_once_and_opens_only_the_wanted_shards(spark, output_dir):
     log = ShardedLog(spark, output_dir, record(value=LONG, shard=INT))
     for batch_id in (0, 0, 1, 2):
