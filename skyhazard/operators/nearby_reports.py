@@ -3,6 +3,8 @@
 ``reports`` are always rows of ``distinct_reports``.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,23 +68,30 @@ def nearest_reports(
     here, now, received_at = point(), F.col("ingestion_timestamp"), F.col("received_at")
     positions = flights.where(~F.col("on_ground") & here.located)
     positions = positions.select("seq", "icao24", "latitude", "longitude", now, *named(unit_vector(here)))
-    candidates = _covering(
-        reports.where(here.located),
-        box_within_km(here, within_km),
+    located = materialize(reports.where(here.located).select("report_id", *here, now, "turbulence_intensity"))
+    described = located.select(
+        "report_id",
+        *named(box_within_km(here, within_km).columns()),
         here.lat.alias("report_lat"),
         here.lon.alias("report_lon"),
         *named(unit_vector(here, "report_")),
         now.alias("received_at"),
-        F.col("turbulence_intensity").alias("intensity"),
     )
     km = distance_km(here, point("report_lat", "report_lon"))
     recent = (F.col("report_id") < F.col("seq")) & (now - received_at).between(0, max_age_s)
-    return summarize_matches(
+    # Closeness and id in one decimal are reduced in a hash table, where a struct would have every pair sorted.
+    id_range, lowest_id = F.lit(Decimal(2**64)), F.lit(Decimal(-(2**63)))
+    rank = F.floor(km * -1e12).cast("decimal(17, 0)") * id_range + (F.col("report_id") - lowest_id)
+    nearest = summarize_matches(
         position_probes(positions, here, now),
-        Spans(candidates, received_at, received_at + (max_age_s + 1)),
+        Spans(DEGREE_GRID.cover(described, box()), received_at, received_at + (max_age_s + 1)),
         recent & vectors_within_km("", "report_", within_km),
-        best=F.max(F.struct((-km).alias("closeness"), "report_id", "intensity")),
-    ).select("seq", "icao24", "best.report_id", F.abs("best.closeness").alias("distance_km"), "best.intensity")
+        report_id=(F.pmod(F.max(rank), id_range) + lowest_id).cast("bigint"),
+        distance_km=F.min(km),
+    )
+    intensities = located.select("report_id", F.col("turbulence_intensity").alias("intensity"))
+    labelled = nearest.join(intensities, "report_id", "left")
+    return labelled.select("seq", "icao24", "report_id", "distance_km", "intensity")
 
 
 def report_witnesses(positions: DataFrame, reports: DataFrame, within_s: float, *columns: str) -> DataFrame:

@@ -150,6 +150,18 @@ def test_a_hazard_is_missed_for_an_hour_or_until_its_report_arrives(spark, table
     assert_rows(turbulence.missed_hazards(spark, data), (9, T0, 90, 2, 1))
 
 
+def test_of_equally_near_reports_the_last_received_wins(spark, tables):
+    reports = [report(-5, 40.5, intensity="LGT"), report(-4, 40.5, intensity="SEV"), report(3, 40.6), report(9, 40.1)]
+    flights = [flight(-4), flight(9, at=3600), flight(10, at=3601), flight(11, 42.0)]
+    assert_rows(
+        turbulence.nearest_turbulence_report(spark, tables(flights=flights, turbulence_reports=reports)).drop("icao24"),
+        (-4, -5, KM_PER_DEGREE / 2, "LGT"),
+        (9, -4, KM_PER_DEGREE / 2, "SEV"),
+        (10, None, None, None),
+        (11, None, None, None),
+    )
+
+
 def test_a_return_to_earlier_values_is_a_new_version_but_a_resend_is_not(spark, tables):
     sent = [(1, 0.0, None), (3, 0.0, None), (4, math.nan, "SEV"), (6, 0.0, "mod"), (8, 0.0, None)]
     reports = [report(seq, latitude, 180.0, intensity, turbulence_type=None) for seq, latitude, intensity in sent]

@@ -45,6 +45,10 @@ def test_matches_are_reduced_where_they_are_joined(spark, plan_of):
     assert "Exchange" not in operators.split("SortMergeJoin")[0]
 
 
+def test_the_nearest_report_is_found_without_sorting_candidates(spark, plan_of):
+    assert "SortAggregate" not in plan_of(JOBS["nearest_turbulence_report"](spark, sample_dir("sf0.001")))
+
+
 def test_the_box_reaches_the_scan(spark, plan_of):
     plan = plan_of(JOBS["flights_in_box"](spark, sample_dir("sf0.001")))
     assert "GreaterThanOrEqual(latitude,24.396308)" in plan and "LessThanOrEqual(longitude,-66.885444)" in plan
