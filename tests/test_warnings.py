@@ -55,7 +55,7 @@ def test_a_resend_renews_the_lifetime_of_a_zone(spark, tables):
     assert kept[:4] == [(900, 1, 0.25, 1, 0.5), (1800, 1, 0.25, 1, 0.5), (3600, 3, 0.75, 2, 1), (7200, 4, 1, 2, 1)]
 
 
-def test_jumps_ground_stops_and_new_flights_are_no_reception_gaps(spark, tables):
+def test_jumps_and_ground_stops_are_no_reception_gaps_and_long_ones_count_apart(spark, tables):
     track = [
         flight(1, 40.1),
         flight(2, 40.2, at=300),
@@ -65,4 +65,7 @@ def test_jumps_ground_stops_and_new_flights_are_no_reception_gaps(spark, tables)
         flight(6, 60.7, at=3900),
         flight(7, 60.8, at=7501),
     ]
-    assert traffic.reception_gaps(spark, tables(flights=track)).collect() == [(40, -100, 2, 1, 1, 900, 0.75)]
+    assert traffic.reception_gaps(spark, tables(flights=track)).collect() == [
+        (40, -100, 2, 1, 0, 0, 1, 900, 0.75),
+        (60, -100, 0, 0, 1, 0, 1, 0, None),
+    ]
