@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from skyhazard.operators.keys import union_all
 from skyhazard.sources.files import read_note, write_note
-from skyhazard.sources.tables import read_paths, split_location, stream_file_names
+from skyhazard.sources.tables import read_paths, split_location, spread_if_small, stream_file_names
 from skyhazard.sources.topics import TOPIC_MESSAGE, KafkaTopic, folder_messages, open_topic
 from skyhazard.streaming.runner import arrived_between, batch_bytes, start_stream
 
@@ -69,7 +69,7 @@ def start_ordered_topic(
         return start_stream(topic.stream(), handle_step, output_dir, name, None)
 
     def handle_rows(rows: DataFrame, step: int) -> None:
-        handle_step(folder_messages(rows), step)
+        handle_step(folder_messages(spread_if_small(rows)), step)
 
     return start_ordered_stream(spark, {location: TOPIC_MESSAGE}, handle_rows, output_dir, name, None)
 
