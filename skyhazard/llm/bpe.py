@@ -8,9 +8,7 @@ tables. It is given no vocabulary: merging (see ``merge_trees``) and decoding ha
 import json
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +19,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyhazard.llm.merge_trees import MergeTable
-from skyhazard.llm.texts import blocks, utf8
+from skyhazard.llm.texts import blocks, releasing, utf8
 
-# A task forgets the stretches that it knows once they take about this much memory.
-MAX_MEMO_BYTES = 96 * 2**20
+# A task forgets the stretches that it knows once they and their tokens take this much memory.
+MAX_MEMO_BYTES = 32 * 2**20
 
 # Byte-level vocabularies write a printable byte as its Latin-1 character, and the others as U+0100 onward.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
@@ -111,11 +109,11 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The token ids of each text."""
-        if self._memo_bytes > MAX_MEMO_BYTES:
+        if self._known.nbytes + self._starts.nbytes + self._tokens.nbytes > MAX_MEMO_BYTES:
             self._forget()
-        stretches, n_known = [self._vocabulary.stretches(text) for text in texts], len(self._slots)
-        slots = np.fromiter(map(self._slots.__getitem__, chain.from_iterable(stretches)), np.int64)
-        self._learn(list(islice(reversed(self._slots), len(self._slots) - n_known))[::-1])
+        stretches = [pa.array(self._vocabulary.stretches(text), pa.binary()) for text in texts]
+        numbered = pa.concat_arrays(stretches).dictionary_encode()
+        slots = self._slots(numbered.dictionary)[numbered.indices.to_numpy()]
 
         starts = self._starts[slots]
         counts = self._starts[slots + 1] - starts
@@ -123,15 +121,23 @@ class Encoder:
         tokens = self._tokens[np.repeat(starts - targets[:-1], counts) + np.arange(targets[-1])]
         return pa.ListArray.from_arrays(targets[_offsets([len(of_text) for of_text in stretches])], tokens)
 
-    def _learn(self, stretches: list[bytes]) -> None:
-        tokens, ends = self._vocabulary.encode_stretches(stretches)
+    def _slots(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each stretch among the known ones, to which the new ones are added."""
+        matches = pc.index_in(self._known, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._known) + np.arange(len(new))
+
+        tokens, ends = self._vocabulary.encode_stretches(new.to_pylist())
+        self._known = pa.concat_arrays([self._known, new])
         self._starts = np.concatenate([self._starts, len(self._tokens) + ends])
         self._tokens = np.concatenate([self._tokens, tokens])
-        self._memo_bytes += 128 * len(stretches) + sum(map(len, stretches)) + tokens.nbytes
+        return slots
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = defaultdict(count().__next__)
-        self._starts, self._tokens, self._memo_bytes = np.zeros(1, np.int64), np.zeros(0, np.int32), 0
+        self._known = pa.array([], pa.binary())
+        self._starts, self._tokens = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
@@ -146,6 +152,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     Special tokens are recognised in the text, but none is added.
     """
 
+    @releasing
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for batch in batches:

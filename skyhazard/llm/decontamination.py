@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyhazard.llm.corpus import DOC_KEY_TYPE, doc_key, without
 from skyhazard.llm.staging import broadcast_if_small, staging
-from skyhazard.llm.texts import Words, hash_bytes, map_texts, utf8
+from skyhazard.llm.texts import Words, hash_bytes, map_texts, releasing, utf8
 from skyhazard.sources.workspace import materialize
 
 # The Bloom filter of benchmark seeds has at most 2**28 bits, or 32 MB. A fuller one only lets more seeds reach
@@ -170,6 +170,7 @@ def _document_seeds(docs: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int],
                 if len(hits := known.passing(hashes)):
                     yield offset + hits // n_masks, hashes[hits].view(np.int64), windows[hits // n_masks].view(np.int64)
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch["doc"], batch["text"]):

@@ -1,6 +1,9 @@
 """Handing texts to numpy kernels, and the hashing that those kernels share."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,19 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a worker hand free memory back after a task, because it may then sit idle beside a busy executor."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """Consecutive runs of the texts of an Arrow batch."""
     block, size = [], 0
@@ -43,6 +59,7 @@ def map_blocks(text: Column, kernel: Callable[[list[bytes]], Sequence], result_t
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
+    @releasing
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for block in blocks(batch):
