@@ -20,27 +20,31 @@ Features = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix with a row per example and a column per bucket that some example fills."""
+    """A matrix with a row per example and a column per bucket that some example fills.
+
+    ``columns`` and ``values`` list the entries row by row, and ``lengths`` says how many each row has.
+    """
 
-    n_rows: int
     buckets: np.ndarray
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        return self._row_sums(weights[self.columns] * self.values)
 
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
         """The weighted sum of each column."""
-        return np.bincount(self.columns, self.values * slopes[self.rows], len(self.buckets))
+        sums = np.zeros(len(self.buckets))
+        np.add.at(sums, self.columns, slopes.repeat(self.lengths) * self.values)
+        return sums
 
     def only(self, wanted: np.ndarray) -> "SparseRows":
         """The columns that a mask selects."""
         entries = wanted[self.columns]
-        columns = (np.cumsum(wanted) - 1)[self.columns[entries]]
-        return SparseRows(self.n_rows, self.buckets[wanted], self.rows[entries], columns, self.values[entries])
+        columns = (np.cumsum(wanted, dtype=np.int32) - 1)[self.columns[entries]]
+        return SparseRows(self.buckets[wanted], self._row_sums(entries).astype(int), columns, self.values[entries])
 
     def by_bucket(self, weights: np.ndarray) -> np.ndarray:
         """Weights of columns as weights of all buckets."""
@@ -48,6 +52,11 @@ class SparseRows:
         dense[self.buckets] = weights
         return dense
 
+    def _row_sums(self, entries: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self.lengths)), self.lengths > 0
+        sums[filled] = np.add.reduceat(entries, (np.cumsum(self.lengths) - self.lengths)[filled])
+        return sums
+
 
 def count_buckets(*hashes: np.ndarray) -> Features:
     """The buckets of hashed features, and how many fall into each."""
@@ -68,10 +77,11 @@ def collect_examples(
     hashed = map_texts(F.col("text"), features, "struct<buckets: array<int>, values: array<float>>")
     examples = texts.select("target", F.xxhash64("target", "text").alias("order"), hashed.alias("features"))
     table = examples.select("target", "order", "features.*").toArrow().sort_by("order")
-    filled = pc.list_flatten(table["buckets"]).to_numpy()
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["buckets"]).to_numpy())
-    matrix = SparseRows(len(table), np.arange(BUCKETS), rows, filled, pc.list_flatten(table["values"]).to_numpy())
-    return matrix.only(np.bincount(filled, minlength=BUCKETS) > 0), table["target"].to_numpy()
+    filled, values = (pc.list_flatten(table[name]).to_numpy() for name in ("buckets", "values"))
+    used = np.zeros(BUCKETS, bool)
+    used[filled] = True
+    columns, lengths = (np.cumsum(used, dtype=np.int32) - 1)[filled], pc.list_value_length(table["buckets"]).to_numpy()
+    return SparseRows(np.flatnonzero(used), lengths, columns, values), table["target"].to_numpy()
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -110,7 +110,7 @@ def risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> n
 def _evidence(examples: SparseRows, is_positive: np.ndarray) -> np.ndarray:
     """Per feature, the G statistic of how many more toxic examples have it than the unlabelled ones lead to expect."""
     n_columns = len(examples.buckets)
-    seen = np.bincount(examples.columns[is_positive[examples.rows]], minlength=n_columns)
+    seen = np.bincount(examples.columns[is_positive.repeat(examples.lengths)], minlength=n_columns)
     elsewhere = np.bincount(examples.columns, minlength=n_columns) - seen
     expected = (elsewhere + 1) * is_positive.sum() / (~is_positive).sum()
     seen = np.maximum(seen, expected)

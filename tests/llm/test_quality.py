@@ -20,7 +20,7 @@ def graded_text(seed, grade):
 
 def test_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
-    examples = SparseRows(30, np.arange(5), np.arange(90) // 3, rng.integers(0, 5, 90), rng.random(90))
+    examples = SparseRows(np.arange(5), np.tile([4, 5, 0], 10), rng.integers(0, 5, 90), rng.random(90))
     levels, point = np.arange(30) % 4, rng.normal(size=8)
 
     def loss(at):
