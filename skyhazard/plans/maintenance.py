@@ -9,7 +9,13 @@ from skyhazard.operators.advisories import CATALOG, IDENTITY, catalog_changes
 from skyhazard.operators.aircraft import STATE_SOURCES, state_changes, track_aircraft_state
 from skyhazard.operators.messages import DEAD_LETTER, dead_letters, decode_flights, decode_turbulence, usable
 from skyhazard.operators.updates import distinct_states
-from skyhazard.operators.zones import ZONE_SOURCES, message_zone_updates, upsert_hazard_zones, zone_changes, zone_updates
+from skyhazard.operators.zones import (
+    ZONE_SOURCES,
+    message_zone_updates,
+    upsert_hazard_zones,
+    zone_changes,
+    zone_updates,
+)
 from skyhazard.schemas import AIRCRAFT_STATE, STRING, ZONE, combined, record
 from skyhazard.session import run_together
 from skyhazard.sources.sinks import DailyTable, KeyedTable
