@@ -50,7 +50,7 @@ LIVE_JOBS = jobs_of(
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS | LIVE_JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="skyhazard", description="Flight telemetry and aviation weather jobs.")
+    parser = argparse.ArgumentParser(prog="skyhazard", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)

@@ -5,7 +5,7 @@ import importlib.util
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -63,6 +63,13 @@ def job_results(
         options = {"instalments": instalments} if name in STREAM_JOBS else {}
         return JOBS[name](spark, data_dir, **options).toArrow()
 
+    with side_by_side(request, run) as started:
+        yield started
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``run`` for the ``name`` of every test that uses a fixture."""
     tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames)
     pool = ThreadPoolExecutor(max_workers=8)

@@ -1,6 +1,7 @@
 """Streams and merges that are stopped, crash or run again lose nothing and repeat nothing."""
 
 import json
+from concurrent.futures import wait
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -19,7 +20,7 @@ from skyhazard.streaming.runner import await_streams
 from skyhazard.streaming.traffic import lost_signals, silences, start_signal_watch
 from tests.hostile import hostile_tables
 from tests.records import T0, advisory, flight, message, poll, rectangle, report, vector, write_file, write_tables
-from tests.support import assert_same_rows, column, files_under, sql_of, sql_result
+from tests.support import assert_same_rows, column, files_under, side_by_side, sql_of, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,29 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("recovery"), hostile_tables(seed=2))
 
 
+@pytest.fixture(scope="module")
+def crashed_and_resumed(request, spark, data_dir, tmp_path_factory):
+    register, folder = DataStreamWriter.foreachBatch, tmp_path_factory.mktemp("crashes")
+
+    def crashing(writer, handle_batch):
+        def handle_and_crash(batch, batch_id):
+            handle_batch(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("simulated crash")
+
+        return register(writer, handle_and_crash)
+
+    def run_all():
+        with side_by_side(request, lambda name: JOBS[name](spark, data_dir, f"{folder}/{name}", instalments=3)) as runs:
+            wait(runs.values())
+        return runs
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+        crashed = run_all()
+    return crashed, run_all()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -40,23 +64,11 @@ def data_dir(tmp_path_factory):
         "signal_loss_stream",
     ],
 )
-def test_a_stream_that_crashes_between_writing_and_committing(spark, data_dir, output_dir, monkeypatch, name):
-    register = DataStreamWriter.foreachBatch
-
-    def crashing(writer, handle_batch):
-        def handle_and_crash(batch, batch_id):
-            handle_batch(batch, batch_id)
-            if batch_id == 1:
-                raise RuntimeError("simulated crash")
-
-        return register(writer, handle_and_crash)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
-        JOBS[name](spark, data_dir, output_dir, instalments=3)
-
-    resumed = JOBS[name](spark, data_dir, output_dir, instalments=3)
-    assert_same_rows(resumed.toArrow(), sql_result(data_dir, sql_of(name)))
+def test_a_stream_that_crashes_between_writing_and_committing(crashed_and_resumed, data_dir, name):
+    crashed, resumed = (runs[name] for runs in crashed_and_resumed)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        crashed.result()
+    assert_same_rows(resumed.result().toArrow(), sql_result(data_dir, sql_of(name)))
 
 
 def test_a_later_run_takes_only_the_files_that_landed_since(spark, tmp_path, output_dir):

@@ -1,6 +1,7 @@
 """Streams take any backlog in bounded batches, in order where that matters, and read only the state they need."""
 
 import os
+from concurrent.futures import wait
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,20 @@ from skyhazard.streaming.ordered import start_ordered_stream
 from skyhazard.streaming.runner import await_streams
 from tests.hostile import hostile_tables
 from tests.records import flight, message, poll, report, vector, write_file
-from tests.support import assert_same_rows, column, sql_of, sql_result
+from tests.support import assert_same_rows, column, side_by_side, sql_of, sql_result
 
 DAY_S = 86400
+STATEFUL_STREAMS = [
+    "aircraft_state_stream",
+    "hazard_zone_stream",
+    "traffic_density_stream",
+    "signal_loss_stream",
+    "report_dedup_stream",
+    "turbulence_hotspot_stream",
+    "hazard_enrichment_stream",
+    "hazard_alert_stream",
+    "report_witness_stream",
+]
 
 
 def land(folder, table, records):
@@ -28,31 +40,25 @@ def land(folder, table, records):
     return path
 
 
-@pytest.mark.parametrize(
-    "name, inputs",
-    [
-        ("aircraft_state_stream", "telemetry_messages"),
-        ("hazard_zone_stream", "turbulence_messages"),
-        ("traffic_density_stream", "flights"),
-        ("signal_loss_stream", "flights"),
-        ("report_dedup_stream", "turbulence_reports"),
-        ("turbulence_hotspot_stream", "turbulence_reports"),
-        ("hazard_enrichment_stream", "telemetry_messages turbulence_messages"),
-        ("hazard_alert_stream", "flights turbulence_reports"),
-        ("report_witness_stream", "flights turbulence_reports"),
-    ],
-)
-def test_a_backlog_of_unordered_files_gives_the_same_result(spark, tmp_path, output_dir, monkeypatch, name, inputs):
-    records = hostile_tables(seed=4)
-    for table in inputs.split():
+@pytest.fixture(scope="module")
+def backlog(request, spark, tmp_path_factory):
+    """A folder of tables in three interleaved files each, and what the streams made of it, a file's worth at a time."""
+    folder = tmp_path_factory.mktemp("backlog")
+    for table, records in hostile_tables(seed=4).items():
         for part in range(3):
-            write_file(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, records[table][part::3])
-    monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
-
-    result = JOBS[name](spark, str(tmp_path), output_dir)
-
-    assert_same_rows(result.toArrow(), sql_result(str(tmp_path), sql_of(name)))
-    for stream in Path(output_dir, "checkpoints").iterdir():
+            write_file(folder / f"{table}.parquet" / f"{part}.parquet", table, records[part::3])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
+        with side_by_side(request, lambda name: JOBS[name](spark, str(folder), f"{folder}/{name}").toArrow()) as runs:
+            wait(runs.values())
+    return folder, runs
+
+
+@pytest.mark.parametrize("name", STATEFUL_STREAMS)
+def test_a_backlog_of_unordered_files_gives_the_same_result(backlog, name):
+    folder, results = backlog
+    assert_same_rows(results[name].result(), sql_result(str(folder), sql_of(name)))
+    for stream in (folder / name / "checkpoints").iterdir():
         assert len(list(stream.glob("steps/done-*")) or list(stream.glob("commits/[0-9]*"))) == 3
 
 
