@@ -11,11 +11,12 @@ from skyhazard.functions.intensity import intensity_level, intensity_name, is_ro
 from skyhazard.functions.times import HOUR_S, utc_day
 from skyhazard.operators.bumps import LEVEL_RATE
 from skyhazard.operators.cell_join import Probes, matching_pairs
-from skyhazard.operators.enrichment import positions_in_zones, summarize_zones
+from skyhazard.operators.enrichment import positions_in_zones
 from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
 from skyhazard.operators.timeline import Timeline, last_before, sum_before
 from skyhazard.operators.tracks import project_ahead
 from skyhazard.operators.worst_zone import with_worst_zone
+from skyhazard.operators.zone_counts import traffic_per_zone, zones_per_position
 from skyhazard.operators.zones import seen_at, zone_spans, zone_updates, zone_versions
 from skyhazard.sources.workspace import broadcast_if_few, materialize
 
@@ -49,17 +50,8 @@ def find_encounters(flights: DataFrame, versions: DataFrame, max_gap_s: float =
 
 def rank_zone_traffic(flights: DataFrame, reports: DataFrame, stale_after_s: float = HOUR_S) -> DataFrame:
     """Every zone with the traffic it saw, how much of that came long after its last report, and its rank."""
-    updates = zone_updates(reports).withColumnRenamed("ingestion_timestamp", "set_at")
-    zones = zone_spans(zone_versions(updates, also_versioned=["set_at"]), "first_set", "set_at")
-    traffic = (
-        positions_in_zones(flights, zones)
-        .groupBy("first_set")
-        .agg(
-            F.count("*").alias("positions"),
-            F.count_distinct("icao24").alias("aircraft"),
-            F.count_if(F.col("ingestion_timestamp") - F.col("set_at") > stale_after_s).alias("stale_positions"),
-        )
-    )
+    updates = zone_updates(reports)
+    traffic = traffic_per_zone(flights, updates, stale_after_s)
     names = updates.groupBy("zone_id").agg(F.min("seq").alias("first_set"))
     impact = materialize(names.join(traffic, "first_set", "left").fillna(0))
 
@@ -73,20 +65,15 @@ def rank_zone_traffic(flights: DataFrame, reports: DataFrame, stale_after_s: flo
 
 def labels_by_lifetime(flights: DataFrame, reports: DataFrame, lifetimes_s: Sequence[int]) -> DataFrame:
     """Per day and lifetime, the labels that would be left if a zone expired so long after its last report."""
-    updates = zone_updates(reports).withColumnRenamed("ingestion_timestamp", "set_at")
-    zones = zone_spans(zone_versions(updates, also_versioned=["set_at"]), "set_at")
-    age = F.col("ingestion_timestamp") - F.col("set_at")
-    left = (F.struct(F.lit(life).alias("lifetime_s"), F.count_if(age <= life).alias("kept")) for life in lifetimes_s)
-    positions = flights.where(point().usable).select("seq", "latitude", "longitude", "ingestion_timestamp")
+    left = F.arrays_zip(F.lit(list(lifetimes_s)).alias("lifetime_s"), F.col("younger").alias("kept"))
     labels, labelled = F.sum("kept"), F.count_if(F.col("kept") > 0)
     return (
-        summarize_zones(positions, zones, given=F.count("set_at"), left=F.array(*left))
-        .where(F.col("given") > 0)
-        .select(utc_day("ingestion_timestamp").alias("ingest_day"), "given", F.inline("left"))
+        zones_per_position(flights, zone_updates(reports), lifetimes_s)
+        .select(utc_day("ingestion_timestamp").alias("ingest_day"), "zones", F.inline(left))
         .groupBy("ingest_day", "lifetime_s")
         .agg(
             labels.alias("labels"),
-            (labels / F.sum("given")).alias("label_share"),
+            (labels / F.sum("zones")).alias("label_share"),
             labelled.alias("labelled_positions"),
             (labelled / F.count("*")).alias("position_share"),
         )

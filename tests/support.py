@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from skyhazard.cli import JOBS
-from skyhazard.operators import cell_join, components, neighbours, routing, simplification, timeline
+from skyhazard.operators import cell_join, components, neighbours, routing, simplification, timeline, zone_counts
 from skyhazard.schemas import INPUT_TABLES
 
 # Columns that can hold JSON text, whose layout is free.
@@ -50,6 +50,7 @@ def splitting_everything() -> Iterator[None]:
         patch.setattr(neighbours, "BUNDLE_SITES", 7)
         patch.setattr(routing, "TILE_CELLS", 3)
         patch.setattr(simplification, "MAX_PIECE_FIXES", 40)
+        patch.setattr(zone_counts, "BUNDLE_ROWS", 30)
         yield
 
 
