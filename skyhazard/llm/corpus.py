@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyhazard.llm.staging import broadcast_if_small, summary
+from skyhazard.llm.key_filter import join_keys
+from skyhazard.llm.staging import summary
 from skyhazard.sources.tables import spread_if_small, table_path
 from skyhazard.sources.workspace import materialize
 
@@ -68,5 +69,4 @@ def only_kept(docs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(keys.select("doc"))
-    return docs.join(keys, doc_key(docs) == keys["doc"], how)
+    return join_keys(docs, doc_key(docs), keys.select("doc"), "doc", how)

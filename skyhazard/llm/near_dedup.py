@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyhazard.llm.corpus import doc_key, mark_keepers, only_kept
+from skyhazard.llm.key_filter import join_keys
 from skyhazard.llm.minhash import SKETCH_TYPE, MinHash
 from skyhazard.llm.staging import Stage, broadcast_if_small, staging, summary
 from skyhazard.llm.star_components import connected_components
@@ -82,7 +83,7 @@ def _candidates(nodes: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    texts = docs.select(doc_key(docs).alias("doc"), "text").join(broadcast_if_small(candidates, 256), "doc")
+    texts = join_keys(docs.select("doc_id", "text"), doc_key(docs), candidates, "doc", "inner", row_bytes=256)
     shingles = map_texts(F.col("text"), minhash.shingles, "array<bigint>")
     return texts.dropDuplicates(["node"]).select("node", "n_shingles", "signature", shingles.alias("shingles"))
 

@@ -46,9 +46,14 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         system.delete(path, True)
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether so much may be sent to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: int = 128) -> DataFrame:
     """Mark a stored table of fixed-size rows for broadcast if they add up to ``MAX_BROADCAST_BYTES`` at most."""
-    return table.hint("broadcast") if table.count() * row_bytes <= MAX_BROADCAST_BYTES else table
+    return table.hint("broadcast") if fits_broadcast(table.count() * row_bytes) else table
 
 
 def summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
