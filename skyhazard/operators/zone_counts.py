Send bundled traffic straight to the tasks that count it

Symptom: zone_traffic_impact wrote and read 365 MB of shuffle for 54 MB of input.
Evidence: once bundled, the positions were shuffled three more times (82, 82 and 90 MB): to join the list of pairs, to join the zones, and to be spread over the tasks.
Fix: lay out blocks of at most four by four bundles from their periods alone, and shuffle each bundle to its blocks once. A hot cell is still shared by many tasks. zone_expiry_tradeoff uses the same blocks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 565 -> 684 s, shuffle 3.86 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2547 -> 2438 s, shuffle 29.04 -> 13.90 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 487 -> 520 MB; with hot keys, at 1 GB of input CPU 654 -> 649 s, shuffle 3.88 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,10 +9,11 @@ machine instruction settles dozens of pairs.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyhazard.functions.geo import Box, box, point, square_around
@@ -28,12 +29,16 @@ ship_by_value(__name__)
 # The most rows in one bundle, which makes about 2 MB of bit sets per column.
 BUNDLE_ROWS = 4096
 
+# The most bundles of either kind in one block of pairs. Larger blocks need fewer copies, but spread less evenly.
+BLOCK_BUNDLES = 4
+
 # Wider than a zone, so that a position is near the zones of only 2.25 tiles on average.
 _TILES = Grid(per_degree=1 / 2)
 _NEVER = 2**63 - 1
 
 _POSITION = ["seq", "latitude", "longitude", "ingestion_timestamp"]
 _VERSION = ["valid_from", "valid_to", *Box._fields, "set_at"]
+_BLOCK = ["cell", "traffic_block", "zone_block"]
 
 
 def traffic_per_zone(flights: DataFrame, updates: DataFrame, stale_after_s: float) -> DataFrame:
@@ -83,7 +88,9 @@ def zones_per_position(flights: DataFrame, updates: DataFrame, ages_s: Sequence[
         "seq bigint, ingestion_timestamp double, zones bigint, younger array<bigint>",
     )
     younger = F.array(*(F.sum(F.col("younger")[nth]) for nth in range(len(ages_s))))
-    return found.groupBy("seq", "ingestion_timestamp").agg(F.sum("zones").alias("zones"), younger.alias("younger"))
+    # The sums take about as much memory as the bundles, so the counts are stored and no task holds both.
+    per_position = materialize(found).groupBy("seq", "ingestion_timestamp")
+    return per_position.agg(F.sum("zones").alias("zones"), younger.alias("younger"))
 
 
 def _timed_versions(updates: DataFrame) -> DataFrame:
@@ -108,24 +115,43 @@ def _map_bundle_pairs(
 ) -> DataFrame:
     """Apply ``count`` to each bundle of positions and each bundle of versions in its cell that it might see."""
 
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(*batch.columns):
-                yield count(*(pa.RecordBatch.from_struct_array(bundle.values) for bundle in pair))
+    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundles = [bundle for batch in batches for bundle in batch.to_struct_array()]
+        kinds = ([bundle for bundle in bundles if bundle[kind].is_valid] for kind in ("positions", "versions"))
+        for traffic, zones in product(*kinds):
+            if zones["start"].as_py() < traffic["end"].as_py() and traffic["start"].as_py() <= zones["end"].as_py():
+                pair = traffic["positions"], zones["versions"]
+                yield count(*(pa.RecordBatch.from_struct_array(rows.values) for rows in pair))
 
     traffic, zones = run_together(
         positions.sparkSession,
         partial(_bundles, positions, position_order, "seq", "seq"),
         partial(_bundles, versions, version_order, "valid_from", "valid_to"),
     )
-    traffic = traffic.toDF("cell", "traffic_nth", "earliest", "latest", "positions")
-    zones = zones.toDF("cell", "zone_nth", "valid_from", "valid_to", "versions")
-    in_force = (F.col("valid_from") < F.col("latest")) & (F.col("earliest") <= F.col("valid_to"))
-    # Bundles are paired without their rows, so a hot cell's rows never pass through one task.
-    pairs = traffic.drop("positions").join(zones.drop("versions"), "cell").where(in_force)
-    loaded = pairs.join(traffic.hint("merge"), ["cell", "traffic_nth"]).join(zones.hint("merge"), ["cell", "zone_nth"])
-    dealt = spread(loaded, "cell", "traffic_nth", "zone_nth")
-    return dealt.select("positions", "versions").mapInArrow(count_all, schema)
+    return spread(_copy_to_blocks(traffic, zones), *_BLOCK).groupBy(*_BLOCK).applyInArrow(count_block, schema)
+
+
+def _copy_to_blocks(traffic: DataFrame, zones: DataFrame) -> DataFrame:
+    """Bundles of ``positions`` or ``versions``, so that two of a cell that overlap in time share exactly one block.
+
+    A block has only a few bundles of each kind, so a hot cell is shared by many tasks. Blocks are laid out without the
+    bundles' rows, which lets the traffic go straight to the tasks that count it.
+    """
+    traffic = traffic.toDF("cell", "nth", "start", "end", "positions")
+    traffic = traffic.withColumn("traffic_block", F.floor(F.col("nth") / BLOCK_BUNDLES)).drop("nth")
+    zones = zones.toDF("cell", "nth", "start", "end", "versions")
+
+    periods = traffic.groupBy("cell", "traffic_block").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    in_force = (F.col("start") < F.col("last")) & (F.col("first") <= F.col("end"))
+    wanted = periods.join(zones, "cell").where(in_force).select("cell", "traffic_block", "nth")
+    place = F.row_number().over(Window.partitionBy("cell", "traffic_block").orderBy("nth")) - 1
+    layout = materialize(wanted.withColumn("zone_block", F.floor(place / BLOCK_BUNDLES)))
+    # The grid bounds the number of cells.
+    per_cell = F.broadcast(layout.groupBy("cell").agg(F.max("zone_block").alias("last_block")))
+
+    traffic = traffic.join(per_cell, "cell").withColumn("zone_block", F.explode(F.sequence(F.lit(0), "last_block")))
+    zones = layout.join(zones.hint("merge"), ["cell", "nth"])
+    return traffic.drop("last_block").unionByName(zones.drop("nth"), allowMissingColumns=True)
 
 
 def _bundles(rows: DataFrame, order: Sequence[str], start: str, end: str) -> DataFrame:

@@ -54,6 +54,32 @@ def splitting_everything() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[set[str]]]:
+    """The names of the columns in each shuffle that is planned for rows that are checkpointed or written."""
+    shuffles, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def record(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().executedPlan()
+        nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+        for node in nodes:
+            nodes.extend(node.children().apply(nth) for nth in range(node.children().size()))
+            if node.nodeName() == "Exchange":
+                shuffles.append(set(node.schema().fieldNames()))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(record(rows)))
+        patch.setattr(frame, "write", property(lambda rows: write(record(rows))))
+        # Spark would broadcast small test tables that it has to shuffle once they are large.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            yield shuffles
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @contextmanager
 def job_results(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, instalments: int = 1

@@ -1,12 +1,16 @@
 """Counts from bundles agree with SQL that joins every position to every zone, on piles full of ties."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyhazard.cli import JOBS
+from skyhazard.operators import zone_counts
+from skyhazard.sources.workspace import materialize
 from tests.records import flight, report
-from tests.support import assert_same_rows, sql_of, sql_result
+from tests.support import assert_same_rows, recorded_shuffles, sql_of, sql_result
 
 
 def pile(latitude: float, longitude: float) -> dict[str, list[dict]]:
@@ -34,3 +38,27 @@ def pile(latitude: float, longitude: float) -> dict[str, list[dict]]:
 def test_a_pile_on_the_corner_of_four_tiles_is_counted_exactly(spark, tables, either_way, name):
     data = tables(**pile(40.0, -100.0))
     assert_same_rows(JOBS[name](spark, data).toArrow(), sql_result(data, sql_of(name)))
+
+
+@pytest.mark.parametrize("name", ["zone_traffic_impact", "zone_expiry_tradeoff"])
+def test_missing_absurd_and_resent_values_are_counted_exactly(spark, tables, name):
+    # Made-up records with broken coordinates, each sent twice.
+    places = [(40.0, -100.0), (None, 1.0), (0.0, 0.25), (0.25, 0.25), (math.nan, 1.0), (1.0, math.inf), (95.0, 620.0)]
+    flights = [flight(3 * nth, *place, icao24=[None, "", "a"][nth % 3]) for nth, place in enumerate(places * 4)]
+    reports = [report(5 * nth, *place, turbulence_type=str(place)) for nth, place in enumerate(places * 2)]
+    reports.append(report(1, turbulence_type=None, time_observed=None))
+    data = tables(flights=flights, turbulence_reports=reports)
+    assert_same_rows(JOBS[name](spark, data).toArrow(), sql_result(data, sql_of(name)))
+
+
+def test_bundled_positions_are_shuffled_once(spark, tables):
+    with recorded_shuffles(spark) as shuffles:
+        JOBS["zone_traffic_impact"](spark, tables(**pile(40.0, -100.0)))
+    assert sum({"cell", "positions"} <= columns for columns in shuffles) == 1
+
+
+def test_a_hot_cell_is_cut_into_small_blocks_that_share_their_copies(spark):
+    bundles = materialize(spark.range(40).selectExpr("7 AS cell", "id AS nth", "0 AS start", "9 AS end", "array(id)"))
+    copies = zone_counts._copy_to_blocks(bundles, bundles.where("nth < 20"))
+    blocks = copies.groupBy("traffic_block", "zone_block").agg(F.count("positions"), F.count("versions")).collect()
+    assert [block[2:] for block in blocks] == [(4, 4)] * 50
