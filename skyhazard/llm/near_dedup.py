@@ -7,7 +7,8 @@ large group of near copies costs about its size rather than its square:
 2. In buckets that still hold several components, each node is compared with all nodes of larger components.
    So no link that would join two components is left out, and none within a component is tried.
 
-Nodes are compared in blocks: a *visitor* meets an array of *hosts* in one row, and pairs never become rows.
+The second pass compares in blocks: a *visitor* meets an array of *hosts* in one row, and pairs never become rows.
+A full set is larger than its text, so both passes settle who meets whom on short rows, and shuffle only those sets.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,16 +41,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         rows = _sketches(docs, minhash, stage)
         nodes = rows.where(F.col("row") == F.col("node"))
         members = stage(_shared_buckets(nodes))
-        sets = stage(_full_sets(docs, stage(_candidates(nodes, members)), minhash))
+        candidates = stage(_candidates(nodes, members))
+        sets = stage(_full_sets(docs, candidates, _first_meetings(members, candidates, minhash), minhash))
+        roots = connected_components(_first_links(sets, minhash), stage)
 
-        alone = sets.withColumns({"component": F.col("node"), "block": F.col("node")})
-        to_first = members.where(F.col("node") != F.col("first")).select("node", F.col("first").alias("block"))
-        roots = connected_components(_confirmed_links(to_first, alone, minhash, stage), stage)
-
-        placed = stage(_place_in_blocks(sets, roots))
-        visits = _remaining_visits(members.join(placed, "node"), minhash, stage)
-        grouped = sets.join(placed.select("node", "component", "block"), "node")
-        later_roots = connected_components(_confirmed_links(visits, grouped, minhash, stage), stage)
+        placed = stage(_place_in_blocks(candidates, roots))
+        visits = _remaining_visits(members, placed, minhash, stage)
+        later_roots = connected_components(_confirmed_links(visits, placed, sets, minhash, stage), stage)
 
         rows = rows.select("row", "doc", "n_shingles", F.col("node").alias("component"))
         marked = mark_keepers(_follow(_follow(rows, roots), later_roots), ["component"])
@@ -82,58 +80,90 @@ def _candidates(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return nodes.select("node", "doc", "n_shingles", "signature").join(members.select("node").distinct(), "node")
 
 
-def _full_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+def _first_meetings(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``node`` with the ``firsts`` of its buckets that have a close signature, so one per band at most.
+
+    A first node lists itself if any other lists it.
+    """
+    pairs = members.where(F.col("node") != F.col("first")).select("node", "first").distinct()
+    firsts = candidates.select(F.col("node").alias("first"), F.col("signature").alias("host"))
+    close = minhash.signatures_agree(F.col("host"), F.col("signature"))
+    promising = pairs.join(candidates, "node").join(firsts, "first").where(close)
+    both_ends = promising.select(F.explode(F.array("node", "first")).alias("node"), "first")
+    return both_ends.groupBy("node").agg(F.collect_set("first").alias("firsts"))
+
+
+def _full_sets(docs: DataFrame, candidates: DataFrame, meetings: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each candidate's ``shingles`` and ``firsts``, which are joined while the texts are partitioned by node anyway."""
     texts = join_keys(docs.select("doc_id", "text"), doc_key(docs), candidates, "doc", "inner", row_bytes=256)
-    shingles = map_texts(F.col("text"), minhash.shingles, "array<bigint>")
-    return texts.dropDuplicates(["node"]).select("node", "n_shingles", "signature", shingles.alias("shingles"))
+    texts = texts.dropDuplicates(["node"]).join(meetings, "node", "left")
+    return texts.select("node", "firsts", map_texts(F.col("text"), minhash.shingles, "array<bigint>").alias("shingles"))
+
 
+def _first_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Edges from each node to those of its ``firsts`` that have a similar set."""
+    copies, is_host = sets.withColumn("first", F.explode("firsts")), F.col("node") == F.col("first")
+    hosts = copies.where(is_host).select("first", F.col("shingles").alias("host"))
+    met = copies.where(~is_host).join(hosts, "first").where(_overlaps(F.col("host"), F.size("host"), minhash))
+    return met.select(F.col("node").alias("a"), F.col("first").alias("b"))
 
-def _confirmed_links(visits: DataFrame, sets: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+
+def _confirmed_links(
+    visits: DataFrame, placed: DataFrame, sets: DataFrame, minhash: MinHash, stage: Stage
+) -> DataFrame:
     """Edges between components, for the visits of a ``node`` to a ``block`` that holds a similar set.
 
     A block lies within one component, so the first such set settles a visit. No host has more in common with the
     visitor than all of them together, which turns most near misses away after a single comparison.
     """
+
+    def with_sets(nodes: DataFrame) -> DataFrame:
+        wanted = stage(nodes.select("node", "block", "component", "signature"))
+        return join_keys(sets, sets["node"], wanted, "node", "inner", row_bytes=256)
+
     visits, hosts = stage(visits.distinct()), F.col("hosts")
     blocks = stage(
-        sets.join(visits.select("block").distinct(), "block")
+        with_sets(placed.join(visits.select("block").distinct(), "block"))
         .groupBy("block")
         .agg(
             F.min("component").alias("b"),
-            F.min("n_shingles").alias("smallest"),
+            F.min(F.size("shingles")).alias("smallest"),
             F.collect_list(F.struct("signature", "shingles")).alias("hosts"),
         )
         .withColumn("together", F.when(F.size(hosts) > 1, F.array_distinct(F.flatten(hosts["shingles"]))))
     )
 
-    def overlaps(shingles: Column, size: Column) -> Column:
-        return minhash.enough_in_common(F.size(F.array_intersect(shingles, "shingles")), F.col("n_shingles"), size)
-
     def similar(host: Column) -> Column:
         promising = minhash.signatures_agree(host["signature"], F.col("signature"))
-        return promising & overlaps(host["shingles"], F.size(host["shingles"]))
+        return promising & _overlaps(host["shingles"], F.size(host["shingles"]), minhash)
 
-    possible = F.isnull("together") | overlaps(F.col("together"), F.col("smallest"))
-    met = visits.join(sets.drop("block"), "node").join(blocks, "block")
+    possible = F.isnull("together") | _overlaps(F.col("together"), F.col("smallest"), minhash)
+    met = with_sets(visits.join(placed.drop("block"), "node")).join(blocks, "block")
     return met.where(possible & F.exists(hosts, similar)).select(F.col("component").alias("a"), "b")
 
 
-def _place_in_blocks(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _overlaps(other: Column, size: Column, minhash: MinHash) -> Column:
+    """Whether a row's ``shingles`` share enough with ``other`` to be similar to a set of this size."""
+    return minhash.enough_in_common(F.size(F.array_intersect(other, "shingles")), F.size("shingles"), size)
+
+
+def _place_in_blocks(candidates: DataFrame, roots: DataFrame) -> DataFrame:
     """Each node's ``component``, that component's ``rank`` by size, and the node's ``block`` within it."""
-    nodes = _follow(sets.select("node", "n_shingles", "signature", F.col("node").alias("component")), roots)
+    nodes = _follow(candidates.select("node", "n_shingles", "signature", F.col("node").alias("component")), roots)
     nodes = nodes.join(summary(nodes, ["component"], F.sum("n_shingles").alias("size")), "component")
     block = F.struct("component", _share(F.col("size"), BLOCK_SHINGLES).alias("share")).alias("block")
     return nodes.select("node", "signature", "component", F.struct("size", "component").alias("rank"), block)
 
 
-def _remaining_visits(members: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
+def _remaining_visits(members: DataFrame, placed: DataFrame, minhash: MinHash, stage: Stage) -> DataFrame:
     """Each ``node`` with every ``block`` of a larger component in which a bucket mate has a close signature.
 
     A component with no more blocks than the bucket has nodes is asked for as a whole, not block by block in each band.
     """
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    buckets = summary(members, ["bucket"], mixed, F.max("rank").alias("top"), F.count("*").alias("n"))
-    members = stage(members.join(buckets.where("mixed"), "bucket"))
+    ranked = members.join(placed, "node")
+    buckets = summary(ranked, ["bucket"], mixed, F.max("rank").alias("top"), F.count("*").alias("n"))
+    members = stage(members.drop("first").join(buckets.where("mixed"), "bucket").join(placed, "node"))
 
     n_blocks, share = F.ceil(F.col("rank.size") / BLOCK_SHINGLES), F.col("block.share")
     shares = F.when(n_blocks <= F.col("n"), F.array(F.lit(0), n_blocks - 1)).otherwise(F.array(share, share))

@@ -9,7 +9,7 @@ from skyhazard.llm.minhash import MinHash
 from skyhazard.llm.near_dedup import near_duplicates
 from skyhazard.llm.star_components import connected_components
 from tests.llm.corpora import assert_rows, documents, edited, id_order, odd_rows, prose, sample_texts
-from tests.support import sample_dir
+from tests.support import recorded_shuffles, sample_dir
 
 COLUMNS = "doc_id n_shingles component_id kept"
 
@@ -66,6 +66,18 @@ def test_small_blocks_and_no_broadcasts_change_nothing(spark, monkeypatch):
     assert_rows(near_duplicates(documents(spark, hard_rows()), MinHash(2)), COLUMNS, brute_force(hard_rows(), 2))
 
 
+def test_near_copies_with_null_shared_and_repeated_ids(spark):
+    texts = [edited(prose(3, 200), seed, seed % 14) for seed in range(40)]
+    rows = [([None, 7, seed][seed % 3], text) for seed, text in enumerate([*texts, None, "", " "])] * 2
+    assert_rows(near_duplicates(documents(spark, rows), MinHash(2)), COLUMNS, brute_force(rows, 2))
+
+
+def test_the_sets_of_visitors_are_shuffled_once_per_pass(spark):
+    with recorded_shuffles(spark) as shuffles:
+        near_duplicates(documents(spark, [(seed, edited(prose(4, 100), seed, 1)) for seed in range(6)]))
+    assert sum("shingles" in columns for columns in shuffles) == 2
+
+
 def test_links_are_found_behind_a_first_node_that_resembles_nobody(spark):
     class OneBucket(MinHash):
         def sketch(self, text):
