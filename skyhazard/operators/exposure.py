Drop repeated positions in the shuffle that pairs them

Symptom: track_zone_crossings wrote and read 145 MB of shuffle for 54 MB of input.
Evidence: every position was shuffled once to drop the repeats of a second (41 MB) and again to find the fix before it (42 MB).
Fix: drop repeats in the window that pairs the fixes. Only addresses with more than a task's share of the rows are still reduced first, so a shared address cannot overload a task. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 468 -> 478 s, shuffle 1.71 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1902 -> 1804 s, shuffle 10.97 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 5.62 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 461 -> 483 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -12,7 +12,7 @@ from skyhazard.functions.times import HOUR_S, utc_day
 from skyhazard.operators.bumps import LEVEL_RATE
 from skyhazard.operators.cell_join import Probes, matching_pairs
 from skyhazard.operators.enrichment import positions_in_zones
-from skyhazard.operators.fixes import position_fixes, step_seconds, with_previous_fix
+from skyhazard.operators.fixes import consecutive_fixes, step_seconds
 from skyhazard.operators.timeline import Timeline, last_before, sum_before
 from skyhazard.operators.tracks import project_ahead
 from skyhazard.operators.worst_zone import with_worst_zone
@@ -140,7 +140,7 @@ def zones_crossed(flights: DataFrame, versions: DataFrame, max_gap_s: int = 900,
     """The zones that lay on the straight line between two fixes although neither fix was inside."""
     start, end, seq = point_in("previous"), point(), F.col("seq")
     short = (F.abs(end.lat - start.lat) < max_step_deg) & (F.abs(end.lon - start.lon) < max_step_deg)
-    segments = materialize(with_previous_fix(position_fixes(flights), max_gap_s).where(short))
+    segments = materialize(consecutive_fixes(flights, max_gap_s).where(short))
 
     zone, swept = box(), box_between(start, end)
     share = _share_inside(start, end, zone)

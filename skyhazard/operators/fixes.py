@@ -12,6 +12,7 @@ from skyhazard.functions.geo import point
 from skyhazard.functions.numbers import clamp
 from skyhazard.functions.times import HOUR_S, MAX_EPOCH_S, seconds_between
 from skyhazard.operators.keys import earliest_per_key
+from skyhazard.operators.timeline import Timeline
 
 _STRETCH_S = 6 * HOUR_S
 
@@ -48,13 +49,33 @@ def without_context(fixes: DataFrame) -> DataFrame:
     return fixes.where(F.col("_stretch") == _stretch(0)).drop("_stretch", "_bounded_time")
 
 
-def with_previous_fix(fixes: DataFrame, max_gap_s: int) -> DataFrame:
-    """Add ``previous``, the aircraft's fix before, or null if there is none within the gap."""
+def with_previous_fix(fixes: DataFrame, max_gap_s: int, drop_repeats: bool = False) -> DataFrame:
+    """Add ``previous``, the aircraft's fix before, or null if there is none within the gap.
+
+    With ``drop_repeats``, an address may have several rows in a second, of which only the first to arrive counts.
+    """
+    rows = with_context(fixes, max_gap_s)
+    if drop_repeats:
+        repeat = F.lag("time_position").over(track_window().orderBy("time_position", "seq")) == F.col("time_position")
+        rows = rows.withColumn("_repeat", F.coalesce(repeat, F.lit(False))).where(~F.col("_repeat")).drop("_repeat")
     before = F.lag(F.struct(*(name for name in fixes.columns if name != "icao24"))).over(track_window())
-    paired = without_context(with_context(fixes, max_gap_s).withColumn("previous", before))
+    paired = without_context(rows.withColumn("previous", before))
     return paired.withColumn("previous", F.when(step_seconds() <= max_gap_s, F.col("previous")))
 
 
+def consecutive_fixes(flights: DataFrame, max_gap_s: int) -> DataFrame:
+    """The ``position_fixes``, each ``with_previous_fix``, for one shuffle of most rows instead of two.
+
+    Repeats are dropped in the sort that pairs the fixes. Only an address with more than a task's share of the rows is
+    reduced to its fixes beforehand, so that it cannot overload its stretches.
+    """
+    positions = timed_positions(flights)
+    is_hot = F.xxhash64("icao24").isin(list(Timeline.of(positions, ["icao24"], []).hot_hashes))
+    reduced = position_fixes(flights.where(is_hot))
+    rows = reduced.unionByName(positions.where(~is_hot).select(*reduced.columns))
+    return with_previous_fix(rows, max_gap_s, drop_repeats=True)
+
+
 def step_seconds() -> Column:
     """The time since the fix in ``previous``."""
     return seconds_between("previous.time_position", "time_position")
