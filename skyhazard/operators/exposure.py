Carry only the columns that a crossing needs

Symptom: the segments were the largest shuffle left in track_zone_crossings, 42 of 95 MB.
Evidence: each segment carried its whole previous fix and both clock times, although only their difference is used.
Fix: prune columns early. A segment keeps its two ends and its duration as flat columns, and the search for hot addresses reads the address alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 468 -> 478 s, shuffle 1.71 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.94 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1902 -> 1804 s, shuffle 10.97 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 5.62 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 461 -> 483 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyhazard.functions.geo import Box, Point, box, box_between, point, point_in
+from skyhazard.functions.geo import Box, Point, box, box_between, point
 from skyhazard.functions.grid import DEGREE_GRID
 from skyhazard.functions.intensity import intensity_level, intensity_name, is_rough
 from skyhazard.functions.times import HOUR_S, utc_day
@@ -138,9 +138,18 @@ def zones_ahead(flights: DataFrame, versions: DataFrame, ahead_s: float = 600) -
 
 def zones_crossed(flights: DataFrame, versions: DataFrame, max_gap_s: int = 900, max_step_deg: float = 2) -> DataFrame:
     """The zones that lay on the straight line between two fixes although neither fix was inside."""
-    start, end, seq = point_in("previous"), point(), F.col("seq")
+    start, end, seq = point("from_lat", "from_lon"), point(), F.col("seq")
     short = (F.abs(end.lat - start.lat) < max_step_deg) & (F.abs(end.lon - start.lon) < max_step_deg)
-    segments = materialize(consecutive_fixes(flights, max_gap_s).where(short))
+    steps = consecutive_fixes(flights, max_gap_s).select(
+        "icao24",
+        step_seconds().alias("seconds"),
+        F.col("previous.seq").alias("from_seq"),
+        F.col("previous.latitude").alias("from_lat"),
+        F.col("previous.longitude").alias("from_lon"),
+        seq,
+        *end,
+    )
+    segments = materialize(steps.where(short))
 
     zone, swept = box(), box_between(start, end)
     share = _share_inside(start, end, zone)
@@ -151,13 +160,7 @@ def zones_crossed(flights: DataFrame, versions: DataFrame, max_gap_s: int = 900,
         Probes(DEGREE_GRID.cover(segments, swept), seq),
         zone_spans(versions, "zone_id"),
         seen_at(seq) & passed_by & counted_here & (share > 1e-9),
-    ).select(
-        "icao24",
-        F.col("previous.seq").alias("from_seq"),
-        seq.alias("to_seq"),
-        "zone_id",
-        (share * step_seconds()).alias("seconds_inside"),
-    )
+    ).select("icao24", "from_seq", seq.alias("to_seq"), "zone_id", (share * F.col("seconds")).alias("seconds_inside"))
 
 
 def _share_inside(start: Point, end: Point, zone: Box) -> Column:

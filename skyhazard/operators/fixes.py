@@ -69,10 +69,9 @@ def consecutive_fixes(flights: DataFrame, max_gap_s: int) -> DataFrame:
     Repeats are dropped in the sort that pairs the fixes. Only an address with more than a task's share of the rows is
     reduced to its fixes beforehand, so that it cannot overload its stretches.
     """
-    positions = timed_positions(flights)
-    is_hot = F.xxhash64("icao24").isin(list(Timeline.of(positions, ["icao24"], []).hot_hashes))
+    is_hot = F.xxhash64("icao24").isin(list(Timeline.of(flights, ["icao24"], []).hot_hashes))
     reduced = position_fixes(flights.where(is_hot))
-    rows = reduced.unionByName(positions.where(~is_hot).select(*reduced.columns))
+    rows = reduced.unionByName(timed_positions(flights.where(~is_hot)).select(*reduced.columns))
     return with_previous_fix(rows, max_gap_s, drop_repeats=True)
 
 

@@ -46,3 +46,11 @@ def test_only_a_hot_address_is_shuffled_twice_to_pair_its_fixes(spark, tables, m
     assert shuffles_of_fixes() == 1
     monkeypatch.setattr(timeline, "MIN_HOT_ROWS", 0)
     assert shuffles_of_fixes() == 2
+
+
+def test_segments_meet_the_zones_without_their_clock_times(spark, tables, output_dir):
+    crossings = track_zone_crossings(spark, tables(**tangle()))
+    with recorded_shuffles(spark) as shuffles:
+        crossings.write.parquet(output_dir)
+    (segments,) = (columns for columns in shuffles if "icao24" in columns)
+    assert not segments & {"time_position", "previous"}
