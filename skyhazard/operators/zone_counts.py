Leave out positions that no zone of their cell can hold

Symptom: zone_traffic_impact still wrote and read 199 MB of shuffle for 54 MB of input, 166 MB of it positions.
Evidence: a position was copied to every nearby tile that has any zone, 2.6 million copies of 1.2 million rows, even if it lay beside all those zones or came before the first.
Fix: before the first shuffle, test each copy against the box and the period that hold all zones of its cell. The broadcast stays at one row per grid cell. zone_expiry_tradeoff uses the same filter.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 565 -> 684 s, shuffle 3.86 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2547 -> 2438 s, shuffle 29.04 -> 13.90 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 487 -> 520 MB; with hot keys, at 1 GB of input CPU 654 -> 649 s, shuffle 3.88 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,7 +20,7 @@ from skyhazard.functions.geo import Box, box, point, square_around
 from skyhazard.functions.grid import DEGREE_GRID, Grid
 from skyhazard.functions.kernels import ship_by_value
 from skyhazard.operators.timeline import Timeline, sum_before
-from skyhazard.operators.zones import HALF_WIDTH, buffer_report_zones, version_starts
+from skyhazard.operators.zones import HALF_WIDTH, buffer_report_zones, seen_at, version_starts
 from skyhazard.session import run_together, spread
 from skyhazard.sources.workspace import materialize
 
@@ -101,8 +101,15 @@ def _timed_versions(updates: DataFrame) -> DataFrame:
 
 
 def _in_cells_of(versions: DataFrame, positions: DataFrame) -> DataFrame:
-    """The positions in cells that have a zone. The grid bounds the number of cells."""
-    return positions.join(F.broadcast(versions.select("cell").distinct()), "cell", "left_semi")
+    """The positions within the box and the period that hold all versions of their cell.
+
+    What is broadcast is one row per cell, and the grid bounds the number of cells.
+    """
+    lows = (F.min(name).alias(name) for name in ("valid_from", "west", "south"))
+    highs = (F.max(name).alias(name) for name in ("valid_to", "east", "north"))
+    extents = versions.groupBy(F.col("cell").alias("zone_cell")).agg(*lows, *highs)
+    within = (F.col("cell") == F.col("zone_cell")) & box().contains(point()) & seen_at(F.col("seq"))
+    return positions.join(F.broadcast(extents), within, "left_semi")
 
 
 def _map_bundle_pairs(

@@ -10,7 +10,7 @@ from skyhazard.cli import JOBS
 from skyhazard.operators import zone_counts
 from skyhazard.sources.workspace import materialize
 from tests.records import flight, report
-from tests.support import assert_same_rows, recorded_shuffles, sql_of, sql_result
+from tests.support import assert_same_rows, column, recorded_shuffles, sql_of, sql_result
 
 
 def pile(latitude: float, longitude: float) -> dict[str, list[dict]]:
@@ -62,3 +62,17 @@ def test_a_hot_cell_is_cut_into_small_blocks_that_share_their_copies(spark):
     copies = zone_counts._copy_to_blocks(bundles, bundles.where("nth < 20"))
     blocks = copies.groupBy("traffic_block", "zone_block").agg(F.count("positions"), F.count("versions")).collect()
     assert [block[2:] for block in blocks] == [(4, 4)] * 50
+
+
+def test_positions_beside_or_before_all_zones_of_their_cell_are_not_bundled(spark, tables, monkeypatch):
+    bundled, bundles = [], zone_counts._bundles
+
+    def watched(rows, *arguments):
+        if "seq" in rows.columns:
+            bundled.extend(column(rows, "seq"))
+        return bundles(rows, *arguments)
+
+    monkeypatch.setattr(zone_counts, "_bundles", watched)
+    flights = [flight(1, 41.0, -99.0), flight(3, 41.0, -99.0), flight(4, 41.5, -99.0), flight(5, 41.0, -99.75)]
+    impact = JOBS["zone_traffic_impact"](spark, tables(flights=flights, turbulence_reports=[report(2, 41.0, -99.0)]))
+    assert bundled == [3] and impact.first().positions == 1
